@@ -33,7 +33,8 @@ def evaluate_rules(requests: DataFrame, rules: DataFrame) -> DataFrame:
     )
     status = F.col("status").cast("long")
     own_codes = F.when(is_error(), F.array(status, F.lit(_ANY_ERROR))).otherwise(F.array(status))
-    rows = having(requests, "log_ts", "url", "ip", "status").select("log_ts", "url", "ip", F.explode(own_codes).alias("code"))
+    used = having(requests, "log_ts", "url", "ip", "status")
+    rows = used.select("log_ts", "url", "ip", F.explode(own_codes).alias("code"))
     matches = skew_safe_join(rows, having(active, "code"), ["code"]).where(
         F.col("url").startswith(F.coalesce("url_prefix", F.lit("")))
     )

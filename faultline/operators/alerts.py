@@ -94,11 +94,8 @@ def compare_clocks(errors: DataFrame, *, seconds: int = WINDOW_SECONDS, threshol
     ``false_errors`` lie in an alert by arrival time only, ``missed_errors`` in one by line time only.
     Errors are first reduced to one row per pair of windows, which is all that the two sums need.
     """
-    cells = (
-        having(errors, "log_ts")
-        .groupBy(*PAIR, bucket_start("broker_ts", seconds).alias("arrival"), bucket_start("log_ts", seconds).alias("line"))
-        .agg(F.sum("copies").alias("errors"))
-    )
+    windows = (bucket_start("broker_ts", seconds).alias("arrival"), bucket_start("log_ts", seconds).alias("line"))
+    cells = having(errors, "log_ts").groupBy(*PAIR, *windows).agg(F.sum("copies").alias("errors"))
     for clock, other in (("arrival", "line"), ("line", "arrival")):
         window = Window.partitionBy(*PAIR, clock)
         cells = cells.withColumns(
@@ -120,7 +117,9 @@ def compare_clocks(errors: DataFrame, *, seconds: int = WINDOW_SECONDS, threshol
     )
 
 
-def alerts_with_context(requests: DataFrame, *, lookback_seconds: int = MINUTE, threshold: int = THRESHOLD) -> DataFrame:
+def alerts_with_context(
+    requests: DataFrame, *, lookback_seconds: int = MINUTE, threshold: int = THRESHOLD
+) -> DataFrame:
     """Each alert with the client's activity just before its window, and the URL's last success before it."""
     if lookback_seconds % WINDOW_SECONDS:
         raise ValueError(f"the lookback must be a whole number of {WINDOW_SECONDS}-second windows")
@@ -152,8 +151,8 @@ def _client_activity(slots: DataFrame, alerts: DataFrame, lookback: int) -> Data
     meets a bounded number of them, however many alerts its client has.
     """
     alert_slot = F.col("alert_slot")
-    looks_into = F.array_distinct(F.array(floor_to(alert_slot - lookback, lookback), floor_to(alert_slot - 1, lookback)))
-    probes = alerts.select("ip", F.col("slot").alias("alert_slot")).distinct().withColumn("block", F.explode(looks_into))
+    blocks = F.sequence(floor_to(alert_slot - lookback, lookback), floor_to(alert_slot - 1, lookback), F.lit(lookback))
+    probes = alerts.select("ip", F.col("slot").alias("alert_slot")).distinct().withColumn("block", F.explode(blocks))
     activity = slots.withColumn("block", floor_to(F.col("slot"), lookback))
     return (
         skew_safe_join(activity, probes, ["ip", "block"])
@@ -180,7 +179,9 @@ def _last_successes(slots: DataFrame, threshold: int) -> DataFrame:
     return by_url.where("has_alert").select("url", "slot", "last_ok_ts")
 
 
-def apply_cooldown(alerts: DataFrame, *, pause_seconds: int = MINUTE, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+def apply_cooldown(
+    alerts: DataFrame, *, pause_seconds: int = MINUTE, window_seconds: int = WINDOW_SECONDS
+) -> DataFrame:
     """Add ``notified_start``: the alert's own window start if it is notified, else that of the one that holds it back.
 
     A pair's first alert is notified, and so is each one that starts at least ``pause_seconds`` after the last

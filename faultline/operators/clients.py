@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultline.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE
+from faultline.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, plus_seconds
 from faultline.functions.http import is_error, is_server_error
 from faultline.operators.ordered import merge_spans, with_neighbourhood
 from faultline.operators.scaling import skew_safe_join
@@ -18,7 +18,8 @@ RECOVERY_SECONDS = MINUTE
 
 def find_visits(requests: DataFrame, *, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
     """Group each client's requests into visits, which end after a pause of more than ``gap_seconds``."""
-    rows = once_each(having(requests, "ip", "log_ts", "url", "status"), "ip", "log_ts", "url", is_error().alias("failed"))
+    used = having(requests, "ip", "log_ts", "url", "status")
+    rows = once_each(used, "ip", "log_ts", "url", is_error().alias("failed"))
     request = F.struct("log_ts", "request_id", "url", "failed")
     spans = rows.select(
         "ip",
@@ -87,13 +88,15 @@ def with_recovery(failures: DataFrame, successes: DataFrame, *, within_seconds:
         .agg(F.bool_or("failed").alias("has_failure"), F.bool_or(~F.col("failed")).alias("has_success"))
     )
     success_ts = F.when(F.col("has_success"), F.col("log_ts"))
+    # Time runs backwards in this window, so the next success is a running minimum.
     outcomes = with_neighbourhood(
         instants,
-        lambda window: {"recovered_ts": F.min(success_ts).over(window.rangeBetween(1, reach))},
+        lambda window: {"recovered_ts": F.min(success_ts).over(window.rowsBetween(Window.unboundedPreceding, -1))},
         keys=["ip", "url"],
-        position=F.unix_micros("log_ts"),
+        position=-F.unix_micros("log_ts"),
         block_size=max(HOUR * MICROS_PER_SECOND, reach),
-        after=reach,
+        before=reach,
     )
-    recovered = outcomes.where(F.col("has_failure") & F.col("recovered_ts").isNotNull()).select(*key, "recovered_ts")
+    in_time = F.col("recovered_ts") <= plus_seconds("log_ts", within_seconds)
+    recovered = outcomes.where(F.col("has_failure") & in_time).select(*key, "recovered_ts")
     return skew_safe_join(failures, recovered, key, "left")

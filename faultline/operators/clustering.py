@@ -45,7 +45,8 @@ def group_clients(requests: DataFrame, *, groups: int = 6, max_cells: int = 20_0
     """
     points = materialize(client_points(requests))
     for bits in _GRID_BITS:
-        cells, weights = _means(points, F.struct(*(F.floor(F.col(name) * 2**bits) for name in COORDINATES)), max_cells + 1)
+        grid_cell = F.struct(*(F.floor(F.col(name) * 2**bits) for name in COORDINATES))
+        cells, weights = _means(points, grid_cell, max_cells + 1)
         if len(cells) <= max_cells:
             break
     else:

@@ -14,8 +14,8 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al. (SoCC 2014) until the graph is a set of
     stars. The number of passes grows with the logarithm of the longest chain, and the edges never multiply.
     """
-    links = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    links = materialize(links.distinct())
+    downwards = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+    links = materialize(downwards.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
     return links

@@ -63,8 +63,8 @@ def delivery_lag(messages: DataFrame, *, late_ms: int = 10_000) -> DataFrame:
         F.sum(F.when(lag > late_ms, occurrences).otherwise(0)).alias("late_count"),
         F.sum(F.when(lag < 0, occurrences).otherwise(0)).alias("future_count"),
     )
-    percentiles = exact_percentiles(lags, keys=group, value="lag_ms", percents={"p50_ms": 50, "p99_ms": 99, "max_ms": 100})
-    return totals.join(percentiles, list(group))
+    percents = {"p50_ms": 50, "p99_ms": 99, "max_ms": 100}
+    return totals.join(exact_percentiles(lags, keys=group, value="lag_ms", percents=percents), list(group))
 
 
 def signs_of_life(messages: DataFrame, silence_seconds: int = SILENCE_SECONDS) -> DataFrame:

@@ -77,8 +77,8 @@ def top_sources(requests: DataFrame, *, places: int = 10, period_seconds: int =
     totals = errors.groupBy("hour_start").agg(F.count("*").alias("all_errors"))
     place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("error_count"), "subject"))
     leaders = counts.withColumn("place", place).where(F.col("place") <= places)
-    share = F.col("error_count") / F.col("all_errors")
-    return leaders.join(totals, "hour_start").select(*group, "place", "subject", "error_count", share.alias("error_share"))
+    share = (F.col("error_count") / F.col("all_errors")).alias("error_share")
+    return leaders.join(totals, "hour_start").select(*group, "place", "subject", "error_count", share)
 
 
 def rollup_statuses(requests: DataFrame) -> DataFrame:
@@ -130,7 +130,9 @@ def with_moving_rates(minutes: DataFrame, spans: Sequence[int]) -> DataFrame:
         }
 
     reach = max(spans) * MINUTE
-    return with_neighbourhood(minutes, rates, keys=[], position=F.col("minute"), block_size=max(DAY, reach), before=reach)
+    return with_neighbourhood(
+        minutes, rates, keys=[], position=F.col("minute"), block_size=max(DAY, reach), before=reach
+    )
 
 
 def rate_timeline(requests: DataFrame, spans: Sequence[int] = (5, 60)) -> DataFrame:

@@ -24,8 +24,8 @@ def rank_failing_pages(requests: DataFrame, site: str, *, steps: int = 20, dampi
     are lumped into one node until the last step (Ipsen and Selee, 2007), which is exact, shrinks the graph
     and makes each step one join and one sum.
     """
-    if steps < 1:
-        raise ValueError("steps must be 1 or more")
+    if steps < 1 or not 0 < damping <= 1:
+        raise ValueError("steps must be 1 or more, and damping above 0 and at most 1")
     referrer = F.col("referrer")
     source = F.when(referrer.startswith(f"{site}/"), path_of(F.substr(referrer, F.lit(len(site) + 1))))
     used = having(requests, "url", "status")
@@ -34,9 +34,12 @@ def rank_failing_pages(requests: DataFrame, site: str, *, steps: int = 20, dampi
     page_count = pages.count()
 
     moves = materialize(_moves(clicks, pages, max(page_count, 1), damping))
-    lumped = materialize(
-        moves.groupBy("source", F.col("node").alias("path")).agg(*summed("share", "bonus")).hint("rebalance")
+    # An edge that carries nothing gives the lump a score even if every page links somewhere.
+    keep_lump = requests.sparkSession.range(1, numPartitions=1).select(
+        F.lit(_DEAD_ENDS).alias("source"), F.lit(_DEAD_ENDS).alias("node"), F.lit(0.0).alias("share")
     )
+    lumped = moves.unionByName(keep_lump, allowMissingColumns=True).fillna({"bonus": 0.0})
+    lumped = materialize(lumped.groupBy("source", F.col("node").alias("path")).agg(*summed("share", "bonus")))
     starts = lumped.where(F.col("source") == _DEAD_ENDS)
     scores = starts.select("path", (F.col("share") / damping).alias("score"))
     for step in range(1, steps):
@@ -54,7 +57,7 @@ def _moves(clicks: DataFrame, pages: DataFrame, page_count: int, damping: float)
     ``node`` is the path itself, or the lump if it links nowhere. The lump has an edge to every page, which
     also carries what that page gets from random jumps.
     """
-    links = clicks.where(F.col("source") != F.col("path")).select("source", "path", F.col("request_count").alias("clicks"))
+    links = clicks.where(F.col("source") != F.col("path")).withColumnRenamed("request_count", "clicks")
     sources = links.groupBy("source").agg(F.sum("clicks").alias("all_clicks"))
     sources = sources.join(pages.select(F.col("path").alias("source")), "source", "left_semi")
     followed = skew_safe_join(links, sources, ["source"]).select(
@@ -71,7 +74,5 @@ def _moves(clicks: DataFrame, pages: DataFrame, page_count: int, damping: float)
 
 
 def _step(moves: DataFrame, scores: DataFrame) -> DataFrame:
-    # A left join, as the lump has no score if every page links somewhere.
-    given = skew_safe_join(moves, scores.withColumnRenamed("path", "source"), ["source"], "left")
-    received = F.col("share") * F.coalesce("score", F.lit(0.0)) + F.col("bonus")
-    return given.groupBy("path").agg(F.sum(received).alias("score"))
+    given = skew_safe_join(moves, scores.withColumnRenamed("path", "source"), ["source"])
+    return given.groupBy("path").agg(F.sum(F.col("share") * F.col("score") + F.col("bonus")).alias("score"))

@@ -25,8 +25,8 @@ def frequency_by_network(requests: DataFrame, blocks: DataFrame) -> DataFrame:
     The lookup is an equi-join of each distinct client's prefixes, at the lengths that the register uses.
     """
     cidr = F.col("cidr")
-    prefixes = having(blocks.select("block_id", prefix_length(cidr).alias("length"), prefix_network(cidr).alias("network")), "length")
-    prefixes = prefixes.groupBy("length", "network").agg(F.min("block_id").alias("block_id"))
+    parsed = blocks.withColumns({"length": prefix_length(cidr), "network": prefix_network(cidr)})
+    prefixes = having(parsed, "length").groupBy("length", "network").agg(F.min("block_id").alias("block_id"))
     lengths_in_use = prefixes.agg(F.collect_set("length")).scalar()
 
     clients = count_requests(having(requests, "ip", "status"), "ip")
@@ -69,9 +69,11 @@ def heavy_prefixes(requests: DataFrame, min_share: float = 0.01) -> DataFrame:
         inside = F.filter(reported, lambda other: network_of(other.network, prefix.length) == prefix.network)
         own = F.aggregate(inside, prefix.total_errors, lambda left, other: left - other.own_errors)
         entry = prefix.dropFields("all_errors").withField("own_errors", own)
-        return F.when(at_least_share(own, prefix.all_errors, min_share), F.array_append(reported, entry)).otherwise(reported)
+        is_heavy = at_least_share(own, prefix.all_errors, min_share)
+        return F.when(is_heavy, F.array_append(reported, entry)).otherwise(reported)
 
     longest_first = F.sort_array(F.collect_list(F.struct("length", "network", "total_errors", "all_errors")), asc=False)
     nothing = F.array().cast("array<struct<length:int,network:long,total_errors:long,own_errors:long>>")
-    reported = candidates.agg(longest_first.alias("candidates")).select(F.inline(F.aggregate("candidates", nothing, settle)))
+    shortlist = candidates.agg(longest_first.alias("candidates"))
+    reported = shortlist.select(F.inline(F.aggregate("candidates", nothing, settle)))
     return reported.select(format_cidr(F.col("network"), F.col("length")).alias("cidr"), "own_errors", "total_errors")

@@ -91,7 +91,7 @@ def merge_spans(
     always merge, and are aggregated before the shuffle. That leaves a key at most one row per cell, such
     as 48 a day for a 30-minute gap, whatever its traffic.
     """
-    merged = [F.min(start).alias(start), F.max(end).alias(end), *(how(name).alias(name) for name, how in totals.items())]
+    merged = [how(name).alias(name) for name, how in {start: F.min, end: F.max, **totals}.items()]
     cells = spans.groupBy(*keys, bucket_number(start, gap_seconds).alias("_cell")).agg(*merged)
     in_order = Window.partitionBy(*keys).orderBy("_cell")
     reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -165,14 +165,17 @@ def ration(
 
 def _scan(items: Column, initial: Column, step: Callable[[Column, Column], Column]) -> Column:
     """Fold an array, and return each ``item`` with the state ``before`` and ``after`` it."""
-    return F.aggregate(
-        items,
-        F.array(initial),
-        lambda states, item: F.array_append(states, step(F.element_at(states, -1), item)),
-        lambda states: F.transform(
-            items, lambda item, at: F.struct(item.alias("item"), states[at].alias("before"), states[at + 1].alias("after"))
-        ),
-    )
+
+    def advance(states: Column, item: Column) -> Column:
+        return F.array_append(states, step(F.element_at(states, -1), item))
+
+    def pair_up(states: Column) -> Column:
+        def around(item: Column, at: Column) -> Column:
+            return F.struct(item.alias("item"), states[at].alias("before"), states[at + 1].alias("after"))
+
+        return F.transform(items, around)
+
+    return F.aggregate(items, F.array(initial), advance, pair_up)
 
 
 def exact_percentiles(

@@ -53,7 +53,9 @@ def newly_failing(
     )
 
 
-def error_spikes(requests: DataFrame, *, baseline_hours: int = 24, deviations: int = 3, min_errors: int = 5) -> DataFrame:
+def error_spikes(
+    requests: DataFrame, *, baseline_hours: int = 24, deviations: int = 3, min_errors: int = 5
+) -> DataFrame:
     """The hours in which a path's errors lie more than ``deviations`` standard deviations above its recent mean.
 
     Hours without errors count as 0 in the baseline. The test is done on whole numbers, free of rounding.

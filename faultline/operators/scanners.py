@@ -27,9 +27,8 @@ def find_campaigns(
     A campaign is named after its lowest address, as text.
     """
     missing = F.col("missing").isNotNull()
-    asked = materialize(
-        having(requests, "ip", "url", "status").groupBy("ip", F.when(is_not_found(), path_of()).alias("missing")).count()
-    )
+    used = having(requests, "ip", "url", "status")
+    asked = materialize(used.groupBy("ip", F.when(is_not_found(), path_of()).alias("missing")).count())
     probers = (
         asked.groupBy("ip")
         .agg(

@@ -55,7 +55,8 @@ def behaviour(requests: DataFrame, *keys: Column | str) -> DataFrame:
 def latest_verdicts(labels: DataFrame) -> DataFrame:
     """Each client's last decided verdict: ``is_abusive`` and its ``labelled_ts``."""
     latest = F.max(F.struct("labelled_ts", "label_id", "is_abusive")).alias("verdict")
-    return having(labels, "is_abusive").groupBy("ip").agg(latest).select("ip", "verdict.is_abusive", "verdict.labelled_ts")
+    verdicts = having(labels, "is_abusive").groupBy("ip").agg(latest)
+    return verdicts.select("ip", "verdict.is_abusive", "verdict.labelled_ts")
 
 
 def score_abuse(
@@ -88,7 +89,8 @@ def score_abuse(
 
     learner = LogisticRegression(regParam=regularization, maxIter=30, tol=1e-4)
     model = learner.fit(training.withColumn("features", array_to_vector("features")))
-    margin = sum((F.col("features")[at] * float(weight) for at, weight in enumerate(model.coefficients)), F.lit(model.intercept))
+    weights = model.coefficients.toArray().tolist()
+    margin = model.intercept + sum(F.col("features")[at] * weight for at, weight in enumerate(weights))
     # Rounding hides the last bits, which depend on the order in which tasks are summed.
     return clients.select("ip", "label_role", F.round(1 / (1 + F.exp(-margin)), 9).alias("score"))
 
@@ -105,18 +107,18 @@ def score_anomalies(requests: DataFrame, *, period_seconds: int = HOUR) -> DataF
         behaviour(having(requests, "ip", "log_ts"), "ip", bucket_start("log_ts", period_seconds).alias("hour_start"))
     )
     levels = {name: F.floor(F.log2(F.col(name) + 1) * _BINS_PER_DOUBLING).cast("int") for name in SIGNALS}
-    histogram = hours.withColumns(levels).unpivot([], list(SIGNALS), "signal", "level").groupBy("signal", "level").count()
+    reached = hours.withColumns(levels).unpivot([], list(SIGNALS), "signal", "level")
     counts: dict[str, dict[int, int]] = {name: {} for name in SIGNALS}
-    for signal, level, count in histogram.collect():
+    for signal, level, count in reached.groupBy("signal", "level").count().collect():
         counts[signal][level] = count
 
     surprises = {name: _lookup(_surprise_by_level(counts[name]), levels[name]) for name in SIGNALS}
-    strongest = F.greatest(*(F.struct(value.alias("value"), F.lit(name).alias("name")) for name, value in surprises.items()))
-    return hours.select(
+    strongest = F.greatest(*(F.struct(F.col(name).alias("value"), F.lit(name).alias("name")) for name in SIGNALS))
+    return hours.withColumns({"request_count": F.col("requests"), **surprises}).select(
         "ip",
         "hour_start",
-        F.col("requests").alias("request_count"),
-        sum(surprises.values()).alias("score"),
+        "request_count",
+        sum(map(F.col, SIGNALS)).alias("score"),
         F.when(strongest["value"] > 0, strongest["name"]).alias("main_signal"),
     )
 

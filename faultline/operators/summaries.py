@@ -97,7 +97,7 @@ def sample_errors(requests: DataFrame, *, per_stratum: int = 100, seed: int = 0)
     """
     stratum = ["log_day", "status"]
     errors = once_each(failed(requests, "log_ts"), utc_day("log_ts").alias("log_day"), "status", "ip", "url")
-    draw = F.row_number().over(Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), "request_id"), "request_id"))
-    drawn = errors.withColumn("draw", draw).where(F.col("draw") <= per_stratum)
+    shuffled = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), "request_id"), "request_id")
+    drawn = errors.withColumn("draw", F.row_number().over(shuffled)).where(F.col("draw") <= per_stratum)
     weight = F.count("*") / F.least(F.count("*"), F.lit(per_stratum))
     return drawn.join(errors.groupBy(*stratum).agg(weight.alias("weight")), stratum).select(*errors.columns, "weight")

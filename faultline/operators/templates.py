@@ -49,9 +49,8 @@ def rejected_templates(lines: DataFrame, *, min_token_share: float = 0.1) -> Dat
     place = ["family", "position"]
     # Words carry a digest of their shape rather than its text, which would make a long line quadratic.
     shapes = shapes.withColumn("digest", F.unhex(F.md5("shape")))
-    tokens = shapes.select(
-        "digest", "line_count", F.xxhash64(words[0], F.size(words)).alias("family"), F.posexplode(words).alias("position", "word")
-    )
+    families = shapes.withColumn("family", F.xxhash64(words[0], F.size(words)))
+    tokens = families.select("digest", "line_count", "family", F.posexplode(words).alias("position", "word"))
     support = tokens.groupBy(*place, "word").agg(F.sum("line_count").alias("support"))
     family_sizes = tokens.where(F.col("position") == 0).groupBy("family").agg(F.sum("line_count").alias("family_size"))
     constants = skew_safe_join(support.where(F.col("support") > 1), family_sizes, ["family"]).where(

@@ -25,7 +25,8 @@ def replay_alerts(
 ) -> DataFrame:
     """Rebuild alerts from log lines by their line time, replace their days in ``output``, and return its alerts."""
     errors = parsing.parse_requests(lines, min_status=MIN_ERROR_STATUS)
-    replace_alert_days(alerts.above_threshold(alerts.windowed_counts(errors, seconds=window_seconds), threshold), output)
+    counts = alerts.windowed_counts(errors, seconds=window_seconds)
+    replace_alert_days(alerts.above_threshold(counts, threshold), output)
     return alert_history.alerts_in(read_written_lines(lines.sparkSession, output, "log_day", "date"), window_seconds)
 
 

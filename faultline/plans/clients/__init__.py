@@ -46,7 +46,9 @@ def scanner_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanners.find_campaigns(HTTP_REQUESTS.read(spark, data_dir))
 
 
-def abusive_client_scores(spark: SparkSession, data_dir: str, held_out_from: datetime.datetime = HELD_OUT_FROM) -> DataFrame:
+def abusive_client_scores(
+    spark: SparkSession, data_dir: str, held_out_from: datetime.datetime = HELD_OUT_FROM
+) -> DataFrame:
     """Learn from analysts' verdicts what abuse looks like, and score every client by its requests."""
     return scoring.score_abuse(HTTP_REQUESTS.read(spark, data_dir), CLIENT_LABELS.read(spark, data_dir), held_out_from)
 

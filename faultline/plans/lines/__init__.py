@@ -41,9 +41,10 @@ def expand_repeat_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``kept_minus_one`` marks the rows that remain if a marker is read as N - 1 copies, but at least one.
     """
-    copies = parsing.expand_copies(parsing.unwrap_repeats(ARCHIVED_LINES.read(spark, data_dir).select("line_id", "line")))
-    kept = (F.col("copy_no") < F.col("copies")) | (F.col("copies") == 1)
-    return copies.select("line_id", "copy_no", F.col("copies").alias("repeat_count"), kept.alias("kept_minus_one"), "line")
+    archive = ARCHIVED_LINES.read(spark, data_dir).select("line_id", "line")
+    restored = parsing.expand_copies(parsing.unwrap_repeats(archive)).withColumnRenamed("copies", "repeat_count")
+    kept = (F.col("copy_no") < F.col("repeat_count")) | (F.col("repeat_count") == 1)
+    return restored.select("line_id", "copy_no", "repeat_count", kept.alias("kept_minus_one"), "line")
 
 
 def collapse_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

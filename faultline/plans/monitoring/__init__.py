@@ -9,11 +9,10 @@ from faultline.operators.alert_history import ALERT_KEY, count_final_lines
 from faultline.sources.folders import new_work_folder
 from faultline.sources.replay import replay_in_slices
 from faultline.sources.tables import HTTP_REQUESTS, PAST_ALERT_LINES, SOCKET_LINES, TOPIC_MESSAGES
-from faultline.sources.topics import FolderTopic
 from faultline.streaming.counter import latest_total, start_counter
 from faultline.streaming.findings import AlertCooldown, ErrorEpisodes, FailureRecovery, WidespreadFailures
 from faultline.streaming.monitor import AlertMonitor, BurstMonitor, Clock, DeduplicatingMonitor, FinalAlerts
-from faultline.streaming.publisher import publish_requests
+from faultline.streaming.publisher import publish_and_monitor
 from faultline.streaming.storage import ErrorFeed
 from faultline.streaming.upserts import AlertTable, DailyMetrics
 
@@ -49,10 +48,7 @@ def get_error_counter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_then_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the system end to end: publish the requests as messages, consume them and alert by line time."""
-    folder = new_work_folder(spark, "end-to-end")
-    topic = FolderTopic(f"{folder}/topic")
-    publish_requests(HTTP_REQUESTS.read(spark, data_dir), topic)
-    alerts = AlertMonitor(f"{folder}/monitor", clock=Clock.LINE).run(topic.stream(spark))
+    alerts = publish_and_monitor(HTTP_REQUESTS.read(spark, data_dir), new_work_folder(spark, "end-to-end"))
     return alerts.select(*ALERT_KEY, "error_count")
 
 

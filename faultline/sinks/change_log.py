@@ -9,29 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.functions.clock import utc_day
-from faultline.sinks.partitions import BATCH_ID, BatchFolder
+from faultline.sinks.partitions import BATCH_ID, BatchFolder, read_or_empty, write_batch
 
 WITHDRAWN = "is_withdrawn"
 
 
 @dataclass(frozen=True)
 class ChangeLog:
-    """New, changed and withdrawn rows per batch. The last change of a key is its current row.
+    """New, changed and withdrawn rows in ``<path>/batch_id=N``. The last change of a key is its current row.
 
-    Consumers can follow the batch folders as a feed, or call :meth:`current`. Changes are filed under the
-    UTC day of the ``time`` column, which must never move backwards for a key.
+    Consumers can follow the batch folders as a feed, or call :meth:`current`.
     """
 
     path: str
     schema: str
     key: Sequence[str]
-    time: str
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Record new or changed rows; those with a true ``is_withdrawn`` column remove their key."""
-        if WITHDRAWN not in rows.columns:
-            rows = rows.withColumn(WITHDRAWN, F.lit(False))
-        self._folder.write(rows.withColumn("log_day", utc_day(self.time)), batch_id)
+        self._write(rows if WITHDRAWN in rows.columns else rows.withColumn(WITHDRAWN, F.lit(False)), batch_id)
 
     def revise(self, before: DataFrame, after: DataFrame, batch_id: int) -> None:
         """Record the changes that turn the rows ``before`` into the rows ``after``."""
@@ -45,25 +41,49 @@ class ChangeLog:
             .where(~F.col("old").eqNullSafe(F.col("new")))
             .select(*self.key, F.coalesce("new", "old").alias("row"), F.col("new").isNull().alias(WITHDRAWN))
         )
-        self.append(changes.select(*self.key, "row.*", WITHDRAWN), batch_id)
+        self._write(changes.select(*self.key, "row.*", WITHDRAWN), batch_id)
 
     def changes(self, spark: SparkSession) -> DataFrame:
         """Every recorded change, with ``is_withdrawn`` and ``batch_id``."""
-        return self._folder.read(spark).drop("log_day")
+        return read_or_empty(spark, self.path, f"{self.schema}, {WITHDRAWN} boolean, {BATCH_ID} long")
 
-    def current(self, spark: SparkSession, *, since: int | None = None, before_batch: int | None = None) -> DataFrame:
+    def current(self, spark: SparkSession, *, before_batch: int | None = None) -> DataFrame:
         """The current row of each key that is not withdrawn.
 
-        ``since`` keeps the rows whose time is at or after that epoch second, and reads only their days.
         ``before_batch`` gives the rows as they were before that batch, which is what a retry must start from.
         """
-        changes = self._folder.read(spark) if since is None else self._folder.read_since(spark, self.time, since)
+        return self._latest(self.changes(spark), before_batch)
+
+    def _write(self, changes: DataFrame, batch_id: int) -> None:
+        write_batch(changes, self.path, batch_id)
+
+    def _latest(self, changes: DataFrame, before_batch: int | None) -> DataFrame:
         if before_batch is not None:
             changes = changes.where(F.col(BATCH_ID) < before_batch)
-        columns = [name for name in changes.columns if name not in ("log_day", BATCH_ID)]
+        columns = [name for name in changes.columns if name != BATCH_ID]
         values = [F.max_by(name, BATCH_ID).alias(name) for name in columns if name not in self.key]
         return changes.groupBy(*self.key).agg(*values).where(~F.col(WITHDRAWN)).select(*columns).drop(WITHDRAWN)
 
+
+@dataclass(frozen=True)
+class DatedChangeLog(ChangeLog):
+    """A change log whose recent part can be read without the rest, so that it can serve as a job's state.
+
+    Changes are filed under the UTC day of the ``time`` column, which must never move backwards for a key.
+    """
+
+    time: str
+
+    def changes(self, spark: SparkSession) -> DataFrame:
+        return self._folder.read(spark).drop("log_day")
+
+    def recent(self, spark: SparkSession, since: int, before_batch: int) -> DataFrame:
+        """The rows that were current before a batch and whose time is at or after the epoch second ``since``."""
+        return self._latest(self._folder.read_since(spark, self.time, since).drop("log_day"), before_batch)
+
+    def _write(self, changes: DataFrame, batch_id: int) -> None:
+        self._folder.write(changes.withColumn("log_day", utc_day(self.time)), batch_id)
+
     @property
     def _folder(self) -> BatchFolder:
         return BatchFolder(self.path, f"{self.schema}, {WITHDRAWN} boolean")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 from faultline.sinks.partitions import BATCH_ID, BatchFolder, read_days, replace_partitions
 
 DAY_COLUMN = "log_day"
-INITIAL_LOAD = -1
 
 
 @dataclass(frozen=True)
 class DayTable:
     """One folder per ``log_day``, rewritten only when a batch has rows for that day.
 
-    A batch is first stored in a journal. Each of its days is then merged with the journal entries that
-    the day has not seen, which it knows from the batch number in its rows. So a batch that is applied
-    twice counts once, and a day that a crash left missing is rebuilt from the journal.
+    A batch is first stored in a journal and then merged into its days. If the journal already knows the
+    batch, an earlier attempt may have stopped anywhere, so its days are rebuilt from the journal alone.
+    A batch that is applied twice therefore counts once, and a crash during a rewrite loses nothing.
 
-    ``combine`` reduces stored and new rows to one row per key, and ``derive`` adds computed columns.
+    ``combine`` reduces stored and new rows to one row per key; it sees each row's ``batch_id``, which for
+    stored rows is lower than for new ones. ``derive`` adds computed columns.
     """
 
     path: str
@@ -34,27 +34,22 @@ class DayTable:
     def merge(self, spark: SparkSession, changes: DataFrame, batch_id: int) -> None:
         """Apply the changes of one batch; they must have the ``log_day`` column."""
         journal = BatchFolder(self.journal_path, self.schema, DAY_COLUMN)
+        is_retry = bool(journal.days(spark, batch_id))
         journal.write(changes, batch_id)
         days = journal.days(spark, batch_id)
         if not days:
             return
-        stored = self._read(spark, days)
-        merged_up_to = dict(stored.groupBy(F.col(DAY_COLUMN).cast("string")).agg(F.max(BATCH_ID)).collect())
-        behind = {day: merged_up_to.get(day, INITIAL_LOAD - 1) for day in days}
-        behind = {day: last for day, last in behind.items() if last < batch_id}
-        if not behind:
-            return
-        last_merged = F.create_map(*(F.lit(part) for entry in behind.items() for part in entry))
-        unseen = journal.read(spark, behind).where(
-            F.col(BATCH_ID).between(last_merged[F.col(DAY_COLUMN).cast("string")] + 1, batch_id)
-        )
-        merged = self.derive(self.combine(self._read(spark, behind).unionByName(unseen)))
-        stamped = merged.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
-        replace_partitions(stamped.hint("rebalance", DAY_COLUMN), self.path, [DAY_COLUMN])
+        if is_retry:
+            versions = journal.read(spark, days)
+        else:
+            stored = self._read(spark, days).withColumn(BATCH_ID, F.lit(batch_id - 1))
+            versions = stored.unionByName(journal.read_batch(spark, days, batch_id))
+        merged = self.derive(self.combine(versions))
+        replace_partitions(merged.hint("rebalance", DAY_COLUMN), self.path, [DAY_COLUMN])
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows of the table."""
-        return self.derive(self._read(spark, None).drop(BATCH_ID))
+        return self.derive(self._read(spark, None))
 
-    def _read(self, spark: SparkSession, days) -> DataFrame:
-        return read_days(spark, self.path, f"{self.schema}, {BATCH_ID} long, {DAY_COLUMN} date", DAY_COLUMN, days)
+    def _read(self, spark: SparkSession, days: Iterable[str] | None) -> DataFrame:
+        return read_days(spark, self.path, f"{self.schema}, {DAY_COLUMN} date", DAY_COLUMN, days)

@@ -22,6 +22,11 @@ def replace_partitions(rows: DataFrame, path: str, by: Sequence[str], file_forma
     writer.partitionBy(*by).save(path)
 
 
+def write_batch(rows: DataFrame, path: str, batch_id: int, file_format: str = "parquet") -> None:
+    """Store one micro-batch in ``<path>/batch_id=N``. A retry replaces that folder, and no rows make no folder."""
+    replace_partitions(rows.withColumn(BATCH_ID, F.lit(batch_id)), path, [BATCH_ID], file_format)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The rows below ``path``; none if nothing has been written there yet."""
     if not folders.exists(spark, path):
@@ -60,7 +65,12 @@ class BatchFolder:
 
     def read(self, spark: SparkSession, days: Iterable[str] | None = None) -> DataFrame:
         """The stored rows with their day and batch_id, of all days or only of the given ISO dates."""
-        return read_days(spark, self.path, f"{self.schema}, {self.day} date, {BATCH_ID} long", self.day, days)
+        return read_days(spark, self.path, self._full_schema, self.day, days)
+
+    def read_batch(self, spark: SparkSession, days: Iterable[str], batch_id: int) -> DataFrame:
+        """The rows of one batch, given the days that :meth:`days` names for it."""
+        paths = [f"{self.path}/{self.day}={day}/{BATCH_ID}={batch_id}" for day in days]
+        return spark.read.schema(self._full_schema).option("basePath", self.path).parquet(*paths)
 
     def read_since(self, spark: SparkSession, time: str, second: int) -> DataFrame:
         """The rows whose ``time``, by whose day they are filed, is at or after an epoch second."""
@@ -69,6 +79,10 @@ class BatchFolder:
         rows = self.read(spark, [day for day in self.days(spark) if day >= first_day])
         return rows.where(F.col(time) >= F.timestamp_seconds(F.lit(second)))
 
+    @property
+    def _full_schema(self) -> str:
+        return f"{self.schema}, {self.day} date, {BATCH_ID} long"
+
 
 def stored_days(spark: SparkSession, path: str, day: str) -> list[str]:
     """The ISO dates of the partitions in a folder that is partitioned by the column ``day``."""

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from faultline.functions.alert_lines import alert_line
 from faultline.functions.clock import utc_day
-from faultline.sinks.partitions import BATCH_ID, no_rows, replace_partitions
+from faultline.sinks.partitions import BATCH_ID, no_rows, replace_partitions, write_batch
 from faultline.sources import folders
 
 DEFAULT_ECHO_LIMIT = 20
@@ -54,8 +54,8 @@ def console_writer(stream: DataFrame, output_mode: str = "complete") -> DataStre
 class AlertFiles:
     """Alert lines in ``<path>/batch_id=N``, echoed to the console.
 
-    The files hold every line. The echo shows the first ``echo_limit`` of each batch and says how many
-    more there are, so that an alert storm cannot flood the process that starts the job.
+    The files hold every line. The echo shows up to ``echo_limit`` lines of each batch and points to the
+    rest, so that an alert storm cannot flood the process that starts the job.
     """
 
     path: str
@@ -63,23 +63,17 @@ class AlertFiles:
 
     def write(self, alerts: DataFrame, batch_id: int) -> None:
         """Store the alerts of one batch. An empty batch writes nothing, and a retry replaces its own lines."""
-        lines = alerts.select(alert_line().alias("line")).persist()
-        try:
-            total = lines.count()
-            if total:
-                replace_partitions(lines.withColumn(BATCH_ID, F.lit(batch_id)), self.path, [BATCH_ID], "text")
-                self._echo(lines, total, batch_id)
-        finally:
-            lines.unpersist()
+        write_batch(alerts.select(alert_line()), self.path, batch_id, "text")
+        self._echo(alerts.sparkSession, f"{self.path}/{BATCH_ID}={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every written ``line`` with its ``batch_id``."""
         return read_written_lines(spark, self.path, BATCH_ID, "long")
 
-    def _echo(self, lines: DataFrame, total: int, batch_id: int) -> None:
-        if not self.echo_limit:
+    def _echo(self, spark: SparkSession, folder: str) -> None:
+        if not self.echo_limit or not folders.exists(spark, folder):
             return
-        shown = [row.line for row in lines.take(self.echo_limit)]
-        if total > len(shown):
-            shown.append(f"... and {total - len(shown)} more in {self.path}/{BATCH_ID}={batch_id}")
-        print("\n".join(shown), flush=True)
+        lines = [row.value for row in spark.read.text(folder).take(self.echo_limit + 1)]
+        if len(lines) > self.echo_limit:
+            lines[-1] = f"... and more in {folder}"
+        print("\n".join(lines), flush=True)

@@ -28,5 +28,5 @@ def start_counter(lines: DataFrame, **trigger) -> StreamingQuery:
 
 def latest_total(query: StreamingQuery) -> int:
     """The total that a counter printed last; 0 before its first batch."""
-    printed = [progress.observedMetrics[_METRIC] for progress in query.recentProgress if _METRIC in progress.observedMetrics]
-    return printed[-1].error_count if printed else 0
+    observed = (progress.observedMetrics for progress in query.recentProgress)
+    return max((metrics[_METRIC].error_count for metrics in observed if _METRIC in metrics), default=0)

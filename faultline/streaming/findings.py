@@ -24,7 +24,7 @@ from faultline.operators.frequency import summed
 from faultline.operators.parsing import topic_errors
 from faultline.operators.scaling import first_sightings, skew_safe_join
 from faultline.operators.selection import failed, having
-from faultline.sinks.change_log import WITHDRAWN, ChangeLog
+from faultline.sinks.change_log import WITHDRAWN, ChangeLog, DatedChangeLog
 from faultline.sinks.partitions import BatchFolder
 from faultline.streaming.job import StreamJob, cached, each_batch
 from faultline.streaming.monitor import with_lateness
@@ -43,8 +43,9 @@ class WidespreadFailures(StreamJob):
 
     @property
     def log(self) -> ChangeLog:
-        schema = "path string, minute_start timestamp, request_count long, server_error_count long, affected_clients long"
-        return ChangeLog(self.path("findings"), schema, ("path", "minute_start"), "minute_start")
+        counts = "request_count long, server_error_count long, affected_clients long"
+        schema = f"path string, minute_start timestamp, {counts}"
+        return ChangeLog(self.path("findings"), schema, ("path", "minute_start"))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         group = ("path", "minute_start")
@@ -83,7 +84,7 @@ class SilentPartitions(StreamJob):
     @property
     def log(self) -> ChangeLog:
         schema = "partition_id long, silent_from timestamp, resumed_ts timestamp"
-        return ChangeLog(self.path("silences"), schema, ("partition_id", "silent_from"), "silent_from")
+        return ChangeLog(self.path("silences"), schema, ("partition_id", "silent_from"))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         def warn(signs: DataFrame, batch_id: int) -> None:
@@ -107,9 +108,9 @@ class ErrorEpisodes(StreamJob):
     gap_seconds: int = clients.EPISODE_GAP_SECONDS
 
     @property
-    def log(self) -> ChangeLog:
+    def log(self) -> DatedChangeLog:
         schema = "ip string, episode_start timestamp, episode_end timestamp, error_count long, server_error_count long"
-        return ChangeLog(self.path("episodes"), schema, ("ip", "episode_start"), "episode_end")
+        return DatedChangeLog(self.path("episodes"), schema, ("ip", "episode_start"), "episode_end")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         errors = clients.errors_as_episodes(topic_errors(stream))
@@ -121,7 +122,7 @@ class ErrorEpisodes(StreamJob):
             since = _earliest(errors, "episode_start", less=self.gap_seconds)
             if since is None:
                 return
-            before = _touched(self.log.current(spark, since=since, before_batch=batch_id), errors, ["ip"])
+            before = _touched(self.log.recent(spark, since, batch_id), errors, ["ip"])
             after = clients.merge_episodes(before.unionByName(errors), gap_seconds=self.gap_seconds)
             self.log.revise(before, after, batch_id)
 
@@ -143,9 +144,9 @@ class AlertCooldown(StreamJob):
     lateness: str | None = None
 
     @property
-    def log(self) -> ChangeLog:
+    def log(self) -> DatedChangeLog:
         schema = "window_start timestamp, url string, ip string, error_count long, notified_start timestamp"
-        return ChangeLog(self.path("decisions"), schema, ALERT_KEY, "window_start")
+        return DatedChangeLog(self.path("decisions"), schema, ALERT_KEY, "window_start")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         errors = with_lateness(failed(stream, "log_ts", *alerts.PAIR), "log_ts", self.lateness)
@@ -158,11 +159,13 @@ class AlertCooldown(StreamJob):
             since = _earliest(grown, "window_start", less=self.pause_seconds - 1)
             if since is None:
                 return
-            recent = self.log.current(spark, since=since, before_batch=batch_id)
+            recent = self.log.recent(spark, since, batch_id)
             before = _touched(recent.where(F.unix_seconds("notified_start") >= since), grown, alerts.PAIR)
             versions = before.drop("notified_start").unionByName(grown)
             undecided = versions.groupBy(*ALERT_KEY).agg(F.max("error_count").alias("error_count"))
-            after = alerts.apply_cooldown(undecided, pause_seconds=self.pause_seconds, window_seconds=self.window_seconds)
+            after = alerts.apply_cooldown(
+                undecided, pause_seconds=self.pause_seconds, window_seconds=self.window_seconds
+            )
             self.log.revise(before, after, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -181,9 +184,9 @@ class FailureRecovery(StreamJob):
     within_seconds: int = clients.RECOVERY_SECONDS
 
     @property
-    def log(self) -> ChangeLog:
+    def log(self) -> DatedChangeLog:
         schema = "request_id long, ip string, url string, log_ts timestamp, recovered_ts timestamp"
-        return ChangeLog(self.path("failures"), schema, ("request_id",), "log_ts")
+        return DatedChangeLog(self.path("failures"), schema, ("request_id",), "log_ts")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         rows = having(stream, "ip", "url", "log_ts").where(is_server_error() | is_success())
@@ -200,10 +203,11 @@ class FailureRecovery(StreamJob):
                 return
             served = outcomes.where(~F.col("failed")).select(*pair, "log_ts", utc_day("log_ts").alias("log_day"))
             successes.write(served, batch_id)
-            before = _touched(self.log.current(spark, since=since, before_batch=batch_id), outcomes, pair)
+            before = _touched(self.log.recent(spark, since, batch_id), outcomes, pair)
             failures = before.drop("recovered_ts").unionByName(outcomes.where("failed").drop("failed")).distinct()
             known = _touched(successes.read_since(spark, "log_ts", since), failures, pair)
-            self.log.revise(before, clients.with_recovery(failures, known, within_seconds=self.within_seconds), batch_id)
+            after = clients.with_recovery(failures, known, within_seconds=self.within_seconds)
+            self.log.revise(before, after, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.log.current(spark)

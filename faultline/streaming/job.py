@@ -66,7 +66,9 @@ class StreamJob(ABC):
         folders.make_folder(spark, self.path("checkpoint"))
 
 
-def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append") -> DataStreamWriter:
+def each_batch(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
+) -> DataStreamWriter:
     """A writer that hands each micro-batch and its number to ``handle``."""
     return stream.writeStream.outputMode(output_mode).foreachBatch(handle)
 

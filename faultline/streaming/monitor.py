@@ -106,7 +106,7 @@ class _AlertFeed(StreamJob):
 
     @property
     def log(self) -> ChangeLog:
-        return ChangeLog(self.path("alerts"), self.schema, ALERT_KEY, "window_start")
+        return ChangeLog(self.path("alerts"), self.schema, ALERT_KEY)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return each_batch(self.alerts(stream), self.log.append, "update")

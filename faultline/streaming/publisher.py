@@ -5,14 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from faultline.operators.rendering import render_combined
-from faultline.sinks.partitions import BATCH_ID, replace_partitions
+from faultline.sinks.partitions import BATCH_ID, write_batch
 from faultline.sinks.text import append_lines, read_written_lines
-from faultline.sources.topics import Topic
+from faultline.sources.topics import FolderTopic, Topic
 from faultline.streaming.job import StreamJob, cached, each_batch
+from faultline.streaming.monitor import AlertMonitor, Clock
 
 
 def publish_requests(requests: DataFrame, topic: Topic, archive: str | None = None) -> None:
@@ -23,6 +23,16 @@ def publish_requests(requests: DataFrame, topic: Topic, archive: str | None = No
         append_lines(lines, archive)
 
 
+def publish_and_monitor(requests: DataFrame, folder: str) -> DataFrame:
+    """Run the system end to end without a broker, and return the alerts by line time.
+
+    The requests are published to ``folder/topic``; a monitor reads only that and writes to ``folder/monitor``.
+    """
+    topic = FolderTopic(f"{folder}/topic")
+    publish_requests(requests, topic)
+    return AlertMonitor(f"{folder}/monitor", clock=Clock.LINE).run(topic.stream(requests.sparkSession))
+
+
 @dataclass(frozen=True)
 class Publisher(StreamJob):
     """Publishes a stream of requests to a topic, and keeps the lines in ``archive/batch_id=N``.
@@ -39,7 +49,7 @@ class Publisher(StreamJob):
         """Publish and archive the lines of one batch."""
         with cached(lines):
             self.topic.publish(lines)
-            replace_partitions(lines.select("line", F.lit(batch_id).alias(BATCH_ID)), self.path("archive"), [BATCH_ID], "text")
+            write_batch(lines.select("line"), self.path("archive"), batch_id, "text")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every archived ``line`` with its ``batch_id``."""

@@ -113,8 +113,8 @@ class RequestIngest(StreamJob):
     def _without_stored(self, messages: DataFrame, batch_id: int) -> DataFrame:
         if batch_id == 0:
             return messages
-        arrival = F.unix_micros("broker_ts")
-        days, first, last = messages.agg(F.collect_set(F.col("day").cast("string")), F.min(arrival), F.max(arrival)).first()
+        day, arrival = F.col("day").cast("string"), F.unix_micros("broker_ts")
+        days, first, last = messages.agg(F.collect_set(day), F.min(arrival), F.max(arrival)).first()
         could_match = (F.col(BATCH_ID) < batch_id) & F.col("broker_ts").between(
             F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
         )

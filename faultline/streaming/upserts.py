@@ -15,10 +15,16 @@ from faultline.operators.alerts import THRESHOLD, WINDOW_SECONDS, above_threshol
 from faultline.operators.frequency import by_dimension, count_requests, summed, with_error_rate
 from faultline.operators.parsing import topic_errors, topic_requests
 from faultline.operators.selection import having
-from faultline.sinks.day_table import DAY_COLUMN, INITIAL_LOAD, DayTable
+from faultline.sinks.day_table import DAY_COLUMN, DayTable
+from faultline.sources import folders
 from faultline.streaming.job import StreamJob, each_batch
 from faultline.streaming.monitor import with_lateness
 
+# The batch number under which an alert history is loaded; a stream's own batches count from 0.
+HISTORY_BATCH = -1
+
+_METRIC_KEY = (DAY_COLUMN, "dimension", "subject")
+
 
 @dataclass(frozen=True)
 class AlertTable(StreamJob):
@@ -35,8 +41,11 @@ class AlertTable(StreamJob):
 
     def load_history(self, alert_lines: DataFrame) -> None:
         """Create the table from the lines of an alert file. Call it before the job first starts."""
-        self.claim_folder(alert_lines.sparkSession)
-        self.upsert(alert_lines.sparkSession, latest_alerts(alert_lines), INITIAL_LOAD)
+        spark = alert_lines.sparkSession
+        self.claim_folder(spark)
+        if folders.exists(spark, self.path("checkpoint/offsets")):
+            raise ValueError(f"the job in {self.folder} has started already; a history would replace its live rows")
+        self.upsert(spark, latest_alerts(alert_lines), HISTORY_BATCH)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         errors = with_lateness(topic_errors(stream), "log_ts", self.lateness)
@@ -45,7 +54,7 @@ class AlertTable(StreamJob):
 
     def upsert(self, spark: SparkSession, alerts: DataFrame, batch_id: int) -> None:
         """Replace the rows of these alerts' keys. Doing so twice changes nothing."""
-        origin = F.lit("history" if batch_id == INITIAL_LOAD else "topic").alias("origin")
+        origin = F.lit("history" if batch_id == HISTORY_BATCH else "topic").alias("origin")
         changes = alerts.select(*ALERT_KEY, "error_count", origin, utc_day("window_start").alias(DAY_COLUMN))
         self.table.merge(spark, changes, batch_id)
 
@@ -77,12 +86,12 @@ class DailyMetrics(StreamJob):
     def add(self, spark: SparkSession, messages: DataFrame, batch_id: int) -> None:
         """Count the messages of one batch into the table. Doing so twice counts them once."""
         requests = topic_requests(messages).select(utc_day("log_ts").alias(DAY_COLUMN), "ip", "url", "status", "copies")
-        counts = count_requests(by_dimension(having(requests, DAY_COLUMN)), DAY_COLUMN, "dimension", "subject")
+        counts = count_requests(by_dimension(having(requests, DAY_COLUMN)), *_METRIC_KEY)
         self.table.merge(spark, counts, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.table.read(spark).select(DAY_COLUMN, "dimension", "subject", "request_count", "error_count", "error_rate")
+        return self.table.read(spark).select(*_METRIC_KEY, "request_count", "error_count", "error_rate")
 
 
 def _added_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(DAY_COLUMN, "dimension", "subject").agg(*summed("request_count", "error_count"))
+    return counts.groupBy(*_METRIC_KEY).agg(*summed("request_count", "error_count"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
 import math
 import os
 from collections.abc import Iterable
@@ -33,9 +32,9 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def assert_matches_sql(result: DataFrame, job: Job, data_dir: str) -> int:
     """Check columns, types and rows against the job's SQL definition, and return the number of rows."""
-    expected = duckdb_over(data_dir).execute(sql_definition(job)).to_arrow_table()
+    expected = duckdb_over(data_dir).sql(sql_definition(job)).to_arrow_table()
     actual = result.toArrow()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(_tuples(actual), _tuples(expected))
     return actual.num_rows
 
