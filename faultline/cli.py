@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,8 @@ REQUEST_JOBS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     options.command(options)
 
 

@@ -149,13 +149,13 @@ def _format_line_time(time: Column) -> Column:
 
 
 def _line_time(line: Column) -> Column:
-    text = F.substr(F.substring_index(line, "]", 1), F.instr(line, "[") + 1)
+    text = _after(F.substring_index(line, "]", 1), F.substring_index(line, "[", 1), "[")
     return F.when(text.rlike(LINE_TIME_SHAPE), F.try_to_timestamp(text, F.lit(LINE_TIME_FORMAT)))
 
 
 def _request_part(line: Column) -> Column:
     """The line from its method on."""
-    return F.substr(line, F.instr(line, "]") + len('] "'))
+    return _after(line, F.substring_index(line, "]", 1), '] "')
 
 
 def _word(text: Column, position: int) -> Column:
@@ -164,4 +164,5 @@ def _word(text: Column, position: int) -> Column:
 
 
 def _after(text: Column, prefix: Column, separator: str) -> Column:
-    return F.substr(text, F.length(prefix) + len(separator) + 1)
+    """What follows a prefix of the text and a separator. Cutting bytes spares a walk over every character."""
+    return F.substr(text.cast("binary"), F.octet_length(prefix) + len(separator) + 1).cast("string")

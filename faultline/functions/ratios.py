@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import Column
@@ -13,13 +14,13 @@ def wide(count: Column | str) -> Column:
     return (F.col(count) if isinstance(count, str) else count).cast("decimal(38,0)")
 
 
-def at_least_share(part: Column | str, whole: Column | str, share: float) -> Column:
+def at_least_share(part: Column | str, whole: Column | str, share: float | Decimal) -> Column:
     """Whether ``part >= share * whole``, with ``share`` read as the decimal number it is written as."""
     ratio = Fraction(str(share))
     return wide(part) * ratio.denominator >= wide(whole) * ratio.numerator
 
 
-def at_most_share(part: Column | str, whole: Column | str, share: float) -> Column:
+def at_most_share(part: Column | str, whole: Column | str, share: float | Decimal) -> Column:
     """Whether ``part <= share * whole``, with ``share`` read as the decimal number it is written as."""
     ratio = Fraction(str(share))
     return wide(part) * ratio.denominator <= wide(whole) * ratio.numerator

@@ -9,7 +9,7 @@ from faultline.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, bucket_st
 from faultline.functions.http import is_denied, is_not_found, is_success, path_of
 from faultline.functions.ratios import at_least_share
 from faultline.operators.ordered import ration, with_neighbourhood
-from faultline.operators.scaling import skew_safe_join
+from faultline.operators.scaling import materialize, skew_safe_join
 from faultline.operators.selection import having, once_each, one_copy_each
 
 
@@ -23,7 +23,7 @@ def guessed_credentials(
     signins = having(requests, "ip", "log_ts").where(
         (F.col("method") == "POST") & (path_of() == signin_path) & (is_denied() | is_success())
     )
-    attempts = once_each(signins, "ip", "log_ts", is_denied().alias("denied"))
+    attempts = materialize(once_each(signins, "ip", "log_ts", is_denied().alias("denied")))
     instants = attempts.groupBy("ip", "log_ts").agg(F.count_if("denied").alias("denials"))
     reach = lookback_seconds * MICROS_PER_SECOND
 
@@ -48,21 +48,18 @@ def guessed_credentials(
 
 def find_floods(requests: DataFrame, *, burst: int = 10, per_second: int = 2) -> DataFrame:
     """The clients that a token-bucket rate limit would have refused, how often, and from when to when."""
-    demand = (
+    demand = materialize(
         once_each(having(requests, "ip", "log_ts"), "ip", F.unix_seconds("log_ts").alias("tick"))
         .groupBy("ip", "tick")
         .agg(F.count("*").alias("wanted"))
     )
-    served = ration(demand, keys=["ip"], capacity=burst, refill=per_second)
-    refused = F.col("wanted") - F.col("granted")
-    refused_ts = F.when(refused > 0, F.timestamp_seconds("tick"))
-    per_client = served.groupBy("ip").agg(
-        F.sum("wanted").alias("request_count"),
-        F.sum(refused).alias("refused_count"),
-        F.min(refused_ts).alias("first_refused_ts"),
-        F.max(refused_ts).alias("last_refused_ts"),
+    refusals = ration(demand, keys=["ip"], capacity=burst, refill=per_second, refusals_only=True)
+    refused = refusals.groupBy("ip").agg(
+        F.sum(F.col("wanted") - F.col("granted")).alias("refused_count"),
+        F.timestamp_seconds(F.min("tick")).alias("first_refused_ts"),
+        F.timestamp_seconds(F.max("tick")).alias("last_refused_ts"),
     )
-    return per_client.where(F.col("refused_count") > 0)
+    return demand.groupBy("ip").agg(F.sum("wanted").alias("request_count")).join(refused, "ip")
 
 
 def find_path_scans(

@@ -88,6 +88,34 @@ def backtest_thresholds(
     )
 
 
+def backtest_lateness(
+    errors: DataFrame, allowances: Sequence[int] = (1, 10, 60, 600, 3_600, 21_600), *, threshold: int = THRESHOLD
+) -> DataFrame:
+    """For each allowed lateness in seconds: the errors and the line-time alerts that it would keep and lose.
+
+    An error is kept if it arrives no earlier than its line time and at most that much later.
+    """
+
+    def kept(seconds: int) -> Column:
+        on_time = F.col("broker_ts").between(F.col("log_ts"), plus_seconds("log_ts", seconds))
+        return F.struct(
+            F.lit(seconds).alias("lateness_seconds"), F.sum(F.when(on_time, F.col("copies")).otherwise(0)).alias("kept")
+        )
+
+    counts = windowed_counts(errors, extra=[F.array(*map(kept, allowances)).alias("settings")])
+    total, left = F.col("error_count"), F.col("kept")
+    return (
+        counts.select("error_count", F.inline("settings"))
+        .groupBy("lateness_seconds")
+        .agg(
+            F.sum(left).alias("kept_errors"),
+            F.sum(total - left).alias("dropped_errors"),
+            F.count_if(left > threshold).alias("kept_alerts"),
+            F.count_if((total > threshold) & (left <= threshold)).alias("lost_alerts"),
+        )
+    )
+
+
 def compare_clocks(errors: DataFrame, *, seconds: int = WINDOW_SECONDS, threshold: int = THRESHOLD) -> DataFrame:
     """Per URL and client, how alerts by ``broker_ts`` differ from alerts by ``log_ts``.
 

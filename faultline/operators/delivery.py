@@ -47,7 +47,7 @@ def delivery_lag(messages: DataFrame, *, late_ms: int = 10_000) -> DataFrame:
     group = ("partition_id", "arrival_day")
     lag_micros = F.unix_micros("broker_ts") - F.unix_micros("log_ts")
     lags = materialize(
-        having(topic_requests(messages), "log_ts")
+        topic_requests(messages, timed=True)
         .select(
             *MESSAGE_KEY,
             utc_day("broker_ts").alias("arrival_day"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.clock import DAY, HOUR, bucket_number, floor_to
 from faultline.operators.frequency import count_requests
+from faultline.operators.scaling import materialize
 from faultline.operators.selection import having
 
 _HOURS_PER_DAY = DAY // HOUR
@@ -18,7 +19,8 @@ def forecast_latest_day(requests: DataFrame) -> DataFrame:
     An hour's forecast is its mean over all earlier days, empty hours included, and 0 without an earlier
     day. The latest day's own rows play no part in it, so it can be compared with them fairly.
     """
-    hourly = count_requests(having(requests, "log_ts", "status"), bucket_number("log_ts", HOUR).alias("hour"))
+    used = having(requests, "log_ts", "status")
+    hourly = materialize(count_requests(used, bucket_number("log_ts", HOUR).alias("hour")))
     midnight = floor_to(F.col("hour"), _HOURS_PER_DAY)
     span = hourly.agg(F.min(midnight).alias("first_midnight"), F.max(midnight).alias("last_midnight"))
     is_latest = midnight == hourly.agg(F.max(midnight)).scalar()

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from faultline.functions.clock import DAY, HOUR, MINUTE, bucket_start, floor_to, utc_day
-from faultline.functions.http import is_error, is_server_error, route_of
+from faultline.functions.http import MIN_ERROR_STATUS, is_error, is_server_error, route_of
 from faultline.operators.ordered import with_neighbourhood, with_preceding
+from faultline.operators.scaling import materialize
 from faultline.operators.selection import failed, having, one_copy_each
 
 
@@ -74,11 +75,11 @@ def top_sources(requests: DataFrame, *, places: int = 10, period_seconds: int =
     group = ("hour_start", "dimension")
     errors = failed(requests, "log_ts", "url", "ip").withColumn("hour_start", bucket_start("log_ts", period_seconds))
     counts = by_dimension(errors).groupBy(*group, "subject").agg(F.count("*").alias("error_count"))
-    totals = errors.groupBy("hour_start").agg(F.count("*").alias("all_errors"))
+    totals = counts.groupBy(*group).agg(F.sum("error_count").alias("all_errors"))
     place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("error_count"), "subject"))
     leaders = counts.withColumn("place", place).where(F.col("place") <= places)
     share = (F.col("error_count") / F.col("all_errors")).alias("error_share")
-    return leaders.join(totals, "hour_start").select(*group, "place", "subject", "error_count", share)
+    return leaders.join(totals, list(group)).select(*group, "place", "subject", "error_count", share)
 
 
 def rollup_statuses(requests: DataFrame) -> DataFrame:
@@ -104,11 +105,13 @@ def rollup_statuses(requests: DataFrame) -> DataFrame:
     return totals.select("depth", *levels, "request_count", "error_count", "client_count", "total_bytes")
 
 
-def minute_counts(requests: DataFrame) -> DataFrame:
+def minute_counts(requests: DataFrame, min_status: int = MIN_ERROR_STATUS) -> DataFrame:
     """Requests and errors for every minute from the first request to the last; ``minute`` is in epoch seconds."""
-    used = having(requests, "log_ts", "status")
-    minute = floor_to(F.unix_seconds("log_ts"), MINUTE)
-    counts = count_requests(used, minute.alias("minute"))
+    counts = materialize(
+        having(requests, "log_ts", "status")
+        .groupBy(floor_to(F.unix_seconds("log_ts"), MINUTE).alias("minute"))
+        .agg(F.count("*").alias("request_count"), F.count_if(F.col("status") >= min_status).alias("error_count"))
+    )
     first, last, day = F.col("first"), F.col("last"), F.col("day")
     every_minute = (
         counts.agg(F.min("minute").alias("first"), F.max("minute").alias("last"))
@@ -119,31 +122,34 @@ def minute_counts(requests: DataFrame) -> DataFrame:
     return every_minute.join(counts, "minute", "left").fillna(0)
 
 
-def with_moving_rates(minutes: DataFrame, spans: Sequence[int]) -> DataFrame:
-    """Add ``rate_<n>m`` to :func:`minute_counts` for each span of n minutes; null where a span has no request."""
+def with_moving_sums(minutes: DataFrame, spans: Collection[int]) -> DataFrame:
+    """Add ``requests_<n>m`` and ``errors_<n>m`` to :func:`minute_counts`: the sums over each span of n minutes."""
 
-    def rates(window):
-        frames = {f"rate_{span}m": window.rangeBetween(-(span - 1) * MINUTE, 0) for span in spans}
+    def sums(window: WindowSpec) -> dict[str, Column]:
         return {
-            name: F.try_divide(F.sum("error_count").over(frame), F.sum("request_count").over(frame))
-            for name, frame in frames.items()
+            f"{name}_{span}m": F.sum(count).over(window.rangeBetween(-(span - 1) * MINUTE, 0))
+            for span in spans
+            for name, count in (("requests", "request_count"), ("errors", "error_count"))
         }
 
     reach = max(spans) * MINUTE
-    return with_neighbourhood(
-        minutes, rates, keys=[], position=F.col("minute"), block_size=max(DAY, reach), before=reach
-    )
+    block_size = max(DAY, reach)
+    return with_neighbourhood(minutes, sums, keys=[], position=F.col("minute"), block_size=block_size, before=reach)
 
 
 def rate_timeline(requests: DataFrame, spans: Sequence[int] = (5, 60)) -> DataFrame:
-    """The site's traffic minute by minute without holes, with moving error rates and a running error total."""
-    minutes = with_moving_rates(minute_counts(requests), spans)
+    """The site's traffic minute by minute without holes, with moving error rates and a running error total.
+
+    A rate is null where its span has no request.
+    """
     day = floor_to(F.col("minute"), DAY)
-    minutes = with_preceding(minutes, "earlier", F.sum, F.col("error_count"), keys=[], order=["minute"], block=day)
-    return minutes.select(
+    minutes = with_preceding(
+        minute_counts(requests), "earlier", F.sum, F.col("error_count"), keys=[], order=["minute"], block=day
+    )
+    return with_moving_sums(minutes, spans).select(
         F.timestamp_seconds("minute").alias("minute_start"),
         "request_count",
         "error_count",
-        *(f"rate_{span}m" for span in spans),
+        *(F.try_divide(f"errors_{span}m", f"requests_{span}m").alias(f"rate_{span}m") for span in spans),
         (F.coalesce("earlier", F.lit(0)) + F.col("error_count")).alias("errors_so_far"),
     )

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from faultline.functions.clock import HOUR, MICROS_PER_SECOND, bucket_number, floor_to
+from faultline.operators.selection import having
 
 Aggregate = Callable[[Column | str], Column]
 
@@ -106,13 +107,21 @@ def merge_spans(
 
 
 def ration(
-    demand: DataFrame, *, keys: Sequence[str], capacity: int, refill: int, cost: int = 1, block_ticks: int = HOUR
+    demand: DataFrame,
+    *,
+    keys: Sequence[str],
+    capacity: int,
+    refill: int,
+    cost: int = 1,
+    refusals_only: bool = False,
+    block_ticks: int = HOUR,
 ) -> DataFrame:
     """Serve each key's demand from a token bucket that starts full.
 
     ``demand`` has one row per key and ``tick`` (a whole number) with the number of items ``wanted``. The
     bucket holds ``capacity`` tokens and gains ``refill`` per tick; an item takes ``cost``. The result adds
-    ``granted`` and ``level``, the tokens left after the tick.
+    ``granted`` and ``level``, the tokens left after the tick. ``refusals_only`` keeps the ticks that did
+    not get all they wanted, and skips the blocks that are too calm to have any.
 
     Blocks of ticks are served in parallel. Only a block that is busy up to its end affects the next one.
     For those, the outcome is tabulated for every possible starting level, and the tables are chained.
@@ -134,8 +143,11 @@ def ration(
         return block.exits[F.greatest(full_at - block.start * refill, F.lit(0)).cast("int")]
 
     passed_on = [name for name in demand.columns if name not in (*keys, "tick", "wanted")]
-    blocks = demand.groupBy(*keys, floor_to(F.col("tick"), block_ticks).alias("_start")).agg(
-        F.sort_array(F.collect_list(F.struct("tick", "wanted", *passed_on))).alias("_events")
+    # Stating that no block key is null keeps both uses of the blocks alike, so that they share one shuffle.
+    blocks = (
+        having(demand.withColumn("_start", floor_to(F.col("tick"), block_ticks)), *keys, "_start")
+        .groupBy(*keys, "_start")
+        .agg(F.sort_array(F.collect_list(F.struct("tick", "wanted", *passed_on))).alias("_events"))
     )
     start, events = F.col("_start"), F.col("_events")
 
@@ -151,16 +163,19 @@ def ration(
         .select(*keys, (F.col("item.start") + block_ticks).alias("_start"), F.col("after").alias("_full_at"))
     )
 
+    if refusals_only:
+        blocks = blocks.where(F.array_max(events.wanted) * cost > min(refill, capacity))
     steps = blocks.join(carried, [*keys, "_start"], "left").select(
         *keys, F.inline(_scan(events, F.coalesce("_full_at", start * refill), serve))
     )
     item = F.col("item")
-    return steps.select(
+    served = steps.select(
         *keys,
         "item.*",
         granted(F.col("before"), item).alias("granted"),
         available(F.col("after"), item).alias("level"),
     )
+    return served.where(F.col("granted") < F.col("wanted")) if refusals_only else served
 
 
 def _scan(items: Column, initial: Column, step: Callable[[Column, Column], Column]) -> Column:

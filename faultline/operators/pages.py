@@ -8,9 +8,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultline.functions.clock import HOUR, bucket_number, utc_day
+from faultline.functions.clock import DAY, HOUR, bucket_number, bucket_start, floor_to, utc_day
 from faultline.functions.http import is_error, is_not_found, is_server_error, path_of
 from faultline.functions.ratios import at_least_share, at_most_share, wide
+from faultline.operators.alerts import WINDOW_SECONDS
 from faultline.operators.frequency import count_requests, summed
 from faultline.operators.ordered import with_neighbourhood, with_preceding
 from faultline.operators.scaling import materialize, skew_safe_join, with_balanced_blocks
@@ -61,7 +62,8 @@ def error_spikes(
     Hours without errors count as 0 in the baseline. The test is done on whole numbers, free of rounding.
     """
     errors = failed(requests, "log_ts", "url").withColumn("hour", bucket_number("log_ts", HOUR))
-    hourly = errors.groupBy(path_of().alias("path"), "hour").agg(F.count("*").alias("error_count"))
+    hourly = materialize(errors.groupBy(path_of().alias("path"), "hour").agg(F.count("*").alias("error_count")))
+    first_judged = hourly.agg(F.min("hour")).scalar() + baseline_hours
     count = wide("error_count")
 
     def baseline(window):
@@ -76,7 +78,7 @@ def error_spikes(
     excess = count * baseline_hours - F.col("total")
     variance = F.col("squares") * baseline_hours - F.col("total") * F.col("total")
     spikes = hourly.where(
-        (F.col("hour") >= errors.agg(F.min("hour")).scalar() + baseline_hours)
+        (F.col("hour") >= first_judged)
         & (F.col("error_count") >= min_errors)
         & (excess > 0)
         & (excess * excess > variance * deviations**2)
@@ -129,6 +131,25 @@ def find_outages(requests: DataFrame, *, min_failures: int = 5) -> DataFrame:
     )
 
 
+def with_first_alert(outages: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Add ``first_alert``: the earliest alert window on any URL of the outage's path that overlaps the outage.
+
+    Null means that nobody was told. Alerts and outages are scanned together in time order, not paired.
+    """
+    key = ["path", "slot"]
+    outages = outages.withColumn("slot", F.unix_seconds(bucket_start("outage_start", WINDOW_SECONDS)))
+    alert_slots = alerts.select(path_of().alias("path"), F.unix_seconds("window_start").alias("slot"), "window_start")
+    slots = alert_slots.unionByName(outages.select(*key), allowMissingColumns=True)
+    slots = slots.groupBy(*key).agg(F.max("window_start").alias("own_alert"))
+    day = floor_to(F.col("slot"), DAY)
+    slots = with_preceding(
+        slots, "later_alert", F.min, F.col("own_alert"), keys=["path"], order=["slot"], block=day, reverse=True
+    )
+    next_alerts = slots.select(*key, F.coalesce("own_alert", "later_alert").alias("first_alert"))
+    in_time = F.when(F.col("first_alert") <= F.col("last_failure"), F.col("first_alert"))
+    return skew_safe_join(outages, next_alerts, key).withColumn("first_alert", in_time).drop("slot")
+
+
 def find_broken_links(requests: DataFrame) -> DataFrame:
     """Per referring page and missing path: hits, clients, first and last sighting, and when the path last worked."""
     used = having(requests, "log_ts", "url", "status").withColumn("path", path_of())

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions import log_lines
 from faultline.functions.http import MIN_ERROR_STATUS
+from faultline.operators.selection import having
 
 # The most copies that one task makes of one row in one go.
 COPIES_PER_CHUNK = 100_000
@@ -30,13 +31,12 @@ def unwrap_repeats(lines: DataFrame, *, minus_one: bool = False) -> DataFrame:
     ``minus_one`` reads "repeated N times" as N - 1 copies, but at least one, for loggers whose count
     includes a line that they have already written.
     """
-    line = F.col(_LINE)
-    copies = log_lines.repeat_count(line)
+    raw = F.col("_raw")
+    copies = F.when(F.col(_LINE) != raw, log_lines.repeat_count(raw)).otherwise(1)
     if minus_one:
         copies = F.greatest(copies - 1, F.lit(1))
-    # Spark pushes no filter through a generator, so later filters reuse the text rather than derive it again.
-    once = F.explode(F.array(log_lines.unwrapped(line)))
-    return lines.select(*(name for name in lines.columns if name != _LINE), once.alias(_LINE), copies.alias("copies"))
+    unwrapped = _computed_once(lines.withColumnRenamed(_LINE, "_raw"), _LINE, log_lines.unwrapped(raw))
+    return unwrapped.withColumn("copies", copies).drop("_raw")
 
 
 def expand_copies(rows: DataFrame) -> DataFrame:
@@ -73,27 +73,30 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_fitting", F.when(log_lines.is_combined(line), line)).withColumns(fields).drop("_fitting")
 
 
-def parse_requests(lines: DataFrame, *, min_status: int = 0, minus_one: bool = False) -> DataFrame:
+def parse_requests(lines: DataFrame, *, min_status: int = 0, timed: bool = False, minus_one: bool = False) -> DataFrame:
     """The combined lines, repeat markers included, with their fields and ``copies``.
 
     Lines below ``min_status`` are dropped by a cheap look at their status, before the full check.
+    ``timed`` keeps only the requests with a valid line time.
     """
+    if not 0 <= min_status <= 999:
+        raise ValueError("the status in a line has three digits")
     line = F.col(_LINE)
     wanted = log_lines.is_combined(line)
-    if min_status > 0:
-        wanted = (log_lines.status_digits(line) >= f"{min(min_status, 999):03d}") & wanted
+    if min_status:
+        wanted = (log_lines.status_digits(line) >= f"{min_status:03d}") & wanted
     requests = unwrap_repeats(lines, minus_one=minus_one).where(wanted).withColumns(log_lines.combined_fields(line))
-    return requests.where(F.col("status") >= min_status) if min_status > 999 else requests
+    return having(_computed_once(requests, "log_ts", F.col("log_ts")), "log_ts") if timed else requests
 
 
-def topic_requests(messages: DataFrame) -> DataFrame:
+def topic_requests(messages: DataFrame, *, timed: bool = False) -> DataFrame:
     """The requests in topic messages, with the messages' own columns."""
-    return parse_requests(decode_payloads(messages))
+    return parse_requests(decode_payloads(messages), timed=timed)
 
 
-def topic_errors(messages: DataFrame, *, minus_one: bool = False) -> DataFrame:
+def topic_errors(messages: DataFrame, *, timed: bool = False, minus_one: bool = False) -> DataFrame:
     """The failed requests in topic messages, with the messages' own columns."""
-    return parse_requests(decode_payloads(messages), min_status=MIN_ERROR_STATUS, minus_one=minus_one)
+    return parse_requests(decode_payloads(messages), min_status=MIN_ERROR_STATUS, timed=timed, minus_one=minus_one)
 
 
 def parse_any_format(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -126,3 +129,11 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         .otherwise("other")
     )
     return parse_lines(unwrap_repeats(marked)).withColumn("outcome", outcome).drop("_was_marker")
+
+
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Set a costly column such that a later filter on it reads it rather than computes it again.
+
+    Spark copies a column's expression into each filter that it pushes down, but pushes none through a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))

@@ -61,7 +61,8 @@ def similar_probers(requests: DataFrame, *, min_paths: int = 10, min_similarity:
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
-    probes = having(requests, "ip", "url").where(is_not_found()).select("ip", path_of().alias("path")).distinct()
+    misses = having(requests, "ip", "url").where(is_not_found())
+    probes = materialize(misses.select("ip", path_of().alias("path")).distinct())
     members = materialize(_with_representative(probes, min_paths))
     representatives = members.where(F.col("ip") == F.col("set")).select("ip", "size")
     items = skew_safe_join(probes, representatives, ["ip"]).withColumnRenamed("ip", "set")

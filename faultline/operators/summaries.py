@@ -57,10 +57,11 @@ def heavy_error_pairs(requests: DataFrame, *, min_share: float = 0.001) -> DataF
     partial = pairs.groupBy("merge_group").agg(
         F.call_function("approx_top_k_accumulate", F.col("pair"), tracked).alias("sketch"), F.count("*").alias("errors")
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row when there are no errors, rather than an empty sketch.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("errors").alias("total_errors"),
-    ).where(F.col("total_errors") > 0)
+    )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / min_share)))
     heavy = merged.select(F.inline(leaders), "total_errors").where(at_least_share("count", "total_errors", min_share))
 

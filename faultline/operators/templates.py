@@ -17,12 +17,12 @@ MASKS = (
     (r"\[[0-9]{2}/[A-Za-z]{3}/[^\]]*\]", "[<time>]"),
     (r"\[[0-9][^\]]*\z", "[<cut>"),
     (r'"\w+ \S+ HTTP/[0-9.]+"', "<request>"),
-    (r'"\w+ [^"]* HTTP/[0-9.]+"', "<request-with-spaces>"),
-    (r'(?<= )"[^"]*"(?= |\z)', "<quoted>"),
+    (r'"\w+ [^"]* HTTP/[0-9.]+"', "<spaced-request>"),
+    (r'(?<= )"[^"]*"(?=[ \]]|\z)', "<quoted>"),
     (r'(?<= )"[^"]*\z', "<cut>"),
     (r"(?<![0-9.])[0-9]+(?:\.[0-9]+){3}(?![0-9.])", "<address>"),
     (r"(?<![\w:])(?:[0-9a-fA-F]{0,4}:){3,7}[0-9a-fA-F]{1,4}(?![\w:])", "<long-address>"),
-    (r"(?<=<request> )[0-9]{3}(?= |\z)", "<status>"),
+    (r"(?<=request> )[0-9]{3}(?= |\z)", "<status>"),
     (r"(?<=<status> )(?:[0-9]+|-)(?= |\z)", "<size>"),
     (r"[0-9]+", "<n>"),
 )
@@ -56,7 +56,8 @@ def rejected_templates(lines: DataFrame, *, min_token_share: float = 0.1) -> Dat
     constants = skew_safe_join(support.where(F.col("support") > 1), family_sizes, ["family"]).where(
         at_least_share("support", "family_size", min_token_share)
     )
-    generalized = F.when(F.col("support").isNull(), WILDCARD).otherwise(F.col("word")).alias("word")
+    is_kept = F.col("support").isNotNull() | F.col("word").isin(*(placeholder for _, placeholder in MASKS))
+    generalized = F.when(is_kept, F.col("word")).otherwise(WILDCARD).alias("word")
     templates = (
         skew_safe_join(tokens, constants, [*place, "word"], "left")
         .groupBy("digest")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.operators import alert_history, alerts, bursts
+from faultline.operators import alert_history, alerts, budget, bursts
 from faultline.operators.parsing import topic_errors
 from faultline.operators.selection import failed
 from faultline.plans import batch_jobs
@@ -43,6 +43,16 @@ def alert_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.backtest_thresholds(HTTP_REQUESTS.read(spark, data_dir))
 
 
+def alert_lateness_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many errors and alerts the monitor would lose if it waited only so long for late lines."""
+    return alerts.backtest_lateness(topic_errors(TOPIC_MESSAGES.read(spark, data_dir), timed=True))
+
+
+def error_budget_burn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stretches in which server errors burn the budget of a 99% objective fast enough to page someone."""
+    return budget.find_budget_burns(HTTP_REQUESTS.read(spark, data_dir))
+
+
 def evaluate_alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the whole table of alert rules to the requests, warning about enabled rules that are invalid."""
     return batch_jobs.apply_rules(HTTP_REQUESTS.read(spark, data_dir), ALERT_RULES.read(spark, data_dir))
@@ -55,7 +65,7 @@ def alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_alert_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where alerting on arrival time raises false alerts or misses real ones, judged by line time."""
-    return alerts.compare_clocks(topic_errors(TOPIC_MESSAGES.read(spark, data_dir)))
+    return alerts.compare_clocks(topic_errors(TOPIC_MESSAGES.read(spark, data_dir), timed=True))
 
 
 def compact_alert_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def replay_alerts(
     lines: DataFrame, output: str, *, window_seconds: int = alerts.WINDOW_SECONDS, threshold: int = alerts.THRESHOLD
 ) -> DataFrame:
     """Rebuild alerts from log lines by their line time, replace their days in ``output``, and return its alerts."""
-    errors = parsing.parse_requests(lines, min_status=MIN_ERROR_STATUS)
+    errors = parsing.parse_requests(lines, min_status=MIN_ERROR_STATUS, timed=True)
     counts = alerts.windowed_counts(errors, seconds=window_seconds)
     replace_alert_days(alerts.above_threshold(counts, threshold), output)
     return alert_history.alerts_in(read_written_lines(lines.sparkSession, output, "log_day", "date"), window_seconds)

@@ -33,7 +33,7 @@ def request_floods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def path_scanners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch clients that probe many missing paths once each, which the rule per URL and client never sees."""
-    return abuse.find_path_scans(parse_requests(ARCHIVED_LINES.read(spark, data_dir)))
+    return abuse.find_path_scans(parse_requests(ARCHIVED_LINES.read(spark, data_dir), timed=True))
 
 
 def similar_scanners(spark: SparkSession, data_dir: str) -> DataFrame:

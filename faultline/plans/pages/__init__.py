@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultline.operators import navigation, pages
+from faultline.operators import alerts, navigation, pages
+from faultline.operators.scaling import materialize
+from faultline.operators.selection import failed
 from faultline.sources.tables import HTTP_REQUESTS
 
 # Referrers that start with this are the site's own pages.
@@ -26,6 +28,13 @@ def path_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.find_outages(HTTP_REQUESTS.read(spark, data_dir))
 
 
+def outage_alert_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each outage when the rule per URL and client first alerted, and which outages it never noticed."""
+    requests = HTTP_REQUESTS.read(spark, data_dir)
+    raised = materialize(alerts.above_threshold(alerts.windowed_counts(failed(requests, "log_ts", *alerts.PAIR))))
+    return pages.with_first_alert(materialize(pages.find_outages(requests)), raised).drop("recovered_ts")
+
+
 def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """List which referring pages send visitors to missing pages, and when those pages last worked."""
     return pages.find_broken_links(HTTP_REQUESTS.read(spark, data_dir))

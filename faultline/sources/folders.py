@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
@@ -9,6 +10,8 @@ from pyspark.sql import SparkSession
 
 from faultline.session import is_local
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
 
@@ -51,7 +54,9 @@ def new_work_folder(spark: SparkSession, purpose: str, *, keep: bool = True) ->
     path = f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
-    if not keep:
+    if keep:
+        logger.info("writing to %s", path)
+    else:
         file_system.deleteOnExit(location)
     return path
 

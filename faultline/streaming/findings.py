@@ -113,7 +113,7 @@ class ErrorEpisodes(StreamJob):
         return DatedChangeLog(self.path("episodes"), schema, ("ip", "episode_start"), "episode_end")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        errors = clients.errors_as_episodes(topic_errors(stream))
+        errors = clients.errors_as_episodes(topic_errors(stream, timed=True))
         return each_batch(errors, partial(self.extend, stream.sparkSession))
 
     def extend(self, spark: SparkSession, errors: DataFrame, batch_id: int) -> None:

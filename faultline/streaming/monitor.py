@@ -59,7 +59,8 @@ class AlertMonitor(StreamJob):
         return AlertFiles(self.path("alerts"), self.echo_limit)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        errors, lateness = topic_errors(stream, minus_one=self.minus_one), self.lateness
+        errors = topic_errors(stream, timed=self.clock is Clock.LINE, minus_one=self.minus_one)
+        lateness = self.lateness
         if self.clock is Clock.PROCESSING:
             errors, lateness = with_processing_time(errors), lateness or "1 minute"
         time = self.clock.value
@@ -86,7 +87,8 @@ class FinalAlerts(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         on_time = F.col("log_ts").between(plus_seconds("broker_ts", -self.lateness_seconds), F.col("broker_ts"))
-        errors = topic_errors(stream).where(on_time).withWatermark("log_ts", f"{self.lateness_seconds} seconds")
+        errors = topic_errors(stream, timed=True).where(on_time)
+        errors = errors.withWatermark("log_ts", f"{self.lateness_seconds} seconds")
         alerts = above_threshold(windowed_counts(errors, seconds=self.window_seconds), self.threshold)
         return alerts.writeStream.format("parquet").outputMode("append").option("path", self.path("alerts"))
 
@@ -124,7 +126,7 @@ class BurstMonitor(_AlertFeed):
     lateness: str | None = None
 
     def alerts(self, stream: DataFrame) -> DataFrame:
-        errors = with_lateness(topic_errors(stream), "log_ts", self.lateness)
+        errors = with_lateness(topic_errors(stream, timed=True), "log_ts", self.lateness)
         return above_threshold(windowed_counts(errors, seconds=self.window_seconds, slide_seconds=1), self.threshold)
 
 

@@ -14,7 +14,6 @@ from faultline.operators.alert_history import ALERT_KEY, latest_alerts
 from faultline.operators.alerts import THRESHOLD, WINDOW_SECONDS, above_threshold, windowed_counts
 from faultline.operators.frequency import by_dimension, count_requests, summed, with_error_rate
 from faultline.operators.parsing import topic_errors, topic_requests
-from faultline.operators.selection import having
 from faultline.sinks.day_table import DAY_COLUMN, DayTable
 from faultline.sources import folders
 from faultline.streaming.job import StreamJob, each_batch
@@ -48,7 +47,7 @@ class AlertTable(StreamJob):
         self.upsert(spark, latest_alerts(alert_lines), HISTORY_BATCH)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        errors = with_lateness(topic_errors(stream), "log_ts", self.lateness)
+        errors = with_lateness(topic_errors(stream, timed=True), "log_ts", self.lateness)
         alerts = above_threshold(windowed_counts(errors, seconds=self.window_seconds), self.threshold)
         return each_batch(alerts, partial(self.upsert, stream.sparkSession), "update")
 
@@ -85,9 +84,8 @@ class DailyMetrics(StreamJob):
 
     def add(self, spark: SparkSession, messages: DataFrame, batch_id: int) -> None:
         """Count the messages of one batch into the table. Doing so twice counts them once."""
-        requests = topic_requests(messages).select(utc_day("log_ts").alias(DAY_COLUMN), "ip", "url", "status", "copies")
-        counts = count_requests(by_dimension(having(requests, DAY_COLUMN)), *_METRIC_KEY)
-        self.table.merge(spark, counts, batch_id)
+        requests = topic_requests(messages, timed=True).withColumn(DAY_COLUMN, utc_day("log_ts"))
+        self.table.merge(spark, count_requests(by_dimension(requests), *_METRIC_KEY), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.table.read(spark).select(*_METRIC_KEY, "request_count", "error_count", "error_rate")

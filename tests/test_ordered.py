@@ -83,10 +83,12 @@ def test_token_bucket_across_blocks(spark, series, capacity, refill, cost, block
         level = min(capacity, levels.get(key, capacity) + refill * (tick - last_ticks.get(key, tick)))
         granted = min(wanted, level // cost)
         levels[key], last_ticks[key] = level - granted * cost, tick
-        expected.append((key, tick, granted, levels[key]))
+        expected.append((key, tick, wanted, granted, levels[key]))
     demand = as_frame(spark, series).toDF("key", "tick", "wanted")
-    served = ordered.ration(demand, keys=["key"], capacity=capacity, refill=refill, cost=cost, block_ticks=block_ticks)
-    assert rows_of(served, "key", "tick", "granted", "level") == sorted(expected)
+    bucket = {"keys": ["key"], "capacity": capacity, "refill": refill, "cost": cost, "block_ticks": block_ticks}
+    assert rows_of(ordered.ration(demand, **bucket)) == sorted(expected)
+    refusals = [row for row in sorted(expected) if row[3] < row[2]]
+    assert refusals and rows_of(ordered.ration(demand, refusals_only=True, **bucket)) == refusals
 
 
 def test_exact_percentiles_across_blocks(spark, series):

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from faultline.operators.scaling import skew_safe_join
 from faultline.plans import alerting, clients, delivery, lines, pages, traffic
 
-# The jobs whose whole work is in the plan that they return.
-LAZY_JOBS = [
+# Batch jobs whose joins and windows are in the plan that they return.
+PLANNED_JOBS = [
     lines.decode_topic_payloads,
     lines.extract_get_status,
     lines.parse_combined_lines,
@@ -36,7 +36,6 @@ LAZY_JOBS = [
     pages.broken_links,
     clients.client_visits,
     clients.credential_guessing,
-    clients.request_floods,
     delivery.topic_offset_gaps,
     delivery.rejected_lines_report,
     delivery.reconcile_archive_with_topic,
@@ -49,7 +48,7 @@ def plan_of(result: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
-@pytest.mark.parametrize("job", LAZY_JOBS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", PLANNED_JOBS, ids=lambda job: job.__name__)
 def test_no_python_no_all_pairs_join_and_no_forced_broadcast(spark, settings, awkward_dir, job):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = plan_of(job(spark, awkward_dir))
