@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +18,32 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
 
     Alternates the large-star and small-star steps of Kiveris et al. (SoCC 2014) until the graph is a set of
     stars. The number of passes grows with the logarithm of the longest chain, and the edges never multiply.
+    Before that, each Arrow batch of edges is joined up where it is read, which shortens the chains.
     """
-    downwards = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    links = materialize(downwards.where(F.col("node") != F.col("root")).distinct())
+    links = materialize(_contracted_in_chunks(edges.select(F.col("a").alias("node"), F.col("b").alias("root"))))
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
     return links
 
 
+def _contracted_in_chunks(links: DataFrame) -> DataFrame:
+    """Replace each chunk of links by stars that connect the same nodes, with their lowest node as the root."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = pc.unique(pa.concat_arrays(batch.columns)).sort()
+            first, second = (pc.index_in(column, names).to_numpy() for column in batch.columns)
+            roots = np.arange(len(names))
+            while (roots[first] != roots[second]).any():
+                np.minimum.at(roots, np.maximum(roots[first], roots[second]), np.minimum(roots[first], roots[second]))
+                while (roots[roots] != roots).any():
+                    roots = roots[roots]
+            joined = np.flatnonzero(roots != np.arange(len(names)))
+            yield pa.record_batch([names.take(joined), names.take(roots[joined])], schema=batch.schema)
+
+    return links.hint("rebalance").mapInArrow(contract, links.schema)
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest node that it knows."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest")).withColumnRenamed("node", "root")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.http import path_of
@@ -30,18 +30,23 @@ def rank_failing_pages(requests: DataFrame, site: str, *, steps: int = 20, dampi
     source = F.when(referrer.startswith(f"{site}/"), path_of(F.substr(referrer, F.lit(len(site) + 1))))
     used = having(requests, "url", "status")
     clicks = materialize(count_requests(used, source.alias("source"), path_of().alias("path")))
-    pages = clicks.groupBy("path").agg(*summed("request_count", "error_count"))
-    page_count = pages.count()
+    links = clicks.where(F.col("source") != F.col("path")).withColumnRenamed("request_count", "clicks")
+    pages = materialize(
+        clicks.drop("source")
+        .unionByName(links.select(F.col("source").alias("path"), "clicks"), allowMissingColumns=True)
+        .groupBy("path")
+        .agg(*summed("request_count", "error_count"), F.sum("clicks").alias("clicks_out"))
+        .where(F.col("request_count") > 0)
+    )
 
-    moves = materialize(_moves(clicks, pages, max(page_count, 1), damping))
+    moves = _moves(links, pages, damping)
     # An edge that carries nothing gives the lump a score even if every page links somewhere.
-    keep_lump = requests.sparkSession.range(1, numPartitions=1).select(
-        F.lit(_DEAD_ENDS).alias("source"), F.lit(_DEAD_ENDS).alias("node"), F.lit(0.0).alias("share")
-    )
-    lumped = moves.unionByName(keep_lump, allowMissingColumns=True).fillna({"bonus": 0.0})
-    lumped = materialize(lumped.groupBy("source", F.col("node").alias("path")).agg(*summed("share", "bonus")))
-    starts = lumped.where(F.col("source") == _DEAD_ENDS)
-    scores = starts.select("path", (F.col("share") / damping).alias("score"))
+    lump = F.lit(_DEAD_ENDS)
+    keep_lump = requests.sparkSession.range(1, numPartitions=1).select(*_edge(lump, lump, 0, 0))
+    lumped = moves.withColumn("path", F.col("node")).drop("node").unionByName(keep_lump)
+    lumped = materialize(lumped.groupBy("source", "path").agg(*summed("share", "bonus")))
+
+    scores = lumped.where(F.col("source") == _DEAD_ENDS).select("path", (F.col("share") / damping).alias("score"))
     for step in range(1, steps):
         scores = _step(lumped, scores)
         if step % _STEPS_PER_CHECKPOINT == 0:
@@ -51,26 +56,26 @@ def rank_failing_pages(requests: DataFrame, site: str, *, steps: int = 20, dampi
     return ranked.select("path", "score", "error_rate", (F.col("score") * F.col("error_rate")).alias("impact"))
 
 
-def _moves(clicks: DataFrame, pages: DataFrame, page_count: int, damping: float) -> DataFrame:
-    """Edges on which a ``path`` gets ``share`` of its ``source``'s score plus a fixed ``bonus``.
+def _moves(links: DataFrame, pages: DataFrame, damping: float) -> DataFrame:
+    """The edges between pages, each with the ``node`` of its target: the target itself, or the lump.
 
-    ``node`` is the path itself, or the lump if it links nowhere. The lump has an edge to every page, which
-    also carries what that page gets from random jumps.
+    The lump has an edge to every page, which also carries what that page gets from random jumps.
     """
-    links = clicks.where(F.col("source") != F.col("path")).withColumnRenamed("request_count", "clicks")
-    sources = links.groupBy("source").agg(F.sum("clicks").alias("all_clicks"))
-    sources = sources.join(pages.select(F.col("path").alias("source")), "source", "left_semi")
-    followed = skew_safe_join(links, sources, ["source"]).select(
-        "source", "path", (damping * F.col("clicks") / F.col("all_clicks")).alias("share"), F.lit(0.0).alias("bonus")
-    )
-    jumps = pages.select(
-        F.lit(_DEAD_ENDS).alias("source"),
-        "path",
-        F.lit(damping / page_count).alias("share"),
-        F.lit((1 - damping) / page_count).alias("bonus"),
-    )
-    linking = sources.select(F.col("source").alias("path"), F.col("source").alias("node"))
-    return skew_safe_join(followed.unionByName(jumps), linking, ["path"], "left").fillna({"node": _DEAD_ENDS})
+    page_count = max(pages.count(), 1)
+    path = F.col("path")
+    nodes = pages.select("path", F.when(F.col("clicks_out") > 0, path).otherwise(_DEAD_ENDS).alias("node"))
+    jumps = nodes.select(*_edge(F.lit(_DEAD_ENDS), path, damping / page_count, (1 - damping) / page_count), "node")
+
+    sources = having(pages, "clicks_out").select(path.alias("source"), "clicks_out")
+    followed = skew_safe_join(skew_safe_join(links, sources, ["source"]), nodes, ["path"])
+    share = damping * F.col("clicks") / F.col("clicks_out")
+    return followed.select(*_edge(F.col("source"), path, share, 0), "node").unionByName(jumps)
+
+
+def _edge(source: Column, path: Column, share: Column | float, bonus: float) -> list[Column]:
+    """An edge on which ``path`` gets a ``share`` of its ``source``'s score, plus a fixed ``bonus``."""
+    amounts = (F.lit(value).cast("double").alias(name) for name, value in (("share", share), ("bonus", bonus)))
+    return [source.alias("source"), path.alias("path"), *amounts]
 
 
 def _step(moves: DataFrame, scores: DataFrame) -> DataFrame:

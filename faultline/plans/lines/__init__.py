@@ -11,7 +11,7 @@ from faultline.plans import batch_jobs
 from faultline.sinks.text import append_lines
 from faultline.sources.folders import new_work_folder
 from faultline.sources.lines import read_lines
-from faultline.sources.replay import replay_in_slices
+from faultline.sources.replay import Replay
 from faultline.sources.tables import ARCHIVED_LINES, HTTP_REQUESTS, SOCKET_LINES, TOPIC_MESSAGES
 from faultline.sources.topics import FolderTopic
 from faultline.streaming.publisher import publish_requests
@@ -76,12 +76,10 @@ def publish_request_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_topic_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic as text files by day, with a restart halfway, and count the copies of each stored line."""
-    archive = TopicArchive(new_work_folder(spark, "topic-archive"))
-    lines = archive.run_each(replay_in_slices(spark, data_dir, TOPIC_MESSAGES, "broker_ts"))
+    lines = TopicArchive(new_work_folder(spark, "topic-archive")).run_replay(Replay(spark, data_dir))
     return lines.groupBy("arrival_day", "line").agg(F.count("*").alias("copies"))
 
 
 def ingest_request_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the topic into a typed table by day, once per message and with a restart halfway; quarantine the rest."""
-    ingest = RequestIngest(new_work_folder(spark, "ingest"))
-    return ingest.run_each(replay_in_slices(spark, data_dir, TOPIC_MESSAGES, "broker_ts"))
+    return RequestIngest(new_work_folder(spark, "ingest")).run_replay(Replay(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from faultline.operators.alert_history import ALERT_KEY, count_final_lines
 from faultline.sources.folders import new_work_folder
-from faultline.sources.replay import replay_in_slices
+from faultline.sources.replay import Replay
 from faultline.sources.tables import HTTP_REQUESTS, PAST_ALERT_LINES, SOCKET_LINES, TOPIC_MESSAGES
 from faultline.streaming.counter import latest_total, start_counter
 from faultline.streaming.findings import AlertCooldown, ErrorEpisodes, FailureRecovery, WidespreadFailures
@@ -28,7 +28,7 @@ def error_alert_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_alert_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the monitor halfway and resume it; the alert files must hold each final count exactly once."""
     monitor = AlertMonitor(new_work_folder(spark, "monitor"))
-    for messages in replay_in_slices(spark, data_dir, TOPIC_MESSAGES, "broker_ts"):
+    for messages in Replay(spark, data_dir):
         monitor.catch_up(messages)
     return count_final_lines(monitor.files.read(spark))
 
@@ -64,8 +64,7 @@ def error_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def final_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each alert once, after its window has closed, so that state stays bounded."""
-    in_arrival_order = replay_in_slices(spark, data_dir, TOPIC_MESSAGES, "broker_ts")
-    return FinalAlerts(new_work_folder(spark, "final-alerts")).run_each(in_arrival_order)
+    return FinalAlerts(new_work_folder(spark, "final-alerts")).run_replay(Replay(spark, data_dir))
 
 
 def alerts_without_redelivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,10 +96,10 @@ def upsert_alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current row per alert, starting from the old alert file and going on with the topic."""
     job = AlertTable(new_work_folder(spark, "alert-table"))
     job.load_history(PAST_ALERT_LINES.read(spark, data_dir))
-    return job.run_each(replay_in_slices(spark, data_dir, TOPIC_MESSAGES, "broker_ts", UPSERT_SLICES))
+    return job.run_replay(Replay(spark, data_dir, min_slices=UPSERT_SLICES))
 
 
 def upsert_daily_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the daily error frequency per client and per URL, correcting old days when late lines arrive."""
     job = DailyMetrics(new_work_folder(spark, "daily-metrics"))
-    return job.run_each(replay_in_slices(spark, data_dir, TOPIC_MESSAGES, "broker_ts", UPSERT_SLICES))
+    return job.run_replay(Replay(spark, data_dir, min_slices=UPSERT_SLICES))

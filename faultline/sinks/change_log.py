@@ -55,7 +55,7 @@ class ChangeLog:
         return self._latest(self.changes(spark), before_batch)
 
     def _write(self, changes: DataFrame, batch_id: int) -> None:
-        write_batch(changes, self.path, batch_id)
+        write_batch(changes.hint("rebalance"), self.path, batch_id)
 
     def _latest(self, changes: DataFrame, before_batch: int | None) -> DataFrame:
         if before_batch is not None:

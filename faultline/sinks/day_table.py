@@ -31,8 +31,9 @@ class DayTable:
     combine: Callable[[DataFrame], DataFrame]
     derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
-    def merge(self, spark: SparkSession, changes: DataFrame, batch_id: int) -> None:
+    def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Apply the changes of one batch; they must have the ``log_day`` column."""
+        spark = changes.sparkSession
         journal = BatchFolder(self.journal_path, self.schema, DAY_COLUMN)
         is_retry = bool(journal.days(spark, batch_id))
         journal.write(changes, batch_id)

@@ -63,7 +63,7 @@ class AlertFiles:
 
     def write(self, alerts: DataFrame, batch_id: int) -> None:
         """Store the alerts of one batch. An empty batch writes nothing, and a retry replaces its own lines."""
-        write_batch(alerts.select(alert_line()), self.path, batch_id, "text")
+        write_batch(alerts.select(alert_line()).hint("rebalance"), self.path, batch_id, "text")
         self._echo(alerts.sparkSession, f"{self.path}/{BATCH_ID}={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:

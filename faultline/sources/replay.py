@@ -4,35 +4,43 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.sources import folders
-from faultline.sources.tables import BATCH_BYTES, Table
+from faultline.sources.tables import BATCH_BYTES, TOPIC_MESSAGES, Table
 
 
-def replay_in_slices(
-    spark: SparkSession, data_dir: str, table: Table, time: str, min_slices: int = 2
-) -> Iterator[DataFrame]:
-    """Yield one stream again and again, each time after the next slice of the table has arrived in it.
+@dataclass(frozen=True)
+class Replay:
+    """Yields one stream again and again, each time after the next slice of a table has arrived in it.
 
     Slices are about equally large and ordered by the ``time`` column, and there are enough of them to keep
     each near ``BATCH_BYTES``. A job that runs until it has caught up after each yield sees one slice per
     batch, and resumes from its checkpoint in between.
     """
-    rows = table.read(spark, data_dir)
-    slices = max(min_slices, math.ceil(folders.size_in_bytes(spark, table.path(data_dir)) / BATCH_BYTES))
-    folder = folders.new_work_folder(spark, f"replay-{table.name}", keep=False)
-    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    _with_slice(rows, time, slices).write.partitionBy("slice").parquet(waiting)
-
-    folders.make_folder(spark, inbox)
-    stream = spark.readStream.schema(table.schema).parquet(f"{inbox}/*")
-    for number in range(slices):
-        if folders.exists(spark, f"{waiting}/slice={number}"):
-            folders.move(spark, f"{waiting}/slice={number}", f"{inbox}/{number}")
-        yield stream
+
+    spark: SparkSession
+    data_dir: str
+    table: Table = TOPIC_MESSAGES
+    time: str = "broker_ts"
+    min_slices: int = 2
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        spark, table = self.spark, self.table
+        slices = max(self.min_slices, math.ceil(folders.size_in_bytes(spark, table.path(self.data_dir)) / BATCH_BYTES))
+        folder = folders.new_work_folder(spark, f"replay-{table.name}", keep=False)
+        waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
+        _with_slice(table.read(spark, self.data_dir), self.time, slices).write.partitionBy("slice").parquet(waiting)
+
+        folders.make_folder(spark, inbox)
+        stream = spark.readStream.schema(table.schema).parquet(f"{inbox}/*")
+        for number in range(slices):
+            if folders.exists(spark, f"{waiting}/slice={number}"):
+                folders.move(spark, f"{waiting}/slice={number}", f"{inbox}/{number}")
+            yield stream
 
 
 def _with_slice(rows: DataFrame, time: str, slices: int) -> DataFrame:

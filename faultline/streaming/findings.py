@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,12 +86,13 @@ class SilentPartitions(StreamJob):
         return ChangeLog(self.path("silences"), schema, ("partition_id", "silent_from"))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        def warn(signs: DataFrame, batch_id: int) -> None:
-            with cached(signs):
-                before = self.log.current(stream.sparkSession, before_batch=batch_id)
-                self.log.revise(before, delivery.find_silences(signs, self.silence_seconds), batch_id)
+        return each_batch(delivery.signs_of_life(stream, self.silence_seconds), self.warn, "complete")
 
-        return each_batch(delivery.signs_of_life(stream, self.silence_seconds), warn, "complete")
+    def warn(self, signs: DataFrame, batch_id: int) -> None:
+        """Record the silences that have begun, ended or turned out to be none since the last batch."""
+        with cached(signs):
+            before = self.log.current(signs.sparkSession, before_batch=batch_id)
+            self.log.revise(before, delivery.find_silences(signs, self.silence_seconds), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.log.current(spark)
@@ -113,16 +113,15 @@ class ErrorEpisodes(StreamJob):
         return DatedChangeLog(self.path("episodes"), schema, ("ip", "episode_start"), "episode_end")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        errors = clients.errors_as_episodes(topic_errors(stream, timed=True))
-        return each_batch(errors, partial(self.extend, stream.sparkSession))
+        return each_batch(clients.errors_as_episodes(topic_errors(stream, timed=True)), self.extend)
 
-    def extend(self, spark: SparkSession, errors: DataFrame, batch_id: int) -> None:
+    def extend(self, errors: DataFrame, batch_id: int) -> None:
         """Merge one batch into the episodes that it can reach."""
         with cached(errors):
             since = _earliest(errors, "episode_start", less=self.gap_seconds)
             if since is None:
                 return
-            before = _touched(self.log.recent(spark, since, batch_id), errors, ["ip"])
+            before = _touched(self.log.recent(errors.sparkSession, since, batch_id), errors, ["ip"])
             after = clients.merge_episodes(before.unionByName(errors), gap_seconds=self.gap_seconds)
             self.log.revise(before, after, batch_id)
 
@@ -151,15 +150,15 @@ class AlertCooldown(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         errors = with_lateness(failed(stream, "log_ts", *alerts.PAIR), "log_ts", self.lateness)
         grown = alerts.above_threshold(alerts.windowed_counts(errors, seconds=self.window_seconds), self.threshold)
-        return each_batch(grown.select(*ALERT_KEY, "error_count"), partial(self.decide, stream.sparkSession), "update")
+        return each_batch(grown.select(*ALERT_KEY, "error_count"), self.decide, "update")
 
-    def decide(self, spark: SparkSession, grown: DataFrame, batch_id: int) -> None:
+    def decide(self, grown: DataFrame, batch_id: int) -> None:
         """Decide anew from the last notification whose pause can reach the batch's earliest alert."""
         with cached(grown):
             since = _earliest(grown, "window_start", less=self.pause_seconds - 1)
             if since is None:
                 return
-            recent = self.log.recent(spark, since, batch_id)
+            recent = self.log.recent(grown.sparkSession, since, batch_id)
             before = _touched(recent.where(F.unix_seconds("notified_start") >= since), grown, alerts.PAIR)
             versions = before.drop("notified_start").unionByName(grown)
             undecided = versions.groupBy(*ALERT_KEY).agg(F.max("error_count").alias("error_count"))
@@ -191,11 +190,11 @@ class FailureRecovery(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         rows = having(stream, "ip", "url", "log_ts").where(is_server_error() | is_success())
         outcomes = rows.select("request_id", "ip", "url", "log_ts", is_server_error().alias("failed"))
-        return each_batch(outcomes, partial(self.follow_up, stream.sparkSession))
+        return each_batch(outcomes, self.follow_up)
 
-    def follow_up(self, spark: SparkSession, outcomes: DataFrame, batch_id: int) -> None:
+    def follow_up(self, outcomes: DataFrame, batch_id: int) -> None:
         """Store one batch's successes, and settle its failures and the earlier ones that it can reach."""
-        pair = ["ip", "url"]
+        spark, pair = outcomes.sparkSession, ["ip", "url"]
         successes = BatchFolder(self.path("successes"), "ip string, url string, log_ts timestamp")
         with cached(outcomes):
             since = _earliest(outcomes, "log_ts", less=self.within_seconds)

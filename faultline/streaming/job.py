@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from faultline.sinks.partitions import no_rows
 from faultline.sources import folders
+from faultline.sources.replay import Replay
 
 
 @dataclass(frozen=True)
@@ -45,13 +47,14 @@ class StreamJob(ABC):
 
     def run(self, stream: DataFrame) -> DataFrame:
         """Catch up with the stream and return the result."""
-        return self.run_each([stream])
+        self.catch_up(stream)
+        return self.read(stream.sparkSession)
 
-    def run_each(self, streams: Iterable[DataFrame]) -> DataFrame:
-        """Catch up with each of one or more streams in turn, stopping in between, and return the result."""
-        for stream in streams:
+    def run_replay(self, replay: Replay) -> DataFrame:
+        """Catch up after each slice of a replay, stopping and resuming in between, and return the result."""
+        for stream in replay:
             self.catch_up(stream)
-        return self.read(stream.sparkSession)
+        return self.read(replay.spark)
 
     def path(self, name: str) -> str:
         """The path of one of the job's own subfolders."""
@@ -69,8 +72,16 @@ class StreamJob(ABC):
 def each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
 ) -> DataStreamWriter:
-    """A writer that hands each micro-batch and its number to ``handle``."""
-    return stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    """A writer that hands each micro-batch and its number to ``handle``.
+
+    Spark's own batch belongs to a copy of the session in which adaptive execution may be off. A union with
+    nothing moves it to the user's session, so that the handler's joins and writes can split hot keys.
+    """
+
+    def in_own_session(batch: DataFrame, batch_id: int) -> None:
+        handle(no_rows(stream.sparkSession, batch.schema).union(batch), batch_id)
+
+    return stream.writeStream.outputMode(output_mode).foreachBatch(in_own_session)
 
 
 @contextmanager

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,18 +43,18 @@ class AlertTable(StreamJob):
         self.claim_folder(spark)
         if folders.exists(spark, self.path("checkpoint/offsets")):
             raise ValueError(f"the job in {self.folder} has started already; a history would replace its live rows")
-        self.upsert(spark, latest_alerts(alert_lines), HISTORY_BATCH)
+        self.upsert(latest_alerts(alert_lines), HISTORY_BATCH)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         errors = with_lateness(topic_errors(stream, timed=True), "log_ts", self.lateness)
         alerts = above_threshold(windowed_counts(errors, seconds=self.window_seconds), self.threshold)
-        return each_batch(alerts, partial(self.upsert, stream.sparkSession), "update")
+        return each_batch(alerts, self.upsert, "update")
 
-    def upsert(self, spark: SparkSession, alerts: DataFrame, batch_id: int) -> None:
+    def upsert(self, alerts: DataFrame, batch_id: int) -> None:
         """Replace the rows of these alerts' keys. Doing so twice changes nothing."""
         origin = F.lit("history" if batch_id == HISTORY_BATCH else "topic").alias("origin")
         changes = alerts.select(*ALERT_KEY, "error_count", origin, utc_day("window_start").alias(DAY_COLUMN))
-        self.table.merge(spark, changes, batch_id)
+        self.table.merge(changes, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.table.read(spark).drop(DAY_COLUMN)
@@ -80,12 +79,12 @@ class DailyMetrics(StreamJob):
         return DayTable(self.path("table"), self.path("journal"), schema, _added_up, with_error_rate)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return each_batch(stream.select("payload"), partial(self.add, stream.sparkSession))
+        return each_batch(stream.select("payload"), self.add)
 
-    def add(self, spark: SparkSession, messages: DataFrame, batch_id: int) -> None:
+    def add(self, messages: DataFrame, batch_id: int) -> None:
         """Count the messages of one batch into the table. Doing so twice counts them once."""
         requests = topic_requests(messages, timed=True).withColumn(DAY_COLUMN, utc_day("log_ts"))
-        self.table.merge(spark, count_requests(by_dimension(requests), *_METRIC_KEY), batch_id)
+        self.table.merge(count_requests(by_dimension(requests), *_METRIC_KEY), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.table.read(spark).select(*_METRIC_KEY, "request_count", "error_count", "error_rate")

@@ -16,6 +16,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # Hundreds of tiny jobs gain nothing from the optimizing compiler, and start many small processes.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+        "-Djdk.lang.Process.launchMechanism=vfork",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "Europe/Paris",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

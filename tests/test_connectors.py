@@ -10,7 +10,7 @@ import pytest
 from faultline.operators.parsing import topic_errors
 from faultline.sources import folders
 from faultline.sources.lines import read_lines, read_socket
-from faultline.sources.replay import replay_in_slices
+from faultline.sources.replay import Replay
 from faultline.sources.tables import TOPIC_MESSAGES
 from faultline.sources.topics import KafkaTopic, kafka_records_as_messages
 from tests.builders import at, combined, lines_frame, message, write_tables
@@ -88,7 +88,7 @@ def test_text_files_are_read_at_any_depth_with_bad_bytes_replaced(spark, tmp_pat
 def test_a_replay_delivers_all_rows_in_time_order(spark, tmp_path):
     rows = [message(offset, (offset * 37) % 90, "x") for offset in range(90)]
     data_dir, batches = write_tables(tmp_path, {"topic_messages": rows}), []
-    for stream in replay_in_slices(spark, data_dir, TOPIC_MESSAGES, "broker_ts", 3):
+    for stream in Replay(spark, data_dir, min_slices=3):
         writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch, "broker_ts")))
         writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
     assert len(batches) == 3 and all(len(batch) > 20 for batch in batches)

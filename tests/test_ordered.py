@@ -119,7 +119,9 @@ def test_runs_fold_across_blocks_and_expand_to_the_same_lines(spark):
     assert Counter(rows_of(restored, "file_name", "line")) == Counter(row[1:] for row in rows)
 
 
-def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
+@pytest.mark.parametrize("edges_per_chunk", [1, 20, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_cycle(spark, settings, edges_per_chunk):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_per_chunk)})
     names = [f"{number:03d}" for number in range(200)]
     random.Random(5).shuffle(names)
     chain, star, cycle = names[:120], names[120:190], names[190:]

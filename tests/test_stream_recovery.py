@@ -124,7 +124,7 @@ def test_daily_metrics_leave_other_days_alone_and_rebuild_a_lost_day(spark, tmp_
     table = tmp_path / "job" / "table"
 
     def add(batch_id, *seconds):
-        job.add(spark, frame(spark, TOPIC_MESSAGES, (message(0, 0, combined(s)) for s in seconds)), batch_id)
+        job.add(frame(spark, TOPIC_MESSAGES, (message(0, 0, combined(s)) for s in seconds)), batch_id)
         return [count for _, count in rows_of(job.read(spark).where("dimension = 'ip'"), "log_day", "error_count")]
 
     assert add(0, 0, DAY) == [1, 1]
