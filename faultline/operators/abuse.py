@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from faultline.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, bucket_start
@@ -18,7 +18,8 @@ def guessed_credentials(
 ) -> DataFrame:
     """The successful sign-ins that follow at least ``min_denials`` denied ones from the same client.
 
-    Attempts are counted per client and instant first, so the look-back runs over at most one row per second.
+    Attempts are counted per client and instant, and the look-back is a difference of running totals, so its
+    cost does not depend on how many attempts it spans.
     """
     signins = having(requests, "ip", "log_ts").where(
         (F.col("method") == "POST") & (path_of() == signin_path) & (is_denied() | is_success())
@@ -27,23 +28,27 @@ def guessed_credentials(
     instants = attempts.groupBy("ip", "log_ts").agg(F.count_if("denied").alias("denials"))
     reach = lookback_seconds * MICROS_PER_SECOND
 
-    def recent_denials(window):
-        frame = window.rangeBetween(-reach, 0)
+    def recent_denials(window: WindowSpec) -> dict[str, Column]:
+        so_far = window.rangeBetween(Window.unboundedPreceding, 0)
+        too_old = window.rangeBetween(Window.unboundedPreceding, -reach - 1)
+        later = window.orderBy(F.desc("log_ts")).rowsBetween(Window.unboundedPreceding, -1)
+        denied_ts = F.when(F.col("denials") > 0, F.col("log_ts"))
         return {
-            "denied_count": F.sum("denials").over(frame),
-            "first_denied_ts": F.min(F.when(F.col("denials") > 0, F.col("log_ts"))).over(frame),
+            "next_denied_ts": F.min(denied_ts).over(later),
+            "denied_count": F.sum("denials").over(so_far) - F.coalesce(F.sum("denials").over(too_old), F.lit(0)),
+            "first_denied_ts": F.coalesce(F.max("next_denied_ts").over(too_old), F.min(denied_ts).over(so_far)),
         }
 
-    suspicious = with_neighbourhood(
+    counted = with_neighbourhood(
         instants,
         recent_denials,
         keys=["ip"],
         position=F.unix_micros("log_ts"),
-        block_size=max(6 * HOUR * MICROS_PER_SECOND, reach),
+        block_size=max(HOUR * MICROS_PER_SECOND, reach),
         before=reach,
-    ).where(F.col("denied_count") >= min_denials)
-    successes = attempts.where(~F.col("denied")).drop("denied")
-    return skew_safe_join(successes, suspicious.drop("denials"), ["ip", "log_ts"])
+    )
+    suspicious = counted.where(F.col("denied_count") >= max(min_denials, 1)).drop("denials", "next_denied_ts")
+    return skew_safe_join(attempts.where(~F.col("denied")).drop("denied"), suspicious, ["ip", "log_ts"])
 
 
 def find_floods(requests: DataFrame, *, burst: int = 10, per_second: int = 2) -> DataFrame:

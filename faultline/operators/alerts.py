@@ -219,7 +219,7 @@ def apply_cooldown(
     demand = alerts.withColumns(
         {"tick": F.floor(F.unix_seconds("window_start") / window_seconds), "wanted": F.lit(1).cast("long")}
     )
-    served = ration(demand, keys=PAIR, capacity=pause, refill=1, cost=pause, block_ticks=max(pause, 3_600))
+    served = ration(demand, keys=PAIR, capacity=pause, refill=1, cost=pause)
     notified_start = plus_seconds("window_start", -F.col("level") * window_seconds)
     return served.select(*alerts.columns, notified_start.alias("notified_start"))
 

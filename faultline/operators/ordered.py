@@ -7,16 +7,20 @@ summaries from block to block.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from faultline.functions.clock import HOUR, MICROS_PER_SECOND, bucket_number, floor_to
+from faultline.functions.clock import MICROS_PER_SECOND, bucket_number, floor_to
 from faultline.operators.selection import having
 
 Aggregate = Callable[[Column | str], Column]
 
+# Work grows faster than the ticks in a block, and faster than a key's busy blocks; this keeps both small.
+_TICKS_PER_BLOCK = 900
+
 
 def with_preceding(
     rows: DataFrame,
@@ -68,19 +72,15 @@ def with_neighbourhood(
 ) -> DataFrame:
     """Add window columns that look at most ``before`` back and ``after`` ahead along a whole-number position.
 
-    ``columns`` gets a window ordered by position and adds its own range frames. Rows near a block's border
-    are lent to the neighbouring block, so that each block can be computed alone.
+    ``columns`` gets a window ordered by position and adds its own frames; a column may use those before it.
+    Rows near a block's border are lent to the neighbouring block, so that each block can be computed alone.
     """
     at = F.col("_position")
     lent_to = F.sequence(floor_to(at - after, block_size), floor_to(at + before, block_size), F.lit(block_size))
-    window = Window.partitionBy(*keys, "_block").orderBy("_position")
-    return (
-        rows.withColumn("_position", position)
-        .withColumn("_block", F.explode(lent_to))
-        .withColumns(dict(columns(window)))
-        .where(F.col("_block") == floor_to(at, block_size))
-        .drop("_position", "_block")
-    )
+    rows = rows.withColumn("_position", position).withColumn("_block", F.explode(lent_to))
+    for name, column in columns(Window.partitionBy(*keys, "_block").orderBy("_position")).items():
+        rows = rows.withColumn(name, column)
+    return rows.where(F.col("_block") == floor_to(at, block_size)).drop("_position", "_block")
 
 
 def merge_spans(
@@ -114,7 +114,7 @@ def ration(
     refill: int,
     cost: int = 1,
     refusals_only: bool = False,
-    block_ticks: int = HOUR,
+    block_ticks: int = _TICKS_PER_BLOCK,
 ) -> DataFrame:
     """Serve each key's demand from a token bucket that starts full.
 
@@ -126,8 +126,7 @@ def ration(
     Blocks of ticks are served in parallel. Only a block that is busy up to its end affects the next one.
     For those, the outcome is tabulated for every possible starting level, and the tables are chained.
     """
-    if refill * block_ticks < capacity:
-        raise ValueError("a block must be long enough to refill the bucket")
+    block_ticks = max(block_ticks, math.ceil(capacity / refill))
 
     # The state is the time at which the bucket will be full again, in units of one token's refill time.
     def available(full_at: Column, event: Column) -> Column:

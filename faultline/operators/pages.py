@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from faultline.functions.clock import DAY, HOUR, bucket_number, bucket_start, floor_to, utc_day
@@ -66,7 +66,7 @@ def error_spikes(
     first_judged = hourly.agg(F.min("hour")).scalar() + baseline_hours
     count = wide("error_count")
 
-    def baseline(window):
+    def baseline(window: WindowSpec) -> dict[str, Column]:
         frame = window.rangeBetween(-baseline_hours, -1)
         sums = {"total": count, "squares": count * count}
         return {name: F.coalesce(F.sum(term).over(frame), F.lit(0)) for name, term in sums.items()}

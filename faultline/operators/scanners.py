@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from fractions import Fraction
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.http import is_not_found, path_of
-from faultline.functions.ratios import at_least_share, wide
+from faultline.functions.ratios import at_least_share
 from faultline.operators.components import lowest_connected
-from faultline.operators.ordered import with_preceding
 from faultline.operators.scaling import materialize, skew_safe_join
 from faultline.operators.selection import having
-
-_SHARDS_PER_RARITY = 256
+from faultline.operators.similarity import similar_sets
 
 
 def find_campaigns(
@@ -54,91 +50,8 @@ def find_campaigns(
 
 
 def similar_probers(requests: DataFrame, *, min_paths: int = 10, min_similarity: float = 0.5) -> DataFrame:
-    """All pairs of clients whose sets of missing paths have at least the given Jaccard similarity.
-
-    The result is exact. Clients with equal sets are compared once, through one of them, and only sets that
-    share one of their rarest paths are compared at all, so paths that every scanner tries make no pairs.
-    """
-    if not 0 < min_similarity <= 1:
-        raise ValueError("min_similarity must be above 0 and at most 1")
+    """All pairs of clients whose sets of missing paths have at least the given Jaccard similarity, exactly."""
     misses = having(requests, "ip", "url").where(is_not_found())
-    probes = materialize(misses.select("ip", path_of().alias("path")).distinct())
-    members = materialize(_with_representative(probes, min_paths))
-    representatives = members.where(F.col("ip") == F.col("set")).select("ip", "size")
-    items = skew_safe_join(probes, representatives, ["ip"]).withColumnRenamed("ip", "set")
-    holders = items.groupBy("path").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    shared_items = materialize(skew_safe_join(items, holders, ["path"]))
-
-    candidates = _candidates(shared_items, Fraction(str(min_similarity)))
-    overlaps = _count_overlaps(candidates, shared_items)
-    equal = representatives.selectExpr(
-        "ip AS set_a", "ip AS set_b", "size AS size_a", "size AS size_b", "size AS shared_paths"
-    )
-    union = F.col("size_a") + F.col("size_b") - F.col("shared_paths")
-    similar = overlaps.where(at_least_share("shared_paths", union, min_similarity)).unionByName(equal)
-    similar = similar.select("set_a", "set_b", "shared_paths", (F.col("shared_paths") / union).alias("similarity"))
-
-    for side in "ab":
-        clients = members.select(F.col("set").alias(f"set_{side}"), F.col("ip").alias(f"client_{side}"))
-        similar = skew_safe_join(similar, clients, [f"set_{side}"])
-    return similar.where((F.col("set_a") != F.col("set_b")) | (F.col("client_a") < F.col("client_b"))).select(
-        F.least("client_a", "client_b").alias("ip_a"),
-        F.greatest("client_a", "client_b").alias("ip_b"),
-        "shared_paths",
-        "similarity",
-    )
-
-
-def _with_representative(probes: DataFrame, min_paths: int) -> DataFrame:
-    """Each large enough client with its ``size`` and, as ``set``, the lowest client that has the same paths.
-
-    Sets are told apart by size and two sums of 64-bit hashes, so no client's paths are gathered in one row.
-    """
-    fingerprint = [F.sum(wide(F.xxhash64(F.lit(salt), "path"))).alias(f"sum_{salt}") for salt in (1, 2)]
-    clients = probes.groupBy("ip").agg(F.count("*").alias("size"), *fingerprint).where(F.col("size") >= min_paths)
-    key = ["size", "sum_1", "sum_2"]
-    return skew_safe_join(clients, clients.groupBy(*key).agg(F.min("ip").alias("set")), key).select("ip", "size", "set")
-
-
-def _candidates(shared_items: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of sets that can still reach the threshold, by the prefix and position filters of PPJoin.
-
-    With all paths ordered from rare to common, two similar sets meet at a path after which both still have
-    enough paths left to make up the needed overlap (Xiao et al., WWW 2008).
-    """
-    numerator, denominator = threshold.numerator, threshold.denominator
-    ranked = with_preceding(
-        shared_items.withColumn("shard", F.pmod(F.xxhash64("path"), _SHARDS_PER_RARITY)),
-        "later",
-        F.sum,
-        F.lit(1),
-        keys=["set"],
-        order=["path"],
-        block=F.struct("holders", "shard"),
-        reverse=True,
-    ).withColumn("left", F.coalesce("later", F.lit(0)) + 1)
-
-    def can_make_up(left: Column, sizes: Column) -> Column:
-        return left * (numerator + denominator) >= sizes * numerator
-
-    # Set a is the smaller one of a pair, which lets it stop earlier than set b.
-    left, size = F.col("left"), F.col("size")
-    smaller = ranked.where(can_make_up(left, 2 * size))
-    larger = ranked.where(left * denominator >= size * numerator)
-    meetings = skew_safe_join(_side(smaller, "a"), _side(larger, "b"), ["path"])
-    in_order = F.struct(F.col("size_a").alias("size"), F.col("set_a").alias("set")) < F.struct(
-        F.col("size_b").alias("size"), F.col("set_b").alias("set")
-    )
-    promising = can_make_up(F.least("left_a", "left_b"), F.col("size_a") + F.col("size_b"))
-    return meetings.where(in_order & promising).select("set_a", "set_b", "size_a", "size_b").distinct()
-
-
-def _side(ranked: DataFrame, side: str) -> DataFrame:
-    return ranked.select("path", *(F.col(name).alias(f"{name}_{side}") for name in ("set", "size", "left")))
-
-
-def _count_overlaps(candidates: DataFrame, shared_items: DataFrame) -> DataFrame:
-    """Look up each path of the smaller set in the larger one."""
-    paths_a, paths_b = (shared_items.select(F.col("set").alias(f"set_{side}"), "path") for side in "ab")
-    in_both = skew_safe_join(skew_safe_join(candidates, paths_a, ["set_a"]), paths_b, ["set_b", "path"], "left_semi")
-    return in_both.groupBy(*candidates.columns).agg(F.count("*").alias("shared_paths"))
+    probes = materialize(misses.select(F.col("ip").alias("owner"), path_of().alias("item")).distinct())
+    pairs = similar_sets(probes, min_size=min_paths, min_similarity=min_similarity)
+    return pairs.toDF("ip_a", "ip_b", "shared_paths", "similarity")
