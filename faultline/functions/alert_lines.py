@@ -27,5 +27,5 @@ def alert_time(line: Column) -> Column:
 
 def alert_fields(line: Column) -> dict[str, Column]:
     """The typed fields of a line for which :func:`alert_time` is not null."""
-    words = F.split(line, " ")
-    return {"window_start": alert_time(line), "url": words[6], "ip": words[8], "error_count": words[3].cast("long")}
+    count, url, ip = (F.get(F.split(line, " "), position) for position in (3, 6, 8))
+    return {"window_start": alert_time(line), "url": url, "ip": ip, "error_count": count.try_cast("long")}

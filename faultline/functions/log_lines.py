@@ -143,9 +143,9 @@ def _short_parts() -> list[Column]:
 
 def _format_line_time(time: Column) -> Column:
     text = utc_text(time)
-    month = F.elt(text.substr(6, 2).cast("int"), *map(F.lit, MONTHS))
-    date = F.concat_ws("/", text.substr(9, 2), month, text.substr(1, 4))
-    return F.concat(date, F.lit(":"), text.substr(12, 8), F.lit(" +0000"))
+    month = F.elt(text.substr(-14, 2).cast("int"), *map(F.lit, MONTHS))
+    date = F.concat_ws("/", text.substr(-11, 2), month, F.substring_index(text, "-", 1))
+    return F.concat(date, F.lit(":"), text.substr(-8, 8), F.lit(" +0000"))
 
 
 def _line_time(line: Column) -> Column:

@@ -20,16 +20,16 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
     stars. The number of passes grows with the logarithm of the longest chain, and the edges never multiply.
     Before that, each Arrow batch of edges is joined up where it is read, which shortens the chains.
     """
-    links = materialize(_contracted_in_chunks(edges.select(F.col("a").alias("node"), F.col("b").alias("root"))))
+    links = materialize(_stars_per_chunk(edges.select(F.col("a").alias("node"), F.col("b").alias("root"))))
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
     return links
 
 
-def _contracted_in_chunks(links: DataFrame) -> DataFrame:
+def _stars_per_chunk(links: DataFrame) -> DataFrame:
     """Replace each chunk of links by stars that connect the same nodes, with their lowest node as the root."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = pc.unique(pa.concat_arrays(batch.columns)).sort()
             first, second = (pc.index_in(column, names).to_numpy() for column in batch.columns)
@@ -41,7 +41,7 @@ def _contracted_in_chunks(links: DataFrame) -> DataFrame:
             joined = np.flatnonzero(roots != np.arange(len(names)))
             yield pa.record_batch([names.take(joined), names.take(roots[joined])], schema=batch.schema)
 
-    return links.hint("rebalance").mapInArrow(contract, links.schema)
+    return links.hint("rebalance").mapInArrow(to_stars, links.schema)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

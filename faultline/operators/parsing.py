@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from faultline.functions import log_lines
 from faultline.functions.http import MIN_ERROR_STATUS
 from faultline.operators.selection import having
+from faultline.session import SHUFFLE_PARTITIONS
 
 # The most copies that one task makes of one row in one go.
 COPIES_PER_CHUNK = 100_000
@@ -48,7 +49,7 @@ def expand_copies(rows: DataFrame) -> DataFrame:
     copies, first = F.col("copies"), F.col("_first")
 
     def spread(some: DataFrame) -> DataFrame:
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
         chunks = some.withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_CHUNK))))
         return chunks.repartition(tasks)
 

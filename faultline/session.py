@@ -1,10 +1,15 @@
-"""Spark sessions with the settings that the jobs are tuned for."""
+"""Spark sessions, and the settings that streaming jobs use unless the user has chosen others."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
-_STATE_PACKAGE = "org.apache.spark.sql.execution.streaming"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 
 # Read once when the application starts.
 _STARTUP_SETTINGS = {
@@ -13,16 +18,17 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Streaming state lives on disk rather than on the heap, so it may outgrow executor memory.
-_CLUSTER_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_PACKAGE}.state.RocksDBStateStoreProvider",
+# State lives on disk rather than on the heap, so it may outgrow executor memory.
+CLUSTER_STREAMING = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING_PACKAGE}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Without Hadoop's native library, every checkpoint file on a local disk costs several child processes.
-_LOCAL_DEFAULTS = {
+# Without Hadoop's native library each checkpoint file costs several child processes, so write fewer.
+# The local file system keeps checksums of its own.
+LOCAL_STREAMING = {
     "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STATE_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
+        f"{_STREAMING_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
@@ -33,22 +39,37 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def build_session(app_name: str = "faultline", settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(app_name: str = "faultline", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. SQL settings given to ``spark-submit`` win over the defaults here."""
     builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = builder.getOrCreate()
-    defaults = {"spark.sql.session.timeZone": "UTC"}
-    if is_local(spark):
-        defaults |= _LOCAL_DEFAULTS
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    else:
-        defaults |= _CLUSTER_DEFAULTS
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _set_where_unset(spark, {"spark.sql.session.timeZone": "UTC", **_partitions_for_one_machine(spark)})
     return spark
 
 
 def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
     """A session on this machine alone, for tests and trials."""
     return build_session(settings={"spark.master": f"local[{cores}]", "spark.driver.memory": memory})
+
+
+@contextmanager
+def streaming_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in unset streaming settings while a query starts. The query keeps a copy; the session does not."""
+    defaults = LOCAL_STREAMING if is_local(spark) else CLUSTER_STREAMING
+    added = _set_where_unset(spark, {**defaults, **_partitions_for_one_machine(spark)})
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
+def _partitions_for_one_machine(spark: SparkSession) -> dict[str, str]:
+    return {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

@@ -8,8 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from faultline.operators.frequency import count_errors
 from faultline.operators.parsing import with_get_status
+from faultline.session import streaming_defaults
 from faultline.sinks.text import console_writer
 from faultline.sources.folders import new_work_folder
+from faultline.streaming.job import start_query
 
 _METRIC = "total"
 
@@ -21,9 +23,8 @@ def start_counter(lines: DataFrame, **trigger) -> StreamingQuery:
     Keywords such as ``processingTime="10 seconds"`` choose the trigger.
     """
     total = count_errors(with_get_status(lines)).observe(_METRIC, F.max("error_count").alias("error_count"))
-    checkpoint = new_work_folder(lines.sparkSession, "counter", keep=False)
-    writer = console_writer(total).option("checkpointLocation", checkpoint)
-    return (writer.trigger(**trigger) if trigger else writer).start()
+    with streaming_defaults(lines.sparkSession):
+        return start_query(console_writer(total), new_work_folder(lines.sparkSession, "counter", keep=False), **trigger)
 
 
 def latest_total(query: StreamingQuery) -> int:

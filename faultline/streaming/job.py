@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from faultline.session import streaming_defaults
 from faultline.sinks.partitions import no_rows
 from faultline.sources import folders
 from faultline.sources.replay import Replay
@@ -36,8 +37,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. Keywords such as ``processingTime="10 seconds"`` choose the trigger."""
         self.claim_folder(stream.sparkSession)
-        writer = self.writer(stream).option("checkpointLocation", self.path("checkpoint"))
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with streaming_defaults(stream.sparkSession):
+            return start_query(self.writer(stream), self.path("checkpoint"), **trigger)
 
     def catch_up(self, stream: DataFrame) -> StreamingQuery:
         """Process all that the stream holds now, then stop."""
@@ -69,6 +70,11 @@ class StreamJob(ABC):
         folders.make_folder(spark, self.path("checkpoint"))
 
 
+def start_query(writer: DataStreamWriter, checkpoint: str, **trigger) -> StreamingQuery:
+    """Start a writer on a checkpoint folder; without trigger keywords, batches follow each other at once."""
+    return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=checkpoint)
+
+
 def each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
 ) -> DataStreamWriter:

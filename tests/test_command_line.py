@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -48,6 +51,8 @@ def test_live_publisher_and_another_live_job(requests_dir, tmp_path):
     topic = tmp_path / "topic"
     run("publish-live", "--requests", requests_dir, "--topic-folder", topic, "--output", tmp_path / "sent", "--once")
     run("archive", "--topic-folder", topic, "--output", tmp_path / "kept", "--once")
+    run("replay", "--archive", tmp_path / "kept" / "archive", "--output", tmp_path / "replayed")
+    assert lines_below(tmp_path / "replayed") == [ALERT]
     sent = lines_below(tmp_path / "sent" / "archive")
     assert len(sent) == 4 and sorted(sent) == sorted(lines_below(tmp_path / "kept" / "archive"))
 
@@ -65,6 +70,11 @@ def test_listing_and_running_jobs(spark, awkward_dir, tmp_path, capsys):
     assert pq.read_table(tmp_path / "result").num_rows == 300
 
 
+def test_every_job_is_documented():
+    catalogue = Path(__file__).parents[1].joinpath("docs", "jobs.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)` \|", catalogue, re.MULTILINE)) == set(all_jobs())
+
+
 def test_the_counter_listens_on_the_usual_port_by_default():
     options = cli.build_parser().parse_args(["count"])
     assert (options.host, options.port) == ("localhost", 9999)

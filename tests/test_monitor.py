@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from faultline.operators.alert_history import parse_alert_lines
+from faultline.session import CLUSTER_STREAMING, LOCAL_STREAMING
 from faultline.sources.tables import SOCKET_LINES
 from faultline.streaming.counter import latest_total, start_counter
 from faultline.streaming.monitor import AlertMonitor, Clock, DeduplicatingMonitor, FinalAlerts
@@ -54,7 +55,9 @@ def test_lateness_bounds_the_state_and_drops_late_rows(spark, inbox, folder):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
-def test_a_restart_keeps_counts_and_a_retried_batch_doubles_nothing(spark, inbox, folder):
+@pytest.mark.parametrize("state_store", [{}, CLUSTER_STREAMING], ids=["heap", "rocksdb"])
+def test_a_restart_keeps_counts_and_a_retried_batch_doubles_nothing(spark, settings, inbox, folder, state_store):
+    settings(state_store)
     monitor = AlertMonitor(folder)
     monitor.catch_up(inbox.deliver(errors_at(0, 1)))
     forget_last_commit(folder)
@@ -63,6 +66,12 @@ def test_a_restart_keeps_counts_and_a_retried_batch_doubles_nothing(spark, inbox
     assert [progress.batchId for progress in query.recentProgress] == [0, 1]
 
 
+def test_a_job_leaves_the_sessions_settings_as_they_were(spark, inbox, folder):
+    query = AlertMonitor(folder).catch_up(inbox.deliver(errors_at(0)))
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert all(spark.conf.get(key, None) is None for key in LOCAL_STREAMING)
+
+
 def test_the_arrival_clock_ignores_the_line_time(spark, inbox, folder):
     payloads = (combined(500), combined(0).replace("30/Mar", "31/Feb"), combined(0, 399), None, "noise")
     stream = inbox.deliver([message(offset, 1, payload) for offset, payload in enumerate(payloads)])
