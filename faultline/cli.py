@@ -6,7 +6,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,7 +54,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="faultline", description="Access-log monitoring and analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, handler, *groups, described_by=None) -> argparse.ArgumentParser:
+    def command(name: str, handler: Callable, *groups: Callable, described_by: type | None = None):
         summary = _summary(described_by or handler)
         subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(command=handler)
@@ -89,7 +89,7 @@ def build_parser() -> argparse.ArgumentParser:
             if "lateness" in (field.name for field in dataclasses.fields(job)):
                 _lateness_option(live)
             if job is upserts.AlertTable:
-                live.add_argument("--history", metavar="FOLDER", help="alert files to create the table from")
+                live.add_argument("--history", metavar="FOLDER", help="alert files to fill a new table from")
 
     command("jobs", _list_jobs)
     run = command("run", _run_job)
@@ -150,7 +150,7 @@ def _replay(options: argparse.Namespace) -> None:
 def _live_job(options: argparse.Namespace) -> None:
     spark = build_session()
     job = options.job(options.output, **({"lateness": options.lateness} if "lateness" in options else {}))
-    if getattr(options, "history", None):
+    if getattr(options, "history", None) and not job.has_started(spark):
         job.load_history(read_lines(spark, options.history))
     stream = _request_stream(spark, options) if "requests" in options else _topic(options).stream(spark)
     job.start(stream, **_trigger(options)).awaitTermination()
@@ -218,5 +218,5 @@ def _trigger(options: argparse.Namespace) -> dict:
     return {"processingTime": options.every} if options.every else {}
 
 
-def _summary(documented) -> str:
+def _summary(documented: Callable) -> str:
     return inspect.getdoc(documented).splitlines()[0].replace("``", "")

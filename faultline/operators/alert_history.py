@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.alert_lines import alert_fields, alert_time
@@ -24,7 +24,7 @@ def malformed_alert_lines(lines: DataFrame) -> DataFrame:
     return lines.where(alert_time(F.col("line")).isNull())
 
 
-def latest_alerts(lines: DataFrame, *more) -> DataFrame:
+def latest_alerts(lines: DataFrame, *more: Column) -> DataFrame:
     """One row per alert in an alert file, with its final count and any ``more`` aggregates of its lines.
 
     Counts only grow, but a retried batch can put an older line last, so the highest count is the final one.

@@ -89,10 +89,10 @@ def score_abuse(
 
     learner = LogisticRegression(regParam=regularization, maxIter=30, tol=1e-4)
     model = learner.fit(training.withColumn("features", array_to_vector("features")))
-    weights = model.coefficients.toArray().tolist()
-    margin = model.intercept + sum(F.col("features")[at] * weight for at, weight in enumerate(weights))
-    # Rounding hides the last bits, which depend on the order in which tasks are summed.
-    return clients.select("ip", "label_role", F.round(1 / (1 + F.exp(-margin)), 9).alias("score"))
+    # The last bits of a fit depend on the order in which tasks finish; without them, scores repeat exactly.
+    intercept, *weights = (round(float(value), 6) for value in (model.intercept, *model.coefficients))
+    margin = intercept + sum(F.col("features")[at] * weight for at, weight in enumerate(weights))
+    return clients.select("ip", "label_role", (1 / (1 + F.exp(-margin))).alias("score"))
 
 
 def score_anomalies(requests: DataFrame, *, period_seconds: int = HOUR) -> DataFrame:

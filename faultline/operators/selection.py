@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.http import MIN_ERROR_STATUS
@@ -21,7 +21,7 @@ def failed(requests: DataFrame, *columns: str, min_status: int = MIN_ERROR_STATU
     return having(requests, *columns).where(F.col("status") >= min_status)
 
 
-def once_each(requests: DataFrame, *columns) -> DataFrame:
+def once_each(requests: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per request_id with the given columns.
 
     Rows with one id are equal throughout, so a plain distinct does it, and thins out copies before the shuffle.

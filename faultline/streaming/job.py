@@ -61,6 +61,10 @@ class StreamJob(ABC):
         """The path of one of the job's own subfolders."""
         return f"{self.folder}/{name}"
 
+    def has_started(self, spark: SparkSession) -> bool:
+        """Whether the job has ever been started on its folder."""
+        return folders.exists(spark, self.path("checkpoint/offsets"))
+
     def claim_folder(self, spark: SparkSession) -> None:
         """Make sure that the folder is new, empty or holds this job's checkpoint."""
         if folders.exists(spark, self.path("checkpoint")):

@@ -14,7 +14,6 @@ from faultline.operators.alerts import THRESHOLD, WINDOW_SECONDS, above_threshol
 from faultline.operators.frequency import by_dimension, count_requests, summed, with_error_rate
 from faultline.operators.parsing import topic_errors, topic_requests
 from faultline.sinks.day_table import DAY_COLUMN, DayTable
-from faultline.sources import folders
 from faultline.streaming.job import StreamJob, each_batch
 from faultline.streaming.monitor import with_lateness
 
@@ -41,7 +40,7 @@ class AlertTable(StreamJob):
         """Create the table from the lines of an alert file. Call it before the job first starts."""
         spark = alert_lines.sparkSession
         self.claim_folder(spark)
-        if folders.exists(spark, self.path("checkpoint/offsets")):
+        if self.has_started(spark):
             raise ValueError(f"the job in {self.folder} has started already; a history would replace its live rows")
         self.upsert(latest_alerts(alert_lines), HISTORY_BATCH)
 

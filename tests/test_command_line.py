@@ -57,6 +57,15 @@ def test_live_publisher_and_another_live_job(requests_dir, tmp_path):
     assert len(sent) == 4 and sorted(sent) == sorted(lines_below(tmp_path / "kept" / "archive"))
 
 
+def test_the_alert_table_loads_its_history_on_the_first_start_only(spark, tmp_path):
+    (tmp_path / "history").mkdir()
+    (tmp_path / "history" / "alerts.txt").write_text(f"{ALERT}\n", encoding="utf-8")
+    folders = ("--topic-folder", tmp_path / "topic", "--history", tmp_path / "history", "--output", tmp_path / "job")
+    for _ in range(2):
+        run("alert-table", *folders, "--once")
+    assert pq.read_table(tmp_path / "job" / "table")["error_count"].to_pylist() == [3]
+
+
 def test_exported_lines_feed_the_counter(requests_dir, tmp_path):
     run("export-short", "--requests", requests_dir, "--output", tmp_path / "short")
     run("count", "--lines", tmp_path / "short", "--once")

@@ -18,7 +18,10 @@ def test_on_stored_tables(spark, name):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables(spark, awkward_dir, name):
+def test_on_awkward_tables_with_the_plans_of_large_ones(spark, settings, awkward_dir, name):
+    settings(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    )
     assert assert_matches_sql(JOBS[name](spark, awkward_dir), JOBS[name], awkward_dir) > 0
 
 
