@@ -16,7 +16,7 @@ from faultline.operators.selection import having
 MESSAGE_KEY = ("partition_id", "msg_offset")
 SILENCE_SECONDS = 15 * MINUTE
 
-_OFFSETS_PER_BLOCK = 2**20
+_OFFSETS_PER_BLOCK = 2**16
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:

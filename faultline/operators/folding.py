@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from faultline.functions import log_lines
 from faultline.functions.clock import floor_to
 
-LINES_PER_BLOCK = 2**20
+LINES_PER_BLOCK = 2**16
 
 
 def collapse_runs(lines: DataFrame, *, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:

@@ -5,7 +5,7 @@ WITH alerts AS (
     GROUP BY window_start, url, ip
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY url, ip ORDER BY window_start) AS incident FROM alerts
+    SELECT *, sum(if(after_gap, 1, 0)) OVER (PARTITION BY url, ip ORDER BY window_start) AS incident FROM alerts
 )
 SELECT url, ip, min(window_start) AS incident_start, max(window_start) + INTERVAL 5 SECOND AS incident_end,
     count(*) AS alert_count, sum(errors)::BIGINT AS error_count, max(errors) AS peak_count

@@ -6,7 +6,7 @@ WITH marked AS (
     )
     WINDOW in_order AS (PARTITION BY ip ORDER BY log_ts, request_id)
 ),
-numbered AS (SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY ip ORDER BY position) AS visit FROM marked)
+numbered AS (SELECT *, sum(if(after_gap, 1, 0)) OVER (PARTITION BY ip ORDER BY position) AS visit FROM marked)
 SELECT ip, min(log_ts) AS visit_start, max(log_ts) AS visit_end, arg_min(url, position) AS entry_url,
     arg_max(url, position) AS exit_url, count(*) AS request_count, count(*) FILTER (status >= 400) AS error_count,
     arg_max(status, position) >= 400 AS ended_in_error

@@ -6,7 +6,7 @@ WITH marked AS (
     FROM archived_lines
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER (PARTITION BY file_name ORDER BY line_id) AS run FROM marked
+    SELECT *, sum(if(continues, 0, 1)) OVER (PARTITION BY file_name ORDER BY line_id) AS run FROM marked
 )
 SELECT min(line_id) AS first_line_id, file_name, count(*) AS run_length,
     if(run_length = 1, line, left(line, strpos(line, ']')) || ' message repeated ' || run_length || ' times: [ '

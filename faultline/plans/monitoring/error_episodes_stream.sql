@@ -4,7 +4,7 @@ WITH marked AS (
     WHERE status >= 400 AND log_ts IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY ip ORDER BY log_ts) AS episode FROM marked
+    SELECT *, sum(if(after_gap, 1, 0)) OVER (PARTITION BY ip ORDER BY log_ts) AS episode FROM marked
 )
 SELECT ip, min(log_ts) AS episode_start, max(log_ts) AS episode_end, sum(copies)::BIGINT AS error_count,
     sum(if(status >= 500, copies, 0))::BIGINT AS server_error_count

@@ -1,5 +1,5 @@
 WITH numbered AS (
-    SELECT *, count(*) FILTER (status < 500) OVER in_order AS run, row_number() OVER in_order AS position
+    SELECT *, sum(if(status < 500, 1, 0)) OVER in_order AS run, row_number() OVER in_order AS position
     FROM (SELECT DISTINCT * FROM requests WHERE log_ts IS NOT NULL AND url IS NOT NULL AND status IS NOT NULL)
     WINDOW in_order AS (PARTITION BY path ORDER BY log_ts, request_id)
 ),

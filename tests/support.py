@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from faultline.plans.definitions import Job, sql_definition
@@ -19,6 +22,21 @@ def stored_tables(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+@contextmanager
+def cases_in_parallel(request: pytest.FixtureRequest, check: Callable) -> Iterator[Callable[..., None]]:
+    """Start ``check`` for all selected cases that use the requesting fixture, and give a way to await each.
+
+    A job on tiny tables mostly waits for its own planning, so running a few at once shortens the suite a lot.
+    """
+    cases = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    running = {frozenset(case.items()): pool.submit(check, **case) for case in cases}
+    try:
+        yield lambda **case: running[frozenset(case.items())].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in the folder."""
     connection = duckdb.connect()

@@ -1,34 +1,49 @@
-"""Every job that SQL can state gives the same rows as DuckDB, on stored and on awkward tables."""
+"""Every job that SQL can state gives the same rows as DuckDB, on stored, awkward and empty tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from faultline.plans.definitions import all_jobs, sql_definition
-from tests.support import assert_matches_sql, stored_tables
+from tests.support import assert_matches_sql, cases_in_parallel, stored_tables
 
 JOBS = all_jobs()
-WITH_SQL = [name for name, job in JOBS.items() if sql_definition(job)]
 
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_stored_tables(spark, name):
-    data_dir = stored_tables("sf0.01")
-    assert assert_matches_sql(JOBS[name](spark, data_dir), JOBS[name], data_dir) > 0
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables_with_the_plans_of_large_ones(spark, settings, awkward_dir, name):
-    settings(
-        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    )
-    assert assert_matches_sql(JOBS[name](spark, awkward_dir), JOBS[name], awkward_dir) > 0
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in WITH_SQL:
-        assert_matches_sql(result, JOBS[name], empty_dir)
-    else:
-        assert result.isEmpty()
+# The other jobs have tests of their own, and are only checked here for coping with no input.
+CASES = [
+    (tables, name)
+    for tables in ("stored", "awkward", "empty")
+    for name, job in JOBS.items()
+    if sql_definition(job) or tables == "empty"
+]
+
+# The awkward tables are planned like large ones: no side is broadcast, and work stays spread over tasks.
+LARGE_TABLE_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+@pytest.fixture(scope="module")
+def compare_with_sql(request, spark, awkward_dir, empty_dir):
+    folders = {"stored": stored_tables("sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
+
+    def check(tables: str, name: str) -> None:
+        session, job = spark.newSession(), JOBS[name]
+        if tables == "awkward":
+            for key, value in LARGE_TABLE_SETTINGS.items():
+                session.conf.set(key, value)
+        result = job(session, folders[tables])
+        if sql_definition(job):
+            row_count = assert_matches_sql(result, job, folders[tables])
+            assert row_count > 0 or tables == "empty"
+        else:
+            assert result.isEmpty()
+
+    with cases_in_parallel(request, check) as await_case:
+        yield await_case
+
+
+@pytest.mark.parametrize("tables, name", CASES)
+def test_job_gives_what_its_sql_states(compare_with_sql, tables, name):
+    compare_with_sql(tables=tables, name=name)

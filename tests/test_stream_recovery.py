@@ -14,7 +14,7 @@ from faultline.plans import delivery, lines, monitoring
 from faultline.sources.tables import HTTP_REQUESTS, PAST_ALERT_LINES, TOPIC_MESSAGES
 from faultline.streaming import findings, monitor, storage, upserts
 from tests.builders import UTC, Inbox, as_marker, at, combined, forget_last_commit, frame, lines_frame, message, request
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, cases_in_parallel, rows_of
 
 DAY = 86_400
 
@@ -53,18 +53,31 @@ def run_with_a_crash(spark, job, table, rows, folder: Path):
     return job.run(inbox.deliver(*batches[2:]))
 
 
-@pytest.mark.parametrize(("job_type", "table", "stated_by"), JOBS, ids=[job[0].__name__ for job in JOBS])
-def test_unruly_delivery_gives_the_whole_result(spark, awkward_rows, awkward_dir, tmp_path, job_type, table, stated_by):
-    job = job_type(str(tmp_path / "job"))
-    if job_type is upserts.AlertTable:
-        job.load_history(PAST_ALERT_LINES.read(spark, awkward_dir))
-    result = run_with_a_crash(spark, job, table, awkward_rows[table.name], tmp_path)
-    assert assert_matches_sql(result, stated_by, awkward_dir) > 0
+@pytest.fixture(scope="module")
+def deliver_unruly(request, spark, awkward_rows, awkward_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("unruly")
 
-    if job_type is storage.RequestIngest:
-        key = ("partition_id", "msg_offset")
-        stored = rows_of(result, *key) + rows_of(job.quarantine.read(spark), *key)
-        assert Counter(stored) == Counter({(row[key[0]], row[key[1]]) for row in awkward_rows[table.name]})
+    def check(job_type, table, stated_by) -> None:
+        session, own_folder = spark.newSession(), folder / job_type.__name__
+        own_folder.mkdir()
+        job, rows = job_type(str(own_folder / "job")), awkward_rows[table.name]
+        if job_type is upserts.AlertTable:
+            job.load_history(PAST_ALERT_LINES.read(session, awkward_dir))
+        result = run_with_a_crash(session, job, table, rows, own_folder)
+        assert assert_matches_sql(result, stated_by, awkward_dir) > 0
+
+        if job_type is storage.RequestIngest:
+            key = ("partition_id", "msg_offset")
+            stored = rows_of(result, *key) + rows_of(job.quarantine.read(session), *key)
+            assert Counter(stored) == Counter({(row["partition_id"], row["msg_offset"]) for row in rows})
+
+    with cases_in_parallel(request, check) as await_case:
+        yield await_case
+
+
+@pytest.mark.parametrize("job_type, table, stated_by", JOBS, ids=[job[0].__name__ for job in JOBS])
+def test_unruly_delivery_gives_the_whole_result(deliver_unruly, job_type, table, stated_by):
+    deliver_unruly(job_type=job_type, table=table, stated_by=stated_by)
 
 
 def test_the_archive_survives_a_crash(spark, awkward_rows, awkward_dir, tmp_path):
