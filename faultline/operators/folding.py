@@ -2,54 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.functions import log_lines
 from faultline.functions.clock import floor_to
 
-LINES_PER_BLOCK = 2**16
+IDS_PER_BLOCK = 2**16
 
 
-def collapse_runs(lines: DataFrame, *, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+def collapse_runs(lines: DataFrame, *, ids_per_block: int = IDS_PER_BLOCK) -> DataFrame:
     """One row per run of equal, neighbouring request lines in a file, written as a marker if it is longer than one.
 
-    Files are cut into blocks of ``line_id`` that are folded in parallel. Only the first and last run of each
-    block can go on in another, so only those meet again per file.
+    Files are cut into blocks of ``line_id`` that are folded in parallel. Only the first and last run of a
+    block can go on in another, so only those meet again: in larger blocks, and from their borders per file.
+    The middle step keeps that last group small even if ids are far apart, as byte positions are.
     """
-    block = ("file_name", "block")
-    pieces = lines.select(
-        "file_name",
-        floor_to(F.col("line_id"), lines_per_block).alias("block"),
-        F.col("line_id").alias("first_line_id"),
-        F.lit(1).alias("run_length"),
-        "line",
-    )
-    runs = _join_neighbours(pieces, block, F.lit(True))
-    at_border = (F.col("run") == 1) | (F.col("run") == F.max("run").over(Window.partitionBy(*block)))
-    runs = runs.withColumn("at_border", at_border)
+    first_id, length, line = F.col("first_line_id"), F.col("run_length"), F.col("line")
+    small, large = floor_to(first_id, ids_per_block), floor_to(first_id, ids_per_block**2)
+    pieces = lines.withColumns({"first_line_id": F.col("line_id"), "run_length": F.lit(1)})
 
-    # Two border runs of one block are no neighbours, or they would have been joined already.
-    in_new_block = F.col("block") != F.lag("block").over(Window.partitionBy("file_name").orderBy("first_line_id"))
-    across_blocks = _join_neighbours(runs.where("at_border"), ["file_name"], in_new_block)
+    runs = _join_neighbours(pieces, group=small, folded_block=first_id)
+    across = _join_neighbours(runs.where("at_border"), group=large, folded_block=small)
+    across = _join_neighbours(across, group=F.when(~F.col("at_border"), large), folded_block=large)
 
-    columns = ("first_line_id", "file_name", "run_length", "line")
-    line, length = F.col("line"), F.col("run_length")
-    folded = runs.where(~F.col("at_border")).select(*columns).unionByName(across_blocks.select(*columns))
-    return folded.withColumn("line", F.when(length > 1, log_lines.as_repeat_marker(line, length)).otherwise(line))
+    folded = runs.where(~F.col("at_border")).unionByName(across)
+    marker = F.when(length > 1, log_lines.as_repeat_marker(line, length)).otherwise(line)
+    return folded.select("first_line_id", "file_name", "run_length", marker.alias("line"))
 
 
-def _join_neighbours(pieces: DataFrame, group: Sequence[str], touches_previous: Column) -> DataFrame:
-    """Join each piece to the one before it in its group if both are the same foldable line; runs count from 1."""
+def _join_neighbours(pieces: DataFrame, *, group: Column, folded_block: Column) -> DataFrame:
+    """Join each piece to the one before it in its file and group if both are the same foldable line.
+
+    Two pieces of one ``folded_block`` are no neighbours, or they would have been joined already.
+    ``at_border`` marks the first and last run of each group.
+    """
     line = F.col("line")
-    in_order = Window.partitionBy(*group).orderBy("first_line_id")
+    in_order = Window.partitionBy("file_name", "group").orderBy("first_line_id")
     is_foldable = ~line.contains(log_lines.REPEAT_WORDS) & (log_lines.is_combined(line) | log_lines.is_short(line))
-    continues = (line == F.lag(line).over(in_order)) & touches_previous & is_foldable
+    previous_block, next_block = F.lag(folded_block).over(in_order), F.lead(folded_block).over(in_order)
+    continues = (line == F.lag(line).over(in_order)) & (folded_block != previous_block) & is_foldable
+    at_border = previous_block.isNull() | next_block.isNull()
     return (
-        pieces.withColumn("starts_run", ~F.coalesce(continues, F.lit(False)))
+        pieces.withColumn("group", group)
+        .withColumns({"starts_run": ~F.coalesce(continues, F.lit(False)), "at_border": at_border})
         .withColumn("run", F.count_if("starts_run").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*group, "run", "line")
-        .agg(F.min("first_line_id").alias("first_line_id"), F.sum("run_length").alias("run_length"))
+        .groupBy("file_name", "group", "run", "line")
+        .agg(
+            F.min("first_line_id").alias("first_line_id"),
+            F.sum("run_length").alias("run_length"),
+            F.bool_or("at_border").alias("at_border"),
+        )
+        .drop("group", "run")
     )

@@ -102,7 +102,8 @@ def test_exact_percentiles_across_blocks(spark, series):
     assert rows_of(result) == sorted(expected)
 
 
-def test_runs_fold_across_blocks_and_expand_to_the_same_lines(spark):
+@pytest.mark.parametrize("ids_per_block", [1, 3, 8])
+def test_runs_fold_across_blocks_and_expand_to_the_same_lines(spark, ids_per_block):
     draw = random.Random(4)
     kinds = (combined(0), combined(1), combined(1).split(' 12 "')[0], "not a request")
     texts = [text for _ in range(150) for text in [draw.choice(kinds)] * draw.choice((1, 1, 2, 11))]
@@ -113,7 +114,7 @@ def test_runs_fold_across_blocks_and_expand_to_the_same_lines(spark):
         ids = [row[0] for row in run]
         expected += [(line_id, 1) for line_id in ids] if text == "not a request" else [(ids[0], len(ids))]
 
-    folded = folding.collapse_runs(archive, lines_per_block=8)
+    folded = folding.collapse_runs(archive, ids_per_block=ids_per_block)
     assert rows_of(folded, "first_line_id", "run_length") == sorted(expected)
     restored = parsing.expand_copies(parsing.unwrap_repeats(folded))
     assert Counter(rows_of(restored, "file_name", "line")) == Counter(row[1:] for row in rows)
