@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from faultline.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, bucket_start
 from faultline.functions.http import is_denied, is_not_found, is_success, path_of
 from faultline.functions.ratios import at_least_share
-from faultline.operators.ordered import ration, with_neighbourhood
+from faultline.operators.ordered import with_neighbourhood
 from faultline.operators.scaling import materialize, skew_safe_join
 from faultline.operators.selection import having, once_each, one_copy_each
+from faultline.operators.token_bucket import TokenBucket
 
 
 def guessed_credentials(
@@ -58,7 +59,7 @@ def find_floods(requests: DataFrame, *, burst: int = 10, per_second: int = 2) ->
         .groupBy("ip", "tick")
         .agg(F.count("*").alias("wanted"))
     )
-    refusals = ration(demand, keys=["ip"], capacity=burst, refill=per_second, refusals_only=True)
+    refusals = TokenBucket(capacity=burst, refill=per_second).serve(demand, ["ip"], refusals_only=True)
     refused = refusals.groupBy("ip").agg(
         F.sum(F.col("wanted") - F.col("granted")).alias("refused_count"),
         F.timestamp_seconds(F.min("tick")).alias("first_refused_ts"),

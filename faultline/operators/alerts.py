@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from faultline.functions.alert_lines import ALERT_TEMPLATE, alert_line
 from faultline.functions.clock import DAY, MINUTE, bucket_start, floor_to, plus_seconds
 from faultline.functions.http import is_error
-from faultline.operators.ordered import ration, with_preceding
+from faultline.operators.ordered import with_preceding
 from faultline.operators.scaling import materialize, skew_safe_join
 from faultline.operators.selection import failed, having, one_copy_each
+from faultline.operators.token_bucket import TokenBucket
 
 # More than one error for a URL and client within five seconds raises an alert.
 WINDOW_SECONDS = 5
@@ -219,7 +220,7 @@ def apply_cooldown(
     demand = alerts.withColumns(
         {"tick": F.floor(F.unix_seconds("window_start") / window_seconds), "wanted": F.lit(1).cast("long")}
     )
-    served = ration(demand, keys=PAIR, capacity=pause, refill=1, cost=pause)
+    served = TokenBucket(capacity=pause, refill=1, cost=pause).serve(demand, PAIR)
     notified_start = plus_seconds("window_start", -F.col("level") * window_seconds)
     return served.select(*alerts.columns, notified_start.alias("notified_start"))
 

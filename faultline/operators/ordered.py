@@ -7,20 +7,15 @@ summaries from block to block.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from faultline.functions.clock import MICROS_PER_SECOND, bucket_number, floor_to
-from faultline.operators.selection import having
 
 Aggregate = Callable[[Column | str], Column]
 
-# Work grows faster than the ticks in a block, and faster than a key's busy blocks; this keeps both small.
-_TICKS_PER_BLOCK = 900
-
 
 def with_preceding(
     rows: DataFrame,
@@ -106,92 +101,6 @@ def merge_spans(
     )
 
 
-def ration(
-    demand: DataFrame,
-    *,
-    keys: Sequence[str],
-    capacity: int,
-    refill: int,
-    cost: int = 1,
-    refusals_only: bool = False,
-    block_ticks: int = _TICKS_PER_BLOCK,
-) -> DataFrame:
-    """Serve each key's demand from a token bucket that starts full.
-
-    ``demand`` has one row per key and ``tick`` (a whole number) with the number of items ``wanted``. The
-    bucket holds ``capacity`` tokens and gains ``refill`` per tick; an item takes ``cost``. The result adds
-    ``granted`` and ``level``, the tokens left after the tick. ``refusals_only`` keeps the ticks that did
-    not get all they wanted, and skips the blocks that are too calm to have any.
-
-    Blocks of ticks are served in parallel. Only a block that is busy up to its end affects the next one.
-    For those, the outcome is tabulated for every possible starting level, and the tables are chained.
-    """
-    block_ticks = max(block_ticks, math.ceil(capacity / refill))
-
-    # The state is the time at which the bucket will be full again, in units of one token's refill time.
-    def available(full_at: Column, event: Column) -> Column:
-        return capacity - F.greatest(full_at - event.tick * refill, F.lit(0))
-
-    def granted(full_at: Column, event: Column) -> Column:
-        return F.least(event.wanted, F.floor(available(full_at, event) / cost))
-
-    def serve(full_at: Column, event: Column) -> Column:
-        return F.greatest(full_at, event.tick * refill) + granted(full_at, event) * cost
-
-    def enter(full_at: Column, block: Column) -> Column:
-        return block.exits[F.greatest(full_at - block.start * refill, F.lit(0)).cast("int")]
-
-    passed_on = [name for name in demand.columns if name not in (*keys, "tick", "wanted")]
-    # Stating that no block key is null keeps both uses of the blocks alike, so that they share one shuffle.
-    blocks = (
-        having(demand.withColumn("_start", floor_to(F.col("tick"), block_ticks)), *keys, "_start")
-        .groupBy(*keys, "_start")
-        .agg(F.sort_array(F.collect_list(F.struct("tick", "wanted", *passed_on))).alias("_events"))
-    )
-    start, events = F.col("_start"), F.col("_events")
-
-    exits = F.transform(
-        F.sequence(F.lit(0), F.lit(capacity)), lambda missing: F.aggregate(events, start * refill + missing, serve)
-    )
-    busy = F.col("_busy")
-    carried = (
-        blocks.where(F.element_at(events, -1).tick * refill + capacity > (start + block_ticks) * refill)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct(start.alias("start"), exits.alias("exits")))).alias("_busy"))
-        .select(*keys, F.inline(_scan(busy, busy[0].start * refill, enter)))
-        .select(*keys, (F.col("item.start") + block_ticks).alias("_start"), F.col("after").alias("_full_at"))
-    )
-
-    if refusals_only:
-        blocks = blocks.where(F.array_max(events.wanted) * cost > min(refill, capacity))
-    steps = blocks.join(carried, [*keys, "_start"], "left").select(
-        *keys, F.inline(_scan(events, F.coalesce("_full_at", start * refill), serve))
-    )
-    item = F.col("item")
-    served = steps.select(
-        *keys,
-        "item.*",
-        granted(F.col("before"), item).alias("granted"),
-        available(F.col("after"), item).alias("level"),
-    )
-    return served.where(F.col("granted") < F.col("wanted")) if refusals_only else served
-
-
-def _scan(items: Column, initial: Column, step: Callable[[Column, Column], Column]) -> Column:
-    """Fold an array, and return each ``item`` with the state ``before`` and ``after`` it."""
-
-    def advance(states: Column, item: Column) -> Column:
-        return F.array_append(states, step(F.element_at(states, -1), item))
-
-    def pair_up(states: Column) -> Column:
-        def around(item: Column, at: Column) -> Column:
-            return F.struct(item.alias("item"), states[at].alias("before"), states[at + 1].alias("after"))
-
-        return F.transform(items, around)
-
-    return F.aggregate(items, F.array(initial), advance, pair_up)
-
-
 def exact_percentiles(
     counts: DataFrame, *, keys: Sequence[str], value: str, percents: Mapping[str, int], block_size: int = 2**16
 ) -> DataFrame:

@@ -112,7 +112,7 @@ def score_anomalies(requests: DataFrame, *, period_seconds: int = HOUR) -> DataF
     for signal, level, count in reached.groupBy("signal", "level").count().collect():
         counts[signal][level] = count
 
-    surprises = {name: _lookup(_surprise_by_level(counts[name]), levels[name]) for name in SIGNALS}
+    surprises = {name: F.get(F.lit(_surprise_by_level(counts[name])), levels[name]) for name in SIGNALS}
     strongest = F.greatest(*(F.struct(F.col(name).alias("value"), F.lit(name).alias("name")) for name in SIGNALS))
     return hours.withColumns({"request_count": F.col("requests"), **surprises}).select(
         "ip",
@@ -124,13 +124,10 @@ def score_anomalies(requests: DataFrame, *, period_seconds: int = HOUR) -> DataF
 
 
 def _surprise_by_level(counts: dict[int, int]) -> list[float]:
+    """For each level from 0 to the highest seen, how surprising it is to reach it."""
     total = reaching = sum(counts.values())
-    surprises = []
-    for level in range(max(counts, default=-1) + 1):
-        surprises.append(math.log10(total / reaching))
+    surprises = [0.0]
+    for level in range(max(counts, default=0)):
         reaching -= counts.get(level, 0)
+        surprises.append(math.log10(total / reaching))
     return surprises
-
-
-def _lookup(values: list[float], position: Column) -> Column:
-    return F.get(F.expr(f"array({', '.join(f'{value!r}D' for value in values or [0.0])})"), position)

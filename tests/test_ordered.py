@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from faultline.functions.clock import floor_to
 from faultline.operators import folding, ordered, parsing
 from faultline.operators.components import lowest_connected
+from faultline.operators.token_bucket import TokenBucket
 from tests.builders import at, combined
 from tests.support import rows_of
 
@@ -85,10 +86,10 @@ def test_token_bucket_across_blocks(spark, series, capacity, refill, cost, block
         levels[key], last_ticks[key] = level - granted * cost, tick
         expected.append((key, tick, wanted, granted, levels[key]))
     demand = as_frame(spark, series).toDF("key", "tick", "wanted")
-    bucket = {"keys": ["key"], "capacity": capacity, "refill": refill, "cost": cost, "block_ticks": block_ticks}
-    assert rows_of(ordered.ration(demand, **bucket)) == sorted(expected)
+    bucket = TokenBucket(capacity, refill, cost, block_ticks)
+    assert rows_of(bucket.serve(demand, ["key"])) == sorted(expected)
     refusals = [row for row in sorted(expected) if row[3] < row[2]]
-    assert refusals and rows_of(ordered.ration(demand, refusals_only=True, **bucket)) == refusals
+    assert refusals and rows_of(bucket.serve(demand, ["key"], refusals_only=True)) == refusals
 
 
 def test_exact_percentiles_across_blocks(spark, series):
