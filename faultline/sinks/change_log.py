@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,9 +77,14 @@ class DatedChangeLog(ChangeLog):
     def changes(self, spark: SparkSession) -> DataFrame:
         return self._folder.read(spark).drop("log_day")
 
-    def recent(self, spark: SparkSession, since: int, before_batch: int) -> DataFrame:
-        """The rows that were current before a batch and whose time is at or after the epoch second ``since``."""
-        return self._latest(self._folder.read_since(spark, self.time, since).drop("log_day"), before_batch)
+    def recent(
+        self, spark: SparkSession, since: int, before_batch: int, days: Iterable[str] | None = None
+    ) -> DataFrame:
+        """The rows that were current before a batch and whose time is at or after the epoch second ``since``.
+
+        If a key's time never changes, ``days`` may narrow that down to some ISO dates.
+        """
+        return self._latest(self._folder.read_since(spark, self.time, since, days).drop("log_day"), before_batch)
 
     def _write(self, changes: DataFrame, batch_id: int) -> None:
         self._folder.write(changes.withColumn("log_day", utc_day(self.time)), batch_id)

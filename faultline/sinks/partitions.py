@@ -72,11 +72,14 @@ class BatchFolder:
         paths = [f"{self.path}/{self.day}={day}/{BATCH_ID}={batch_id}" for day in days]
         return spark.read.schema(self._full_schema).option("basePath", self.path).parquet(*paths)
 
-    def read_since(self, spark: SparkSession, time: str, second: int) -> DataFrame:
-        """The rows whose ``time``, by whose day they are filed, is at or after an epoch second."""
+    def read_since(self, spark: SparkSession, time: str, second: int, days: Iterable[str] | None = None) -> DataFrame:
+        """The rows whose ``time``, by whose day they are filed, is at or after an epoch second.
+
+        ``days`` may narrow that down to some ISO dates.
+        """
         ordinal = datetime.date(1970, 1, 1).toordinal() + second // DAY
         first_day = datetime.date.fromordinal(max(ordinal, 1)).isoformat()
-        rows = self.read(spark, [day for day in self.days(spark) if day >= first_day])
+        rows = self.read(spark, [day for day in (self.days(spark) if days is None else days) if day >= first_day])
         return rows.where(F.col(time) >= F.timestamp_seconds(F.lit(second)))
 
     @property

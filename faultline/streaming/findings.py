@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from faultline.functions.clock import MINUTE, bucket_start, utc_day
+from faultline.functions.clock import DAY, MINUTE, bucket_number, bucket_start, plus_seconds, utc_day
 from faultline.functions.http import is_server_error, is_success, path_of
 from faultline.functions.ratios import at_least_share
 from faultline.operators import alerts, clients, delivery
@@ -193,24 +193,33 @@ class FailureRecovery(StreamJob):
         return each_batch(outcomes, self.follow_up)
 
     def follow_up(self, outcomes: DataFrame, batch_id: int) -> None:
-        """Store one batch's successes, and settle its failures and the earlier ones that it can reach."""
-        spark, pair = outcomes.sparkSession, ["ip", "url"]
+        """Store one batch's successes, and settle its failures and the earlier ones that it can reach.
+
+        Only the days around the batch's own rows are read, so one ancient row does not pull in all history.
+        """
+        spark, reach = outcomes.sparkSession, 2 * self.within_seconds
         successes = BatchFolder(self.path("successes"), "ip string, url string, log_ts timestamp")
         with cached(outcomes):
-            since = _earliest(outcomes, "log_ts", less=self.within_seconds)
-            if since is None:
+            earliest, days = _earliest_and_days_around(outcomes, "log_ts", reach)
+            if earliest is None:
                 return
-            served = outcomes.where(~F.col("failed")).select(*pair, "log_ts", utc_day("log_ts").alias("log_day"))
+            served = outcomes.where(~F.col("failed")).select("ip", "url", "log_ts", utc_day("log_ts").alias("log_day"))
             successes.write(served, batch_id)
-            before = _touched(self.log.recent(spark, since, batch_id), outcomes, pair)
+            before = self._next_to(self.log.recent(spark, earliest - reach, batch_id, days), outcomes, side=-1)
             failures = before.drop("recovered_ts").unionByName(outcomes.where("failed").drop("failed")).distinct()
-            known = _touched(successes.read_since(spark, "log_ts", since), failures, pair)
+            known = self._next_to(successes.read_since(spark, "log_ts", earliest - reach, days), failures, side=+1)
             after = clients.with_recovery(failures, known, within_seconds=self.within_seconds)
             self.log.revise(before, after, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.log.current(spark)
 
+    def _next_to(self, history: DataFrame, rows: DataFrame, *, side: int) -> DataFrame:
+        """The history of the rows' clients and URLs in their own stretch of time and the one on the given side."""
+        stretch = bucket_number("log_ts", self.within_seconds)
+        wanted = rows.withColumn("stretch", F.explode(F.array(stretch, stretch + side)))
+        return _touched(history.withColumn("stretch", stretch), wanted, ["ip", "url", "stretch"]).drop("stretch")
+
 
 def _earliest(batch: DataFrame, time: str, *, less: int) -> int | None:
     """The epoch second that lies ``less`` before the batch's earliest time; None for an empty batch."""
@@ -218,5 +227,12 @@ def _earliest(batch: DataFrame, time: str, *, less: int) -> int | None:
     return None if second is None else second - less
 
 
+def _earliest_and_days_around(batch: DataFrame, time: str, reach: int) -> tuple[int | None, list[str]]:
+    """The batch's earliest epoch second, and the ISO dates that lie within ``reach`` seconds of any of its rows."""
+    numbers = F.sequence(*(bucket_number(plus_seconds(time, shift), DAY).cast("int") for shift in (-reach, reach)))
+    dates = F.transform(F.collect_set("day"), lambda number: F.date_from_unix_date(number).cast("string"))
+    return tuple(batch.withColumn("day", F.explode(numbers)).agg(F.min(F.unix_seconds(time)), dates).first())
+
+
 def _touched(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     return skew_safe_join(history, batch.select(*keys).distinct(), keys, "left_semi")

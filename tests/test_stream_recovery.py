@@ -132,6 +132,19 @@ def test_a_late_alert_shifts_the_chain_of_notifications(spark, tmp_path):
     assert rows_of(job.run(inbox.deliver(alerts_at(100))), *columns) == [(at(0), 1), (at(100), 1), (at(160), 1)]
 
 
+def test_a_recovery_is_found_across_midnight_in_either_order_and_outlives_later_batches(spark, tmp_path):
+    job = findings.FailureRecovery(str(tmp_path / "job"))
+    result = job.run(
+        Inbox(spark, tmp_path / "inbox", HTTP_REQUESTS).deliver(
+            [request(1, DAY - 1, 500), request(2, 3 * DAY + 59, 200), request(3, 5 * DAY, 500)],
+            [request(4, DAY + 59, 302), request(5, 3 * DAY - 1, 503), request(6, 5 * DAY, 200)],
+            [request(7, DAY - 59, 200), request(8, 5 * DAY + 60.5, 200), request(9, -900 * DAY, 200)],
+        )
+    )
+    assert rows_of(result, "request_id", "recovered_ts") == [(1, at(DAY + 59)), (3, None), (5, at(3 * DAY + 59))]
+    assert rows_of(job.log.changes(spark), "batch_id", "request_id") == [(0, 1), (0, 3), (1, 1), (1, 5)]
+
+
 def test_daily_metrics_leave_other_days_alone_and_rebuild_a_lost_day(spark, tmp_path):
     job = upserts.DailyMetrics(str(tmp_path / "job"))
     table = tmp_path / "job" / "table"
