@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -49,6 +50,11 @@ def test_sink_options_with_a_pem_authority_and_no_hostname_check(tmp_path):
     assert options["kafka.ssl.endpoint.identification.algorithm"] == ""
 
 
+def test_the_example_settings_bound_the_size_of_a_batch():
+    example = Path(__file__).parents[1] / "config" / "kafka.example.json"
+    assert KafkaTopic.from_settings(str(example), ENVIRONMENT).source_options()["maxOffsetsPerTrigger"] == "50000000"
+
+
 def test_secrets_are_required_and_never_shown(tmp_path):
     shown = repr(topic_from(tmp_path))
     assert "test-user" not in shown and "made" not in shown
