@@ -10,19 +10,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultline.operators.scaling import materialize, skew_safe_join
+from faultline.operators.scaling import Stages, skew_safe_join
 
 
-def lowest_connected(edges: DataFrame) -> DataFrame:
+def lowest_connected(edges: DataFrame, stages: Stages | None = None) -> DataFrame:
     """For each ``node`` of the edges (a, b) that is not the lowest of its component, that lowest node as ``root``.
 
     Alternates the large-star and small-star steps of Kiveris et al. (SoCC 2014) until the graph is a set of
     stars. The number of passes grows with the logarithm of the longest chain, and the edges never multiply.
     Before that, each Arrow batch of edges is joined up where it is read, which shortens the chains.
+    Only the last pass stays stored, among ``stages`` if they are given.
     """
-    links = materialize(_stars_per_chunk(edges.select(F.col("a").alias("node"), F.col("b").alias("root"))))
+    stages = stages or Stages()
+    links = stages.materialize(_stars_per_chunk(edges.select(F.col("a").alias("node"), F.col("b").alias("root"))))
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = stages.materialize(_small_star(_large_star(links)), replacing=links)
     return links
 
 

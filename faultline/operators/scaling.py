@@ -8,19 +8,52 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultline.sources.folders import new_work_folder
+from faultline.session import temporary_defaults
+from faultline.sources.folders import PassingFolder
+
+# Nothing reads a stage's shuffle files once its rows are stored, so they need not wait for garbage collection.
+_PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared work area and read them back.
 
     This cuts the lineage in a way that outlives any executor, and gives the optimizer the true size,
-    by which it decides whether the result may be broadcast.
+    by which it decides whether the result may be broadcast. The files stay until the application ends;
+    use ``Stages`` for results that are needed only for a while.
     """
-    spark = rows.sparkSession
-    path = f"{new_work_folder(spark, 'stage', keep=False)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Stages().materialize(rows)
+
+
+class Stages:
+    """The intermediate results of one computation, which are removed when released or when its block ends."""
+
+    def __init__(self) -> None:
+        self._stored: list[tuple[DataFrame, PassingFolder]] = []
+
+    def __enter__(self) -> Stages:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.release(*(stage for stage, _ in self._stored))
+
+    def materialize(self, rows: DataFrame, *, replacing: DataFrame | None = None) -> DataFrame:
+        """Store ``rows`` like the function ``materialize``, then release the stage that they supersede."""
+        spark = rows.sparkSession
+        folder = PassingFolder(spark, "stage")
+        with temporary_defaults(spark, _PROMPT_SHUFFLE_CLEANUP):
+            rows.write.parquet(f"{folder.path}/rows")
+        stage = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+        self._stored.append((stage, folder))
+        self.release(replacing)
+        return stage
+
+    def release(self, *stages: DataFrame | None) -> None:
+        """Remove the files of these stages. Frames that this object did not store are ignored."""
+        for index, (stage, folder) in reversed(list(enumerate(self._stored))):
+            if any(stage is released for released in stages):
+                folder.remove()
+                del self._stored[index]
 
 
 def skew_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -35,12 +68,12 @@ def skew_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.withColumn("_key", packed).join(right, "_key", how).drop("_key")
 
 
-def with_balanced_blocks(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+def with_balanced_blocks(rows: DataFrame, order: Sequence[str], name: str, stages: Stages | None = None) -> DataFrame:
     """Number blocks of about equal size that follow one another in ``order``, however skewed the rows are.
 
     The block borders come from a sample, so the result is materialized: every reader sees the same ones.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+    return (stages or Stages()).materialize(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
 
 
 def first_sightings(stream: DataFrame, key: Sequence[str], time: str, lateness: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -52,11 +52,16 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
     return build_session(settings={"spark.master": f"local[{cores}]", "spark.driver.memory": memory})
 
 
-@contextmanager
-def streaming_defaults(spark: SparkSession) -> Iterator[None]:
+def streaming_defaults(spark: SparkSession) -> AbstractContextManager[None]:
     """Fill in unset streaming settings while a query starts. The query keeps a copy; the session does not."""
     defaults = LOCAL_STREAMING if is_local(spark) else CLUSTER_STREAMING
-    added = _set_where_unset(spark, {**defaults, **_partitions_for_one_machine(spark)})
+    return temporary_defaults(spark, {**defaults, **_partitions_for_one_machine(spark)})
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of the settings that the user has not set, for the length of a block."""
+    added = _set_where_unset(spark, settings)
     try:
         yield
     finally:

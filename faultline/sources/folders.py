@@ -46,21 +46,32 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def new_work_folder(spark: SparkSession, purpose: str, *, keep: bool = True) -> str:
-    """Create a folder that no other run uses, in the storage that all executors share.
-
-    With ``keep=False`` the folder is removed when the application ends.
-    """
-    path = f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    if keep:
-        logger.info("writing to %s", path)
-    else:
-        file_system.deleteOnExit(location)
+def new_work_folder(spark: SparkSession, purpose: str) -> str:
+    """Create a folder for output that no other run uses, in the storage that all executors share."""
+    path = _unused_path(spark, purpose)
+    make_folder(spark, path)
+    logger.info("writing to %s", path)
     return path
 
 
+class PassingFolder:
+    """A new folder in the shared storage that lasts until ``remove`` is called or the application ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self.path = _unused_path(spark, purpose)
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._file_system.cancelDeleteOnExit(self._location)
+        self._file_system.delete(self._location, True)
+
+
+def _unused_path(spark: SparkSession, purpose: str) -> str:
+    return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()

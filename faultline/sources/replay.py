@@ -31,7 +31,7 @@ class Replay:
     def __iter__(self) -> Iterator[DataFrame]:
         spark, table = self.spark, self.table
         slices = max(self.min_slices, math.ceil(folders.size_in_bytes(spark, table.path(self.data_dir)) / BATCH_BYTES))
-        folder = folders.new_work_folder(spark, f"replay-{table.name}", keep=False)
+        folder = folders.PassingFolder(spark, f"replay-{table.name}").path
         waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
         _with_slice(table.read(spark, self.data_dir), self.time, slices).write.partitionBy("slice").parquet(waiting)
 

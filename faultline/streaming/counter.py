@@ -10,7 +10,7 @@ from faultline.operators.frequency import count_errors
 from faultline.operators.parsing import with_get_status
 from faultline.session import streaming_defaults
 from faultline.sinks.text import console_writer
-from faultline.sources.folders import new_work_folder
+from faultline.sources.folders import PassingFolder
 from faultline.streaming.job import start_query
 
 _METRIC = "total"
@@ -24,7 +24,7 @@ def start_counter(lines: DataFrame, **trigger) -> StreamingQuery:
     """
     total = count_errors(with_get_status(lines)).observe(_METRIC, F.max("error_count").alias("error_count"))
     with streaming_defaults(lines.sparkSession):
-        return start_query(console_writer(total), new_work_folder(lines.sparkSession, "counter", keep=False), **trigger)
+        return start_query(console_writer(total), PassingFolder(lines.sparkSession, "counter").path, **trigger)
 
 
 def latest_total(query: StreamingQuery) -> int:
