@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.llm.blocks import block_column
@@ -40,6 +40,8 @@ _CLOSING_QUOTE = regex.compile(r"""["'”“»’][.,;:!?)\]]*$""")
 _WORD = regex.compile(WORD)
 
 _STEM_LENGTHS = range(4, 9)
+# A term's use must be about a thousand times likelier if it leans to toxic texts than if it does not.
+_MIN_SURPRISE = 7.0
 _BLOCK_BYTES = 8 * 2**20
 
 
@@ -186,39 +188,58 @@ def _is_quoted(before: Sequence[str], token: str, after: Sequence[str]) -> bool:
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """(toxic, text) of the sampled documents. Texts whose lowest five-word hash is the same count once."""
-    verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+
+    def lowest_hash(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - 4, F.lit(1)))
+        return F.array_min(F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, 5))))
+
+    judged = labels.where(F.col("toxic").isin(0, 1))
+    verdicts = judged.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = F.broadcast(bounded_sample(verdicts, "doc_id", max_examples))
     texts = documents.select("doc_id", whole_text("text").alias("text")).join(chosen, "doc_id")
-    lowest = bind(
-        F.split("text", r"\s+"),
-        lambda words: F.array_min(
-            F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - 4, F.lit(1))), lambda i: F.xxhash64(F.slice(words, i, 5)))
-        ),
-    )
-    return texts.groupBy(lowest.alias("family"), "toxic").agg(F.min("text").alias("text")).drop("family")
+    families = texts.withColumn("family", bind(F.split("text", r"\s+"), lowest_hash)).groupBy("family", "toxic")
+    examples = families.agg(F.min("text").alias("text")).drop("family")
+    return examples.repartition(documents.sparkSession.sparkContext.defaultParallelism)
 
 
 def _usage(examples: DataFrame) -> DataFrame:
-    """In how many toxic and in how many of all examples each word and stem occurs, if in more than one."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
-
-    def with_stems(own):
-        def stems(length: int):
-            long_enough = F.filter(own, lambda word: F.length(word) >= length)
-            return F.array_distinct(F.transform(long_enough, lambda word: F.concat(F.left(word, F.lit(length)), F.lit(STEM_MARK))))
+    """For each word and stem in several examples: how many hold it, and how many of their distinct words it covers.
 
-        return F.concat(own, *map(stems, _STEM_LENGTHS))
+    ``toxic`` and ``toxic_words`` count in the toxic examples, ``all`` and ``all_words`` in all.
+    """
 
-    keys = examples.select("toxic", F.explode(bind(words, with_stems)).alias("term")).where(F.length("term") <= 40)
-    return keys.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all")).where(F.col("all") > 1)
+    def with_previous(words: Column) -> Column:
+        return F.transform(words, lambda word, i: F.struct(word.alias("word"), F.get(words, i - 1).alias("previous")))
+
+    in_order = F.sort_array(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)))
+    words = examples.select("toxic", F.inline(bind(in_order, with_previous))).where(F.length("word") <= 40)
+    # Length 0 stands for the whole word.
+    length, stem = F.col("length"), F.left("word", "length")
+    terms = words.withColumn("length", F.explode(F.lit([0, *_STEM_LENGTHS]))).where(F.length("word") >= length)
+    is_first = (length == 0) | ~stem.eqNullSafe(F.left("previous", "length"))
+    term = F.when(length == 0, F.col("word")).otherwise(F.concat(stem, F.lit(STEM_MARK)))
+    usage = terms.groupBy(term.alias("term")).agg(
+        F.count_if(is_first & (F.col("toxic") == 1)).alias("toxic"),
+        F.count_if(is_first).alias("all"),
+        F.sum("toxic").alias("toxic_words"),
+        F.count("*").alias("all_words"),
+    )
+    return usage.where(F.col("all") > 1)
 
 
-def _telling_terms(usage: DataFrame, toxic_share: float, max_terms: int, min_surprise: float = 7.0) -> tuple[str, ...]:
+def _telling_terms(usage: DataFrame, toxic_share: float, max_terms: int) -> tuple[str, ...]:
     """The terms that lean to toxic texts too much for chance. A stem must add to the longer terms that it covers."""
-    toxic, clean, total = F.col("toxic"), F.col("all") - F.col("toxic"), F.col("all")
-    surprise = toxic * F.log(toxic / total / toxic_share) + F.coalesce(clean * F.log(clean / total / (1 - toxic_share)), F.lit(0))
-    leaning = usage.where((toxic / total >= (1 + toxic_share) / 2) & (surprise >= min_surprise))
-    counts = dict(leaning.orderBy(surprise.desc(), "term").select("term", "toxic").limit(max_terms).collect())
+
+    def surprise(toxic: Column, total: Column) -> Column:
+        """The log-likelihood ratio of a term's toxic share against that of all text; 0 if it is no higher."""
+        share = toxic / total
+        on_clean = F.coalesce((total - toxic) * F.log((1 - share) / (1 - toxic_share)), F.lit(0))
+        return F.when(share > toxic_share, toxic * F.log(share / toxic_share) + on_clean).otherwise(0)
+
+    by_words, by_examples = surprise(F.col("toxic_words"), F.col("all_words")), surprise(F.col("toxic"), F.col("all"))
+    mostly_toxic = F.col("toxic_words") / F.col("all_words") >= (1 + toxic_share) / 2
+    leaning = usage.where(mostly_toxic & (by_words >= _MIN_SURPRISE) & (by_examples >= _MIN_SURPRISE / 3))
+    counts = dict(leaning.orderBy(by_words.desc(), "term").select("term", "toxic_words").limit(max_terms).collect())
 
     def adds_enough(stem: str) -> bool:
         covered = (count for term, count in counts.items() if term != stem and term.startswith(stem[:-1]))
