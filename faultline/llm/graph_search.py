@@ -92,7 +92,8 @@ def search(
         points, ids = shared.as_matrix(shard, np.float64), shard["vec_id"].to_numpy()
         wanted, query_ids = shared.as_matrix(block, np.float64), block["vec_id"].to_numpy()
         first_copy, edges = shard["first_copy"].to_numpy(), shared.as_matrix(shard, np.int32, "neighbours")
-        nodes = _beam_search(points, edges, np.unique(first_copy), wanted, max(beam, k + 1))[:, : k + 1]
+        entries = _entry_points(points, np.unique(first_copy))
+        nodes = _beam_search(points, edges, entries, wanted, max(beam, k + 1))[:, : k + 1]
         asking, rows = _with_copies(nodes, first_copy, k + 1)
         keep = (query_ids[asking] != ids[rows]) | (not skip_own_id)
         asking, rows = asking[keep], rows[keep]
@@ -111,12 +112,15 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 def build_graph(points: np.ndarray, degree: int, beam: int, relaxation: float) -> np.ndarray:
     """The out-edges of distinct points, padded with -1. The last joins all in a ring, so that each is reachable."""
     count, everyone = len(points), np.arange(len(points), dtype=np.int32)
-    lifted = _on_sphere(points)
+    entries, inverted = _entry_points(points, everyone), _inverted(points)
+    # The product of a target and a query with these last components rises as their distance falls.
+    targets = np.column_stack([inverted, (inverted**2).sum(axis=1) / -2])
+    queries = np.column_stack([inverted, np.ones(count, np.float32)])
     edges = np.random.default_rng(0).integers(count, size=(count, degree), dtype=np.int32)
     for factor in (1.0, relaxation):
-        proposed = _beam_search(lifted, edges, everyone, lifted, beam)
-        edges = _robust_prune(lifted, np.hstack([proposed, edges]), degree, factor)
-        edges = _robust_prune(lifted, np.hstack([edges, _reversed(edges)]), degree, factor)
+        proposed = _beam_search(targets, edges, entries, queries, beam)
+        edges = _robust_prune(inverted, np.hstack([proposed, edges]), degree, factor)
+        edges = _robust_prune(inverted, np.hstack([edges, _reversed(edges)]), degree, factor)
     return np.column_stack([edges, np.roll(everyone, -1)])
 
 
@@ -124,16 +128,24 @@ def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
     return shared.usable_vectors(rows, id_column, vector, lambda own: F.exists(own, lambda x: x != 0))
 
 
-def _on_sphere(points: np.ndarray) -> np.ndarray:
-    """Scale the points and add a component that gives all length 1; the nearest then has the largest product."""
+def _inverted(points: np.ndarray) -> np.ndarray:
+    """Each point divided by its squared length, after scaling the longest to 1 (Zhou et al., NeurIPS 2019).
+
+    That brings the long vectors, which win most inner products, close together, so that they become neighbours.
+    """
     scaled = points / np.abs(points).max()
-    squares = (scaled**2).sum(axis=1)
-    return (np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())).astype(np.float32)
+    squares = (scaled**2).sum(axis=1, keepdims=True)
+    return (scaled * np.sqrt(squares.max()) / np.maximum(squares, 1e-12)).astype(np.float32)
+
+
+def _entry_points(points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Where searches start: the longest vectors, and as many others spread over the shard."""
+    longest = nodes[np.argsort(-np.linalg.norm(points[nodes], axis=1), kind="stable")[:_ENTRY_POINTS]]
+    return np.union1d(longest, nodes[:: -(-len(nodes) // _ENTRY_POINTS)])
 
 
-def _beam_search(points: np.ndarray, edges: np.ndarray, nodes: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
-    """For each query the best ``width`` nodes met, best first and padded with -1, from entry points among ``nodes``."""
-    entries = nodes[:: -(-len(nodes) // _ENTRY_POINTS)]
+def _beam_search(points: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
+    """For each query the ``width`` nodes met with the largest products, best first and padded with -1."""
     # Repeated edges would put a node into a beam twice.
     edges = _without_repeats(edges)
     starts = range(0, len(queries), _LANES)
