@@ -78,7 +78,8 @@ class RandomnessModel:
         """In bits; positive values speak for a random string."""
         # One string that Catalyst folds into a constant array is far cheaper to plan than thousands of literals.
         table = F.split(F.lit(",".join(map(str, self.millibits))), ",").cast("array<int>")
-        return F.aggregate(_transitions(candidate), F.lit(0).cast("long"), lambda total, pair: total + table[pair]) / 1000
+        pairs, zero = _transitions(candidate), F.lit(0).cast("long")
+        return bind(table, lambda ratios: F.aggregate(pairs, zero, lambda total, pair: total + ratios[pair])) / 1000
 
     def is_random(self, candidate: Column) -> Column:
         needed = F.greatest(F.lit(self.min_bits), F.length(candidate) * self.min_bits_per_char)
