@@ -12,17 +12,20 @@ from pyspark.sql import functions as F
 
 from faultline.operators.scaling import Stages, skew_safe_join
 
+_EDGES_PER_TASK = 200_000
 
-def lowest_connected(edges: DataFrame, stages: Stages | None = None) -> DataFrame:
+
+def lowest_connected(edges: DataFrame, stages: Stages | None = None, n_edges: int | None = None) -> DataFrame:
     """For each ``node`` of the edges (a, b) that is not the lowest of its component, that lowest node as ``root``.
 
     Alternates the large-star and small-star steps of Kiveris et al. (SoCC 2014) until the graph is a set of
     stars. The number of passes grows with the logarithm of the longest chain, and the edges never multiply.
     Before that, each Arrow batch of edges is joined up where it is read, which shortens the chains.
-    Only the last pass stays stored, among ``stages`` if they are given.
+    Only the last pass stays stored, among ``stages`` if they are given. Knowing ``n_edges`` fills the batches.
     """
-    stages = stages or Stages()
-    links = stages.materialize(_stars_per_chunk(edges.select(F.col("a").alias("node"), F.col("b").alias("root"))))
+    stages, links = stages or Stages(), edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    links = links.hint("rebalance") if n_edges is None else links.repartition(n_edges // _EDGES_PER_TASK + 1)
+    links = stages.materialize(_stars_per_chunk(links))
     while not _are_stars(links):
         links = stages.materialize(_small_star(_large_star(links)), replacing=links)
     return links
@@ -43,7 +46,7 @@ def _stars_per_chunk(links: DataFrame) -> DataFrame:
             joined = np.flatnonzero(roots != np.arange(len(names)))
             yield pa.record_batch([names.take(joined), names.take(roots[joined])], schema=batch.schema)
 
-    return links.hint("rebalance").mapInArrow(to_stars, links.schema)
+    return links.mapInArrow(to_stars, links.schema)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -56,6 +57,16 @@ class Stages:
                 del self._stored[index]
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a block uses more than once. Their lineage stays, so a lost executor's share is recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def skew_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on non-null ``keys`` such that adaptive execution can split a hot key over many tasks.
 
@@ -68,6 +79,11 @@ def skew_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.withColumn("_key", packed).join(right, "_key", how).drop("_key")
 
 
+def broadcast_if_few(stored: DataFrame, max_rows: int = 500_000) -> DataFrame:
+    """Mark stored rows of a fixed, small width for broadcast if a count shows them to be few; else joins shuffle."""
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def with_balanced_blocks(rows: DataFrame, order: Sequence[str], name: str, stages: Stages | None = None) -> DataFrame:
     """Number blocks of about equal size that follow one another in ``order``, however skewed the rows are.
 
