@@ -4,15 +4,18 @@ No link is lost, and no group is expanded into all its pairs:
 
 1. Texts with equal shingle sets become one node.
 2. The sketch keys of all sets meet in packed form. A set that shares too few keys has no partner and drops out.
-3. Each remaining set is checked against the leaders of its keys, which joins most groups by one link per member.
-4. A set drops out if too many of its shingles occur only within its own group for a link to leave that group.
-5. The rest is joined on all keys, across groups only.
+3. The others are joined on their keys, each with the leader of a key rather than with all its holders. That connects
+   a group by about one link per member.
+4. A set that is still apart from a partner shares one of its rarest shingles with it, and these few pairs are tried.
+   While they are not few, step 3 is repeated on other keys, with the most typical sets as leaders.
 
 Every candidate pair passes the Hamming bound of its sketches and is then verified on its shingles.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,18 +28,19 @@ from faultline.llm.blocks import block_column, in_blocks, list_array, offsets_of
 from faultline.llm.columns import whole_text, with_fields
 from faultline.llm.parity_sketch import SPARE_KEY_DIVISOR, Similarity, band_of, fingerprint, parity_bits
 from faultline.operators.components import lowest_connected
-from faultline.operators.scaling import Stages, materialize, skew_safe_join
+from faultline.operators.scaling import Stages, broadcast_if_few, materialize, skew_safe_join
 from faultline.session import SHUFFLE_PARTITIONS
 
 # One task counts the keys of about this many shingles at a time.
 SHINGLES_PER_BUCKET = 2_000_000
 
-# Leader rounds only save work for the full join. They go on while this many groups are open and each round joins
-# a tenth of them; each set takes part with a few of its keys and leaders.
-_MANY_GROUPS = 1000
-_KEYS_PER_ROUND = 24
+# In a round of leaders, each set takes part with so many of its keys and is checked against so many leaders.
+_KEYS_PER_ROUND = 32
 _LEADERS_PER_ROUND = 2
 
+# Another round of leaders pays while the last step would meet more pairs than this for each set.
+_MEETINGS_PER_SET = 10
+
 # In packed keys, the owner of a key that several sets of one block hold.
 _SEVERAL = 0
 
@@ -71,7 +75,8 @@ def group_similar(
     with Stages() as stages:
         members = stages.materialize(_described(rows, similarity))
         suspects = stages.materialize(_suspects(rows, members, similarity))
-        sets = stages.materialize(_sketched(skew_safe_join(rows, suspects, _ROW), similarity))
+        texts = skew_safe_join(rows, broadcast_if_few(suspects), _ROW).dropDuplicates(_ROW)
+        sets = stages.materialize(_sketched(texts, similarity))
         links, roots = _connect(sets, similarity, stages)
         return Groups(materialize(_labelled(members, roots)), materialize(links))
 
@@ -89,7 +94,7 @@ def drop_near_duplicates(
     keyed = documents.select(
         F.struct("*").alias("row"), F.col(id_column).alias("doc_id"), F.xxhash64(whole_text(text)).alias("text_hash")
     )
-    kept = skew_safe_join(keyed, special.where(~F.col("is_first")), _ROW, "left_anti")
+    kept = skew_safe_join(keyed, broadcast_if_few(special).where(~F.col("is_first")), _ROW, "left_anti")
     if not special.where("is_first").isEmpty():
         kept = kept.dropDuplicates(_ROW)
     return kept.select("row.*")
@@ -192,25 +197,35 @@ def _sketched(rows: DataFrame, similarity: Similarity) -> DataFrame:
             }
 
     schema = "set_id binary, size long, band int, shingles array<long>, keys array<long>, bits array<array<long>>"
-    return with_fields(rows, block_column(compute, schema, text=F.col("text"))).drop("text", *_ROW).dropDuplicates(["set_id"])
+    return with_fields(rows, block_column(compute, schema, text=F.col("text"))).drop("text", *_ROW)
 
 
 def _connect(sets: DataFrame, similarity: Similarity, stages: Stages) -> tuple[DataFrame, DataFrame]:
     """Verified links that connect all groups, and the lowest set of its group for every other linked set."""
-    still_open, n_groups, links = sets.withColumn("group", F.col("set_id")), sets.count(), None
-    for salt in range(n_groups + 1):
-        found = stages.materialize(_verified(_leader_pairs(still_open, salt, similarity), still_open, similarity))
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        return _verified(stages.materialize(pairs), sets, similarity, stages)
+
+    def roots_of(links: DataFrame) -> DataFrame:
+        return broadcast_if_few(lowest_connected(links, stages, links.count()))
+
+    still_open, links, meetings = sets.withColumn("group", F.col("set_id")), None, math.inf
+    for salt in itertools.count():
+        found = verified(_leader_pairs(still_open, salt, similarity))
         links = links.union(found) if links else found
-        roots = lowest_connected(links, stages)
-        still_open = stages.materialize(_able_to_link(_regrouped(still_open, roots), similarity), replacing=still_open)
-        before, n_groups = n_groups, still_open.select("group").distinct().count()
-        if n_groups < _MANY_GROUPS or n_groups > 0.9 * before:
+        roots = roots_of(links)
+        probes = stages.materialize(_probes(_regrouped(still_open, roots), similarity))
+        crowds = stages.materialize(_crowds(probes))
+        before, meetings = meetings, crowds.agg(F.sum("meetings")).first()[0] or 0
+        if meetings <= _MEETINGS_PER_SET * probes.count() or meetings > before / 2:
             break
-    if n_groups > 1:
-        found = stages.materialize(_verified(_pairs_across_groups(still_open, similarity), still_open, similarity))
-        if not found.isEmpty():
-            links, roots = links.union(found), lowest_connected(roots.toDF("a", "b").union(found.select("a", "b")), stages)
-    return links, roots
+        standing = broadcast_if_few(probes.select("set_id", "group", "rank"))
+        still_open = skew_safe_join(sets.drop("rank"), standing, ["set_id"])
+
+    found = verified(_pairs_across_groups(probes, crowds, similarity))
+    if found.isEmpty():
+        return links, roots
+    return links.union(found), roots_of(roots.toDF("a", "b").union(found.select("a", "b")))
 
 
 def _leader_pairs(sets: DataFrame, salt: int, similarity: Similarity) -> DataFrame:
@@ -227,71 +242,90 @@ def _leader_pairs(sets: DataFrame, salt: int, similarity: Similarity) -> DataFra
 
 
 def _regrouped(sets: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = sets.join(roots, sets["set_id"] == roots["node"], "left")
-    return joined.withColumn("group", F.coalesce("root", "set_id")).drop("node", "root")
+    joined = skew_safe_join(sets, roots.withColumnRenamed("node", "set_id"), ["set_id"], "left")
+    return joined.withColumn("group", F.coalesce("root", "set_id")).drop("root")
 
 
-def _able_to_link(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets that have enough shingles in other groups to link with one, with their slack as ``rank``.
+def _probes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """(set_id, group, size, rank, probes) of the sets that have enough shingles in other groups to link with one.
 
-    A set's slack is its share of the difference that a link allows, less the shingles that no other group has.
-    Those differ for sure, so two sets of different groups can link only if their slacks add up to 0 or more.
+    With shingles in the order of their rarity, two linked sets have at least their whole overlap ``left`` at the first
+    one that they share (Xiao et al., WWW 2008). The probes are the shingles that can be that one; they are ``early``
+    if they can be so for the smaller set of a pair. ``rank`` is highest for the sets with the commonest shingles.
     """
-    entries = sets.select(F.xxhash64("set_id").alias("holder"), F.xxhash64("group").alias("group"), F.explode("shingles").alias("shingle"))
-    spread = entries.groupBy("shingle").agg((F.min("group") != F.max("group")).alias("spread")).where("spread")
-    abroad = skew_safe_join(entries.drop("group"), spread, ["shingle"], "left_semi").groupBy("holder").agg(F.count("*").alias("abroad"))
-    size, percent = F.col("size"), similarity.percent
-    counted = sets.join(abroad, F.xxhash64("set_id") == F.col("holder")).where(100 * F.col("abroad") >= percent * size)
-    slack = (100 - percent) * size - (100 + percent) * (size - F.col("abroad"))
-    return counted.withColumn("rank", slack).drop("holder", "abroad")
+    size, percent, holder = F.col("size"), similarity.percent, F.xxhash64("set_id")
+    entries = sets.select(holder.alias("holder"), F.xxhash64("group").alias("group"), F.explode("shingles").alias("shingle"))
+    spread = entries.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("group").alias("one"), F.max("group").alias("other"))
+    spread = spread.where(F.col("one") != F.col("other")).select("shingle", "holders")
+    abroad = skew_safe_join(entries.drop("group"), spread, ["shingle"]).groupBy("holder").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"].alias("abroad"), F.sum("holders").alias("holders")
+    )
+    able = sets.select("set_id", "group", "size").join(abroad, holder == F.col("holder")).where(100 * F.size("abroad") >= percent * size)
 
+    def probe(shingle: Column, place: Column) -> Column:
+        left = F.size("abroad") - place
+        return F.struct(shingle.alias("shingle"), left.alias("left"), _can_overlap(left, 2 * size, similarity).alias("early"))
 
-def _pairs_across_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """All pairs of different groups that share a key and whose sizes and slacks allow for a link.
+    probes = F.filter(F.transform("abroad", probe), lambda own: 100 * own["left"] >= percent * size)
+    return able.select("set_id", "group", "size", (F.col("holders") / size).alias("rank"), probes.alias("probes"))
 
-    Only sets outside a key's largest group look for partners, so that group never meets itself.
-    """
-    entries = sets.select("set_id", "group", "size", F.col("rank").alias("slack"), F.explode("keys").alias("key"))
-    per_group = entries.groupBy("key", "group").agg(F.count("*").alias("n"), F.max("slack").alias("slack"))
-    per_key = per_group.groupBy("key").agg(
-        F.max(F.struct("n", "group"))["group"].alias("largest"), F.max("slack").alias("most_slack"), F.count("*").alias("groups")
+
+def _crowds(probes: DataFrame) -> DataFrame:
+    """The shingles that are probes in several groups and early in one: the ``largest`` group, and likely ``meetings``."""
+    per_group = probes.select("group", F.inline("probes")).groupBy("shingle", "group").agg(
+        F.count("*").alias("all"), F.count_if("early").alias("early")
     )
-    hopeful = skew_safe_join(entries, per_key.where((F.col("groups") > 1) & (F.col("most_slack") >= 0)), ["key"])
-    hopeful = hopeful.where(F.col("slack") + F.col("most_slack") >= 0)
-    own = F.struct("set_id", "group", "size", "slack", (F.col("group") != F.col("largest")).alias("outside"))
-    seekers = hopeful.where(F.col("group") != F.col("largest")).select("key", own.alias("a"))
-    met = skew_safe_join(seekers, hopeful.select("key", own.alias("b")), ["key"]).where(
-        (F.col("a.group") != F.col("b.group"))
+    crowds = per_group.groupBy("shingle").agg(
+        F.max(F.struct("all", "early", "group")).alias("largest"), F.sum("early").alias("early"), F.count("*").alias("groups")
+    )
+    meetings = (F.col("early") - F.col("largest.early")).cast("double") * (F.col("early") - 1)
+    contested = crowds.where((F.col("groups") > 1) & (F.col("early") > 0))
+    return contested.select("shingle", F.col("largest.group").alias("largest"), meetings.alias("meetings"))
+
+
+def _pairs_across_groups(probes: DataFrame, crowds: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of different groups that share a probe and have enough shingles left there.
+
+    Only sets outside a shingle's largest group look for partners, so that group never meets itself.
+    """
+    entries = skew_safe_join(probes.select("set_id", "group", "size", F.inline("probes")), broadcast_if_few(crowds), ["shingle"])
+    outside = F.col("group") != F.col("largest")
+    own = F.struct("set_id", "group", "size", "left", outside.alias("outside"))
+    seekers, holders = entries.where(outside).select("shingle", own.alias("a")), entries.select("shingle", own.alias("b"))
+    met = skew_safe_join(seekers, holders, ["shingle"]).where(
+        _can_overlap(F.least("a.left", "b.left"), F.col("a.size") + F.col("b.size"), similarity)
+        & (F.col("a.group") != F.col("b.group"))
         & (~F.col("b.outside") | (F.col("a.set_id") < F.col("b.set_id")))
-        & (F.col("a.slack") + F.col("b.slack") >= 0)
-        & _sizes_fit(F.col("a.size"), F.col("b.size"), similarity)
     )
     return met.select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")).distinct()
 
 
+def _can_overlap(overlap: Column, both_sizes: Column, similarity: Similarity) -> Column:
+    return (100 + similarity.percent) * overlap.cast("long") >= similarity.percent * both_sizes
+
+
 def _sizes_fit(one: Column, other: Column, similarity: Similarity) -> Column:
     return 100 * F.least(one, other) >= similarity.percent * F.greatest(one, other)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs (a, b) that link, with the sizes of their intersection and union."""
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity, stages: Stages) -> DataFrame:
+    """Those of the stored pairs (a, b) that link, stored with the sizes of their intersection and union."""
 
-    def with_sides(rows: DataFrame, *columns: str) -> DataFrame:
-        for side in "ab":
-            own = sets.select(F.col("set_id").alias(side), *(F.col(name).alias(f"{name}_{side}") for name in columns))
-            rows = skew_safe_join(rows, own, [side])
-        return rows
+    def with_sides(stored: DataFrame, *columns: str) -> DataFrame:
+        one, other = (sets.select(F.col("set_id").alias(side), *(F.col(name).alias(f"{name}_{side}") for name in columns)) for side in "ab")
+        return skew_safe_join(skew_safe_join(one, broadcast_if_few(stored), ["a"]), other, ["b"])
 
     percent, sizes, band = similarity.percent, F.col("size_a") + F.col("size_b"), F.greatest("band_a", "band_b")
     sketches = (F.get(f"bits_{side}", band - F.col(f"band_{side}")) for side in "ab")
     differing = F.zip_with(*sketches, lambda one, other: F.bit_count(one.bitwiseXOR(other)))
     hamming = F.aggregate(differing, F.lit(0).cast("long"), lambda total, count: total + count)
     close = with_sides(pairs, "size", "band", "bits").where((100 + percent) * hamming <= (100 - percent) * sizes)
+    close = stages.materialize(close.select("a", "b", sizes.alias("sizes")))
 
     shared = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
-    measured = with_sides(close.select("a", "b", sizes.alias("sizes")), "shingles").select("a", "b", "sizes", shared.alias("shared"))
-    measured = measured.select("a", "b", "shared", (F.col("sizes") - F.col("shared")).alias("combined"))
-    return measured.where(100 * F.col("shared") >= percent * F.col("combined"))
+    measured = with_sides(close, "shingles").select("a", "b", "sizes", F.explode(F.array(shared)).alias("shared"))
+    linked = measured.where(_can_overlap(F.col("shared"), F.col("sizes"), similarity))
+    return stages.materialize(linked.select("a", "b", "shared", (F.col("sizes") - F.col("shared")).alias("combined")))
 
 
 def _labelled(members: DataFrame, roots: DataFrame) -> DataFrame:
