@@ -37,7 +37,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = secret_scan.fit_randomness(secret_scan.labelled_samples(docs))
     redacted = secret_scan.redact(docs.select(F.struct("*").alias("row"), "text"), model)
     n_chars = F.when(F.col("n_redacted") > 0, F.length("text").cast("long")).otherwise(F.col("row.n_chars"))
-    return redacted.select(F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars).alias("row")).select("row.*")
+    return redacted.select(
+        F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars).alias("row")
+    ).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +51,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with a digest of the text that they decode to. A null text has no tokens."""
     encoded = bpe.encode(docs, tokenizer_file(jobs.WORD_VOCABULARY), round_trip=True)
-    return encoded.select("doc_id", "lang", "source", "token_ids", "n_tokens", F.sha2("decoded_text", 256).alias("decoded_sha256"))
+    return encoded.select(
+        "doc_id", "lang", "source", "token_ids", "n_tokens", F.sha2("decoded_text", 256).alias("decoded_sha256")
+    )
 
 
 STAGES = [

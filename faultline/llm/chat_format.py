@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from faultline.llm.columns import whole_text
 from faultline.operators.scaling import Stages, materialize, skew_safe_join, with_balanced_blocks
@@ -30,7 +31,14 @@ START, END = "start", "end"
 ALTERNATING = {START: ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user", END)}
 
 # Other common names of the roles.
-ROLE_ALIASES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant", "developer": "system"}
+ROLE_ALIASES = {
+    "human": "user",
+    "prompter": "user",
+    "gpt": "assistant",
+    "bot": "assistant",
+    "model": "assistant",
+    "developer": "system",
+}
 
 _RESULT = pa.schema(
     {
@@ -43,7 +51,6 @@ _RESULT = pa.schema(
         "cost": pa.int64(),
     }
 )
-_RESULT_TYPE = "text string, roles array<string>, n_turns long, n_merged long, n_relabelled long, n_inserted long, cost long"
 
 
 @dataclass(frozen=True)
@@ -134,8 +141,10 @@ def format_conversations(
         if longest := long_ones.agg(F.max("n")).first()[0]:
             numbered = _numbered(skew_safe_join(rows, long_ones, ["conv_id"], "left_semi").distinct(), stages)
             parts = parts.unionByName(materialize(_long_parts(numbered, longest, turns_per_part, repairer, stages)))
-    rendered = F.arrow_udf(repairer.render, _RESULT_TYPE)
-    return parts.select("conv_id", "part", rendered("turns", "ends").alias("rendered")).select("conv_id", "part", "rendered.*")
+    rendered = F.arrow_udf(repairer.render, from_arrow_schema(_RESULT))
+    return parts.select(
+        "conv_id", "part", rendered("turns", "ends").alias("rendered")
+    ).select("conv_id", "part", "rendered.*")
 
 
 def cheapest_path(steps: Sequence[np.ndarray], start: int, end: int) -> list[int]:
@@ -155,7 +164,9 @@ class _Repairer:
     def __init__(self, rules: TurnRules, template: Template) -> None:
         self.states, self.template = rules.states, template
         self.moves = {role: rules.moves(role) for role in (None, *self.states[1:])}
-        self.costs = {role: np.array([[move.cost for move in row] for row in moves]) for role, moves in self.moves.items()}
+        self.costs = {
+            role: np.array([[move.cost for move in row] for row in moves]) for role, moves in self.moves.items()
+        }
 
     def whole_path(self) -> Column:
         return F.array(F.lit(0), F.lit(len(self.states) - 1))
@@ -187,7 +198,9 @@ class _Repairer:
             else:
                 roles = [role for role in (*move.inserted, self.states[target]) if role != END]
                 openings = [self.template.opening.format(role=role) for role in roles]
-                pieces.append(self.template.closing.join([""] * (source != 0) + openings + [""] * (self.states[target] == END)))
+                pieces.append(
+                    self.template.closing.join([""] * (source != 0) + openings + [""] * (self.states[target] == END))
+                )
                 opened += roles
             pieces.append(self.template.defused(text))
         counts = ((move.merged, move.relabelled, len(move.inserted), int(move.cost)) for move in moves)
@@ -207,7 +220,9 @@ def _turn(rules: TurnRules) -> Column:
     roles = rules.states[1:-1]
     names = {alias: role for alias, role in ROLE_ALIASES.items() if role in roles} | {role: role for role in roles}
     role = F.create_map(*(F.lit(name) for pair in names.items() for name in pair))[F.lower(F.trim("role"))]
-    return F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", role.alias("role"), whole_text("text").alias("text"))
+    return F.struct(
+        F.col("turn").isNull().alias("unnumbered"), "turn", role.alias("role"), whole_text("text").alias("text")
+    )
 
 
 def _numbered(rows: DataFrame, stages: Stages) -> DataFrame:
@@ -216,7 +231,10 @@ def _numbered(rows: DataFrame, stages: Stages) -> DataFrame:
     sizes = blocks.groupBy("conv_id", "block").agg(F.count("*").alias("n"))
     whole = Window.partitionBy("conv_id")
     offsets = sizes.select(
-        "conv_id", "block", (F.sum("n").over(whole.orderBy("block")) - F.col("n")).alias("offset"), F.sum("n").over(whole).alias("total")
+        "conv_id",
+        "block",
+        (F.sum("n").over(whole.orderBy("block")) - F.col("n")).alias("offset"),
+        F.sum("n").over(whole).alias("total"),
     )
     within = blocks.withColumn("within", F.row_number().over(Window.partitionBy("conv_id", "block").orderBy("turn")))
     place = F.col("offset") + F.col("within") - 1
@@ -230,12 +248,18 @@ def _long_parts(numbered: DataFrame, longest: int, fan_in: int, repairer: _Repai
     compose = F.arrow_udf(repairer.compose, "array<double>")
     share_out = F.arrow_udf(repairer.share_out, "array<array<int>>")
     grouped = numbered.groupBy("conv_id", F.expr(f"place div {fan_in}").alias("part"))
-    parts = stages.materialize(grouped.agg(F.sort_array(F.collect_list("turn")).alias("turns"), F.max("is_last").alias("is_last")))
+    parts = stages.materialize(
+        grouped.agg(F.sort_array(F.collect_list("turn")).alias("turns"), F.max("is_last").alias("is_last"))
+    )
 
-    level, levels, reach = parts.select("conv_id", "part", compose_turns("turns.role", "is_last").alias("matrix")), [], fan_in
+    level, levels, reach = parts.select(
+        "conv_id", "part", compose_turns("turns.role", "is_last").alias("matrix")
+    ), [], fan_in
     while reach < longest:
         children = F.sort_array(F.collect_list(F.struct("part", "matrix"))).alias("children")
-        levels.append(stages.materialize(level.groupBy("conv_id", F.expr(f"part div {fan_in}").alias("part")).agg(children)))
+        levels.append(
+            stages.materialize(level.groupBy("conv_id", F.expr(f"part div {fan_in}").alias("part")).agg(children))
+        )
         level, reach = levels[-1].select("conv_id", "part", compose("children.matrix").alias("matrix")), reach * fan_in
 
     ends = levels[-1].select("conv_id", "part", repairer.whole_path().alias("ends"))

@@ -26,9 +26,13 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def double(totals: Column, level: Column) -> Column:
         reach = F.pow(2, level).cast("int")
-        return F.transform(totals, lambda total, i: F.when(i < reach, total).otherwise(combine(totals[i - reach], total)))
+        return F.transform(
+            totals, lambda total, i: F.when(i < reach, total).otherwise(combine(totals[i - reach], total))
+        )
 
-    return bind(values, lambda start: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start) + 1))), start, double))
+    return bind(
+        values, lambda start: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start) + 1))), start, double)
+    )
 
 
 def with_fields(rows: DataFrame, fields: Column, packed_in: str | None = None) -> DataFrame:

@@ -47,7 +47,9 @@ def top_inner_products(
     zero vectors do. Repeated ids count once, with their least vector, and only vectors of one length are compared.
     The leading components are as many as hold the share ``head_energy`` of a shard's squared lengths.
     """
-    integral = all(isinstance(side.select(vector).schema[0].dataType.elementType, IntegralType) for side in (candidates, queries))
+    integral = all(
+        isinstance(side.select(vector).schema[0].dataType.elementType, IntegralType) for side in (candidates, queries)
+    )
     dtype = np.int64 if integral else np.float64
 
     def in_range(own: Column) -> Column:
@@ -61,10 +63,14 @@ def top_inner_products(
         found = [ordered.search(ids[piece], wanted[piece], k, skip_own_id)[0] for piece in pieces]
         return tuple(map(np.concatenate, zip(*found)))
 
-    usable, wanted = (materialize(shared.usable_vectors(side, id_column, vector, in_range)) for side in (candidates, queries))
+    usable, wanted = (
+        materialize(shared.usable_vectors(side, id_column, vector, in_range)) for side in (candidates, queries)
+    )
     n_shards = shared.parts_needed(usable.count(), shard_size)
     shards = usable.withColumn("shard", shared.part_of("vec_id", n_shards))
-    found = shared.search_shards(shards, n_shards, wanted, queries_per_block, search_shard, "long" if integral else "double")
+    found = shared.search_shards(
+        shards, n_shards, wanted, queries_per_block, search_shard, "long" if integral else "double"
+    )
     return shared.ranked(found, k)
 
 
@@ -80,7 +86,7 @@ def quantize(vector: Column | str, scale: int = 256) -> Column:
 
 @dataclass(frozen=True)
 class NormSortedShard:
-    """Vectors by descending length. ``heads`` are their leading rotated components, ``tails`` the length of the rest."""
+    """Vectors by descending length. ``heads`` are the leading rotated components, ``tails`` the rest's length."""
 
     ids: np.ndarray
     vectors: np.ndarray

@@ -60,7 +60,9 @@ def build_index(
         neighbours = np.full((len(points), edges.shape[1]), _NONE, np.int32)
         neighbours[nodes] = np.where(edges == _NONE, _NONE, nodes[edges])
         shard = shard.append_column("first_copy", pa.array(firsts[group.ravel()], pa.int32()))
-        return shard.append_column("neighbours", list_array(np.arange(len(points) + 1) * edges.shape[1], neighbours.ravel()))
+        return shard.append_column(
+            "neighbours", list_array(np.arange(len(points) + 1) * edges.shape[1], neighbours.ravel())
+        )
 
     with Stages() as stages:
         usable = stages.materialize(_usable(embeddings, id_column, vector))
@@ -68,7 +70,9 @@ def build_index(
         dealt = usable.withColumns({"length": F.size("vector"), "shard": shared.part_of("vec_id", n_shards)})
         vector_type = usable.schema["vector"].dataType.simpleString()
         schema = f"shard int, vec_id long, vector {vector_type}, first_copy int, neighbours array<int>"
-        return GraphIndex(materialize(shared.spread(dealt, n_shards, "length", "shard").applyInArrow(build, schema)), n_shards)
+        return GraphIndex(
+            materialize(shared.spread(dealt, n_shards, "length", "shard").applyInArrow(build, schema)), n_shards
+        )
 
 
 def search(
@@ -100,7 +104,9 @@ def search(
         return shared.best_of((query_ids[asking], ids[rows], shared.inner_products(wanted, asking, points, rows)), k)
 
     wanted = materialize(_usable(queries, id_column, vector))
-    return shared.ranked(shared.search_shards(index.nodes, index.n_shards, wanted, queries_per_block, search_shard, "double"), k)
+    return shared.ranked(
+        shared.search_shards(index.nodes, index.n_shards, wanted, queries_per_block, search_shard, "double"), k
+    )
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -144,15 +150,21 @@ def _entry_points(points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     return np.union1d(longest, nodes[:: -(-len(nodes) // _ENTRY_POINTS)])
 
 
-def _beam_search(points: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
+def _beam_search(
+    points: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries: np.ndarray, width: int
+) -> np.ndarray:
     """For each query the ``width`` nodes met with the largest products, best first and padded with -1."""
     # Repeated edges would put a node into a beam twice.
     edges = _without_repeats(edges)
     starts = range(0, len(queries), _LANES)
-    return np.vstack([_search_lanes(points, edges, entries, queries[start : start + _LANES], width) for start in starts])
+    return np.vstack(
+        [_search_lanes(points, edges, entries, queries[start : start + _LANES], width) for start in starts]
+    )
 
 
-def _search_lanes(points: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
+def _search_lanes(
+    points: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries: np.ndarray, width: int
+) -> np.ndarray:
     lanes = np.arange(len(queries))
     beam, scores = np.full((len(lanes), width), _NONE, np.int32), np.full((len(lanes), width), -np.inf, points.dtype)
     waiting = np.zeros(beam.shape, bool)
@@ -189,7 +201,9 @@ def _robust_prune(points: np.ndarray, candidates: np.ndarray, degree: int, facto
         still_open = np.where(own == _NONE, np.inf, squares)
         for slot in range(degree):
             nearest = still_open.argmin(axis=1)
-            edges[start : start + _LANES, slot] = np.where(still_open[lanes, nearest] < np.inf, own[lanes, nearest], _NONE)
+            edges[start : start + _LANES, slot] = np.where(
+                still_open[lanes, nearest] < np.inf, own[lanes, nearest], _NONE
+            )
             between = squares + squares[lanes, nearest, None] - 2 * products[lanes, nearest]
             still_open[factor**2 * between <= squares] = np.inf
             still_open[lanes, nearest] = np.inf

@@ -130,13 +130,19 @@ def _suspects(rows: DataFrame, members: DataFrame, similarity: Similarity) -> Da
             if sets:
                 yield _packed({owner: similarity.keys(own, spare=True) for owner, own in sets.items()}, buckets)
 
-    packed = rows.select("text").mapInArrow(scatter, "bucket int, keys array<int>, owners array<long>, known array<long>")
+    packed = rows.select("text").mapInArrow(
+        scatter, "bucket int, keys array<int>, owners array<long>, known array<long>"
+    )
     counts = packed.groupBy("bucket").applyInArrow(_count_shared, "owner long, shared long")
     shared = counts.groupBy("owner").agg(F.sum("shared").alias("shared"))
-    firsts = members.where(F.col("n_shingles") > 0).groupBy("owner", "set_id", "n_shingles").agg(F.min(F.struct(*_ROW)).alias("first"))
+    firsts = members.where(F.col("n_shingles") > 0).groupBy("owner", "set_id", "n_shingles").agg(
+        F.min(F.struct(*_ROW)).alias("first")
+    )
     # A band's top is no less than the size of its sets.
     enough = F.col("shared") > F.floor(F.col("n_shingles") / SPARE_KEY_DIVISOR)
-    return firsts.join(shared, "owner").where(enough).select("first.*", (F.col("shared") / F.col("n_shingles")).alias("rank"))
+    return firsts.join(shared, "owner").where(enough).select(
+        "first.*", (F.col("shared") / F.col("n_shingles")).alias("rank")
+    )
 
 
 def _packed(keys_by_owner: dict[int, np.ndarray], buckets: int) -> pa.RecordBatch:
@@ -232,13 +238,17 @@ def _leader_pairs(sets: DataFrame, salt: int, similarity: Similarity) -> DataFra
     """Pair each set with the sets of other groups that lead most of its keys. The highest ``rank`` leads a key."""
     some = F.slice(F.sort_array(F.transform("keys", lambda key: F.xxhash64(key, F.lit(salt)))), 1, _KEYS_PER_ROUND)
     entries = sets.select("set_id", "group", "size", "rank", F.explode(some).alias("key"))
-    leaders = entries.groupBy("key").agg(F.max(F.struct("rank", "set_id", "group", "size")).alias("leader"), F.count("*").alias("n"))
+    leaders = entries.groupBy("key").agg(
+        F.max(F.struct("rank", "set_id", "group", "size")).alias("leader"), F.count("*").alias("n")
+    )
     met = skew_safe_join(entries, leaders.where(F.col("n") > 1), ["key"]).where(
         (F.col("group") != F.col("leader.group")) & _sizes_fit(F.col("size"), F.col("leader.size"), similarity)
     )
     votes = met.groupBy("set_id", F.col("leader.set_id").alias("leader")).count()
     best = F.slice(F.sort_array(F.collect_list(F.struct("count", "leader")), asc=False), 1, _LEADERS_PER_ROUND)
-    return votes.groupBy(F.col("set_id").alias("a")).agg(best.alias("best")).select("a", F.explode("best.leader").alias("b"))
+    return votes.groupBy(F.col("set_id").alias("a")).agg(best.alias("best")).select(
+        "a", F.explode("best.leader").alias("b")
+    )
 
 
 def _regrouped(sets: DataFrame, roots: DataFrame) -> DataFrame:
@@ -254,17 +264,26 @@ def _probes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     if they can be so for the smaller set of a pair. ``rank`` is highest for the sets with the commonest shingles.
     """
     size, percent, holder = F.col("size"), similarity.percent, F.xxhash64("set_id")
-    entries = sets.select(holder.alias("holder"), F.xxhash64("group").alias("group"), F.explode("shingles").alias("shingle"))
-    spread = entries.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("group").alias("one"), F.max("group").alias("other"))
+    entries = sets.select(
+        holder.alias("holder"), F.xxhash64("group").alias("group"), F.explode("shingles").alias("shingle")
+    )
+    spread = entries.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.min("group").alias("one"), F.max("group").alias("other")
+    )
     spread = spread.where(F.col("one") != F.col("other")).select("shingle", "holders")
     abroad = skew_safe_join(entries.drop("group"), spread, ["shingle"]).groupBy("holder").agg(
-        F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"].alias("abroad"), F.sum("holders").alias("holders")
+        F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"].alias("abroad"),
+        F.sum("holders").alias("holders"),
+    )
+    able = sets.select("set_id", "group", "size").join(abroad, holder == F.col("holder")).where(
+        100 * F.size("abroad") >= percent * size
     )
-    able = sets.select("set_id", "group", "size").join(abroad, holder == F.col("holder")).where(100 * F.size("abroad") >= percent * size)
 
     def probe(shingle: Column, place: Column) -> Column:
         left = F.size("abroad") - place
-        return F.struct(shingle.alias("shingle"), left.alias("left"), _can_overlap(left, 2 * size, similarity).alias("early"))
+        return F.struct(
+            shingle.alias("shingle"), left.alias("left"), _can_overlap(left, 2 * size, similarity).alias("early")
+        )
 
     probes = F.filter(F.transform("abroad", probe), lambda own: 100 * own["left"] >= percent * size)
     return able.select("set_id", "group", "size", (F.col("holders") / size).alias("rank"), probes.alias("probes"))
@@ -276,7 +295,9 @@ def _crowds(probes: DataFrame) -> DataFrame:
         F.count("*").alias("all"), F.count_if("early").alias("early")
     )
     crowds = per_group.groupBy("shingle").agg(
-        F.max(F.struct("all", "early", "group")).alias("largest"), F.sum("early").alias("early"), F.count("*").alias("groups")
+        F.max(F.struct("all", "early", "group")).alias("largest"),
+        F.sum("early").alias("early"),
+        F.count("*").alias("groups"),
     )
     meetings = (F.col("early") - F.col("largest.early")).cast("double") * (F.col("early") - 1)
     contested = crowds.where((F.col("groups") > 1) & (F.col("early") > 0))
@@ -288,16 +309,22 @@ def _pairs_across_groups(probes: DataFrame, crowds: DataFrame, similarity: Simil
 
     Only sets outside a shingle's largest group look for partners, so that group never meets itself.
     """
-    entries = skew_safe_join(probes.select("set_id", "group", "size", F.inline("probes")), broadcast_if_few(crowds), ["shingle"])
+    entries = skew_safe_join(
+        probes.select("set_id", "group", "size", F.inline("probes")), broadcast_if_few(crowds), ["shingle"]
+    )
     outside = F.col("group") != F.col("largest")
     own = F.struct("set_id", "group", "size", "left", outside.alias("outside"))
-    seekers, holders = entries.where(outside).select("shingle", own.alias("a")), entries.select("shingle", own.alias("b"))
+    seekers, holders = entries.where(outside).select(
+        "shingle", own.alias("a")
+    ), entries.select("shingle", own.alias("b"))
     met = skew_safe_join(seekers, holders, ["shingle"]).where(
         _can_overlap(F.least("a.left", "b.left"), F.col("a.size") + F.col("b.size"), similarity)
         & (F.col("a.group") != F.col("b.group"))
         & (~F.col("b.outside") | (F.col("a.set_id") < F.col("b.set_id")))
     )
-    return met.select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")).distinct()
+    return met.select(
+        F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b")
+    ).distinct()
 
 
 def _can_overlap(overlap: Column, both_sizes: Column, similarity: Similarity) -> Column:
@@ -312,7 +339,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity, stages:
     """Those of the stored pairs (a, b) that link, stored with the sizes of their intersection and union."""
 
     def with_sides(stored: DataFrame, *columns: str) -> DataFrame:
-        one, other = (sets.select(F.col("set_id").alias(side), *(F.col(name).alias(f"{name}_{side}") for name in columns)) for side in "ab")
+        one, other = (
+            sets.select(F.col("set_id").alias(side), *(F.col(name).alias(f"{name}_{side}") for name in columns))
+            for side in "ab"
+        )
         return skew_safe_join(skew_safe_join(one, broadcast_if_few(stored), ["a"]), other, ["b"])
 
     percent, sizes, band = similarity.percent, F.col("size_a") + F.col("size_b"), F.greatest("band_a", "band_b")

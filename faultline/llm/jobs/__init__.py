@@ -39,7 +39,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity. A fifth of the documents is held out of training, to measure the model on."""
     documents, held_out = DOCUMENTS.read(spark, data_dir), fold_of("doc_id", 5) == 0
     model = toxicity.fit_toxicity(documents, LABELS.read(spark, data_dir).where(~held_out))
-    return toxicity.score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted", "terms")
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted", "terms"
+    )
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +53,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+        )
 
     ruled = [rule.kind for rule in secret_scan.RULES]
     counts = {kind: F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.KINDS}
@@ -78,13 +82,21 @@ def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_margins(topic: Column | str) -> list[mixing.Margin]:
     """The targets of the mix by topic, language and source."""
-    return [mixing.Margin(topic, power=TOPIC_POWER), mixing.Margin("lang", power=LANGUAGE_POWER), mixing.Margin("source", power=SOURCE_POWER)]
+    return [
+        mixing.Margin(topic, power=TOPIC_POWER),
+        mixing.Margin("lang", power=LANGUAGE_POWER),
+        mixing.Margin("source", power=SOURCE_POWER),
+    ]
 
 
 def mixture_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's topic, size and calibrated probability, and whether the mix selects it."""
     described = DOCUMENTS.read(spark, data_dir).select(
-        "doc_id", "source", "lang", mixing.keyword_topic("text").alias("topic"), mixing.word_count("text").alias("n_tokens")
+        "doc_id",
+        "source",
+        "lang",
+        mixing.keyword_topic("text").alias("topic"),
+        mixing.word_count("text").alias("n_tokens"),
     )
     described, margins = materialize(described), corpus_margins("topic")
     return mixing.draw(described, mixing.calibrate(described, margins, "n_tokens", KEEP_SHARE), margins, "doc_id")

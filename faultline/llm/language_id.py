@@ -81,7 +81,9 @@ class SuffixAutomaton:
         table = np.tile(restart, idle + 1)
         table[self.sources * width + columns[self.labels]] = 2 * width * self.targets
 
-        rows, phrases, symbols = np.full(len(starts), idle * width, np.int32), np.zeros(len(starts), np.int32), columns[data]
+        rows, phrases, symbols = np.full(
+            len(starts), idle * width, np.int32
+        ), np.zeros(len(starts), np.int32), columns[data]
         for step, busy in enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0))).tolist()):
             entries = table.take(rows[:busy] + symbols[step:].take(starts[:busy]))
             phrases[:busy] += entries & 1
@@ -107,7 +109,9 @@ class LanguageModel:
         for column, automaton in enumerate(self.automata.values()):
             phrases = automaton.count_phrases(data, starts[order], lengths[order])
             # Even the shortest reference needs a byte to name a phrase.
-            bits[:, column] = np.bincount(owner[order], phrases, len(texts)) * math.log2(automaton.reference_bytes + 256)
+            bits[:, column] = np.bincount(
+                owner[order], phrases, len(texts)
+            ) * math.log2(automaton.reference_bytes + 256)
         return bits
 
 
@@ -121,9 +125,13 @@ def fit_languages(
     about 2 MB for each language.
     """
     labelled = documents.select(F.col(lang).cast("string").alias("lang"), whole_text(text).alias("text"))
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("lot", F.xxhash64("text"))
+    labelled = labelled.where(
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
+    ).withColumn("lot", F.xxhash64("text"))
     by_lot = Window.partitionBy("lang").orderBy("lot")
-    lowest = labelled.select("lang", "lot", F.dense_rank().over(by_lot).alias("place")).where(F.col("place") <= max_documents)
+    lowest = labelled.select(
+        "lang", "lot", F.dense_rank().over(by_lot).alias("place")
+    ).where(F.col("place") <= max_documents)
     cuts = materialize(lowest.groupBy("lang").agg(F.max("lot").alias("cut")).repartition(1))
     sampled = skew_safe_join(labelled, cuts, ["lang"]).where(F.col("lot") <= F.col("cut"))
 
@@ -139,7 +147,10 @@ def fit_languages(
 
     built = chosen.groupBy("lang").applyInArrow(build, "lang string, moves binary, size long").collect()
     return LanguageModel(
-        {name: SuffixAutomaton(*np.frombuffer(moves, np.int32).reshape(3, -1), size) for name, moves, size in sorted(built)}
+        {
+            name: SuffixAutomaton(*np.frombuffer(moves, np.int32).reshape(3, -1), size)
+            for name, moves, size in sorted(built)
+        }
     )
 
 
@@ -165,7 +176,9 @@ def identify_language(documents: DataFrame, model: LanguageModel, text: str = "t
             }
 
     schema, whole = "lang_pred string, score double, bits_per_byte double", whole_text(text)
-    return with_fields(documents, block_column(compute, schema, _BLOCK_BYTES, text=whole, has_letter=whole.rlike(r"\p{L}")))
+    return with_fields(
+        documents, block_column(compute, schema, _BLOCK_BYTES, text=whole, has_letter=whole.rlike(r"\p{L}"))
+    )
 
 
 def normalised(texts: pa.StringArray) -> pa.StringArray:

@@ -83,7 +83,9 @@ def calibrate(
     """
     values = _value_columns(margins)
     with Stages() as stages:
-        cells = documents.select(*_values(margins), _tokens(tokens)).groupBy(*values).agg(F.sum("tokens").alias("tokens"))
+        cells = documents.select(
+            *_values(margins), _tokens(tokens)
+        ).groupBy(*values).agg(F.sum("tokens").alias("tokens"))
         cells = stages.materialize(cells)
         totals = stages.materialize(_margin_totals(cells, margins))
         for number, level in enumerate(_water_levels(totals, len(margins), keep_share)):
@@ -103,7 +105,9 @@ def calibrate(
         return materialize(cells.drop("previous"))
 
 
-def draw(documents: DataFrame, cells: DataFrame, margins: Sequence[Margin], key: Column | str, seed: int = 0) -> DataFrame:
+def draw(
+    documents: DataFrame, cells: DataFrame, margins: Sequence[Margin], key: Column | str, seed: int = 0
+) -> DataFrame:
     """Append each row's ``probability`` from the calibrated ``cells``, and whether it is ``selected``.
 
     The draw is a hash of ``key`` and ``seed``, so it repeats exactly, and rows with equal keys in one cell share their
@@ -114,11 +118,18 @@ def draw(documents: DataFrame, cells: DataFrame, margins: Sequence[Margin], key:
     packed = documents.select(F.struct("*").alias("row"), *_values(margins), lot.alias("lot"))
     joined = skew_safe_join(packed, cells.select(*values, "probability"), values, "left")
     probability = F.coalesce("probability", F.lit(0.0))
-    return with_fields(joined, F.struct(probability.alias("probability"), (F.col("lot") < probability).alias("selected")), "row")
+    return with_fields(
+        joined, F.struct(probability.alias("probability"), (F.col("lot") < probability).alias("selected")), "row"
+    )
 
 
 def mix(
-    documents: DataFrame, margins: Sequence[Margin], tokens: Column | str, keep_share: float, key: Column | str, seed: int = 0
+    documents: DataFrame,
+    margins: Sequence[Margin],
+    tokens: Column | str,
+    keep_share: float,
+    key: Column | str,
+    seed: int = 0,
 ) -> DataFrame:
     """The rows that ``draw`` selects after ``calibrate``, with all their columns as they are. No rows give none."""
     cells = calibrate(documents, margins, tokens, keep_share)

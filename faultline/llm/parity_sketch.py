@@ -70,7 +70,9 @@ class Similarity:
             slot_bits = max((self._most_different(2**band, band) + extra) * 7 // 5, 63).bit_length()
             slots = np.zeros(2**slot_bits, np.uint64)
             np.bitwise_xor.at(slots, (shingles >> np.uint64(64 - slot_bits)).view(np.int64), shingles)
-            named = _mixed(slots + (np.arange(len(slots), dtype=np.uint64) + np.uint64(band << 40)) * _GOLDEN) >> np.uint64(1)
+            named = _mixed(
+                slots + (np.arange(len(slots), dtype=np.uint64) + np.uint64(band << 40)) * _GOLDEN
+            ) >> np.uint64(1)
             named[slots == 0] |= np.uint64(2**63)
             named.sort()
             keys.append(named[: self._most_different(len(shingles), band) + 1 + extra * spare])

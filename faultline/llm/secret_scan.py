@@ -32,7 +32,9 @@ class Rule:
 
 # The well-known shapes: a value assigned to a telling name, a cloud access key, and a long hexadecimal number.
 RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Rule(
+        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12
+    ),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
@@ -110,7 +112,9 @@ def labelled_samples(documents: DataFrame, text: str = "text", max_documents: in
     """
     sampled = bounded_sample(documents.select(whole_text(text).alias("text")), "text", max_documents)
     prose = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{2,40}"), 0))
-    by_lot = F.transform(F.split(F.lit(_CODE_WORDS), r"\s+"), lambda word: F.struct(F.xxhash64(word, "seed"), word.alias("word")))
+    by_lot = F.transform(
+        F.split(F.lit(_CODE_WORDS), r"\s+"), lambda word: F.struct(F.xxhash64(word, "seed"), word.alias("word"))
+    )
     lists = sampled.repartition("text").select(prose.alias("prose"), F.xxhash64("text").alias("seed"))
     lists = lists.select(F.explode(F.array("prose", F.sort_array(by_lot)["word"])).alias("words"))
     triples = F.transform(F.sequence(F.lit(1), F.size("words"), F.lit(3)), lambda start: F.slice("words", start, 3))
@@ -131,7 +135,15 @@ def labelled_samples(documents: DataFrame, text: str = "text", max_documents: in
         F.concat(pascal, F.col("lot") % 97),
     )
     plain = F.translate(base64, "+/=", "")
-    key = one_of(F.md5(spaced), F.upper(F.md5(spaced)), base64, F.translate(base64, "+/=", "-_"), plain, F.upper(plain), F.lower(plain))
+    key = one_of(
+        F.md5(spaced),
+        F.upper(F.md5(spaced)),
+        base64,
+        F.translate(base64, "+/=", "-_"),
+        plain,
+        F.upper(plain),
+        F.lower(plain),
+    )
     return names.select(F.stack(F.lit(2), identifier, F.lit(False), key, F.lit(True)).alias("sample", "is_random"))
 
 
@@ -156,7 +168,9 @@ def secret_spans(text: Column | str, model: RandomnessModel | None = None) -> Co
         kinds = F.array(*map(F.lit, KINDS))
         return F.transform(
             F.filter(spans, is_new),
-            lambda span: F.struct(span["start"].alias("start"), span["end"].alias("end"), kinds[span["rule"]].alias("kind")),
+            lambda span: F.struct(
+                span["start"].alias("start"), span["end"].alias("end"), kinds[span["rule"]].alias("kind")
+            ),
         )
 
     return bind(whole_text(text), spans_of)
@@ -193,7 +207,9 @@ def covered_stretches(spans: Column) -> Column:
         closing = F.filter(reach, lambda end, i: (i == last) | (end < F.get(ordered, i + 1)["start"]))
         return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
 
-    return bind(spans, lambda ordered: bind(running(ordered["end"], F.greatest), lambda reach: stretches(ordered, reach)))
+    return bind(
+        spans, lambda ordered: bind(running(ordered["end"], F.greatest), lambda reach: stretches(ordered, reach))
+    )
 
 
 def _spans(text: Column, rule: Rule, accepts: Callable[[Column], Column] | None = None) -> Column:
@@ -201,16 +217,26 @@ def _spans(text: Column, rule: Rule, accepts: Callable[[Column], Column] | None
     pattern = F.lit(rule.pattern)
 
     def locate(matches: Column) -> Column:
-        secrets = F.transform(matches, lambda match: F.regexp_extract(match, rule.pattern, rule.group)) if rule.group else matches
+        secrets = F.transform(
+            matches, lambda match: F.regexp_extract(match, rule.pattern, rule.group)
+        ) if rule.group else matches
         passes = (lambda secret: accepts(secret)) if accepts else (lambda secret: F.length(secret) >= rule.min_length)
         lengths = F.transform(secrets, lambda secret: F.when(passes(secret), F.length(secret)))
-        return bind(lengths, lambda kept: F.when(F.exists(kept, F.isnotnull), placed(matches, kept)).otherwise(F.array()))
+        return bind(
+            lengths, lambda kept: F.when(F.exists(kept, F.isnotnull), placed(matches, kept)).otherwise(F.array())
+        )
 
     def placed(matches: Column, lengths: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
-        ends = running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), lambda a, b: a + b)
+        ends = running(
+            F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), lambda a, b: a + b
+        )
         number = F.lit(KINDS.index(rule.kind))
-        spans = F.zip_with(ends, lengths, lambda end, length: F.struct((end - length).alias("start"), number.alias("rule"), end.alias("end")))
+        spans = F.zip_with(
+            ends,
+            lengths,
+            lambda end, length: F.struct((end - length).alias("start"), number.alias("rule"), end.alias("end")),
+        )
         return F.filter(spans, lambda span: span["start"].isNotNull())
 
     return bind(F.regexp_extract_all(text, pattern, 0), locate)
@@ -221,7 +247,9 @@ def _without(text: Column, stretches: Column) -> Column:
 
     def piece(wide: Column, start: Column, end: Column) -> Column:
         # The byte order mark keeps the decoder from taking one that opens the piece.
-        return F.decode(F.concat(F.unhex(F.lit("0000FEFF")), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+        return F.decode(
+            F.concat(F.unhex(F.lit("0000FEFF")), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32"
+        )
 
     def joined(wide: Column) -> Column:
         starts, ends = F.array_prepend(stretches["end"], 0), F.array_append(stretches["start"], F.length(wide))
@@ -233,7 +261,10 @@ def _without(text: Column, stretches: Column) -> Column:
 def _transitions(sample: Column) -> Column:
     """For each character of a string, the number of the pair that its symbol forms with the one before."""
     symbols = F.transform(F.split(sample, ""), lambda char: F.instr(F.lit(_ALPHABET), char))
-    return bind(symbols, lambda own: F.transform(own, lambda symbol, i: F.coalesce(F.get(own, i - 1), F.lit(0)) * _SYMBOLS + symbol))
+    return bind(
+        symbols,
+        lambda own: F.transform(own, lambda symbol, i: F.coalesce(F.get(own, i - 1), F.lit(0)) * _SYMBOLS + symbol),
+    )
 
 
 def _log_probabilities(pairs: Counter, back_off: float = 0.05) -> list[float]:

@@ -183,7 +183,9 @@ def _trees(tokenizer: Tokenizer, block: pa.StructArray) -> list[SegmentTree]:
     """The stored tree of each text, or a new one where none fits."""
     lengths = pc.utf8_length(block.field("text")).to_pylist()
     stored = [
-        SegmentTree(np.array([tree["chars"], tree["tokens"]], np.int32)) if tree and tree["chars"][1] == length else None
+        SegmentTree(
+            np.array([tree["chars"], tree["tokens"]], np.int32)
+        ) if tree and tree["chars"][1] == length else None
         for tree, length in zip(block.field("tree").to_pylist(), lengths)
     ]
     measured = _word_sums(tokenizer, block.field("text").filter([tree is None for tree in stored]))

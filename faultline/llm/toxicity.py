@@ -127,7 +127,12 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, text: str = "text") -
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, *, max_examples: int = 20_000, max_terms: int = 1000, max_ordinary: int = 50_000
+    documents: DataFrame,
+    labels: DataFrame,
+    *,
+    max_examples: int = 20_000,
+    max_terms: int = 1000,
+    max_ordinary: int = 50_000,
 ) -> ToxicityModel:
     """Learn a model from documents (doc_id, text) and their labels (doc_id, toxic).
 
@@ -266,7 +271,9 @@ def _hits_of_examples(examples: DataFrame, draft: ToxicityModel) -> tuple[np.nda
                 "misspelled": pa.array([hits.misspelled for hits in found], counts),
             }
 
-    hits = block_column(compute, "n_words long, exact map<int, double>, misspelled map<int, double>", text=F.col("text"))
+    hits = block_column(
+        compute, "n_words long, exact map<int, double>, misspelled map<int, double>", text=F.col("text")
+    )
     # In an order of their own, so that sums do not depend on the layout of the files.
     rows = sorted(examples.select(F.xxhash64("text"), "toxic", hits).collect(), key=lambda row: row[:2])
     found = [Hits(n_words, Counter(exact), Counter(misspelled)) for _, _, (n_words, exact, misspelled) in rows]
@@ -281,7 +288,9 @@ def _weighted(draft: ToxicityModel, toxic: np.ndarray, found: Sequence[Hits], to
             rows_of[term].append(row)
         for term in hits.misspelled:
             misspelled_in[term].append(row)
-    columns = [(np.array(rows, int), np.log1p([found[row].exact[term] for row in rows])) for term, rows in enumerate(rows_of)]
+    columns = [
+        (np.array(rows, int), np.log1p([found[row].exact[term] for row in rows])) for term, rows in enumerate(rows_of)
+    ]
     columns.append((np.arange(len(found)), np.array([_shortness(hits.n_words) for hits in found])))
     bias, (*weights, length_weight) = _fit_logistic(columns, toxic, draft.bias)
 
@@ -298,7 +307,11 @@ def _weighted(draft: ToxicityModel, toxic: np.ndarray, found: Sequence[Hits], to
 
 
 def _fit_logistic(
-    columns: Sequence[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, prior_bias: float, ridge: float = 0.03, lasso: float = 0.02
+    columns: Sequence[tuple[np.ndarray, np.ndarray]],
+    labels: np.ndarray,
+    prior_bias: float,
+    ridge: float = 0.03,
+    lasso: float = 0.02,
 ) -> tuple[float, list[float]]:
     """Bias and non-negative weights for sparse columns (rows, values), by damped Newton steps on one at a time."""
     bias, weights, odds = prior_bias, [0.0] * len(columns), np.full(len(labels), prior_bias)

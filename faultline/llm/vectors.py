@@ -20,7 +20,9 @@ def usable_vectors(rows: DataFrame, id_column: str, vector: str, condition: Call
     """
     named = rows.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector).alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
-    usable = named.where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & F.when(finite, condition(F.col("vector"))))
+    usable = named.where(
+        F.col("vec_id").isNotNull() & (F.size("vector") > 0) & F.when(finite, condition(F.col("vector")))
+    )
     return usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
@@ -39,7 +41,12 @@ def spread(rows: DataFrame, groups: int, *keys: str):
 
 
 def search_shards(
-    shards: DataFrame, n_shards: int, queries: DataFrame, queries_per_block: int, search: Callable[[pa.Table, pa.Table], Found], score_type: str
+    shards: DataFrame,
+    n_shards: int,
+    queries: DataFrame,
+    queries_per_block: int,
+    search: Callable[[pa.Table, pa.Table], Found],
+    score_type: str,
 ) -> DataFrame:
     """(query_id, vec_id, score) from ``search(shard, queries)``, run once for each shard and block of queries.
 
@@ -55,7 +62,13 @@ def search_shards(
         part_of("vec_id", n_blocks).alias("block"),
         F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))).alias("shard"),
     )
-    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": {"long": pa.int64(), "double": pa.float64()}[score_type]})
+    schema = pa.schema(
+        {
+            "query_id": pa.int64(),
+            "vec_id": pa.int64(),
+            "score": {"long": pa.int64(), "double": pa.float64()}[score_type],
+        }
+    )
 
     def run(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not (len(shard) and len(block)):
@@ -69,7 +82,9 @@ def search_shards(
 def ranked(found: DataFrame, k: int) -> DataFrame:
     """(query_id, rank, vec_id, score) of each query's ``k`` best; Spark cuts the lists before it shuffles them."""
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return found.select(
+        "query_id", F.row_number().over(order).alias("rank"), "vec_id", "score"
+    ).where(F.col("rank") <= k)
 
 
 def as_matrix(table: pa.Table, dtype: type, column: str = "vector") -> np.ndarray:
