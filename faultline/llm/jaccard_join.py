@@ -290,7 +290,7 @@ def _probes(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _crowds(probes: DataFrame) -> DataFrame:
-    """The shingles that are probes in several groups and early in one: the ``largest`` group, and likely ``meetings``."""
+    """The probes of several groups that are early in one, with their ``largest`` group and likely ``meetings``."""
     per_group = probes.select("group", F.inline("probes")).groupBy("shingle", "group").agg(
         F.count("*").alias("all"), F.count_if("early").alias("early")
     )
