@@ -1,23 +1,26 @@
-"""Sorting clients into groups of like behaviour with k-means."""
+"""Sorting clients into groups of like behaviour with k-means. Only centres ever leave the executors."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from faultline.functions.http import is_denied, is_not_found, is_server_error
-from faultline.operators.scaling import materialize
+from faultline.operators.scaling import Stages, materialize
 from faultline.operators.selection import having
 
 COORDINATES = ("not_found_share", "denied_share", "server_error_share", "url_variety")
 
-# Coordinates are summed as whole multiples of 2**-30, so the order of the rows cannot change a mean.
-_EXACT_BITS = 30
-_GRID_BITS = (_EXACT_BITS, 10, 7, 5, 4, 3)
-_RESTARTS = 16
-_MAX_SEEDING_STEPS = 100
-_MAX_REFINING_STEPS = 20
+# A point's coordinates and squared distance are summed as whole multiples of these units, so that the order of
+# the rows cannot change a sum.
+_COORDINATE_UNIT, _DISTANCE_UNIT = 2.0**-30, 2.0**-40
 
 
 def client_points(requests: DataFrame) -> DataFrame:
@@ -36,44 +39,112 @@ def client_points(requests: DataFrame) -> DataFrame:
     )
 
 
-def group_clients(requests: DataFrame, *, groups: int = 6, max_cells: int = 20_000, seed: int = 0) -> DataFrame:
-    """Add a ``group_id`` to :func:`client_points`. The same requests always give the same groups.
+def group_clients(requests: DataFrame, *, groups: int = 6, seed: int = 0) -> DataFrame:
+    """Add a ``group_id`` to :func:`client_points`. The same requests always give the same groups."""
+    return group_points(materialize(client_points(requests)), groups=groups, seed=seed)
+
+
+def group_points(
+    points: DataFrame, *, groups: int = 6, runs: int = 16, unsettled_share: float = 0.002, seed: int = 0
+) -> DataFrame:
+    """Add a ``group_id`` to rows with the :data:`COORDINATES`, whatever their order and partitioning.
 
-    One k-means run often ends in a poor local optimum, and MLlib's start depends on the partitioning. So the
-    points are summarized on the finest grid with at most ``max_cells`` occupied cells, the best of several
-    runs on that summary gives the start, and Lloyd's steps over all points refine it.
+    One k-means run often ends in a poor local optimum, and MLlib's start depends on the partitioning. So several
+    ``runs`` start from centres drawn by hashes and share each pass over the points, and the best one is kept. A run
+    goes on until at most ``unsettled_share`` of the clients lie nearer to another group's mean than to their own.
     """
-    points = materialize(client_points(requests))
-    for bits in _GRID_BITS:
-        grid_cell = F.struct(*(F.floor(F.col(name) * 2**bits) for name in COORDINATES))
-        cells, weights = _means(points, grid_cell, max_cells + 1)
-        if len(cells) <= max_cells:
+    with Stages() as stages:
+        distinct = stages.materialize(points.groupBy(*COORDINATES).agg(F.count("*").alias("clients")))
+        starts = _seeds(distinct, groups, runs, seed)
+        if not starts.size:
+            return points.withColumn("group_id", F.lit(0))
+        settled, steps = [], _lloyd_steps(distinct, starts, starts)
+        while steps:
+            following = _lloyd_steps(distinct, [step.means for step in steps], [step.centres for step in steps])
+            settled += [step for step, after in zip(steps, following) if after.moved_share <= unsettled_share]
+            steps = [after for after in following if after.moved_share > unsettled_share]
+    best = min(settled, key=lambda step: step.error).centres
+    return points.withColumn("group_id", _nearest(best[np.lexsort(best.T)]))
+
+
+@dataclass(frozen=True)
+class _Step:
+    """One of Lloyd's steps: the squared error around ``centres``, and the ``means`` of their groups."""
+
+    error: int
+    centres: np.ndarray
+    means: np.ndarray
+    moved_share: float
+
+
+def _seeds(points: DataFrame, groups: int, runs: int, seed: int) -> np.ndarray:
+    """k-means++ for all runs at once. The point that wins a race of exponential lots is a weighted draw."""
+    seeds = np.zeros((runs, 0, len(COORDINATES)))
+
+    def fastest(coordinates: np.ndarray, batch: pa.RecordBatch, distances: Callable) -> Iterator[dict]:
+        lots = batch["lots"].flatten().to_numpy().reshape(-1, runs)
+        for run, centres in enumerate(seeds):
+            odds = batch["clients"].to_numpy() * distances(centres).min(axis=1, initial=len(COORDINATES))
+            times = np.divide(lots[:, run], odds, out=np.full(len(odds), np.inf), where=odds > 0)
+            if odds.any():
+                yield {"run": run, "time": times.min(), "point": coordinates[times.argmin()]}
+
+    for drawn in range(groups):
+        bits = f"shiftrightunsigned(xxhash64({', '.join(COORDINATES)}, run, {drawn}, {seed}), 11)"
+        lots = F.expr(f"transform(sequence(1, {runs}), run -> -ln(({bits} + 1) / pow(2, 53)))")
+        entries = _summarized(points.withColumn("lots", lots), fastest, "run long, time double, point array<double>")
+        winners = sorted(entries.groupBy("run").agg(F.min(F.struct("time", "point"))["point"]).collect())
+        if not winners:
             break
-    else:
-        raise ValueError("max_cells is too small even for the coarsest grid")
-    if not len(cells):
-        return points.withColumn("group_id", F.lit(0))
-
-    random = np.random.default_rng(seed)
-    runs = [_weighted_k_means(cells, weights, groups, random) for _ in range(_RESTARTS)]
-    centres = min(runs, key=lambda run: run[0])[1]
-    centres = centres[np.lexsort(centres.T)]
-    # On the finest grid the summary is the data itself, and there is nothing left to refine.
-    for _ in range(0 if bits == _EXACT_BITS else _MAX_REFINING_STEPS):
-        previous, (centres, _sizes) = centres, _means(points, _nearest(centres), groups)
-        if np.array_equal(previous, centres):
-            break
-    return points.withColumn("group_id", _nearest(centres))
+        seeds = np.concatenate([seeds, [[point] for _, point in winners]], axis=1)
+    return seeds
+
+
+def _lloyd_steps(points: DataFrame, centres: Sequence[np.ndarray], earlier: Sequence[np.ndarray]) -> list[_Step]:
+    """One step of every run, noting how many clients were nearest to another of the ``earlier`` centres."""
+    names = ("clients", "moved", "error", *COORDINATES)
+    units = np.array([1, 1, _DISTANCE_UNIT, *[_COORDINATE_UNIT] * len(COORDINATES)])
+
+    def add_up(coordinates: np.ndarray, batch: pa.RecordBatch, distances: Callable) -> Iterator[dict]:
+        clients = batch["clients"].to_numpy().astype(object)
+        for run, (now, then) in enumerate(zip(centres, earlier)):
+            squares = distances(now)
+            nearest = squares.argmin(axis=1)
+            moved = nearest != distances(then).argmin(axis=1)
+            terms = (
+                np.column_stack([np.ones(len(moved)), moved, squares.min(axis=1), coordinates]) / units
+            ).astype(int)
+            for group in np.unique(nearest):
+                sums = clients[nearest == group] @ terms[nearest == group].astype(object)
+                yield {"run": run, "group": group, **dict(zip(names, sums))}
+
+    schema = "run long, group long, " + ", ".join(f"{name} decimal(38, 0)" for name in names)
+    totals = np.zeros((len(centres), len(centres[0]), len(names)), object)
+    for run, group, *sums in _summarized(
+        points, add_up, schema
+    ).groupBy("run", "group").agg(*map(F.sum, names)).collect():
+        totals[run, group] = [int(part) for part in sums]
+
+    def step(own: np.ndarray, sums: np.ndarray) -> _Step:
+        clients, moved, error = sums[:, :3].T
+        means = (sums[:, 3:] / np.maximum(clients, 1)[:, None]).astype(float) * _COORDINATE_UNIT
+        return _Step(error.sum(), own, np.where((clients > 0)[:, None], means, own), moved.sum() / clients.sum())
 
+    return list(map(step, centres, totals))
 
-def _means(points: DataFrame, cell: Column, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and the number of points of up to ``limit`` cells, in an order that depends on the means alone."""
-    sums = (F.sum(F.floor(F.col(name) * 2**_EXACT_BITS)) for name in COORDINATES)
-    rows = points.groupBy(cell.alias("cell")).agg(F.count("*"), *sums).drop("cell").take(limit)
-    table = np.array(rows, dtype=float).reshape(-1, len(COORDINATES) + 1)
-    means = table[:, 1:] / table[:, :1] / 2**_EXACT_BITS
-    order = np.lexsort(means.T)
-    return means[order], table[order, 0]
+
+def _summarized(points: DataFrame, summarize: Callable[..., Iterator[dict]], schema: str) -> DataFrame:
+    """The few rows that ``summarize`` makes of each batch of points, given their squared distances to any centres."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    # Nested, so that it travels to the executors by value and they need no copy of this package.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            coordinates = np.column_stack([batch[name].to_numpy() for name in COORDINATES])
+            rows = summarize(coordinates, batch, lambda centres: ((coordinates[:, None] - centres) ** 2).sum(axis=2))
+            yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
+
+    return points.mapInArrow(run, schema)
 
 
 def _nearest(centres: np.ndarray) -> Column:
@@ -83,25 +154,3 @@ def _nearest(centres: np.ndarray) -> Column:
 
     distances = F.array(*map(distance, centres))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-
-def _weighted_k_means(
-    cells: np.ndarray, weights: np.ndarray, groups: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """One k-means++ run on the summary: its summed squared distance and its centres."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return sum((cells[:, [axis]] - centres[:, axis]) ** 2 for axis in range(cells.shape[1]))
-
-    centres = cells[[random.choice(len(cells), p=weights / weights.sum())]]
-    while len(centres) < min(groups, len(cells)):
-        odds = weights * distances(centres).min(axis=1)
-        centres = np.vstack([centres, cells[random.choice(len(cells), p=odds / odds.sum())]])
-
-    nearest = None
-    for _ in range(_MAX_SEEDING_STEPS):
-        previous, nearest = nearest, distances(centres).argmin(axis=1)
-        if np.array_equal(previous, nearest):
-            break
-        centres = np.array([np.average(cells[nearest == g], 0, weights[nearest == g]) for g in np.unique(nearest)])
-    return float(weights @ distances(centres).min(axis=1)), centres
