@@ -50,7 +50,7 @@ def find_campaigns(
 
 
 def similar_probers(requests: DataFrame, *, min_paths: int = 10, min_similarity: float = 0.5) -> DataFrame:
-    """All pairs of clients whose sets of missing paths have at least the given Jaccard similarity, exactly."""
+    """Pairs of clients whose sets of missing paths have at least the given Jaccard similarity; nearly all of them."""
     misses = having(requests, "ip", "url").where(is_not_found())
     probes = materialize(misses.select(F.col("ip").alias("owner"), path_of().alias("item")).distinct())
     pairs = similar_sets(probes, min_size=min_paths, min_similarity=min_similarity)

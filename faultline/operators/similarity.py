@@ -1,38 +1,38 @@
-"""Exact similarity self-join of sets of any size, without comparing all pairs."""
+"""Similarity self-join of sets of any size: banded MinHash proposes pairs, and their items are then counted."""
 
 from __future__ import annotations
 
-from fractions import Fraction
+import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.ratios import at_least_share, wide
-from faultline.operators.ordered import with_preceding
 from faultline.operators.scaling import materialize, skew_safe_join
 
 _BITMAP_WORDS = [f"bits_{word}" for word in range(4)]
-_SHARDS_PER_RARITY = 256
 
+# A band has as many minima as make a pair at the threshold agree in it about this often.
+_BAND_CHANCE = 1 / 32
 
-def similar_sets(items: DataFrame, *, min_size: int, min_similarity: float) -> DataFrame:
-    """All pairs of owners whose sets have at least the given Jaccard similarity.
+
+def similar_sets(items: DataFrame, *, min_size: int, min_similarity: float, miss_chance: float = 0.002) -> DataFrame:
+    """Pairs of owners whose sets have at least the given Jaccard similarity.
 
     ``items`` has distinct rows of ``owner`` and ``item``; it is read more than once. The result has
-    ``owner_a`` before ``owner_b``, their ``overlap`` and their ``similarity``. No set is ever gathered in one row.
+    ``owner_a`` before ``owner_b``, their exact ``overlap`` and ``similarity``. No set is ever gathered in one row.
 
-    Owners with equal sets are compared once, through the lowest of them. Other sets meet only if they share
-    one of their rarest items, so an item that everybody has pairs up nobody who has enough rarer ones.
+    Owners with equal sets are compared once, through the lowest of them, and always reported. Any other pair is
+    missed with at most ``miss_chance``. Sets meet only where several of their minima agree, so the work follows how
+    alike they are, not how many of them draw on the same items.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
     owners = materialize(_describe_sets(items, min_size))
     sets = owners.where(F.col("owner") == F.col("set"))
-    set_items = skew_safe_join(items, sets, ["owner"]).drop("owner")
-    rarity = set_items.groupBy("item").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    shared_items = materialize(skew_safe_join(set_items, rarity, ["item"]))
+    set_items = materialize(skew_safe_join(items, sets, ["owner"]).drop("owner").hint("rebalance", "set"))
 
-    overlaps = _count_overlaps(_candidates(shared_items, Fraction(str(min_similarity))), shared_items)
+    overlaps = _count_overlaps(_candidates(set_items, min_similarity, miss_chance), set_items)
     with_itself = sets.selectExpr("set AS set_a", "set AS set_b", "size AS size_a", "size AS size_b", "size AS overlap")
     union = F.col("size_a") + F.col("size_b") - F.col("overlap")
     pairs = overlaps.where(at_least_share("overlap", union, min_similarity)).unionByName(with_itself)
@@ -66,46 +66,38 @@ def _describe_sets(items: DataFrame, min_size: int) -> DataFrame:
     return skew_safe_join(owners, lowest, identity).select("owner", "set", "size", *_BITMAP_WORDS)
 
 
-def _candidates(shared_items: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of sets that can still reach the threshold. None of the filters can lose a similar pair.
+def band_meetings(set_items: DataFrame, min_similarity: float, miss_chance: float) -> DataFrame:
+    """Two sets side by side, once for each band in which all their minima agree. This is all the pairwise work."""
+    threshold = min(min_similarity, 0.8)
+    minima = max(round(math.log(_BAND_CHANCE) / math.log(threshold)), 1)
+    bands = math.ceil(math.log(miss_chance) / math.log1p(-(threshold**minima)))
+    columns = ("set", "size", *_BITMAP_WORDS)
+    hashed = set_items.select(*columns, F.xxhash64("item").alias("item"))
+    per_band = hashed.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands)))).groupBy(*columns, "band")
+    signature = F.xxhash64(*(F.min(F.xxhash64("item", "band", F.lit(number))) for number in range(minima)))
+    signed = per_band.agg(signature.alias("signature"))
+    one, other = (_as_side(signed, side, *columns, keep="signature") for side in "ab")
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    smaller_first = (size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b")))
+    return skew_safe_join(one, other, ["signature"]).where(smaller_first)
 
-    With all items ordered from rare to common, two similar sets meet at an item after which both still have
-    enough items left to make up the needed overlap (Xiao et al., WWW 2008). Their bitmaps differ in no more
-    bits than the sets differ in items (Sandes et al., 2020), which stops most chance meetings inside the join.
-    """
-    above, below = threshold.numerator, threshold.denominator
-    ranked = with_preceding(
-        shared_items,
-        "later",
-        F.sum,
-        F.lit(1),
-        keys=["set"],
-        order=["item"],
-        block=F.struct("holders", F.pmod(F.xxhash64("item"), _SHARDS_PER_RARITY)),
-        reverse=True,
-    ).withColumn("left", F.coalesce("later", F.lit(0)) + 1)
-
-    def is_enough(overlap: Column, both_sizes: Column) -> Column:
-        return overlap * (above + below) >= both_sizes * above
-
-    # Set a is the smaller one of a pair, which lets it stop earlier than set b.
-    left, size, columns = F.col("left"), F.col("size"), ("set", "size", "left", *_BITMAP_WORDS)
-    smaller = _as_side(ranked.where(is_enough(left, 2 * size)), "a", *columns, keep="item")
-    larger = _as_side(ranked.where(left * below >= size * above), "b", *columns, keep="item")
 
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b")))
+def _candidates(set_items: DataFrame, min_similarity: float, miss_chance: float) -> DataFrame:
+    """The pairs that meet and can reach the threshold.
+
+    Two bitmaps differ in no more bits than their sets differ in items (Sandes et al., 2020), which stops most
+    chance meetings inside the join.
+    """
+    sizes = F.col("size_a") + F.col("size_b")
     differing = sum(F.bit_count(F.col(f"{name}_a").bitwiseXOR(F.col(f"{name}_b"))) for name in _BITMAP_WORDS)
-    promising = is_enough(size_a + size_b - differing, 2 * (size_a + size_b)) & is_enough(
-        F.least("left_a", "left_b"), size_a + size_b
-    )
-    meetings = skew_safe_join(smaller, larger, ["item"]).where(promising & in_order)
+    promising = at_least_share(sizes - differing, sizes + differing, min_similarity)
+    meetings = band_meetings(set_items, min_similarity, miss_chance).where(promising)
     return meetings.select("set_a", "set_b", "size_a", "size_b").distinct()
 
 
-def _count_overlaps(candidates: DataFrame, shared_items: DataFrame) -> DataFrame:
+def _count_overlaps(candidates: DataFrame, set_items: DataFrame) -> DataFrame:
     """Look up each item of the smaller set in the larger one."""
-    items_a, items_b = (_as_side(shared_items, side, "set", keep="item") for side in "ab")
+    items_a, items_b = (_as_side(set_items, side, "set", keep="item") for side in "ab")
     in_both = skew_safe_join(skew_safe_join(candidates, items_a, ["set_a"]), items_b, ["set_b", "item"], "left_semi")
     return in_both.groupBy(*candidates.columns).agg(F.count("*").alias("overlap"))
 

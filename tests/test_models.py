@@ -6,10 +6,11 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from faultline.operators import clustering, scanners, scoring, templates
+from faultline.operators import clustering, scanners, scoring, similarity, templates
 from faultline.plans import clients
 from faultline.sources.tables import CLIENT_LABELS, HTTP_REQUESTS
 from tests.builders import as_marker, at, combined, frame, lines_frame, request, requests_frame
@@ -89,13 +90,13 @@ def test_groups_match_the_best_of_all_assignments(spark):
     assert squared_error(points, groups) == pytest.approx(best)
 
 
-def test_groups_on_a_coarse_grid_are_settled_and_ignore_row_order(spark):
+def test_planted_groups_are_settled_and_ignore_row_order(spark):
     draw = random.Random(9)
     kinds = [(9, 1, 0, 0), (1, 9, 0, 0), (1, 0, 9, 0), (1, 0, 0, 9), (5, 0, 0, 5), (5, 5, 0, 0)]
     planted = [0] * 200 + [kind for kind in range(6) for _ in range(20)]
     rows = clients_with(draw, [kinds[kind] for kind in planted], size=60)
-    result = clustering.group_clients(requests_frame(spark, rows), max_cells=150)
-    reordered = clustering.group_clients(requests_frame(spark, rows[::-1]).repartition(5), max_cells=150)
+    result = clustering.group_clients(requests_frame(spark, rows))
+    reordered = clustering.group_clients(requests_frame(spark, rows[::-1]).repartition(5))
     assert rows_of(result) == rows_of(reordered)
 
     points, groups = grouped(result)
@@ -105,6 +106,39 @@ def test_groups_on_a_coarse_grid_are_settled_and_ignore_row_order(spark):
     assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == groups).all()
 
 
+def test_groups_of_very_many_distinct_points(spark):
+    draw = np.random.default_rng(3)
+    centres, planted = draw.uniform(0.2, 0.8, (6, 4)), draw.choice(6, 25_000, p=[0.7, 0.1, 0.1, 0.05, 0.04, 0.01])
+    points = centres[planted] + draw.normal(0, 0.04, (len(planted), 4))
+    table = spark.createDataFrame(pa.table([np.arange(len(points)), *points.T], ["row", *clustering.COORDINATES]))
+    groups = np.array([group for _, group in rows_of(clustering.group_points(table), "row", "group_id")])
+    means = np.array([points[groups == group].mean(axis=0) for group in range(6)])
+    assert squared_error(points, groups) <= 1.05 * squared_error(points, planted)
+    assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == groups).mean() >= 0.995
+    assert [row[1] for row in rows_of(clustering.group_points(table.repartition(7)), "row", "group_id")] == list(groups)
+
+
+def test_scanners_on_one_word_list_meet_far_less_than_all_with_all(spark):
+    draw = random.Random(11)
+    sets = [frozenset(draw.sample(range(400), 40)) for _ in range(400)]
+    sets += [frozenset([*sorted(own)[:27], *range(400 + 13 * n, 413 + 13 * n)]) for n, own in enumerate(sets[:100])]
+    sets += sets[:5]
+    items = spark.createDataFrame(
+        [(owner, item) for owner, own in enumerate(sets) for item in own], "owner int, item int"
+    )
+    pairs = itertools.combinations(enumerate(sets), 2)
+    expected = {(a, b, len(one & other)) for (a, one), (b, other) in pairs if 2 * len(one & other) >= len(one | other)}
+    found = set(
+        rows_of(similarity.similar_sets(items, min_size=10, min_similarity=0.5), "owner_a", "owner_b", "overlap")
+    )
+    assert {(n, 500 + n, 40) for n in range(5)} <= found <= expected and len(found) >= 0.95 * len(expected)
+
+    described = items.selectExpr("owner AS set", "item", "40 AS size", *(f"0 AS bits_{word}" for word in range(4)))
+    assert similarity.band_meetings(
+        described, 0.5, 0.002
+    ).select("set_a", "set_b").distinct().count() < 2 * len(expected)
+
+
 def test_fewer_distinct_points_than_groups(spark):
     rows = [request(0, 0, status, ip=ip) for ip, status in (("a", 200), ("b", 200), ("c", 404))]
     assert rows_of(clustering.group_clients(requests_frame(spark, rows)), "ip", "group_id") == [
