@@ -12,7 +12,7 @@ from faultline.functions.alert_lines import ALERT_TEMPLATE, alert_line
 from faultline.functions.clock import DAY, MINUTE, bucket_start, floor_to, plus_seconds
 from faultline.functions.http import is_error
 from faultline.operators.ordered import with_preceding
-from faultline.operators.scaling import materialize, skew_safe_join
+from faultline.operators.scaling import Stages, materialize, skew_safe_join
 from faultline.operators.selection import failed, having, one_copy_each
 from faultline.operators.token_bucket import TokenBucket
 
@@ -209,7 +209,11 @@ def _last_successes(slots: DataFrame, threshold: int) -> DataFrame:
 
 
 def apply_cooldown(
-    alerts: DataFrame, *, pause_seconds: int = MINUTE, window_seconds: int = WINDOW_SECONDS
+    alerts: DataFrame,
+    *,
+    pause_seconds: int = MINUTE,
+    window_seconds: int = WINDOW_SECONDS,
+    stages: Stages | None = None,
 ) -> DataFrame:
     """Add ``notified_start``: the alert's own window start if it is notified, else that of the one that holds it back.
 
@@ -220,7 +224,7 @@ def apply_cooldown(
     demand = alerts.withColumns(
         {"tick": F.floor(F.unix_seconds("window_start") / window_seconds), "wanted": F.lit(1).cast("long")}
     )
-    served = TokenBucket(capacity=pause, refill=1, cost=pause).serve(demand, PAIR)
+    served = TokenBucket(capacity=pause, refill=1, cost=pause).serve(demand, PAIR, stages=stages)
     notified_start = plus_seconds("window_start", -F.col("level") * window_seconds)
     return served.select(*alerts.columns, notified_start.alias("notified_start"))
 

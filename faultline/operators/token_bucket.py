@@ -3,7 +3,8 @@
 Each decision depends on all earlier ones, which no window function can express, and a loop over a key's
 rows would put a hot key into one task. So time is cut into blocks. Only a block that is busy up to its end
 can affect the next one; for those, the outcome is tabulated for every level at which the block might
-start, and the small tables are chained. Then every block knows its start and is replayed on its own.
+start. These small tables compose, so they are chained in levels of a few at a time, and a chain ends at
+the first idle block. Then every block knows its start and is replayed on its own.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.clock import floor_to
+from faultline.operators.scaling import Stages
 from faultline.operators.selection import having
 
 
@@ -24,29 +26,31 @@ class TokenBucket:
     """Starts full with ``capacity`` tokens and gains ``refill`` per tick; an item takes ``cost``.
 
     Its state is ``full_at``: the time at which it will be full again, counted in refilled tokens since tick 0.
-    Work grows faster than the ticks in a block, and faster than a key's busy blocks; the default
-    ``block_ticks`` keeps both small for years of one-second ticks.
+    No row holds more than ``block_ticks`` ticks or ``fan_in`` tables, however long a key stays busy.
     """
 
     capacity: int
     refill: int
     cost: int = 1
     block_ticks: int = 900
+    fan_in: int = 64
 
-    def serve(self, demand: DataFrame, keys: Sequence[str], *, refusals_only: bool = False) -> DataFrame:
+    def serve(
+        self, demand: DataFrame, keys: Sequence[str], *, refusals_only: bool = False, stages: Stages | None = None
+    ) -> DataFrame:
         """Add how many items were ``granted``, and the ``level`` of tokens left after the tick.
 
         ``demand`` has one row per key and ``tick`` (a whole number) with the number of items ``wanted``.
         ``refusals_only`` keeps the ticks that did not get them all, and skips blocks too calm to have any.
+        The chained tables are stored among ``stages``, which must last until the result has been read.
         """
         passed_on = [name for name in demand.columns if name not in (*keys, "tick", "wanted")]
-        # Stating that no block key is null keeps both uses of the blocks alike, so that they share one shuffle.
         blocks = (
             having(demand.withColumn("start", floor_to(F.col("tick"), self._block_length)), *keys, "start")
             .groupBy(*keys, "start")
             .agg(F.sort_array(F.collect_list(F.struct("tick", "wanted", *passed_on))).alias("events"))
         )
-        carried = self._carried_over(blocks, keys)
+        carried = self._carried_over(self._tabulated(blocks, keys), keys, self._block_length, 0, stages or Stages())
         if refusals_only:
             blocks = blocks.where(F.array_max("events.wanted") * self.cost > min(self.refill, self.capacity))
 
@@ -59,26 +63,41 @@ class TokenBucket:
         served = steps.select(*keys, "item.*", granted.alias("granted"), level.alias("level"))
         return served.where(F.col("granted") < F.col("wanted")) if refusals_only else served
 
-    def _carried_over(self, blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The state ``full_at`` for each block ``start`` at which the bucket may not be full."""
-        start, events, chain = F.col("start"), F.col("events"), F.col("chain")
-        refilled_by = F.element_at(events, -1).tick * self.refill + self.capacity
-        busy_to_the_end = blocks.where(refilled_by > (start + self._block_length) * self.refill)
-        exits = F.transform(
-            F.sequence(F.lit(0), F.lit(self.capacity)),
-            lambda missing: F.aggregate(events, start * self.refill + missing, self._advance),
-        )
+    def _tabulated(self, blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The ``exits`` of each block that is busy to its end: the state after it, by the tokens missing before it."""
+        refilled_by = F.element_at("events", -1).tick * self.refill + self.capacity
+        busy_to_the_end = blocks.where(refilled_by > (F.col("start") + self._block_length) * self.refill)
+        return busy_to_the_end.select(*keys, "start", self._exits("events", self._advance))
 
-        def pass_through(full_at: Column, block: Column) -> Column:
-            missing = F.greatest(full_at - block.start * self.refill, F.lit(0))
-            return block.exits[missing.cast("int")]
+    def _carried_over(
+        self, tables: DataFrame, keys: Sequence[str], length: int, origin: int, stages: Stages
+    ) -> DataFrame:
+        """The state ``full_at`` at the ``start`` that follows each tabulated stretch of ``length`` ticks.
 
-        return (
-            busy_to_the_end.groupBy(*keys)
-            .agg(F.sort_array(F.collect_list(F.struct(start, exits.alias("exits")))).alias("chain"))
-            .select(*keys, F.inline(_scan(chain, chain[0].start * self.refill, pass_through)))
-            .select(*keys, (F.col("item.start") + self._block_length).alias("start"), F.col("after").alias("full_at"))
-        )
+        Each level's borders are moved by one stretch, so that no tick lies on a border at all levels.
+        """
+        start, span, origin = F.col("start"), length * self.fan_in, origin - length
+        links = F.sort_array(F.collect_list(F.struct(F.col("own").alias("start"), "exits"))).alias("chain")
+        placed = tables.withColumns({"own": start, "start": floor_to(start - origin, span) + origin})
+        chains = stages.materialize(placed.groupBy(*keys, "start").agg(links))
+
+        at_start = start * self.refill
+        busy_to_the_end = chains.where(F.element_at("chain", -1).start + length == start + span)
+        if not busy_to_the_end.isEmpty():
+            composed = busy_to_the_end.select(*keys, "start", self._exits("chain", self._pass_through))
+            chains = chains.join(self._carried_over(composed, keys, span, origin, stages), [*keys, "start"], "left")
+            at_start = F.coalesce("full_at", at_start)
+        steps = chains.select(*keys, F.inline(_scan(F.col("chain"), at_start, self._pass_through)))
+        return steps.select(*keys, (F.col("item.start") + length).alias("start"), F.col("after").alias("full_at"))
+
+    def _exits(self, items: str, step: Callable[[Column, Column], Column]) -> Column:
+        def after_all(missing: Column) -> Column:
+            return F.aggregate(items, F.col("start") * self.refill + missing, step)
+
+        return F.transform(F.sequence(F.lit(0), F.lit(self.capacity)), after_all).alias("exits")
+
+    def _pass_through(self, full_at: Column, stretch: Column) -> Column:
+        return stretch.exits[F.greatest(full_at - stretch.start * self.refill, F.lit(0)).cast("int")]
 
     @property
     def _block_length(self) -> int:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from faultline.functions.clock import floor_to
 from faultline.operators import folding, ordered, parsing
 from faultline.operators.components import lowest_connected
+from faultline.operators.scaling import Stages
 from faultline.operators.token_bucket import TokenBucket
 from tests.builders import at, combined
 from tests.support import rows_of
@@ -86,12 +87,30 @@ def test_token_bucket_across_blocks(spark, series, capacity, refill, cost, block
         levels[key], last_ticks[key] = level - granted * cost, tick
         expected.append((key, tick, wanted, granted, levels[key]))
     demand = as_frame(spark, series).toDF("key", "tick", "wanted")
-    bucket = TokenBucket(capacity, refill, cost, block_ticks)
+    bucket = TokenBucket(capacity, refill, cost, block_ticks, fan_in=3)
     assert rows_of(bucket.serve(demand, ["key"])) == sorted(expected)
     refusals = [row for row in sorted(expected) if row[3] < row[2]]
     assert refusals and rows_of(bucket.serve(demand, ["key"], refusals_only=True)) == refusals
 
 
+def test_a_client_that_is_busy_for_months_is_chained_in_small_groups(spark):
+    ticks, level, expected = range(-4_000_000, 4_000_000, 400), 12, []
+    for tick in ticks:
+        level = min(12, level + 1)
+        granted = min(1 + tick % 3, level // 5)
+        level -= 5 * granted
+        expected.append((tick // 400, granted))
+    demand = spark.createDataFrame(
+        [("a", tick // 400, 1 + tick % 3) for tick in ticks], "key string, tick long, wanted long"
+    )
+    stages, longest = Stages(), []
+    store = stages.materialize
+    stages.materialize = lambda rows: longest.append(rows.agg(F.max(F.size("chain"))).first()[0]) or store(rows)
+    served = TokenBucket(12, 1, 5, block_ticks=12, fan_in=16).serve(demand, ["key"], stages=stages)
+    assert rows_of(served, "tick", "granted") == expected
+    assert len(longest) >= 3 and max(longest) == 16
+
+
 def test_exact_percentiles_across_blocks(spark, series):
     percents = {"p1": 1, "p50": 50, "p99": 99, "p100": 100}
     values = defaultdict(list)
