@@ -15,7 +15,7 @@ from faultline.operators.rendering import render_short
 from faultline.plans.batch_jobs import replay_alerts
 from faultline.plans.definitions import all_jobs
 from faultline.session import build_session
-from faultline.sinks.text import DEFAULT_ECHO_LIMIT, append_lines
+from faultline.sinks.text import append_lines
 from faultline.sources.lines import DEFAULT_HOST, DEFAULT_PORT, read_lines, read_socket, stream_lines
 from faultline.sources.tables import HTTP_REQUESTS, stream_parquet
 from faultline.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -66,7 +66,7 @@ def build_parser() -> argparse.ArgumentParser:
     clocks = [clock.name.lower() for clock in monitor.Clock]
     watch.add_argument("--clock", choices=clocks, default="arrival", help="the time that puts an error into a window")
     watch.add_argument("--minus-one", action="store_true", help="read a repeat marker as one copy fewer than it says")
-    watch.add_argument("--echo-limit", type=int, default=DEFAULT_ECHO_LIMIT, help="alert lines to print per batch")
+    watch.add_argument("--quiet", action="store_true", help="write the alert lines without printing them")
     _lateness_option(watch)
 
     count = command("count", _count, _trigger_options)
@@ -108,7 +108,7 @@ def _monitor(options: argparse.Namespace) -> None:
         threshold=options.threshold,
         lateness=options.lateness,
         minus_one=options.minus_one,
-        echo_limit=options.echo_limit,
+        echo=not options.quiet,
     )
     job.start(_topic(options).stream(build_session()), **_trigger(options)).awaitTermination()
 

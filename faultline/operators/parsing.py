@@ -41,23 +41,17 @@ def unwrap_repeats(lines: DataFrame, *, minus_one: bool = False) -> DataFrame:
 
 
 def expand_copies(rows: DataFrame) -> DataFrame:
-    """Give each row as many times as its ``copies`` say, numbered by ``copy_no`` from 1.
+    """Give each row of a table as many times as its ``copies`` say, numbered by ``copy_no`` from 1.
 
-    One marker may ask for two billion rows, so large counts are cut into chunks that are spread over
-    the cluster. Other rows of a table stay where they are; a stream is read only once, and shuffled whole.
+    One marker may ask for two billion rows, so large counts are cut into chunks that are spread over the
+    cluster, while all other rows stay where they are. The rows are looked at twice for that; pass stored or
+    cached ones, whose statistics let the look for large counts skip nearly everything.
     """
     copies, first = F.col("copies"), F.col("_first")
-
-    def spread(some: DataFrame) -> DataFrame:
-        tasks = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-        chunks = some.withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_CHUNK))))
-        return chunks.repartition(tasks)
-
-    if rows.isStreaming:
-        chunks = spread(rows)
-    else:
-        few = rows.where(copies <= COPIES_PER_CHUNK).withColumn("_first", F.lit(1))
-        chunks = few.unionByName(spread(rows.where(copies > COPIES_PER_CHUNK)))
+    few = rows.where(copies <= COPIES_PER_CHUNK).withColumn("_first", F.lit(1))
+    starts = F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_CHUNK)))
+    many = rows.where(copies > COPIES_PER_CHUNK).withColumn("_first", starts)
+    chunks = few.unionByName(many.repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))))
     last = first + F.least(copies - first, F.lit(COPIES_PER_CHUNK - 1))
     return chunks.withColumn("copy_no", F.explode(F.sequence(first, last))).drop("_first")
 
@@ -100,16 +94,17 @@ def topic_errors(messages: DataFrame, *, timed: bool = False, minus_one: bool =
     return parse_requests(decode_payloads(messages), min_status=MIN_ERROR_STATUS, timed=timed, minus_one=minus_one)
 
 
-def parse_any_format(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split lines into requests of either format, from any kind of client, and the lines left over.
+def parse_any_format(lines: DataFrame) -> DataFrame:
+    """Tell for each line whether it ``is_request`` of either format, and give its fields in place of the line.
 
-    Unlike :func:`parse_requests` this accepts IPv6, host names, named users and indentation. The leftovers
-    are returned as they came, repeat markers still wrapped.
+    Unlike :func:`parse_requests` this accepts IPv6, host names, named users and indentation. Any other line
+    has null fields and is kept as it came in ``leftover``, repeat markers still wrapped.
     """
-    line = F.col(_LINE)
-    requests = unwrap_repeats(lines).where(line.rlike(log_lines.ANY_REQUEST_LINE))
-    fits = F.coalesce(log_lines.unwrapped(line).rlike(log_lines.ANY_REQUEST_LINE), F.lit(False))
-    return requests.withColumns(log_lines.any_request_fields(line)).drop(_LINE), lines.where(~fits)
+    line, fitting = F.col(_LINE), F.col("_fitting")
+    unwrapped = unwrap_repeats(lines.withColumn("leftover", line))
+    matched = _computed_once(unwrapped, "_fitting", F.when(line.rlike(log_lines.ANY_REQUEST_LINE), line))
+    verdict = {"is_request": fitting.isNotNull(), "leftover": F.when(fitting.isNull(), F.col("leftover"))}
+    return matched.withColumns({**log_lines.any_request_fields(fitting), **verdict}).drop(_LINE, "_fitting")
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:

@@ -54,8 +54,9 @@ def error_budget_burn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the whole table of alert rules to the requests, warning about enabled rules that are invalid."""
-    return batch_jobs.apply_rules(HTTP_REQUESTS.read(spark, data_dir), ALERT_RULES.read(spark, data_dir))
+    """Apply the whole table of alert rules to the requests, and report the enabled rules that are invalid."""
+    requests, rules = HTTP_REQUESTS.read(spark, data_dir), ALERT_RULES.read(spark, data_dir)
+    return batch_jobs.apply_rules(requests, rules, new_work_folder(spark, "invalid-rules"))
 
 
 def alert_context(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 from faultline.functions.clock import utc_day
 from faultline.functions.http import MIN_ERROR_STATUS
 from faultline.operators import alert_history, alert_rules, alerts, folding, parsing, summaries
-from faultline.operators.scaling import materialize
+from faultline.operators.scaling import cached, materialize
 from faultline.sinks.partitions import read_or_empty, replace_partitions
 from faultline.sinks.text import read_written_lines, replace_alert_days, write_files_in_order
 
 logger = logging.getLogger(__name__)
 
-_LOGGED_RULES = 20
-
 
 def replay_alerts(
     lines: DataFrame, output: str, *, window_seconds: int = alerts.WINDOW_SECONDS, threshold: int = alerts.THRESHOLD
@@ -41,10 +39,11 @@ def compact_alerts(lines: DataFrame, output: str) -> DataFrame:
 def unify_feeds(feeds: dict[str, DataFrame], output: str) -> DataFrame:
     """Write the requests of all named feeds to ``output/requests`` and their other lines to ``output/quarantine``."""
     tagged = [lines.select(F.lit(name).alias("feed"), "line_id", "line") for name, lines in feeds.items()]
-    requests, leftovers = parsing.parse_any_format(reduce(DataFrame.union, tagged))
-    _store(leftovers, f"{output}/quarantine", "feed")
     fields = ("client", "user_name", "log_ts", "method", "url", "status", "copies")
-    return _store(requests.select("feed", "line_id", *fields), f"{output}/requests", "feed")
+    with cached(parsing.parse_any_format(reduce(DataFrame.union, tagged))) as parsed:
+        leftovers = parsed.where(~F.col("is_request")).select("feed", "line_id", F.col("leftover").alias("line"))
+        _store(leftovers, f"{output}/quarantine", "feed")
+        return _store(parsed.where("is_request").select("feed", "line_id", *fields), f"{output}/requests", "feed")
 
 
 def fold_archive(lines: DataFrame, output: str) -> DataFrame:
@@ -60,13 +59,15 @@ def sketch_affected_clients(requests: DataFrame, output: str) -> DataFrame:
     return summaries.estimate_clients(_store(sketches.hint("rebalance", "log_day"), output, "log_day"))
 
 
-def apply_rules(requests: DataFrame, rules: DataFrame) -> DataFrame:
-    """The alerts of all valid rules. Enabled rules that are invalid are logged as warnings and left out."""
-    invalid = alert_rules.invalid_rules(rules).orderBy("rule_id").take(_LOGGED_RULES + 1)
-    for rule in invalid[:_LOGGED_RULES]:
-        logger.warning("skipping alert rule %s (%s): %s", rule.rule_id, rule.rule_name, rule.problems)
-    if len(invalid) > _LOGGED_RULES:
-        logger.warning("more alert rules are invalid; alert_rules.invalid_rules lists them all")
+def apply_rules(requests: DataFrame, rules: DataFrame, report: str) -> DataFrame:
+    """The alerts of all valid rules. Enabled rules that are invalid are left out and added to the table ``report``.
+
+    Each row of the report names a rule and its problems, and tells in ``checked_ts`` which run found them.
+    """
+    with cached(alert_rules.invalid_rules(rules)) as invalid:
+        invalid.withColumn("checked_ts", F.current_timestamp()).write.mode("append").parquet(report)
+        if count := invalid.count():
+            logger.warning("skipping %d invalid alert rules; all are listed in %s", count, report)
     return alert_rules.evaluate_rules(requests, rules)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,6 @@ from faultline.functions.clock import utc_day
 from faultline.sinks.partitions import BATCH_ID, no_rows, replace_partitions, write_batch
 from faultline.sources import folders
 
-DEFAULT_ECHO_LIMIT = 20
-
 
 def append_lines(lines: DataFrame, path: str) -> None:
     """Add the ``line`` column to a folder of UTF-8 text files, keeping what is there."""
@@ -52,28 +51,25 @@ def console_writer(stream: DataFrame, output_mode: str = "complete") -> DataStre
 
 @dataclass(frozen=True)
 class AlertFiles:
-    """Alert lines in ``<path>/batch_id=N``, echoed to the console.
-
-    The files hold every line. The echo shows up to ``echo_limit`` lines of each batch and points to the
-    rest, so that an alert storm cannot flood the process that starts the job.
-    """
+    """Alert lines in ``<path>/batch_id=N``. With ``echo``, every written line is also printed."""
 
     path: str
-    echo_limit: int = DEFAULT_ECHO_LIMIT
+    echo: bool = True
 
     def write(self, alerts: DataFrame, batch_id: int) -> None:
         """Store the alerts of one batch. An empty batch writes nothing, and a retry replaces its own lines."""
         write_batch(alerts.select(alert_line()).hint("rebalance"), self.path, batch_id, "text")
-        self._echo(alerts.sparkSession, f"{self.path}/{BATCH_ID}={batch_id}")
+        if self.echo:
+            self._print(alerts.sparkSession, f"{self.path}/{BATCH_ID}={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every written ``line`` with its ``batch_id``."""
         return read_written_lines(spark, self.path, BATCH_ID, "long")
 
-    def _echo(self, spark: SparkSession, folder: str) -> None:
-        if not self.echo_limit or not folders.exists(spark, folder):
-            return
-        lines = [row.value for row in spark.read.text(folder).take(self.echo_limit + 1)]
-        if len(lines) > self.echo_limit:
-            lines[-1] = f"... and more in {folder}"
-        print("\n".join(lines), flush=True)
+    @staticmethod
+    def _print(spark: SparkSession, folder: str) -> None:
+        """Fetches one partition at a time, so that a storm of alerts need not fit into memory."""
+        if folders.exists(spark, folder):
+            for row in spark.read.text(folder).toLocalIterator():
+                print(row.value)
+            sys.stdout.flush()

@@ -19,7 +19,7 @@ from faultline.operators.parsing import topic_errors
 from faultline.operators.scaling import first_sightings
 from faultline.sinks.change_log import ChangeLog
 from faultline.sinks.partitions import read_or_empty
-from faultline.sinks.text import DEFAULT_ECHO_LIMIT, AlertFiles
+from faultline.sinks.text import AlertFiles
 from faultline.streaming.job import StreamJob, each_batch
 
 ALERT_SCHEMA = "window_start timestamp, window_end timestamp, url string, ip string, error_count long"
@@ -42,7 +42,7 @@ def with_lateness(errors: DataFrame, time: str, lateness: str | None) -> DataFra
 class AlertMonitor(StreamJob):
     """Writes an alert line in every batch that changes a window's count and leaves it above the threshold.
 
-    Lines go to ``alerts/batch_id=N`` and to the console. Without ``lateness`` no error is ever dropped, and
+    Lines go to ``alerts/batch_id=N`` and, with ``echo``, to the console. Without ``lateness`` no error is dropped, and
     state grows with the windows seen. On the processing clock nothing can be late, so old windows are
     always forgotten. ``minus_one`` is passed on to ``unwrap_repeats``.
     """
@@ -52,11 +52,11 @@ class AlertMonitor(StreamJob):
     threshold: int = THRESHOLD
     lateness: str | None = None
     minus_one: bool = False
-    echo_limit: int = DEFAULT_ECHO_LIMIT
+    echo: bool = True
 
     @property
     def files(self) -> AlertFiles:
-        return AlertFiles(self.path("alerts"), self.echo_limit)
+        return AlertFiles(self.path("alerts"), self.echo)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         errors = topic_errors(stream, timed=self.clock is Clock.LINE, minus_one=self.minus_one)

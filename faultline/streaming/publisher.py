@@ -8,18 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from faultline.operators.rendering import render_combined
+from faultline.operators.scaling import cached
 from faultline.sinks.partitions import BATCH_ID, write_batch
 from faultline.sinks.text import append_lines, read_written_lines
 from faultline.sources.topics import FolderTopic, Topic
-from faultline.streaming.job import StreamJob, cached, each_batch
+from faultline.streaming.job import StreamJob, each_batch
 from faultline.streaming.monitor import AlertMonitor, Clock
 
 
 def publish_requests(requests: DataFrame, topic: Topic, archive: str | None = None) -> None:
     """Send each complete request as a combined line, and append the same lines to a text archive if one is named."""
     lines = render_combined(requests).select("request_id", "line")
-    topic.publish(lines)
-    if archive:
+    if not archive:
+        topic.publish(lines)
+        return
+    with cached(lines):
+        topic.publish(lines)
         append_lines(lines, archive)
 
 

@@ -13,10 +13,11 @@ from faultline.functions.clock import utc_day
 from faultline.operators.alerts import with_processing_time
 from faultline.operators.delivery import MESSAGE_KEY
 from faultline.operators.parsing import classify_messages, expand_copies, topic_errors
+from faultline.operators.scaling import cached
 from faultline.operators.selection import having
-from faultline.sinks.partitions import BATCH_ID, BatchFolder, read_or_empty
+from faultline.sinks.partitions import BATCH_ID, BatchFolder, read_or_empty, write_batch
 from faultline.sinks.text import read_written_lines
-from faultline.streaming.job import StreamJob, cached, each_batch
+from faultline.streaming.job import StreamJob, each_batch
 
 _REQUEST_FIELDS = {
     "log_ts": "timestamp",
@@ -56,13 +57,17 @@ class ErrorFeed(StreamJob):
     """Appends one row per failed request to ``errors``, stamped with the time at which its batch was handled."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        errors = expand_copies(topic_errors(stream).select(*MESSAGE_KEY, "ip", "url", "status", "copies"))
-        feed = with_processing_time(errors.drop("copies", "copy_no"))
-        return feed.writeStream.format("parquet").option("path", self.path("errors"))
+        errors = topic_errors(stream).select(*MESSAGE_KEY, "ip", "url", "status", "copies")
+        return each_batch(with_processing_time(errors), self.store)
+
+    def store(self, errors: DataFrame, batch_id: int) -> None:
+        """Write the errors of one batch, each as often as it occurred. A retry replaces them."""
+        with cached(errors):
+            write_batch(expand_copies(errors).drop("copies", "copy_no"), self.path("errors"), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         schema = "partition_id long, msg_offset long, ip string, url string, status int, processed_ts timestamp"
-        return read_or_empty(spark, self.path("errors"), schema)
+        return read_or_empty(spark, self.path("errors"), f"{schema}, {BATCH_ID} long").drop(BATCH_ID)
 
 
 @dataclass(frozen=True)

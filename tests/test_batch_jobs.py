@@ -5,12 +5,14 @@ from __future__ import annotations
 import logging
 from pathlib import Path
 
-from faultline.operators import alert_rules
+from faultline.operators.scaling import Stages, materialize
 from faultline.plans import batch_jobs
+from faultline.sources import folders
 from faultline.sources.lines import read_lines
 from faultline.sources.tables import ALERT_RULES, ARCHIVED_LINES, HTTP_REQUESTS
 from faultline.sources.topics import FolderTopic
 from faultline.streaming.publisher import publish_requests
+from faultline.streaming.storage import ErrorFeed
 from tests.builders import combined, frame, lines_frame, request, requests_frame
 from tests.support import rows_of
 
@@ -61,13 +63,59 @@ def test_the_folded_archive_keeps_each_files_order(spark, settings, tmp_path):
         assert text_in(tmp_path / f"file_name={name}") == [row["line"] for row in rows if row["file_name"] == name]
 
 
-def test_invalid_rules_are_reported_and_the_rest_applied(spark, awkward_dir, caplog):
-    rules = ALERT_RULES.read(spark, awkward_dir)
+def test_invalid_rules_are_reported_and_the_rest_applied(spark, awkward_dir, tmp_path, caplog):
+    broken = [{"rule_id": rule_id, "is_enabled": True} for rule_id in range(100, 150)]
+    rules, report = ALERT_RULES.read(spark, awkward_dir).union(frame(spark, ALERT_RULES, broken)), str(tmp_path)
     with caplog.at_level(logging.WARNING, logger=batch_jobs.logger.name):
-        alerts = batch_jobs.apply_rules(HTTP_REQUESTS.read(spark, awkward_dir), rules)
+        alerts = batch_jobs.apply_rules(HTTP_REQUESTS.read(spark, awkward_dir), rules, report)
     assert rows_of(alerts.select("rule_id").distinct()) == [(0,), (1,), (2,)]
-    assert [record.args[0] for record in caplog.records] == [8, 9, 10]
-    assert rows_of(alert_rules.invalid_rules(rules), "rule_id", "problems")[0] == (8, "window_seconds must be positive")
+    assert [record.args for record in caplog.records] == [(53, report)]
+    reported = rows_of(spark.read.parquet(report), "rule_id", "problems")
+    assert [rule_id for rule_id, _ in reported] == [8, 9, 10, *range(100, 150)]
+    assert reported[0] == (8, "window_seconds must be positive")
+
+
+def counting_reads(rows):
+    """The same rows, and a counter of how often any of them is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), reads
+
+
+def test_publishing_reads_the_requests_once(spark, tmp_path):
+    requests, reads = counting_reads(requests_frame(spark, [request(number, 0) for number in range(7)]))
+    publish_requests(requests, FolderTopic(str(tmp_path / "topic")), str(tmp_path / "archive"))
+    assert reads.value == 7
+
+
+def test_unifying_reads_the_lines_once(spark, tmp_path):
+    lines, reads = counting_reads(lines_frame(spark, [combined(0), "noise", None]))
+    assert batch_jobs.unify_feeds({"feed": lines}, str(tmp_path)).count() == 1
+    assert reads.value == 3
+
+
+def test_the_error_feed_reads_a_batch_once(spark, tmp_path):
+    errors, reads = counting_reads(spark.createDataFrame([("small", 2), ("large", 100_001)], "url string, copies int"))
+    ErrorFeed(str(tmp_path)).store(errors, 0)
+    assert reads.value == 2 and spark.read.parquet(str(tmp_path / "errors")).count() == 100_003
+
+
+def test_stages_are_removed_when_superseded_and_at_the_end(spark):
+    def is_stored(stage):
+        return all(folders.exists(spark, file) for file in stage.inputFiles())
+
+    with Stages() as stages:
+        first = stages.materialize(spark.range(3))
+        second = stages.materialize(first.where("id > 0"), replacing=first)
+        kept = materialize(second)
+        stages.release(kept)
+        assert not is_stored(first) and is_stored(second)
+    assert not is_stored(second) and rows_of(kept) == [(1,), (2,)]
 
 
 def test_publishing_twice_keeps_earlier_lines_and_names_messages_apart(spark, tmp_path):

@@ -91,11 +91,11 @@ def test_the_processing_clock_puts_a_batch_into_the_present_window(spark, inbox,
     assert started < end and start <= datetime.datetime.now(UTC)
 
 
-def test_the_echo_is_bounded_but_the_files_are_whole(spark, inbox, folder, capsys):
-    storm = [message(number, 0, as_marker(combined(0, url=f"/{number}"), 2)) for number in range(9)]
-    assert AlertMonitor(folder, echo_limit=3).run(inbox.deliver(storm)).count() == 9
-    echoed = capsys.readouterr().out.splitlines()
-    assert len(echoed) == 4 and echoed[-1].startswith("... and more in ")
+@pytest.mark.parametrize("echo", [True, False])
+def test_the_echo_shows_every_written_line_or_none(spark, inbox, folder, capsys, echo):
+    storm = [message(number, 0, as_marker(combined(0, url=f"/{number}"), 2)) for number in range(100)]
+    lines = sorted(row.alert_line for row in AlertMonitor(folder, echo=echo).run(inbox.deliver(storm)).collect())
+    assert len(lines) == 100 and sorted(capsys.readouterr().out.splitlines()) == (lines if echo else [])
 
 
 def test_output_without_its_checkpoint_is_not_written_over(inbox, folder):
