@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,11 +64,13 @@ def errors_as_episodes(errors: DataFrame) -> DataFrame:
     )
 
 
-def merge_episodes(episodes: DataFrame, *, gap_seconds: int = EPISODE_GAP_SECONDS) -> DataFrame:
-    """Join each client's episodes that lie at most ``gap_seconds`` apart."""
+def merge_episodes(
+    episodes: DataFrame, *, gap_seconds: int = EPISODE_GAP_SECONDS, keys: Sequence[str] = ("ip",)
+) -> DataFrame:
+    """Join the episodes of each client, or of other ``keys``, that lie at most ``gap_seconds`` apart."""
     return merge_spans(
         episodes,
-        keys=["ip"],
+        keys=keys,
         start="episode_start",
         end="episode_end",
         gap_seconds=gap_seconds,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from faultline.functions import log_lines
 from faultline.functions.clock import MICROS_PER_SECOND, MINUTE, bucket_number, floor_to, utc_day
 from faultline.functions.http import MIN_ERROR_STATUS
-from faultline.operators.ordered import exact_percentiles, with_preceding
+from faultline.operators.ordered import exact_percentiles, merge_spans, with_preceding
 from faultline.operators.parsing import classify_messages, topic_requests
 from faultline.operators.scaling import materialize
 from faultline.operators.selection import having
@@ -68,24 +68,28 @@ def delivery_lag(messages: DataFrame, *, late_ms: int = 10_000) -> DataFrame:
 
 
 def signs_of_life(messages: DataFrame, silence_seconds: int = SILENCE_SECONDS) -> DataFrame:
-    """Each partition's first and last arrival per cell of ``silence_seconds``, in a table or a stream.
+    """Each partition's first and last arrival per cell of ``silence_seconds``, as a span of activity.
 
-    No silence fits inside a cell, so these few rows are all that :func:`find_silences` needs.
+    No silence fits inside a cell, so these few rows are all that :func:`pauses_between` needs.
     """
-    return messages.groupBy("partition_id", bucket_number("broker_ts", silence_seconds).alias("cell")).agg(
-        F.min("broker_ts").alias("first_ts"), F.max("broker_ts").alias("last_ts")
-    )
+    cells = messages.groupBy("partition_id", bucket_number("broker_ts", silence_seconds).alias("cell"))
+    return cells.agg(F.min("broker_ts").alias("active_from"), F.max("broker_ts").alias("silent_from")).drop("cell")
 
 
-def find_silences(signs: DataFrame, silence_seconds: int = SILENCE_SECONDS) -> DataFrame:
-    """The pauses longer than ``silence_seconds``; ``resumed_ts`` is null while other partitions go on alone."""
-    pauses = signs.select(
-        "partition_id",
-        F.col("last_ts").alias("silent_from"),
-        F.lead("first_ts").over(Window.partitionBy("partition_id").orderBy("cell")).alias("resumed_ts"),
+def pauses_between(spans: DataFrame, silence_seconds: int = SILENCE_SECONDS) -> DataFrame:
+    """Merge spans of activity into spells, each with the ``resumed_ts`` of the next and whether that ``is_silence``.
+
+    After a partition's last spell ``resumed_ts`` is null, and the pause lasts until the latest arrival anywhere.
+    """
+    spells = merge_spans(
+        spans, keys=["partition_id"], start="active_from", end="silent_from", gap_seconds=silence_seconds, totals={}
+    )
+    pauses = spells.withColumn(
+        "resumed_ts", F.lead("active_from").over(Window.partitionBy("partition_id").orderBy("active_from"))
     )
-    until = F.coalesce("resumed_ts", signs.agg(F.max("last_ts")).scalar())
-    return pauses.where(F.unix_micros(until) - F.unix_micros("silent_from") > silence_seconds * MICROS_PER_SECOND)
+    until = F.coalesce("resumed_ts", spans.agg(F.max("silent_from")).scalar())
+    pause_micros = F.unix_micros(until) - F.unix_micros("silent_from")
+    return pauses.withColumn("is_silence", pause_micros > silence_seconds * MICROS_PER_SECOND)
 
 
 def parser_outcomes(messages: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,7 +69,7 @@ class ChangeLog:
 class DatedChangeLog(ChangeLog):
     """A change log whose recent part can be read without the rest, so that it can serve as a job's state.
 
-    Changes are filed under the UTC day of the ``time`` column, which must never move backwards for a key.
+    Changes are filed under the UTC day of the ``time`` column, which for a key must stay in its day and never fall.
     """
 
     time: str
@@ -78,13 +78,24 @@ class DatedChangeLog(ChangeLog):
         return self._folder.read(spark).drop("log_day")
 
     def recent(
-        self, spark: SparkSession, since: int, before_batch: int, days: Iterable[str] | None = None
+        self,
+        spark: SparkSession,
+        since: int,
+        before_batch: int,
+        days: Iterable[str],
+        narrow: Callable[[DataFrame], DataFrame],
     ) -> DataFrame:
-        """The rows that were current before a batch and whose time is at or after the epoch second ``since``.
+        """The rows that were current before a batch, on the given ISO dates and from the epoch second ``since`` on.
 
-        If a key's time never changes, ``days`` may narrow that down to some ISO dates.
+        ``narrow`` picks the wanted keys' changes before they are aggregated. It must not drop a change and keep an
+        earlier one of the same key.
         """
-        return self._latest(self._folder.read_since(spark, self.time, since, days).drop("log_day"), before_batch)
+        changes = narrow(self._folder.read_since(spark, self.time, since, days))
+        return self._latest(changes.drop("log_day"), before_batch)
+
+    def days(self, spark: SparkSession) -> list[str]:
+        """The ISO dates that have changes."""
+        return self._folder.days(spark)
 
     def _write(self, changes: DataFrame, batch_id: int) -> None:
         self._folder.write(changes.withColumn("log_day", utc_day(self.time)), batch_id)

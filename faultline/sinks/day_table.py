@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.sinks.partitions import BATCH_ID, BatchFolder, read_days, replace_partitions
+from faultline.sources import folders
 
 DAY_COLUMN = "log_day"
 
 
 @dataclass(frozen=True)
 class DayTable:
-    """One folder per ``log_day``, rewritten only when a batch has rows for that day.
+    """Rows by ``log_day``: a compacted folder per day, and the changes of later batches in a journal.
 
-    A batch is first stored in a journal and then merged into its days. If the journal already knows the
-    batch, an earlier attempt may have stopped anywhere, so its days are rebuilt from the journal alone.
-    A batch that is applied twice therefore counts once, and a crash during a rewrite loses nothing.
+    A batch writes only its own changes. A day is compacted once its waiting changes are as large as its folder, or
+    have come in ``max_waiting`` batches. The folder's rows carry the last ``batch_id`` that they include, so a batch
+    that is applied twice counts once. If the journal already knows a batch, an earlier attempt may have stopped
+    anywhere, so its days are compacted anew from the journal alone.
 
     ``combine`` reduces stored and new rows to one row per key; it sees each row's ``batch_id``, which for
     stored rows is lower than for new ones. ``derive`` adds computed columns.
@@ -30,27 +32,54 @@ class DayTable:
     schema: str
     combine: Callable[[DataFrame], DataFrame]
     derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    max_waiting: int = 100
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Apply the changes of one batch; they must have the ``log_day`` column."""
         spark = changes.sparkSession
-        journal = BatchFolder(self.journal_path, self.schema, DAY_COLUMN)
-        is_retry = bool(journal.days(spark, batch_id))
-        journal.write(changes, batch_id)
-        days = journal.days(spark, batch_id)
-        if not days:
-            return
+        is_retry = bool(self._journal.days(spark, batch_id))
+        self._journal.write(changes, batch_id)
+        days = self._journal.days(spark, batch_id)
         if is_retry:
-            versions = journal.read(spark, days)
-        else:
-            stored = self._read(spark, days).withColumn(BATCH_ID, F.lit(batch_id - 1))
-            versions = stored.unionByName(journal.read_batch(spark, days, batch_id))
-        merged = self.derive(self.combine(versions))
-        replace_partitions(merged.hint("rebalance", DAY_COLUMN), self.path, [DAY_COLUMN])
+            self._compact(self._journal.read(spark, days), self._journal.batches(spark, days))
+            return
+        waiting = self._waiting(spark, days)
+        due = {day: batches for day, batches in waiting.items() if self._is_due(spark, day, batches)}
+        if due:
+            self._compact(self._versions(spark, list(due), due), due)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows of the table."""
-        return self.derive(self._read(spark, None))
+        days = self._journal.days(spark)
+        return self.derive(self.combine(self._versions(spark, days, self._waiting(spark, days))))
+
+    @property
+    def _journal(self) -> BatchFolder:
+        return BatchFolder(self.journal_path, self.schema, DAY_COLUMN)
+
+    def _compacted(self, spark: SparkSession, days: Sequence[str]) -> DataFrame:
+        return read_days(spark, self.path, f"{self.schema}, {BATCH_ID} long, {DAY_COLUMN} date", DAY_COLUMN, days)
 
-    def _read(self, spark: SparkSession, days: Iterable[str] | None) -> DataFrame:
-        return read_days(spark, self.path, f"{self.schema}, {DAY_COLUMN} date", DAY_COLUMN, days)
+    def _waiting(self, spark: SparkSession, days: Sequence[str]) -> dict[str, list[int]]:
+        """For each day, the batches that its compacted folder does not include yet."""
+        included = self._compacted(spark, days).groupBy(F.col(DAY_COLUMN).cast("string")).max(BATCH_ID)
+        last = dict(included.collect())
+        return {
+            day: [batch for batch in batches if day not in last or batch > last[day]]
+            for day, batches in self._journal.batches(spark, days).items()
+        }
+
+    def _is_due(self, spark: SparkSession, day: str, batches: Sequence[int]) -> bool:
+        folder = f"{self.path}/{DAY_COLUMN}={day}"
+        if len(batches) >= self.max_waiting or not folders.exists(spark, folder):
+            return True
+        waiting = sum(folders.size_in_bytes(spark, self._journal.folder(day, batch)) for batch in batches)
+        return waiting >= folders.size_in_bytes(spark, folder)
+
+    def _versions(self, spark: SparkSession, days: Sequence[str], waiting: dict[str, list[int]]) -> DataFrame:
+        return self._compacted(spark, days).unionByName(self._journal.read_batches(spark, waiting))
+
+    def _compact(self, versions: DataFrame, batches: dict[str, list[int]]) -> None:
+        last = F.create_map(*(F.lit(value) for day, own in batches.items() for value in (day, max(own))))
+        merged = self.combine(versions).withColumn(BATCH_ID, last[F.col(DAY_COLUMN).cast("string")].cast("long"))
+        replace_partitions(merged.hint("rebalance", DAY_COLUMN), self.path, [DAY_COLUMN])

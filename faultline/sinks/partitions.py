@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,16 +60,26 @@ class BatchFolder:
         """The ISO dates for which any batch, or the given one, has stored rows."""
         if batch_id is None:
             return stored_days(spark, self.path, self.day)
-        batch_folders = folders.matching(spark, f"{self.path}/{self.day}=*/{BATCH_ID}={batch_id}")
+        batch_folders = folders.matching(spark, self.folder("*", batch_id))
         return [_partition_value(folder.rsplit("/", 1)[0]) for folder in batch_folders]
 
     def read(self, spark: SparkSession, days: Iterable[str] | None = None) -> DataFrame:
         """The stored rows with their day and batch_id, of all days or only of the given ISO dates."""
         return read_days(spark, self.path, self._full_schema, self.day, days)
 
-    def read_batch(self, spark: SparkSession, days: Iterable[str], batch_id: int) -> DataFrame:
-        """The rows of one batch, given the days that :meth:`days` names for it."""
-        paths = [f"{self.path}/{self.day}={day}/{BATCH_ID}={batch_id}" for day in days]
+    def folder(self, day: str, batch_id: int | str) -> str:
+        return f"{self.path}/{self.day}={day}/{BATCH_ID}={batch_id}"
+
+    def batches(self, spark: SparkSession, days: Iterable[str]) -> dict[str, list[int]]:
+        """The batches that have stored rows for each of these ISO dates."""
+        listed = {day: folders.matching(spark, self.folder(day, "*")) for day in days}
+        return {day: [int(_partition_value(folder)) for folder in found] for day, found in listed.items()}
+
+    def read_batches(self, spark: SparkSession, batches: Mapping[str, Iterable[int]]) -> DataFrame:
+        """The rows of some of the batches that :meth:`batches` names."""
+        paths = [self.folder(day, batch_id) for day, own in batches.items() for batch_id in own]
+        if not paths:
+            return no_rows(spark, self._full_schema)
         return spark.read.schema(self._full_schema).option("basePath", self.path).parquet(*paths)
 
     def read_since(self, spark: SparkSession, time: str, second: int, days: Iterable[str] | None = None) -> DataFrame:

@@ -1,14 +1,15 @@
 """Jobs whose findings a late row can revise or withdraw.
 
 Each records what a batch changes in a ``ChangeLog``. Where Spark's own streaming operators cannot revise a
-result, the log is the job's state: a batch reads back only the keys that it touches, and only from the time
-that its earliest row can affect. So no row is dropped for being late, and no key's history sits in memory.
+result, the log is the job's state: a batch reads back only the days and keys that its rows can affect.
+So no row is dropped for being late, and no key's history sits in memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +22,15 @@ from faultline.operators import alerts, clients, delivery
 from faultline.operators.alert_history import ALERT_KEY
 from faultline.operators.frequency import summed
 from faultline.operators.parsing import topic_errors
-from faultline.operators.scaling import first_sightings, skew_safe_join
+from faultline.operators.scaling import Stages, cached, first_sightings, skew_safe_join
 from faultline.operators.selection import failed, having
 from faultline.sinks.change_log import WITHDRAWN, ChangeLog, DatedChangeLog
-from faultline.sinks.partitions import BatchFolder
-from faultline.streaming.job import StreamJob, cached, each_batch
+from faultline.sinks.partitions import BATCH_ID, BatchFolder, no_rows, read_or_empty, write_batch
+from faultline.streaming.job import StreamJob, each_batch
 from faultline.streaming.monitor import with_lateness
 
+_SPELL = "partition_id long, active_from timestamp, silent_from timestamp"
+
 
 @dataclass(frozen=True)
 class WidespreadFailures(StreamJob):
@@ -74,35 +77,47 @@ class WidespreadFailures(StreamJob):
 class SilentPartitions(StreamJob):
     """Warns about partitions that deliver nothing while others go on, and records when they resume.
 
-    State is two instants per partition and ``silence_seconds``, whatever the traffic. Silence is measured
-    against the latest arrival, so a topic that stops altogether needs an outside check.
+    The state is each partition's latest spell of activity, in ``spells/batch_id=N``. Earlier silences are read back
+    only for a partition with a message from before that spell. Silence is measured against the latest arrival, so
+    a topic that stops altogether needs an outside check.
     """
 
     silence_seconds: int = delivery.SILENCE_SECONDS
 
     @property
     def log(self) -> ChangeLog:
-        schema = "partition_id long, silent_from timestamp, resumed_ts timestamp"
-        return ChangeLog(self.path("silences"), schema, ("partition_id", "silent_from"))
+        return ChangeLog(self.path("silences"), f"{_SPELL}, resumed_ts timestamp", ("partition_id", "silent_from"))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return each_batch(delivery.signs_of_life(stream, self.silence_seconds), self.warn, "complete")
+        return each_batch(stream.select("partition_id", "broker_ts"), self.warn)
 
-    def warn(self, signs: DataFrame, batch_id: int) -> None:
+    def warn(self, messages: DataFrame, batch_id: int) -> None:
         """Record the silences that have begun, ended or turned out to be none since the last batch."""
-        with cached(signs):
-            before = self.log.current(signs.sparkSession, before_batch=batch_id)
-            self.log.revise(before, delivery.find_silences(signs, self.silence_seconds), batch_id)
+        spark = messages.sparkSession
+        latest = read_or_empty(spark, self.path(f"spells/{BATCH_ID}={batch_id - 1}"), f"{_SPELL}, is_silence boolean")
+        before = latest.where("is_silence").drop("is_silence").withColumn("resumed_ts", F.lit(None).cast("timestamp"))
+        with cached(delivery.signs_of_life(messages, self.silence_seconds)) as signs:
+            known = latest.select("partition_id", F.col("active_from").alias("known_from"))
+            late = signs.join(known, "partition_id").where(F.col("active_from") < F.col("known_from"))
+            if not late.isEmpty():
+                ended = self.log.current(spark, before_batch=batch_id).where(F.col("resumed_ts").isNotNull())
+                before = before.unionByName(_touched(ended, late, ["partition_id"]))
+            spans = signs.unionByName(latest.drop("is_silence")).unionByName(before.drop("resumed_ts"))
+            with cached(delivery.pauses_between(spans, self.silence_seconds)) as pauses:
+                self.log.revise(before, pauses.where("is_silence").drop("is_silence"), batch_id)
+                ongoing = pauses.where(F.col("resumed_ts").isNull()).drop("resumed_ts")
+                write_batch(ongoing.hint("rebalance"), self.path("spells"), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.log.current(spark)
+        return self.log.current(spark).drop("active_from")
 
 
 @dataclass(frozen=True)
 class ErrorEpisodes(StreamJob):
     """Tracks each client's unbroken spells of errors in topic messages, by line time.
 
-    The log also holds single errors, since a later one may extend them or join two episodes.
+    The log also holds single errors, since a later one may extend them or join two episodes. It holds an episode
+    that runs over midnight in one piece per day, so that a batch needs only the days of its own rows.
     """
 
     gap_seconds: int = clients.EPISODE_GAP_SECONDS
@@ -118,16 +133,21 @@ class ErrorEpisodes(StreamJob):
     def extend(self, errors: DataFrame, batch_id: int) -> None:
         """Merge one batch into the episodes that it can reach."""
         with cached(errors):
-            since = _earliest(errors, "episode_start", less=self.gap_seconds)
+            reach = _reach(errors, ["ip"], "episode_start", self.gap_seconds)
+            reach = reach.where(F.col("log_day") == F.col("own_day"))
+            since, days = _since_and_days(reach)
             if since is None:
                 return
-            before = _touched(self.log.recent(errors.sparkSession, since, batch_id), errors, ["ip"])
-            after = clients.merge_episodes(before.unionByName(errors), gap_seconds=self.gap_seconds)
-            self.log.revise(before, after, batch_id)
+            narrow = partial(_within, reach=reach, keys=["ip"], time="episode_end")
+            before = self.log.recent(errors.sparkSession, since, batch_id, days, narrow).drop("since")
+            pieces = before.unionByName(errors).withColumn("log_day", utc_day("episode_start"))
+            after = clients.merge_episodes(pieces, gap_seconds=self.gap_seconds, keys=["ip", "log_day"])
+            self.log.revise(before, after.drop("log_day"), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The episodes with more than one error, open ones included."""
-        return self.log.current(spark).where(F.col("error_count") > 1)
+        episodes = clients.merge_episodes(self.log.current(spark), gap_seconds=self.gap_seconds)
+        return episodes.where(F.col("error_count") > 1)
 
 
 @dataclass(frozen=True)
@@ -153,20 +173,44 @@ class AlertCooldown(StreamJob):
         return each_batch(grown.select(*ALERT_KEY, "error_count"), self.decide, "update")
 
     def decide(self, grown: DataFrame, batch_id: int) -> None:
-        """Decide anew from the last notification whose pause can reach the batch's earliest alert."""
-        with cached(grown):
-            since = _earliest(grown, "window_start", less=self.pause_seconds - 1)
-            if since is None:
-                return
-            recent = self.log.recent(grown.sparkSession, since, batch_id)
-            before = _touched(recent.where(F.unix_seconds("notified_start") >= since), grown, alerts.PAIR)
+        """Decide anew, for each pair, from the last notification whose pause can reach a changed alert."""
+        with cached(grown), Stages() as stages:
+            before = self._affected(grown, batch_id, stages)
             versions = before.drop("notified_start").unionByName(grown)
             undecided = versions.groupBy(*ALERT_KEY).agg(F.max("error_count").alias("error_count"))
             after = alerts.apply_cooldown(
-                undecided, pause_seconds=self.pause_seconds, window_seconds=self.window_seconds
+                undecided, pause_seconds=self.pause_seconds, window_seconds=self.window_seconds, stages=stages
             )
             self.log.revise(before, after, batch_id)
 
+    def _affected(self, grown: DataFrame, batch_id: int, stages: Stages) -> DataFrame:
+        """The earlier decisions that may change. A pair's next day is read only if a pause can reach into it."""
+        spark, look_back = grown.sparkSession, self.pause_seconds - 1
+        if not self.log.days(spark) or grown.isEmpty():
+            return no_rows(spark, self.log.schema)
+        by_day = [*alerts.PAIR, "log_day"]
+        reach = _reach(
+            grown, alerts.PAIR, "window_start", look_back
+        ).groupBy(*by_day).agg(F.min("since").alias("since"))
+        while True:
+            reach = stages.materialize(reach)
+            since, days = _since_and_days(reach)
+            narrow = partial(_within, reach=reach, keys=alerts.PAIR, time="window_start")
+            recent = self.log.recent(spark, since, batch_id, days, narrow)
+            before = stages.materialize(recent.where(F.col("notified_start") >= F.col("since")).drop("since"))
+
+            starts = before.unionByName(grown, allowMissingColumns=True).select(*ALERT_KEY)
+            own_day, last_day = utc_day("window_start"), utc_day(plus_seconds("window_start", look_back))
+            spilling = starts.where(last_day > own_day).withColumns({"log_day": own_day, "last_day": last_day})
+            onward = skew_safe_join(spilling, reach, by_day).select(
+                *alerts.PAIR, "since", F.explode(F.sequence(F.date_add("log_day", 1), "last_day")).alias("log_day")
+            )
+            compared = skew_safe_join(onward, reach.withColumnRenamed("since", "known"), by_day, "left")
+            further = compared.where(F.col("known").isNull() | (F.col("since") < F.col("known")))
+            if further.isEmpty():
+                return before
+            reach = reach.unionByName(further.drop("known")).groupBy(*by_day).agg(F.min("since").alias("since"))
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The notified alerts, each with the number ``held_back`` after it."""
         return alerts.notifications(self.log.current(spark))
@@ -205,7 +249,8 @@ class FailureRecovery(StreamJob):
                 return
             served = outcomes.where(~F.col("failed")).select("ip", "url", "log_ts", utc_day("log_ts").alias("log_day"))
             successes.write(served, batch_id)
-            before = self._next_to(self.log.recent(spark, earliest - reach, batch_id, days), outcomes, side=-1)
+            narrow = partial(self._next_to, rows=outcomes, side=-1)
+            before = self.log.recent(spark, earliest - reach, batch_id, days, narrow)
             failures = before.drop("recovered_ts").unionByName(outcomes.where("failed").drop("failed")).distinct()
             known = self._next_to(successes.read_since(spark, "log_ts", earliest - reach, days), failures, side=+1)
             after = clients.with_recovery(failures, known, within_seconds=self.within_seconds)
@@ -221,10 +266,22 @@ class FailureRecovery(StreamJob):
         return _touched(history.withColumn("stretch", stretch), wanted, ["ip", "url", "stretch"]).drop("stretch")
 
 
-def _earliest(batch: DataFrame, time: str, *, less: int) -> int | None:
-    """The epoch second that lies ``less`` before the batch's earliest time; None for an empty batch."""
-    second = batch.agg(F.min(F.unix_seconds(time))).first()[0]
-    return None if second is None else second - less
+def _reach(batch: DataFrame, keys: Sequence[str], time: str, look_back: int) -> DataFrame:
+    """For each key and ``own_day`` of a batch, the instant ``since`` which history matters, and its days."""
+    earliest = batch.groupBy(*keys, utc_day(time).alias("own_day")).agg(F.min(time).alias("since"))
+    earliest = earliest.withColumn("since", plus_seconds("since", -look_back))
+    return earliest.withColumn("log_day", F.explode(F.sequence(utc_day("since"), "own_day")))
+
+
+def _since_and_days(reach: DataFrame) -> tuple[int | None, list[str]]:
+    """The earliest epoch second of a reach, None if it is empty, and its ISO dates."""
+    return tuple(reach.agg(F.min(F.unix_seconds("since")), F.collect_set(F.col("log_day").cast("string"))).first())
+
+
+def _within(history: DataFrame, reach: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """The history that lies in the reach of its key and day, with that reach's ``since``."""
+    own = reach.select(*keys, "log_day", "since")
+    return skew_safe_join(history, own, [*keys, "log_day"]).where(F.col(time) >= F.col("since"))
 
 
 def _earliest_and_days_around(batch: DataFrame, time: str, reach: int) -> tuple[int | None, list[str]]:

@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime
 import shutil
 from collections import Counter
+from contextlib import contextmanager
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from faultline.plans import delivery, lines, monitoring
+from faultline.session import CLUSTER_STREAMING
 from faultline.sources.tables import HTTP_REQUESTS, PAST_ALERT_LINES, TOPIC_MESSAGES
 from faultline.streaming import findings, monitor, storage, upserts
 from tests.builders import UTC, Inbox, as_marker, at, combined, forget_last_commit, frame, lines_frame, message, request
@@ -33,6 +36,21 @@ JOBS = [
     (upserts.DailyMetrics, TOPIC_MESSAGES, monitoring.upsert_daily_error_metrics),
 ]
 
+STATE_STORES = {"heap": {}, "rocksdb": CLUSTER_STREAMING}
+
+# These keep their state in tables, not in Spark's state store.
+WITHOUT_STATE_STORE = (
+    findings.ErrorEpisodes,
+    findings.SilentPartitions,
+    findings.FailureRecovery,
+    storage.RequestIngest,
+    upserts.DailyMetrics,
+)
+
+
+def stores_of(job_type) -> list[str]:
+    return ["heap"] if job_type in WITHOUT_STATE_STORE else list(STATE_STORES)
+
 
 def unruly_batches(rows: list[dict], time: str) -> list[list[dict]]:
     """A random half of the rows, then the rest of the later ones, nothing, and the rest of the earlier ones.
@@ -57,8 +75,10 @@ def run_with_a_crash(spark, job, table, rows, folder: Path):
 def deliver_unruly(request, spark, awkward_rows, awkward_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("unruly")
 
-    def check(job_type, table, stated_by) -> None:
-        session, own_folder = spark.newSession(), folder / job_type.__name__
+    def check(job_type, table, stated_by, store) -> None:
+        session, own_folder = spark.newSession(), folder / f"{job_type.__name__}-{store}"
+        for key, value in STATE_STORES[store].items():
+            session.conf.set(key, value)
         own_folder.mkdir()
         job, rows = job_type(str(own_folder / "job")), awkward_rows[table.name]
         if job_type is upserts.AlertTable:
@@ -75,9 +95,12 @@ def deliver_unruly(request, spark, awkward_rows, awkward_dir, tmp_path_factory):
         yield await_case
 
 
-@pytest.mark.parametrize("job_type, table, stated_by", JOBS, ids=[job[0].__name__ for job in JOBS])
-def test_unruly_delivery_gives_the_whole_result(deliver_unruly, job_type, table, stated_by):
-    deliver_unruly(job_type=job_type, table=table, stated_by=stated_by)
+@pytest.mark.parametrize(
+    "job_type, table, stated_by, store",
+    [pytest.param(*job, store, id=f"{job[0].__name__}-{store}") for job in JOBS for store in stores_of(job[0])],
+)
+def test_unruly_delivery_gives_the_whole_result(deliver_unruly, job_type, table, stated_by, store):
+    deliver_unruly(job_type=job_type, table=table, stated_by=stated_by, store=store)
 
 
 def test_the_archive_survives_a_crash(spark, awkward_rows, awkward_dir, tmp_path):
@@ -171,3 +194,69 @@ def test_a_live_alert_replaces_a_higher_count_from_the_history(spark, tmp_path):
     assert rows_of(job.run(inbox.deliver([message(1, 0, combined(1))])), "error_count", "origin") == [(2, "topic")]
     with pytest.raises(ValueError, match="started already"):
         job.load_history(history)
+
+
+@contextmanager
+def unreadable(*folders: Path):
+    """Spoil the Parquet files below some folders for a while, so that any attempt to read them fails."""
+    saved = {file: file.read_bytes() for folder in folders for file in folder.rglob("*.parquet")}
+    assert saved
+    for file, content in saved.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in saved.items():
+        file.write_bytes(content)
+
+
+def test_an_old_error_reads_only_its_own_day_and_episodes_span_midnight(spark, tmp_path):
+    def errors_at(*seconds):
+        return [message(0, 0, combined(second)) for second in seconds]
+
+    job, inbox = findings.ErrorEpisodes(str(tmp_path / "job")), Inbox(spark, tmp_path / "inbox")
+    job.catch_up(inbox.deliver(errors_at(DAY - 50, DAY + 10, 2 * DAY, 3 * DAY)))
+    with unreadable(*(tmp_path / "job" / "episodes" / f"log_day={day}" for day in ("2025-03-31", "2025-04-01"))):
+        job.catch_up(inbox.deliver(errors_at(DAY - 20, 3 * DAY + 30)))
+    assert rows_of(job.read(spark), "episode_start", "episode_end", "error_count") == [
+        (at(DAY - 50), at(DAY + 10), 3),
+        (at(3 * DAY), at(3 * DAY + 30), 2),
+    ]
+
+
+def test_a_late_alert_is_followed_over_midnight_and_no_further(spark, tmp_path):
+    def alerts_at(*seconds):
+        return [request(0, second) for second in seconds for _ in range(2)]
+
+    job, inbox = findings.AlertCooldown(str(tmp_path / "job")), Inbox(spark, tmp_path / "inbox", HTTP_REQUESTS)
+    job.catch_up(inbox.deliver(alerts_at(DAY - 70, DAY - 30, DAY + 10, DAY + 50, 2 * DAY + 500, 3 * DAY + 500)))
+    with unreadable(tmp_path / "job" / "decisions" / "log_day=2025-04-01"):
+        job.catch_up(inbox.deliver(alerts_at(DAY - 100, 3 * DAY + 555)))
+    expected = [(DAY - 100, 1), (DAY - 30, 1), (DAY + 50, 0), (2 * DAY + 500, 0), (3 * DAY + 500, 1)]
+    assert rows_of(job.read(spark), "window_start", "held_back") == [(at(start), held) for start, held in expected]
+
+
+def test_earlier_silences_are_read_only_for_a_late_message(spark, tmp_path):
+    def arrivals(*seconds, partition=0):
+        return [message(0, second, None, partition) for second in seconds]
+
+    job, inbox = findings.SilentPartitions(str(tmp_path / "job")), Inbox(spark, tmp_path / "inbox")
+    job.catch_up(inbox.deliver(arrivals(0, 900, 2_700) + arrivals(1_000, partition=1)))
+    with unreadable(tmp_path / "job" / "silences"):
+        job.catch_up(inbox.deliver(arrivals(3_601) + arrivals(3_000, partition=1)))
+    closed = [(0, at(2_700), at(3_601)), (1, at(1_000), at(3_000))]
+    assert rows_of(job.read(spark)) == [(0, at(900), at(2_700)), *closed]
+    assert rows_of(job.run(inbox.deliver(arrivals(1_800, 3_901)))) == [*closed, (1, at(3_000), None)]
+
+
+def test_a_small_batch_leaves_a_large_day_as_it_is_until_enough_changes_wait(spark, tmp_path):
+    table = replace(upserts.DailyMetrics(str(tmp_path)).table, max_waiting=3)
+
+    def add(batch_id, clients):
+        counts = "'ip' AS dimension", "sha1(string(id)) AS subject", "1L AS request_count", "0L AS error_count"
+        table.merge(spark.range(clients).selectExpr(*counts, "DATE '2025-03-30' AS log_day"), batch_id)
+        assert table.read(spark).agg(F.sum("request_count"), F.count("*")).first() == (5_000 + 2 * batch_id, 5_000)
+        return sorted((tmp_path / "table").rglob("*.parquet"))
+
+    compacted = add(0, 5_000)
+    assert add(1, 2) == add(2, 2) == compacted != add(3, 2)
+    add(4, 2)
+    add(4, 2)
