@@ -79,9 +79,14 @@ def test_kafka_records_become_messages(spark):
     assert rows_of(topic_errors(messages), "partition_id", "msg_offset", "broker_ts", "status") == [(3, 7, at(1), 404)]
 
 
-def test_the_socket_source_is_a_stream_of_lines(spark):
-    lines = read_socket(spark)
+@pytest.mark.parametrize(
+    "address, host, port", [((), "localhost", "9999"), (("feed.invalid", 1234), "feed.invalid", "1234")]
+)
+def test_the_socket_source_is_a_stream_of_lines_from_its_address(spark, address, host, port):
+    lines = read_socket(spark, *address)
+    options = lines._jdf.queryExecution().analyzed().collectLeaves().head().extraOptions()
     assert lines.isStreaming and lines.dtypes == [("line", "string")]
+    assert (options.get("host"), options.get("port")) == (host, port)
 
 
 def test_text_files_are_read_at_any_depth_with_bad_bytes_replaced(spark, tmp_path):
