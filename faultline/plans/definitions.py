@@ -28,10 +28,12 @@ def all_jobs() -> dict[str, Job]:
 def sql_definition(job: Job) -> str | None:
     """One DuckDB statement over the tables that gives the job's result; None if SQL cannot state it.
 
-    The job's own file may use the named subqueries of ``parsed_lines.sql``.
+    The file of a job of this package may use the named subqueries of ``parsed_lines.sql``.
     """
     own = resources.files(job.__module__) / f"{job.__name__}.sql"
     if not own.is_file():
         return None
+    if not job.__module__.startswith(__package__):
+        return own.read_text(encoding="utf-8")
     shared = resources.files(__package__) / "parsed_lines.sql"
     return f"{shared.read_text(encoding='utf-8')}SELECT * FROM (\n{own.read_text(encoding='utf-8')})"
