@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from faultline.functions import log_lines
 from faultline.functions.clock import MICROS_PER_SECOND, MINUTE, bucket_number, floor_to, utc_day
 from faultline.functions.http import MIN_ERROR_STATUS
-from faultline.operators.ordered import exact_percentiles, merge_spans, with_preceding
-from faultline.operators.parsing import classify_messages, topic_requests
-from faultline.operators.scaling import materialize
+from faultline.operators.ordered import exact_percentiles, merge_spans, with_preceding, with_preceding
+from faultline.operators.parsing import classify_messages, parse_requests, topic_requests
+from faultline.operators.scaling import materialize, skew_safe_join, with_balanced_blocks
 from faultline.operators.selection import having
 
 MESSAGE_KEY = ("partition_id", "msg_offset")
@@ -107,12 +107,44 @@ def parser_outcomes(messages: DataFrame) -> DataFrame:
     )
 
 
+def delivered_lines(messages: DataFrame, *columns: str) -> DataFrame:
+    """Each message with a payload once: its key, the given columns, and its ``line`` without the line ending."""
+    text = log_lines.without_line_ending(log_lines.payload_text(F.col("payload")))
+    return having(messages, "payload").select(*MESSAGE_KEY, *columns, text.alias("line")).distinct()
+
+
+def host_faults(archive: DataFrame, messages: DataFrame, *, min_messages: int = 5, late_seconds: int = 10) -> DataFrame:
+    """The runs of a host's messages that arrive before their line time or over ``late_seconds`` after it.
+
+    A message is traced through the archive, if just one host wrote its line. A ``stalled`` host sends its backlog
+    at once, so arrivals lie closer together than lags; a ``wrong_clock`` keeps the lag steady instead.
+    """
+    host, order = F.substring_index("file_name", "/", 1), ("log_ts", *MESSAGE_KEY)
+    writers = archive.groupBy("line").agg(F.min(host).alias("host"), F.max(host).alias("last_host"))
+    traced = skew_safe_join(delivered_lines(messages, "broker_ts"), writers.where("host = last_host"), ["line"])
+    lag = (F.unix_micros("broker_ts") - F.unix_micros("log_ts")).alias("lag")
+    timed = parse_requests(traced, timed=True).select("host", *order, "broker_ts", lag)
+
+    on_time = F.col("lag").between(0, late_seconds * MICROS_PER_SECOND)
+    blocks = with_balanced_blocks(materialize(timed), ["host", *order], "block")
+    last_on_time = F.when(on_time, F.struct(*order))
+    runs = with_preceding(blocks, "run", F.max, last_on_time, keys=["host"], order=order, block=F.col("block"))
+    arrivals = F.unix_micros(F.max("broker_ts")) - F.unix_micros(F.min("broker_ts"))
+    faults = runs.where(~on_time).groupBy("host", "run").agg(
+        F.min("log_ts").alias("fault_start"),
+        F.max("log_ts").alias("fault_end"),
+        F.count("*").alias("message_count"),
+        F.call_function("div", floor_to(F.min("lag"), 1_000), F.lit(1_000)).alias("min_lag_ms"),
+        F.call_function("div", floor_to(F.max("lag"), 1_000), F.lit(1_000)).alias("max_lag_ms"),
+        F.when(arrivals < F.max("lag") - F.min("lag"), "stalled").otherwise("wrong_clock").alias("cause"),
+    )
+    return faults.where(F.col("message_count") >= min_messages).drop("run")
+
+
 def reconcile(archive: DataFrame, messages: DataFrame) -> DataFrame:
     """The lines that the archive and the topic hold a different number of times. A redelivery counts once."""
-    text = log_lines.without_line_ending(log_lines.payload_text(F.col("payload")))
-    delivered = having(messages, "payload").select(*MESSAGE_KEY, text.alias("line")).distinct()
     sides = archive.select("line", F.lit(True).alias("archived")).unionByName(
-        delivered.select("line", F.lit(False).alias("archived"))
+        delivered_lines(messages).select("line", F.lit(False).alias("archived"))
     )
     counts = sides.groupBy("line").agg(
         F.count_if("archived").alias("archive_count"), F.count_if(~F.col("archived")).alias("topic_count")

@@ -8,12 +8,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultline.functions.alert_lines import alert_line
 from faultline.functions.clock import utc_day
 from faultline.functions.http import MIN_ERROR_STATUS
-from faultline.operators import alert_history, alert_rules, alerts, folding, parsing, summaries
-from faultline.operators.scaling import cached, materialize
-from faultline.sinks.partitions import read_or_empty, replace_partitions
-from faultline.sinks.text import read_written_lines, replace_alert_days, write_files_in_order
+from faultline.operators import alert_history, alert_rules, alerts, delivery, folding, parsing, summaries
+from faultline.operators.scaling import Stages, cached, materialize, skew_safe_join
+from faultline.sinks.partitions import BATCH_ID, read_or_empty, replace_partitions
+from faultline.sinks.text import AlertFiles, read_written_lines, replace_alert_days, write_files_in_order
+from faultline.sources import folders
+from faultline.sources.topics import FolderTopic
 
 logger = logging.getLogger(__name__)
 
@@ -71,6 +74,33 @@ def apply_rules(requests: DataFrame, rules: DataFrame, report: str) -> DataFrame
     return alert_rules.evaluate_rules(requests, rules)
 
 
+def recover_lost(archive: DataFrame, messages: DataFrame, resend_to: FolderTopic, alert_files: AlertFiles) -> DataFrame:
+    """Resend the archived lines that no message holds, and raise the alerts that were missed without them.
+
+    Returns all alerts by line time, with their ``recovered_errors`` and whether each ``was_missed``. A resent message
+    carries its ``line_id``, and written alert lines are looked up, so that running again adds only what is new.
+    """
+    spark = archive.sparkSession
+    folders.make_folder(spark, resend_to.path)
+    with Stages() as stages:
+        delivered = stages.materialize(delivery.delivered_lines(messages).select("line"))
+        lost = skew_safe_join(archive.select("line_id", "line"), delivered.distinct(), ["line"], "left_anti")
+        resend_to.publish(lost.join(resend_to.read(spark, "line_id long"), "line_id", "left_anti"))
+
+        resent = parsing.decode_payloads(resend_to.read(spark)).select("line", F.lit(True).alias("resent"))
+        lines = delivered.withColumn("resent", F.lit(False)).union(resent)
+        errors = parsing.parse_requests(lines, min_status=MIN_ERROR_STATUS, timed=True)
+        recovered = F.sum(F.when(F.col("resent"), F.col("copies")).otherwise(0)).alias("recovered_errors")
+        raised = alerts.above_threshold(alerts.windowed_counts(errors, extra=[recovered]))
+        was_missed = F.col("error_count") - F.col("recovered_errors") <= alerts.THRESHOLD
+        raised = materialize(raised.drop("window_end").withColumn("was_missed", was_missed))
+
+        written = alert_files.read(spark)
+        new = stages.materialize(raised.where("was_missed").join(written, alert_line() == F.col("line"), "left_anti"))
+        alert_files.write(new, written.agg(F.coalesce(F.max(BATCH_ID) + 1, F.lit(0))).first()[0])
+    return raised
+
+
 def _store(rows: DataFrame, path: str, partition: str) -> DataFrame:
     """Replace the rows' partitions in a table, and read the whole table back."""
     replace_partitions(rows, path, [partition])

@@ -6,7 +6,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultline.operators import abuse, clients, clustering, scanners, scoring
+from faultline.operators import abuse, clients, clustering, funnel, scanners, scoring
 from faultline.operators.parsing import parse_requests
 from faultline.sources.tables import ARCHIVED_LINES, CLIENT_LABELS, HTTP_REQUESTS
 
@@ -61,3 +61,8 @@ def client_behaviour_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each client and hour by how rare its behaviour is, to catch abuse that no rule or label describes."""
     return scoring.score_anomalies(HTTP_REQUESTS.read(spark, data_dir))
+
+
+def checkout_funnel_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow visits from article to finished order, and count each day how many an error stopped at each stage."""
+    return funnel.funnel_losses(HTTP_REQUESTS.read(spark, data_dir))

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from faultline.operators import delivery, templates
+from faultline.plans import batch_jobs
+from faultline.sinks.text import AlertFiles
 from faultline.sources.folders import new_work_folder
 from faultline.sources.tables import ARCHIVED_LINES, TOPIC_MESSAGES
+from faultline.sources.topics import FolderTopic
 from faultline.streaming.findings import SilentPartitions
 
 
@@ -38,3 +41,15 @@ def rejected_line_templates(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_archive_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the publishers' archive with the topic, to find lines lost, doubled or damaged on the way."""
     return delivery.reconcile(ARCHIVED_LINES.read(spark, data_dir), TOPIC_MESSAGES.read(spark, data_dir))
+
+
+def host_delivery_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace messages to their host through the archive, and tell a stalled host from one with a wrong clock."""
+    return delivery.host_faults(ARCHIVED_LINES.read(spark, data_dir), TOPIC_MESSAGES.read(spark, data_dir))
+
+
+def recover_lost_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resend from the archive the lines that the topic lost, and raise the alerts that were missed without them."""
+    archive, messages = ARCHIVED_LINES.read(spark, data_dir), TOPIC_MESSAGES.read(spark, data_dir)
+    folder = new_work_folder(spark, "recovery")
+    return batch_jobs.recover_lost(archive, messages, FolderTopic(f"{folder}/topic"), AlertFiles(f"{folder}/alerts"))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from faultline.operators import abuse, alerts, budget, forecast, parsing
-from faultline.plans import pages
-from faultline.sources.tables import TOPIC_MESSAGES
+from faultline.operators import abuse, alerts, budget, delivery, forecast, funnel, parsing
+from faultline.plans import batch_jobs, pages
+from faultline.sinks.text import AlertFiles
+from faultline.sources.tables import ARCHIVED_LINES, TOPIC_MESSAGES
+from faultline.sources.topics import FolderTopic
 from tests.builders import as_marker, at, combined, frame, message, request, requests_frame, write_tables
 from tests.support import assert_same_rows, rows_of
 
@@ -63,3 +65,56 @@ def test_a_flood_is_what_exceeds_the_burst_and_its_refill(spark):
     sent = [(ip, second) for ip, own in seconds.items() for second in own]
     rows = [request(number, second, ip=ip) for number, (ip, second) in enumerate(sent)]
     assert rows_of(abuse.find_floods(requests_frame(spark, rows + rows[:3]))) == [("flooding", 26, 2, at(899), at(901))]
+
+
+def archive_of(spark, lines_by_host):
+    rows = [(host, line) for host, lines in lines_by_host.items() for line in lines]
+    named = ({"line_id": n, "file_name": f"{host}/2025-03-30.log", "line": line} for n, (host, line) in enumerate(rows))
+    return frame(spark, ARCHIVED_LINES, named)
+
+
+def test_a_backlog_is_a_stall_and_a_steady_lag_a_wrong_clock(spark):
+    arrivals = {
+        "web1": [10, 100, 100, 100, 100, 100, 6, 100, 100, 100, 100],
+        "web2": [second - 0.0005 for second in range(5)],
+    }
+    lines = {host: [combined(second, url=f"/{host}") for second in range(len(own))] for host, own in arrivals.items()}
+    sent = [(arrival, line) for host, own in arrivals.items() for arrival, line in zip(own, lines[host])]
+    messages = [message(offset, arrival, f"{line}\n") for offset, (arrival, line) in enumerate(sent)]
+    messages += [message(90, 3, combined(3)), messages[8]]
+    archive = archive_of(spark, {host: [*own, combined(3)] for host, own in lines.items()})
+    assert rows_of(delivery.host_faults(archive, frame(spark, TOPIC_MESSAGES, messages))) == [
+        ("web1", at(1), at(5), 5, 95_000, 99_000, "stalled"),
+        ("web2", at(0), at(4), 5, -1, -1, "wrong_clock"),
+    ]
+
+
+def test_lost_lines_are_resent_and_their_alerts_raised_once(spark, tmp_path, capsys):
+    arrived = [combined(0), combined(10), combined(11)]
+    lost = [combined(4), as_marker(combined(12), 3), combined(20), "noise", "noise"]
+    messages = [message(offset, 0, f"{line}\r\n") for offset, line in enumerate(arrived)]
+    archive, messages = archive_of(spark, {"web1": arrived + lost}), frame(spark, TOPIC_MESSAGES, messages * 2)
+    topic, files = FolderTopic(str(tmp_path / "topic")), AlertFiles(str(tmp_path / "alerts"))
+    for _ in range(2):
+        assert rows_of(batch_jobs.recover_lost(archive, messages, topic, files)) == [
+            (at(0), "/a", "10.0.0.1", 2, 1, True),
+            (at(10), "/a", "10.0.0.1", 5, 3, False),
+        ]
+    line = "[2025-03-30 00:00:00] ALERTE: 2 erreurs pour /a par 10.0.0.1"
+    assert rows_of(topic.read(spark), "payload") == sorted((text.encode(),) for text in lost)
+    assert rows_of(files.read(spark), "line") == [(line,)] and capsys.readouterr().out.splitlines() == [line]
+
+
+def test_a_funnel_counts_stages_in_order_within_a_visit(spark):
+    visits = {
+        "buys": [(0, "/article/1?x", 200), (1, "/basket", 500), (1, "/basket", 302), (1_801, "/pay", 200)],
+        "blocked": [(0, "/basket", 200), (1, "/article/2", 200), (2, "/basket", 400), (3, "/pay", 200)],
+        "returns": [(DAY - 1, "/article/3", 200), (DAY + 1_800, "/basket", 200), (DAY + 1_801, "/Article/4", 200)],
+    }
+    sent = [(ip, *step) for ip, steps in visits.items() for step in steps]
+    rows = [request(number, second, status, ip=ip, url=url) for number, (ip, second, url, status) in enumerate(sent)]
+    first, second = at(0).date(), at(DAY).date()
+    assert rows_of(funnel.funnel_losses(requests_frame(spark, rows + rows[:2]))) == [
+        *((first, *counts) for counts in [(1, 3, 3, 0), (2, 3, 1, 1), (3, 1, 1, 0), (4, 1, 0, 0)]),
+        *((second, *counts) for counts in [(1, 1, 0, 0), (2, 0, 0, 0), (3, 0, 0, 0), (4, 0, 0, 0)]),
+    ]
