@@ -22,6 +22,9 @@ COORDINATES = ("not_found_share", "denied_share", "server_error_share", "url_var
 # the rows cannot change a sum.
 _COORDINATE_UNIT, _DISTANCE_UNIT = 2.0**-30, 2.0**-40
 
+# Runs are compared once a step moves no more than this share of the clients.
+_ROUGHLY_SETTLED = 0.03
+
 
 def client_points(requests: DataFrame) -> DataFrame:
     """Each client's ``request_count`` and its four :data:`COORDINATES`, all between 0 and 1."""
@@ -50,20 +53,16 @@ def group_points(
     """Add a ``group_id`` to rows with the :data:`COORDINATES`, whatever their order and partitioning.
 
     One k-means run often ends in a poor local optimum, and MLlib's start depends on the partitioning. So several
-    ``runs`` start from centres drawn by hashes and share each pass over the points, and the best one is kept. A run
-    goes on until at most ``unsettled_share`` of the clients lie nearer to another group's mean than to their own.
+    ``runs`` start from centres drawn by hashes and share each pass over the points, until their errors can be compared.
+    The best goes on until at most ``unsettled_share`` of the rows lie nearer to another group's mean than their own.
     """
     with Stages() as stages:
         distinct = stages.materialize(points.groupBy(*COORDINATES).agg(F.count("*").alias("clients")))
         starts = _seeds(distinct, groups, runs, seed)
         if not starts.size:
             return points.withColumn("group_id", F.lit(0))
-        settled, steps = [], _lloyd_steps(distinct, starts, starts)
-        while steps:
-            following = _lloyd_steps(distinct, [step.means for step in steps], [step.centres for step in steps])
-            settled += [step for step, after in zip(steps, following) if after.moved_share <= unsettled_share]
-            steps = [after for after in following if after.moved_share > unsettled_share]
-    best = min(settled, key=lambda step: step.error).centres
+        leader = _best_settled(distinct, _lloyd_steps(distinct, starts, starts), max(_ROUGHLY_SETTLED, unsettled_share))
+        best = _best_settled(distinct, [leader], unsettled_share).centres
     return points.withColumn("group_id", _nearest(best[np.lexsort(best.T)]))
 
 
@@ -77,6 +76,16 @@ class _Step:
     moved_share: float
 
 
+def _best_settled(points: DataFrame, steps: Sequence[_Step], unsettled_share: float) -> _Step:
+    """Follow each run until its next step would move at most that share of the clients, and return the best."""
+    settled = []
+    while steps:
+        following = _lloyd_steps(points, [step.means for step in steps], [step.centres for step in steps])
+        settled += [step for step, after in zip(steps, following) if after.moved_share <= unsettled_share]
+        steps = [after for after in following if after.moved_share > unsettled_share]
+    return min(settled, key=lambda step: step.error)
+
+
 def _seeds(points: DataFrame, groups: int, runs: int, seed: int) -> np.ndarray:
     """k-means++ for all runs at once. The point that wins a race of exponential lots is a weighted draw."""
     seeds = np.zeros((runs, 0, len(COORDINATES)))
