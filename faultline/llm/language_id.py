@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from faultline.llm.blocks import block_column, offsets_of, text_bytes
 from faultline.llm.columns import whole_text, with_fields
-from faultline.operators.scaling import materialize, skew_safe_join
+from faultline.llm.sampling import cuts_per_group
+from faultline.operators.scaling import skew_safe_join
 
 UNDETERMINED = "und"
 
@@ -128,15 +129,12 @@ def fit_languages(
     labelled = labelled.where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     ).withColumn("lot", F.xxhash64("text"))
-    by_lot = Window.partitionBy("lang").orderBy("lot")
-    lowest = labelled.select(
-        "lang", "lot", F.dense_rank().over(by_lot).alias("place")
-    ).where(F.col("place") <= max_documents)
-    cuts = materialize(lowest.groupBy("lang").agg(F.max("lot").alias("cut")).repartition(1))
+    cuts = cuts_per_group(labelled, "lang", "lot", max_documents)
     sampled = skew_safe_join(labelled, cuts, ["lang"]).where(F.col("lot") <= F.col("cut"))
 
     passages = sampled.select("lang", F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("passage"))
     passages = passages.where(F.col("passage").rlike(r"\p{L}")).withColumn("lot", F.xxhash64("passage")).distinct()
+    by_lot = Window.partitionBy("lang").orderBy("lot")
     chosen = passages.withColumn("place", F.row_number().over(by_lot)).where(F.col("place") <= max_passages)
 
     def build(own: pa.Table) -> pa.Table:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultline.operators.scaling import Stages, materialize, skew_safe_join
+
 
 def bounded_sample(rows: DataFrame, key: Column | str, max_rows: int) -> DataFrame:
     """All rows if they are at most ``max_rows``, else at most that many: those whose ``key`` hashes lowest.
@@ -18,3 +20,20 @@ def bounded_sample(rows: DataFrame, key: Column | str, max_rows: int) -> DataFra
     hopeful = rows.select(lot.alias("lot")).where(F.col("lot") < (2 * max_rows + 100) / total)
     count, highest = hopeful.orderBy("lot").limit(max_rows + 1).agg(F.count("*"), F.max("lot")).first()
     return rows.where(lot < (highest if count > max_rows else (2 * max_rows + 100) / total))
+
+
+def cuts_per_group(rows: DataFrame, group: str, lot: str, max_lots: int) -> DataFrame:
+    """(group, cut), stored: at most ``max_lots`` distinct 64-bit hashes of the column ``lot`` lie at or below the cut.
+
+    Hashes are spread evenly, so a group's size tells how low its lowest ones are. Only those are ranked, about
+    twice ``max_lots`` of them, however large the group is.
+    """
+    with Stages() as stages:
+        lots = stages.materialize(rows.select(group, lot).distinct())
+        sizes = stages.materialize(lots.groupBy(group).agg(F.count("*").alias("size")).repartition(1))
+        hopeful = skew_safe_join(lots, sizes, [group]).where(
+            F.col(lot) / float(2**64) + 0.5 <= (2 * max_lots + 100) / F.col("size")
+        )
+        ranked = hopeful.withColumn("place", F.row_number().over(Window.partitionBy(group).orderBy(lot)))
+        cuts = ranked.where(F.col("place") <= max_lots).groupBy(group).agg(F.max(lot).alias("cut"))
+        return materialize(cuts.repartition(1))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultline.llm import language_id
+from faultline.llm.sampling import cuts_per_group
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 # The first two use the same letters, so only their order tells them apart.
@@ -78,3 +79,12 @@ def test_without_training_rows_every_text_is_undetermined(spark):
         language_id.identify_language(documents(spark, ["words"]), model), "lang_pred", "score"
     ) == [("und", 0.0)]
     assert language_id.identify_language(documents(spark, []), model).count() == 0
+
+
+def test_each_language_is_cut_at_its_lowest_distinct_hashes(spark):
+    number = F.col("id")
+    lang = F.when(number < 7, "rare").when(number < 3000, "copied").otherwise("common")
+    lot = F.xxhash64(F.when(lang == "copied", number % 80).otherwise(number))
+    rows = spark.range(20_000, numPartitions=5).select(lang.alias("lang"), lot.alias("lot"))
+    lots = rows.groupBy("lang").agg(F.collect_set("lot")).collect()
+    assert dict(cuts_per_group(rows, "lang", "lot", 50).collect()) == {name: sorted(own)[:50][-1] for name, own in lots}
