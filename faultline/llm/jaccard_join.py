@@ -90,13 +90,14 @@ def drop_near_duplicates(
     """
     members = group_similar(documents, similarity, id_column, text).members
     identities = members.groupBy(*_ROW).agg(F.any_value("is_first").alias("is_first"), F.count("*").alias("copies"))
-    special = materialize(identities.where(~F.col("is_first") | (F.col("copies") > 1)))
+    special = broadcast_if_few(materialize(identities.where(~F.col("is_first") | (F.col("copies") > 1))))
     keyed = documents.select(
         F.struct("*").alias("row"), F.col(id_column).alias("doc_id"), F.xxhash64(whole_text(text)).alias("text_hash")
     )
-    kept = skew_safe_join(keyed, broadcast_if_few(special).where(~F.col("is_first")), _ROW, "left_anti")
-    if not special.where("is_first").isEmpty():
-        kept = kept.dropDuplicates(_ROW)
+    kept, repeated = skew_safe_join(keyed, special, _ROW, "left_anti"), special.where("is_first")
+    if not repeated.isEmpty():
+        # Repeated rows are thinned out on their own, so that a few of them do not make all texts move.
+        kept = kept.union(skew_safe_join(keyed, repeated, _ROW, "left_semi").dropDuplicates(_ROW))
     return kept.select("row.*")
 
 
@@ -314,9 +315,8 @@ def _pairs_across_groups(probes: DataFrame, crowds: DataFrame, similarity: Simil
     )
     outside = F.col("group") != F.col("largest")
     own = F.struct("set_id", "group", "size", "left", outside.alias("outside"))
-    seekers, holders = entries.where(outside).select(
-        "shingle", own.alias("a")
-    ), entries.select("shingle", own.alias("b"))
+    seekers = entries.where(outside).select("shingle", own.alias("a"))
+    holders = entries.select("shingle", own.alias("b"))
     met = skew_safe_join(seekers, holders, ["shingle"]).where(
         _can_overlap(F.least("a.left", "b.left"), F.col("a.size") + F.col("b.size"), similarity)
         & (F.col("a.group") != F.col("b.group"))

@@ -62,3 +62,17 @@ def duckdb_over_corpus(data_dir: str) -> duckdb.DuckDBPyConnection:
         files = f"{path}/*.parquet" if os.path.isdir(path) else path
         connection.execute(f"CREATE VIEW {table.name} AS SELECT * FROM read_parquet('{files}')")
     return connection
+
+
+def rows_shuffled(collected: DataFrame) -> int:
+    """How many rows went through shuffles when this frame was collected."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(i)) for i in range(node.children().size()))
+
+    return below(collected._jdf.queryExecution().executedPlan())

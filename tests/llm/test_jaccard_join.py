@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from faultline.llm import jaccard_join
 from faultline.llm.parity_sketch import SPARE_KEY_DIVISOR, Similarity, band_of, parity_bits
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, rows_shuffled
 from tests.support import rows_of
 
 
@@ -108,3 +108,11 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert jaccard_join.drop_near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_a_repeated_row_does_not_make_the_other_texts_move(spark):
+    draw = random.Random(21)
+    frame = documents(spark, [" ".join(prose(draw, 30)) for _ in range(200)])
+    kept = jaccard_join.drop_near_duplicates(frame.union(frame.where("doc_id = 7")))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(200))
+    assert 1 <= rows_shuffled(kept) <= 2
