@@ -67,3 +67,21 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 
 def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+
+
+def places_in(lengths: np.ndarray) -> np.ndarray:
+    """For each element of several consecutive runs, its place within its run."""
+    offsets = offsets_of(lengths)
+    return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
+
+
+def members_of(offsets: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all elements of the ``chosen`` runs, one run after another, and the lengths of these runs."""
+    lengths = np.diff(offsets)[chosen]
+    starts = offsets_of(lengths)
+    return np.arange(starts[-1]) + np.repeat(offsets[chosen] - starts[:-1], lengths), lengths
+
+
+def sums_of(offsets: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The sum of the integers in each run."""
+    return np.diff(offsets_of(values)[offsets])

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import bpe, chat_format, exact_search, graph_search, jaccard_join, language_id, mixing
-from faultline.llm import secret_scan, token_counts, toxicity
+from faultline.llm import bpe, chat_format, divergence, exact_search, graph_search, jaccard_join, language_id, mixing
+from faultline.llm import secret_scan, substring_dedup, token_alignment, token_counts, toxicity
 from faultline.llm.columns import fold_of
 from faultline.llm.tables import CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS
 from faultline.llm.words import tokenizer_file
@@ -14,6 +14,7 @@ from faultline.operators.scaling import materialize
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 # The mix keeps half of the tokens, and flattens the shares of sources most and those of topics least.
 KEEP_SHARE = 0.5
@@ -124,3 +125,25 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out = DOCUMENTS.read(spark, data_dir), fold_of("doc_id", 4) == 2
     identified = language_id.identify_language(documents, language_id.fit_languages(documents.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 200 bytes that occur again, with a digest of the rest."""
+    cleaned = substring_dedup.remove_repeats(DOCUMENTS.read(spark, data_dir).select("doc_id", "text"))
+    n_spans = F.size("repeats").cast("long").alias("n_spans")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual its links are in the whole corpus."""
+    documents = DOCUMENTS.read(spark, data_dir)
+    pair = token_alignment.TokenizerPair.read(tokenizer_file(BYTE_VOCABULARY), tokenizer_file(PIECE_VOCABULARY))
+    sizes = ["n_a", "n_b", "n_groups", "n_links"]
+    aligned = token_alignment.align(documents, pair, [*sizes, "groups"], token_alignment.count_links(documents, pair))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.select("doc_id", *sizes, "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words are from those of the other sources of its language, and its 200 most overused."""
+    return divergence.audit_sources(DOCUMENTS.read(spark, data_dir))

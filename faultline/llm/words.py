@@ -27,7 +27,8 @@ _VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *(b for b in range(0xC2,
 _LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _STOP = np.isin(np.arange(256), list(b",.\n"))
 
-_PROBE = "It's 12 o'clock,said  Ünal.\n\n  Go\non... (a,b.c) \t x  y ́ end "
+# A text with every kind of cut, on which a tokenizer is tried.
+PROBE = "It's 12 o'clock,said  Ünal.\n\n  Go\non... (a,b.c) \t x  y ́ end "
 
 
 @dataclass(frozen=True)
@@ -39,14 +40,20 @@ class Words:
     bounds: np.ndarray
 
 
-def cut_into_words(texts: pa.StringArray) -> Words:
-    """Cut texts without nulls into words, which give the texts again when they are joined."""
+def cut_into_words(texts: pa.StringArray, bridged: np.ndarray | None = None) -> Words:
+    """Cut texts without nulls into words, which give the texts again when they are joined.
+
+    No cut is made between the bytes ``x`` and ``y`` if ``bridged[x, y]``.
+    """
     data, offsets = text_bytes(texts)
     starts = np.zeros(len(data) + 1, bool)
     starts[offsets] = True
     cuts = starts.copy()
     cuts[:-2] |= (data[:-1] == ord(" ")) & _VISIBLE[data[1:]] & ~starts[1:-1]
     cuts[1:-1] |= _LETTER[data[:-1]] & _STOP[data[1:]]
+    if bridged is not None:
+        inner = np.flatnonzero(cuts & ~starts)
+        cuts[inner] = ~bridged[data[inner - 1], data[inner]]
     edges = np.flatnonzero(cuts).astype(np.int32)
     words = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data)).dictionary_encode()
     return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(edges, offsets))
@@ -65,7 +72,7 @@ def read_tokenizer(path: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    probe = _PROBE + "".join(f"{token.content} a " for token in tokenizer.get_added_tokens_decoder().values())
+    probe = PROBE + "".join(f"{token.content} a " for token in tokenizer.get_added_tokens_decoder().values())
     words = cut_into_words(pa.array([probe]))
     pieces = [tokenizer.encode(word, add_special_tokens=False).ids for word in words.distinct.to_pylist()]
     if [token for i in words.index for token in pieces[i]] != tokenizer.encode(probe, add_special_tokens=False).ids:

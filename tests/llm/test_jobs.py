@@ -33,7 +33,7 @@ def texts(spark, stored):
     return by_id(DOCUMENTS.read(spark, stored), "text")
 
 
-@pytest.mark.parametrize("job", [jobs.exact_neighbours, jobs.near_duplicate_groups])
+@pytest.mark.parametrize("job", [jobs.exact_neighbours, jobs.near_duplicate_groups, jobs.source_divergence])
 def test_a_job_matches_its_sql(spark, stored, job):
     sql = (resources.files(jobs) / f"{job.__name__}.sql").read_text(encoding="utf-8")
     assert_same_rows(job(spark, stored).collect(), duckdb_over_corpus(stored).sql(sql).fetchall())
