@@ -89,7 +89,8 @@ def test_sparse_products_equal_dense_ones():
 def test_all_fields_of_odd_texts_in_several_blocks(spark, pair, monkeypatch):
     monkeypatch.setattr(token_alignment, "BLOCK_BYTES", 1_000)
     draw = random.Random(5)
-    parts = [*"  \n\t\r,.'\"-_/é日😀\xa0　", "the", "ing", "'s", "It", "12", "<s>", "</s>", "<unk>", "<0x41>", "..."]
+    parts = [*"  \n\t\r,.'\"-_/é日😀\xa0　", "the", "ing", "'s", "It", "12"]
+    parts += ["<s>", "</s>", "<unk>", "<0x41>", "..."]
     texts = [*ODD_TEXTS, "a ▁ b", *("".join(draw.choices(parts, k=draw.randint(1, 30))) for _ in range(600))]
     docs, names = documents(spark, texts), [*FIELDS, "n_best", "count_sum"]
     expected = [tuple(row[name] for name in names) for row in by_loops(texts)]
