@@ -36,13 +36,21 @@ def plus_seconds(time: Column | str, seconds: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + seconds * MICROS_PER_SECOND)
 
 
+def interval_micros(interval: str) -> Column:
+    """The length of an interval that is written as for a watermark, such as ``1 hour``."""
+    return F.timestamp_diff("MICROSECOND", _epoch(), _epoch() + F.lit(interval).cast("interval"))
+
+
 def utc_text(time: Column | str) -> Column:
     """An instant as ``yyyy-MM-dd HH:mm:ss`` in UTC, cut to seconds."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_add("SECOND", F.unix_seconds(time), epoch).cast("string")
+    return F.timestamp_add("SECOND", F.unix_seconds(time), _epoch()).cast("string")
 
 
 def parse_utc_text(text: Column) -> Column:
     """Inverse of :func:`utc_text`; null for an impossible date or time."""
     instant = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
     return F.when(~text.startswith("0000"), instant)
+
+
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

@@ -40,17 +40,23 @@ def unwrap_repeats(lines: DataFrame, *, minus_one: bool = False) -> DataFrame:
     return unwrapped.withColumn("copies", copies).drop("_raw")
 
 
-def expand_copies(rows: DataFrame) -> DataFrame:
+def expand_markers(lines: DataFrame) -> DataFrame:
+    """Each line of a table unwrapped, once per copy. Only lines with a marker's words are unwrapped a second time."""
+    markers = lines.where(F.col(_LINE).contains(log_lines.REPEAT_WORDS))
+    return expand_copies(unwrap_repeats(lines), unwrap_repeats(markers))
+
+
+def expand_copies(rows: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """Give each row of a table as many times as its ``copies`` say, numbered by ``copy_no`` from 1.
 
     One marker may ask for two billion rows, so large counts are cut into chunks that are spread over the
-    cluster, while all other rows stay where they are. The rows are looked at twice for that; pass stored or
-    cached ones, whose statistics let the look for large counts skip nearly everything.
+    cluster, while all other rows stay where they are. That takes a second look at the rows, or at ``repeated``:
+    any part of them that is cheaper to find and holds all with several copies.
     """
     copies, first = F.col("copies"), F.col("_first")
     few = rows.where(copies <= COPIES_PER_CHUNK).withColumn("_first", F.lit(1))
     starts = F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_CHUNK)))
-    many = rows.where(copies > COPIES_PER_CHUNK).withColumn("_first", starts)
+    many = (rows if repeated is None else repeated).where(copies > COPIES_PER_CHUNK).withColumn("_first", starts)
     chunks = few.unionByName(many.repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))))
     last = first + F.least(copies - first, F.lit(COPIES_PER_CHUNK - 1))
     return chunks.withColumn("copy_no", F.explode(F.sequence(first, last))).drop("_first")
@@ -81,7 +87,12 @@ def parse_requests(lines: DataFrame, *, min_status: int = 0, timed: bool = False
     if min_status:
         wanted = (log_lines.status_digits(line) >= f"{min_status:03d}") & wanted
     requests = unwrap_repeats(lines, minus_one=minus_one).where(wanted).withColumns(log_lines.combined_fields(line))
-    return having(_computed_once(requests, "log_ts", F.col("log_ts")), "log_ts") if timed else requests
+    return having(with_line_time(requests), "log_ts") if timed else requests
+
+
+def with_line_time(requests: DataFrame) -> DataFrame:
+    """Parse ``log_ts`` now and once, however many filters use it."""
+    return _computed_once(requests, "log_ts", F.col("log_ts"))
 
 
 def topic_requests(messages: DataFrame, *, timed: bool = False) -> DataFrame:
@@ -94,6 +105,11 @@ def topic_errors(messages: DataFrame, *, timed: bool = False, minus_one: bool =
     return parse_requests(decode_payloads(messages), min_status=MIN_ERROR_STATUS, timed=timed, minus_one=minus_one)
 
 
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """Every topic message with its ``copies`` and the fields that :func:`parse_lines` gives its unwrapped line."""
+    return parse_lines(unwrap_repeats(decode_payloads(messages)))
+
+
 def parse_any_format(lines: DataFrame) -> DataFrame:
     """Tell for each line whether it ``is_request`` of either format, and give its fields in place of the line.
 

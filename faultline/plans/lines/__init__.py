@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from faultline.functions.http import is_error
 from faultline.operators import parsing, rendering
-from faultline.operators.scaling import materialize
 from faultline.plans import batch_jobs
 from faultline.sinks.text import append_lines
 from faultline.sources.folders import new_work_folder
@@ -43,8 +42,7 @@ def expand_repeat_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     ``kept_minus_one`` marks the rows that remain if a marker is read as N - 1 copies, but at least one.
     """
     archive = ARCHIVED_LINES.read(spark, data_dir).select("line_id", "line")
-    unwrapped = materialize(parsing.unwrap_repeats(archive))
-    restored = parsing.expand_copies(unwrapped).withColumnRenamed("copies", "repeat_count")
+    restored = parsing.expand_markers(archive).withColumnRenamed("copies", "repeat_count")
     kept = (F.col("copy_no") < F.col("repeat_count")) | (F.col("repeat_count") == 1)
     return restored.select("line_id", "copy_no", "repeat_count", kept.alias("kept_minus_one"), "line")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -40,12 +41,29 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder within one file system."""
+    """Rename a file or folder within one file system."""
     file_system, location = _locate(spark, source)
     if not file_system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
 
 
+def create_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new text file and its folders. Readers find it whole or not at all."""
+    folder, name = path.rsplit("/", 1)
+    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, path)
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """Create a folder for output that no other run uses, in the storage that all executors share."""
     path = _unused_path(spark, purpose)

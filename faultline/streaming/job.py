@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, fields
+from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,6 +15,10 @@ from faultline.session import streaming_defaults
 from faultline.sinks.partitions import no_rows
 from faultline.sources import folders
 from faultline.sources.replay import Replay
+from faultline.streaming.progress import ProgressRecorder, read_progress
+
+# The metadata of a job's field that may differ from one start to the next.
+CHANGEABLE = {"changeable": True}
 
 
 @dataclass(frozen=True)
@@ -21,6 +27,7 @@ class StreamJob(ABC):
 
     Starting a job again on the same folder resumes it. Batch numbers belong to the checkpoint, so a job
     refuses to start on output whose checkpoint is gone: it would write its new batches over the old ones.
+    It also refuses a checkpoint that was made with other settings, whose counts it would mix with its own.
     """
 
     folder: str
@@ -35,16 +42,19 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. Keywords such as ``processingTime="10 seconds"`` choose the trigger."""
-        self.claim_folder(stream.sparkSession)
-        with streaming_defaults(stream.sparkSession):
-            return start_query(self.writer(stream), self.path("checkpoint"), **trigger)
+        return self._start(stream, trigger)[0]
 
-    def catch_up(self, stream: DataFrame) -> StreamingQuery:
-        """Process all that the stream holds now, then stop."""
-        query = self.start(stream, availableNow=True)
+    def run_until_stopped(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        """Start or resume the job, and wait until it has ended and its last batch is on record."""
+        query, recorder = self._start(stream, trigger)
         query.awaitTermination()
+        recorder.await_last_report()
         return query
 
+    def catch_up(self, stream: DataFrame) -> StreamingQuery:
+        """Process all that the stream holds now, then stop."""
+        return self.run_until_stopped(stream, availableNow=True)
+
     def run(self, stream: DataFrame) -> DataFrame:
         """Catch up with the stream and return the result."""
         self.catch_up(stream)
@@ -56,6 +66,10 @@ class StreamJob(ABC):
             self.catch_up(stream)
         return self.read(replay.spark)
 
+    def progress(self, spark: SparkSession) -> DataFrame:
+        """For each batch so far, the rows read, the errors dropped and the size of Spark's state."""
+        return read_progress(spark, self.path("progress"))
+
     def path(self, name: str) -> str:
         """The path of one of the job's own subfolders."""
         return f"{self.folder}/{name}"
@@ -64,13 +78,39 @@ class StreamJob(ABC):
         """Whether the job has ever been started on its folder."""
         return folders.exists(spark, self.path("checkpoint/offsets"))
 
+    def settings(self) -> dict:
+        """The kind of job and all that shapes its state and results, as JSON values."""
+        fixed = (field.name for field in fields(self) if field.name != "folder" and field.metadata != CHANGEABLE)
+        own = {"job": type(self).__name__} | {name: getattr(self, name) for name in fixed}
+        return json.loads(json.dumps(own, default=lambda v: v.name.lower() if isinstance(v, Enum) else asdict(v)))
+
     def claim_folder(self, spark: SparkSession) -> None:
-        """Make sure that the folder is new, empty or holds this job's checkpoint."""
-        if folders.exists(spark, self.path("checkpoint")):
+        """Make sure that the folder is new, empty or holds a checkpoint of this job with these settings.
+
+        A checkpoint without recorded settings takes on the present ones.
+        """
+        record, own = self.path("checkpoint/settings.json"), self.settings()
+        if not folders.exists(spark, record):
+            if folders.matching(spark, self.path("*")) and not folders.exists(spark, self.path("checkpoint")):
+                raise ValueError(f"{self.folder} is not empty but has no checkpoint; choose a new folder")
+            folders.create_file(spark, record, json.dumps(own))
             return
-        if folders.matching(spark, self.path("*")):
-            raise ValueError(f"{self.folder} is not empty but has no checkpoint; choose a new folder")
-        folders.make_folder(spark, self.path("checkpoint"))
+        recorded = json.loads(folders.read_file(spark, record))
+        changes = [f"{key}={old!r} (now {own.get(key)!r})" for key, old in recorded.items() if own.get(key) != old]
+        if changes:
+            raise ValueError(f"{self.folder} was started with {', '.join(changes)}; keep that or choose a new folder")
+
+    def _start(self, stream: DataFrame, trigger: dict) -> tuple[StreamingQuery, ProgressRecorder]:
+        spark, writer = stream.sparkSession, self.writer(stream)
+        self.claim_folder(spark)
+        recorder = ProgressRecorder(spark, self.path("progress"), type(self).__name__)
+        recorder.attach()
+        try:
+            with streaming_defaults(spark):
+                return start_query(writer.queryName(recorder.query_name), self.path("checkpoint"), **trigger), recorder
+        except Exception:
+            recorder.detach()
+            raise
 
 
 def start_query(writer: DataStreamWriter, checkpoint: str, **trigger) -> StreamingQuery:

@@ -3,24 +3,24 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from faultline.functions.clock import plus_seconds
 from faultline.operators.alert_history import ALERT_KEY, alerts_in
 from faultline.operators.alerts import THRESHOLD, WINDOW_SECONDS, above_threshold, windowed_counts, with_processing_time
 from faultline.operators.bursts import BURST_SECONDS, BURST_THRESHOLD
 from faultline.operators.delivery import MESSAGE_KEY
 from faultline.operators.parsing import topic_errors
 from faultline.operators.scaling import first_sightings
+from faultline.operators.timeliness import on_line_time
 from faultline.sinks.change_log import ChangeLog
 from faultline.sinks.partitions import read_or_empty
 from faultline.sinks.text import AlertFiles
-from faultline.streaming.job import StreamJob, each_batch
+from faultline.streaming.job import CHANGEABLE, StreamJob, each_batch
 
 ALERT_SCHEMA = "window_start timestamp, window_end timestamp, url string, ip string, error_count long"
 
@@ -43,8 +43,9 @@ class AlertMonitor(StreamJob):
     """Writes an alert line in every batch that changes a window's count and leaves it above the threshold.
 
     Lines go to ``alerts/batch_id=N`` and, with ``echo``, to the console. Without ``lateness`` no error is dropped, and
-    state grows with the windows seen. On the processing clock nothing can be late, so old windows are
-    always forgotten. ``minus_one`` is passed on to ``unwrap_repeats``.
+    state grows with the windows seen. With it, the line clock keeps the errors that ``on_line_time`` finds timely, and
+    :meth:`progress` counts the others. On the processing clock nothing can be late, so old windows are always
+    forgotten. ``minus_one`` is passed on to ``unwrap_repeats``.
     """
 
     clock: Clock = Clock.ARRIVAL
@@ -52,19 +53,22 @@ class AlertMonitor(StreamJob):
     threshold: int = THRESHOLD
     lateness: str | None = None
     minus_one: bool = False
-    echo: bool = True
+    echo: bool = field(default=True, metadata=CHANGEABLE)
+    skew_seconds: int = 0
 
     @property
     def files(self) -> AlertFiles:
         return AlertFiles(self.path("alerts"), self.echo)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        errors = topic_errors(stream, timed=self.clock is Clock.LINE, minus_one=self.minus_one)
-        lateness = self.lateness
-        if self.clock is Clock.PROCESSING:
-            errors, lateness = with_processing_time(errors), lateness or "1 minute"
-        time = self.clock.value
-        counts = windowed_counts(with_lateness(errors, time, lateness), time, seconds=self.window_seconds)
+        errors, time = topic_errors(stream, minus_one=self.minus_one), self.clock.value
+        if self.clock is Clock.LINE:
+            errors = on_line_time(errors, self.lateness, self.skew_seconds)
+        elif self.clock is Clock.PROCESSING:
+            errors = with_processing_time(errors).withWatermark(time, self.lateness or "1 minute")
+        else:
+            errors = with_lateness(errors, time, self.lateness)
+        counts = windowed_counts(errors, time, seconds=self.window_seconds)
         return each_batch(above_threshold(counts, self.threshold), self.files.write, "update")
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -78,7 +82,7 @@ class FinalAlerts(StreamJob):
 
     Only errors whose line time is at most ``lateness_seconds`` before their arrival, and not after it,
     count. So a host with a wrong clock cannot close windows early, and as long as messages come in arrival
-    order the watermark drops nothing more.
+    order the watermark drops nothing more. :meth:`progress` counts the dropped errors.
     """
 
     lateness_seconds: int = 10
@@ -86,9 +90,7 @@ class FinalAlerts(StreamJob):
     threshold: int = THRESHOLD
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        on_time = F.col("log_ts").between(plus_seconds("broker_ts", -self.lateness_seconds), F.col("broker_ts"))
-        errors = topic_errors(stream, timed=True).where(on_time)
-        errors = errors.withWatermark("log_ts", f"{self.lateness_seconds} seconds")
+        errors = on_line_time(topic_errors(stream), f"{self.lateness_seconds} seconds")
         alerts = above_threshold(windowed_counts(errors, seconds=self.window_seconds), self.threshold)
         return alerts.writeStream.format("parquet").outputMode("append").option("path", self.path("alerts"))
 
@@ -119,14 +121,18 @@ class _AlertFeed(StreamJob):
 
 @dataclass(frozen=True)
 class BurstMonitor(_AlertFeed):
-    """Alerts on windows of line time that start at every second, so that no boundary can split a burst."""
+    """Alerts on windows of line time that start at every second, so that no boundary can split a burst.
+
+    ``lateness`` and ``skew_seconds`` bound the state as in ``on_line_time``.
+    """
 
     window_seconds: int = BURST_SECONDS
     threshold: int = BURST_THRESHOLD
     lateness: str | None = None
+    skew_seconds: int = 0
 
     def alerts(self, stream: DataFrame) -> DataFrame:
-        errors = with_lateness(topic_errors(stream, timed=True), "log_ts", self.lateness)
+        errors = on_line_time(topic_errors(stream), self.lateness, self.skew_seconds)
         return above_threshold(windowed_counts(errors, seconds=self.window_seconds, slide_seconds=1), self.threshold)
 
 

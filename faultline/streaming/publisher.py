@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,7 +12,7 @@ from faultline.operators.scaling import cached
 from faultline.sinks.partitions import BATCH_ID, write_batch
 from faultline.sinks.text import append_lines, read_written_lines
 from faultline.sources.topics import FolderTopic, Topic
-from faultline.streaming.job import StreamJob, each_batch
+from faultline.streaming.job import CHANGEABLE, StreamJob, each_batch
 from faultline.streaming.monitor import AlertMonitor, Clock
 
 
@@ -44,7 +44,7 @@ class Publisher(StreamJob):
     A retried batch replaces its archive files but is sent to the topic again.
     """
 
-    topic: Topic
+    topic: Topic = field(metadata=CHANGEABLE)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return each_batch(render_combined(stream).select("request_id", "line"), self.send)

@@ -13,9 +13,9 @@ from faultline.operators.alert_history import ALERT_KEY, latest_alerts
 from faultline.operators.alerts import THRESHOLD, WINDOW_SECONDS, above_threshold, windowed_counts
 from faultline.operators.frequency import by_dimension, count_requests, summed, with_error_rate
 from faultline.operators.parsing import topic_errors, topic_requests
+from faultline.operators.timeliness import on_line_time
 from faultline.sinks.day_table import DAY_COLUMN, DayTable
 from faultline.streaming.job import StreamJob, each_batch
-from faultline.streaming.monitor import with_lateness
 
 # The batch number under which an alert history is loaded; a stream's own batches count from 0.
 HISTORY_BATCH = -1
@@ -25,11 +25,15 @@ _METRIC_KEY = (DAY_COLUMN, "dimension", "subject")
 
 @dataclass(frozen=True)
 class AlertTable(StreamJob):
-    """Keeps one current row per alert in ``table``: first those of an old alert file, then live ones by line time."""
+    """Keeps one current row per alert in ``table``: first those of an old alert file, then live ones by line time.
+
+    ``lateness`` and ``skew_seconds`` bound the state as in ``on_line_time``.
+    """
 
     window_seconds: int = WINDOW_SECONDS
     threshold: int = THRESHOLD
     lateness: str | None = None
+    skew_seconds: int = 0
 
     @property
     def table(self) -> DayTable:
@@ -45,7 +49,7 @@ class AlertTable(StreamJob):
         self.upsert(latest_alerts(alert_lines), HISTORY_BATCH)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        errors = with_lateness(topic_errors(stream, timed=True), "log_ts", self.lateness)
+        errors = on_line_time(topic_errors(stream), self.lateness, self.skew_seconds)
         alerts = above_threshold(windowed_counts(errors, seconds=self.window_seconds), self.threshold)
         return each_batch(alerts, self.upsert, "update")
 

@@ -50,9 +50,10 @@ def test_an_alert_is_written_whenever_its_count_grows(spark, inbox, folder, caps
 
 def test_lateness_bounds_the_state_and_drops_late_rows(spark, inbox, folder):
     monitor = AlertMonitor(folder, clock=Clock.LINE, lateness="10 seconds")
-    query = monitor.catch_up(inbox.deliver(*(errors_at(*seconds) for seconds in SEQUENCE)))
+    monitor.catch_up(inbox.deliver(*(errors_at(*seconds) for seconds in SEQUENCE)))
     assert [row[1:] for row in written(spark, monitor)] == [(at(0), 2), (at(0), 3), (at(60), 2)]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    recorded = rows_of(monitor.progress(spark), "batch_id", "state_rows", "behind_watermark")
+    assert recorded == [(0, 1, 0), (1, 1, 0), (2, 2, 0), (3, 3, 0), (4, 1, 0), (5, 1, 1)]
 
 
 @pytest.mark.parametrize("state_store", [{}, CLUSTER_STREAMING], ids=["heap", "rocksdb"])
