@@ -19,14 +19,17 @@ from faultline.sinks.text import append_lines
 from faultline.sources.lines import DEFAULT_HOST, DEFAULT_PORT, read_lines, read_socket, stream_lines
 from faultline.sources.tables import HTTP_REQUESTS, stream_parquet
 from faultline.sources.topics import FolderTopic, KafkaTopic, Topic
-from faultline.streaming import findings, monitor, storage, upserts
+from faultline.streaming import audit, deny_list, findings, monitor, storage, upserts
 from faultline.streaming.counter import start_counter
+from faultline.streaming.progress import read_progress
 from faultline.streaming.publisher import Publisher, publish_and_monitor, publish_requests
 
 # The live jobs beside the alert monitor, by command name.
 TOPIC_JOBS = {
     "final-alerts": monitor.FinalAlerts,
+    "audited-monitor": audit.AuditedMonitor,
     "bursts": monitor.BurstMonitor,
+    "deny-list": deny_list.DenyList,
     "deduplicated-alerts": monitor.DeduplicatingMonitor,
     "episodes": findings.ErrorEpisodes,
     "silences": findings.SilentPartitions,
@@ -42,6 +45,16 @@ REQUEST_JOBS = {
     "recovery": findings.FailureRecovery,
 }
 
+# The options that set a live job's field of the same name, for the jobs that have it.
+JOB_OPTIONS = {
+    "clock": {"choices": [clock.name.lower() for clock in monitor.Clock], "help": "the time that chooses the window"},
+    "window_seconds": {"type": int, "help": "length of a window"},
+    "threshold": {"type": int, "help": "alert above this many errors"},
+    "lateness": {"metavar": "INTERVAL", "help": "forget state this old, and drop rows that late"},
+    "lateness_seconds": {"type": int, "help": "wait this long for late rows"},
+    "skew_seconds": {"type": int, "help": "with --lateness, still count lines stamped this far after their arrival"},
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
@@ -62,12 +75,12 @@ def build_parser() -> argparse.ArgumentParser:
             add_options(subparser)
         return subparser
 
-    watch = command("monitor", _monitor, _topic_options, _output_option, _trigger_options, _rule_options)
-    clocks = [clock.name.lower() for clock in monitor.Clock]
-    watch.add_argument("--clock", choices=clocks, default="arrival", help="the time that puts an error into a window")
+    watch = command("monitor", _monitor, _topic_options, _output_option, _trigger_options)
+    _job_options(watch, monitor.AlertMonitor)
     watch.add_argument("--minus-one", action="store_true", help="read a repeat marker as one copy fewer than it says")
     watch.add_argument("--quiet", action="store_true", help="write the alert lines without printing them")
-    _lateness_option(watch)
+    progress = command("progress", _show_progress, _output_option)
+    progress.add_argument("--batches", type=int, default=20, help="how many of the latest batches to show")
 
     count = command("count", _count, _trigger_options)
     count.add_argument("--host", default=DEFAULT_HOST, help="host of the TCP feed")
@@ -86,8 +99,7 @@ def build_parser() -> argparse.ArgumentParser:
         for name, job in jobs.items():
             live = command(name, _live_job, source_options, _output_option, _trigger_options, described_by=job)
             live.set_defaults(job=job)
-            if "lateness" in (field.name for field in dataclasses.fields(job)):
-                _lateness_option(live)
+            _job_options(live, job)
             if job is upserts.AlertTable:
                 live.add_argument("--history", metavar="FOLDER", help="alert files to fill a new table from")
 
@@ -101,16 +113,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _monitor(options: argparse.Namespace) -> None:
     """Watch the log topic and write an alert line whenever errors cluster on one client and URL."""
-    job = monitor.AlertMonitor(
-        options.output,
-        clock=monitor.Clock[options.clock.upper()],
-        window_seconds=options.window_seconds,
-        threshold=options.threshold,
-        lateness=options.lateness,
-        minus_one=options.minus_one,
-        echo=not options.quiet,
-    )
-    job.start(_topic(options).stream(build_session()), **_trigger(options)).awaitTermination()
+    job = monitor.AlertMonitor(options.output, minus_one=options.minus_one, echo=not options.quiet, **_chosen(options))
+    job.run_until_stopped(_topic(options).stream(build_session()), **_trigger(options))
+
+
+def _show_progress(options: argparse.Namespace) -> None:
+    """Show what the latest batches of a live job have read, dropped and kept in their state."""
+    batches = read_progress(build_session(), f"{options.output}/progress")
+    batches.orderBy("batch_id", ascending=False).show(options.batches, truncate=False)
 
 
 def _count(options: argparse.Namespace) -> None:
@@ -128,7 +138,7 @@ def _publish(options: argparse.Namespace) -> None:
 def _publish_live(options: argparse.Namespace) -> None:
     """Publish and archive the requests of a table as its files arrive."""
     job = Publisher(options.output, _topic(options))
-    job.start(_request_stream(build_session(), options), **_trigger(options)).awaitTermination()
+    job.run_until_stopped(_request_stream(build_session(), options), **_trigger(options))
 
 
 def _end_to_end(options: argparse.Namespace) -> None:
@@ -149,11 +159,11 @@ def _replay(options: argparse.Namespace) -> None:
 
 def _live_job(options: argparse.Namespace) -> None:
     spark = build_session()
-    job = options.job(options.output, **({"lateness": options.lateness} if "lateness" in options else {}))
+    job = options.job(options.output, **_chosen(options))
     if getattr(options, "history", None) and not job.has_started(spark):
         job.load_history(read_lines(spark, options.history))
     stream = _request_stream(spark, options) if "requests" in options else _topic(options).stream(spark)
-    job.start(stream, **_trigger(options)).awaitTermination()
+    job.run_until_stopped(stream, **_trigger(options))
 
 
 def _list_jobs(_options: argparse.Namespace) -> None:
@@ -192,12 +202,20 @@ def _trigger_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _rule_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--window-seconds", type=int, default=alerts.WINDOW_SECONDS, help="length of a window")
-    parser.add_argument("--threshold", type=int, default=alerts.THRESHOLD, help="alert above this many errors")
+    parser.add_argument("--window-seconds", default=alerts.WINDOW_SECONDS, **JOB_OPTIONS["window_seconds"])
+    parser.add_argument("--threshold", default=alerts.THRESHOLD, **JOB_OPTIONS["threshold"])
+
+
+def _job_options(parser: argparse.ArgumentParser, job: type) -> None:
+    for field in dataclasses.fields(job):
+        if field.name in JOB_OPTIONS:
+            parser.add_argument(f"--{field.name.replace('_', '-')}", **JOB_OPTIONS[field.name])
 
 
-def _lateness_option(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--lateness", metavar="INTERVAL", help="forget state this old, and drop rows that late")
+def _chosen(options: argparse.Namespace) -> dict:
+    """The fields of a live job that the command line sets; the others keep the job's defaults."""
+    chosen = {name: value for name, value in vars(options).items() if name in JOB_OPTIONS and value is not None}
+    return {name: monitor.Clock[value.upper()] if name == "clock" else value for name, value in chosen.items()}
 
 
 def _topic(options: argparse.Namespace) -> Topic:

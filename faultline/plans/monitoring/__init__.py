@@ -9,7 +9,9 @@ from faultline.operators.alert_history import ALERT_KEY, count_final_lines
 from faultline.sources.folders import new_work_folder
 from faultline.sources.replay import Replay
 from faultline.sources.tables import HTTP_REQUESTS, PAST_ALERT_LINES, SOCKET_LINES, TOPIC_MESSAGES
+from faultline.streaming.audit import AuditedMonitor
 from faultline.streaming.counter import latest_total, start_counter
+from faultline.streaming.deny_list import DenyList
 from faultline.streaming.findings import AlertCooldown, ErrorEpisodes, FailureRecovery, WidespreadFailures
 from faultline.streaming.monitor import AlertMonitor, BurstMonitor, Clock, DeduplicatingMonitor, FinalAlerts
 from faultline.streaming.publisher import publish_and_monitor
@@ -67,6 +69,18 @@ def final_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return FinalAlerts(new_work_folder(spark, "final-alerts")).run_replay(Replay(spark, data_dir))
 
 
+def monitor_health_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account, hour by hour, for the messages, kept and dropped errors and alerts of a monitor with bounded state."""
+    hours = AuditedMonitor(new_work_folder(spark, "audited-monitor")).run_replay(Replay(spark, data_dir))
+    # A replay follows the order of arrival, so no error is overdue.
+    return hours.drop("overdue_errors")
+
+
+def client_deny_list_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ban clients after a burst of errors, for longer at each relapse, and count the requests that each ban blocks."""
+    return DenyList(new_work_folder(spark, "deny-list")).run_replay(Replay(spark, data_dir))
+
+
 def alerts_without_redelivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert by arrival time, counting a message once however often it is delivered."""
     return DeduplicatingMonitor(new_work_folder(spark, "deduplicated")).run(TOPIC_MESSAGES.stream(spark, data_dir))

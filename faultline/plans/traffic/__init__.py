@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultline.operators import forecast, frequency, networks, summaries
+from faultline.operators import blame, forecast, frequency, networks, summaries
 from faultline.operators.parsing import parse_requests, topic_requests
 from faultline.plans import batch_jobs
 from faultline.sources.folders import new_work_folder
@@ -21,6 +21,11 @@ def error_frequency_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequency.error_frequency(parse_requests(ARCHIVED_LINES.read(spark, data_dir)), "url")
 
 
+def error_blame_client_or_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each client and page its own error rate, without the errors that the other side of a request explains."""
+    return blame.own_error_rates(HTTP_REQUESTS.read(spark, data_dir))
+
+
 def error_frequency_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report error frequency per route, so that ids and query strings do not scatter one failing endpoint."""
     return frequency.frequency_by_route(HTTP_REQUESTS.read(spark, data_dir))

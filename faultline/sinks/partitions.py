@@ -39,6 +39,37 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+@dataclass(frozen=True)
+class BatchTable:
+    """Micro-batch output or state in ``<path>/batch_id=N``. Every batch has a folder, and a retry replaces it."""
+
+    path: str
+    schema: str
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the schema's columns of one batch, and read them back."""
+        spark = rows.sparkSession
+        write_batch(rows.select(StructType.fromDDL(self.schema).names).hint("rebalance"), self.path, batch_id)
+        folders.make_folder(spark, self._folder(batch_id))
+        return self.of_batch(spark, batch_id)
+
+    def of_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of one batch, without a look at the others."""
+        return read_or_empty(spark, self._folder(batch_id), self.schema)
+
+    def read(self, spark: SparkSession, *, before_batch: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those before a given one, with their ``batch_id``."""
+        rows = read_or_empty(spark, self.path, f"{self.schema}, {BATCH_ID} long")
+        return rows if before_batch is None else rows.where(F.col(BATCH_ID) < before_batch)
+
+    def last_batch(self, spark: SparkSession) -> int:
+        """The number of the last batch stored, or -1."""
+        return max((int(_partition_value(folder)) for folder in folders.matching(spark, self._folder("*"))), default=-1)
+
+    def _folder(self, batch_id: int | str) -> str:
+        return f"{self.path}/{BATCH_ID}={batch_id}"
+
+
 @dataclass(frozen=True)
 class BatchFolder:
     """Micro-batch output in ``<path>/<day column>=D/batch_id=N``.
