@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-# A term that ends in this mark is a stem: it matches every word that starts with it, exactly.
+# A term that ends in this mark is a stem: it matches every word that starts with it or with a misspelling of it.
 STEM_MARK = "*"
 
 # The number of a term and the edits that a word is away from it.
@@ -20,7 +20,8 @@ Match = tuple[int, int]
 
 def allowed_edits(term: str) -> int:
     """Short terms lie too close to other words to allow for many edits."""
-    return 0 if term.endswith(STEM_MARK) or len(term) < 4 else 1 if len(term) < 9 else 2
+    length = len(term.removesuffix(STEM_MARK))
+    return 0 if length < 4 else 1 if length < 9 else 2
 
 
 @dataclass(eq=False)
@@ -67,7 +68,7 @@ class LexiconMatcher:
         for node in path:
             node.budget = max(node.budget, self._allowed[number])
         if term.endswith(STEM_MARK):
-            tail = path[-1].tail = _Node(term=number)
+            tail = path[-1].tail = _Node(budget=self._allowed[number], term=number)
             tail.tail = tail
         else:
             path[-1].term = number
@@ -103,8 +104,8 @@ def _reach(reached: dict[_Node, int], node: _Node, edits: int) -> None:
     if edits > node.budget or reached.get(node, edits + 1) <= edits:
         return
     reached[node] = edits
-    if node.tail and edits == 0:
-        reached[node.tail] = 0
+    if node.tail:
+        _reach(reached, node.tail, edits)
     if edits < node.budget:
         for child in node.children.values():
             _reach(reached, child, edits + 1)

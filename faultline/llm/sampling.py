@@ -2,24 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.operators.scaling import Stages, materialize, skew_safe_join
 
 
-def bounded_sample(rows: DataFrame, key: Column | str, max_rows: int) -> DataFrame:
-    """All rows if they are at most ``max_rows``, else at most that many: those whose ``key`` hashes lowest.
+def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
+    """The ``max_rows`` different rows that hash lowest, or all different rows if they are fewer. Copies count once.
 
     Only hashes are moved to find the cut; the rows themselves are filtered where they lie.
     """
-    total = rows.count()
-    if total <= max_rows:
-        return rows
-    lot = F.shiftrightunsigned(F.xxhash64(key), 11) / float(2**53)
-    hopeful = rows.select(lot.alias("lot")).where(F.col("lot") < (2 * max_rows + 100) / total)
-    count, highest = hopeful.orderBy("lot").limit(max_rows + 1).agg(F.count("*"), F.max("lot")).first()
-    return rows.where(lot < (highest if count > max_rows else (2 * max_rows + 100) / total))
+    lot = F.xxhash64(*rows.columns)
+    cut = rows.select(lot.alias("lot")).distinct().orderBy("lot").limit(max_rows).agg(F.max("lot")).first()[0]
+    return rows.where(lot <= F.lit(cut)).distinct()
 
 
 def cuts_per_group(rows: DataFrame, group: str, lot: str, max_lots: int) -> DataFrame:

@@ -7,17 +7,21 @@ log-likelihood ratio clearly favours the first.
 
 from __future__ import annotations
 
+import logging
 import math
 import string
 from collections import Counter
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.llm.columns import bind, running, whole_text, with_fields
 from faultline.llm.sampling import bounded_sample
+from faultline.operators.scaling import Stages
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -60,6 +64,14 @@ _CODE_WORDS = """
     version view window worker write
 """.strip()
 
+# Ordinary strings that are not names: times, formatted numbers, and what rules, borders and blanks are drawn with.
+_TIME_FORMATS = ("yyyy-MM-dd'T'HH-mm-ss'Z'", "yyyyMMdd'T'HHmmss'Z'", "yyyy/MM/dd/HHmmss", "dd-MMM-yyyy_HH-mm")
+_NUMBER_FORMATS = ("978-%d-%d-%d", "%d-%d/%d", "+%d-%d-%d", "%d%d%d", "%d_%d_%d")
+_RULINGS = ("-", "_", "+-------", "-+", "+", "/", "-_", "x", "X", "XXXX-", "0", "A")
+
+# The words of source code are combined in so many orders.
+_CODE_ORDERS = 200
+
 # The characters of candidates. Symbol 0 stands for the start of a string and for any other character.
 _ALPHABET = string.ascii_lowercase + string.ascii_uppercase + string.digits + "+/_-="
 _SYMBOLS = len(_ALPHABET) + 1
@@ -88,35 +100,43 @@ class RandomnessModel:
         return self.log_likelihood_ratio(candidate) >= needed
 
 
-def fit_randomness(samples: DataFrame) -> RandomnessModel:
-    """Train both Markov models on all rows (sample string, is_random boolean); rows with a null are left out.
+def fit_randomness(samples: DataFrame, false_alarms: float = 0.001) -> RandomnessModel:
+    """Train both Markov models on rows (sample string, is_random boolean); rows with a null are left out.
 
-    Only the counts of symbol pairs leave the executors. Without samples of both kinds, nothing is found random.
+    A fifth of the strings is held out, and ``min_bits`` is raised until only the share ``false_alarms`` of the ordinary
+    ones among them pass. Repeated rows each count, and only the counts of symbol pairs leave the executors. Without
+    samples of both kinds a warning is logged, and nothing is found random.
     """
-    pairs = samples.dropna(subset=["sample", "is_random"]).select("is_random", F.explode(_transitions(F.col("sample"))))
-    counts = {True: Counter(), False: Counter()}
-    for is_random, pair, count in pairs.groupBy("is_random", "col").count().collect():
-        counts[is_random][pair] = count
-    if not all(counts.values()):
-        return RandomnessModel((0,) * _SYMBOLS**2)
-    random, ordinary = _log_probabilities(counts[True]), _log_probabilities(counts[False])
-    return RandomnessModel(tuple(round(1000 * (r - o)) for r, o in zip(random, ordinary)))
+    held_out, counts = F.pmod(F.xxhash64("sample"), 5) == 0, {True: Counter(), False: Counter()}
+    with Stages() as stages:
+        samples = stages.materialize(samples.select("sample", "is_random").dropna().hint("rebalance"))
+        pairs = samples.where(~held_out).select("is_random", F.explode(_transitions(F.col("sample"))))
+        for is_random, pair, count in pairs.groupBy("is_random", "col").count().collect():
+            counts[is_random][pair] = count
+        if not all(counts.values()):
+            logger.warning("without both random and ordinary samples, only the fixed patterns find secrets")
+            return RandomnessModel((0,) * _SYMBOLS**2)
+        random, ordinary = _log_probabilities(counts[True]), _log_probabilities(counts[False])
+        model = RandomnessModel(tuple(round(1000 * (r - o)) for r, o in zip(random, ordinary)))
+        limit = F.percentile_approx(model.log_likelihood_ratio(F.col("sample")), 1 - false_alarms, 100_000)
+        needed = samples.where(held_out & ~F.col("is_random")).agg(limit).first()[0]
+    return replace(model, min_bits=max(model.min_bits, needed or 0.0))
 
 
 def labelled_samples(documents: DataFrame, text: str = "text", max_documents: int = 200) -> DataFrame:
     """Training rows (sample, is_random) for a corpus that has none labelled by hand.
 
-    They come from at most ``max_documents`` texts, chosen by their hashes. Ordinary samples are the words of those
-    texts and of source code, joined in the usual styles of identifiers. Random samples are cryptographic digests
-    of the same words, written in the alphabets that keys use.
+    Ordinary samples are the words of source code and of at most ``max_documents`` different texts, chosen by their
+    hashes, joined in the usual styles of identifiers; and times, numbers, rules and table borders. Random samples are
+    cryptographic digests of the same words, in the alphabets that keys use. So even no documents give both kinds.
     """
-    sampled = bounded_sample(documents.select(whole_text(text).alias("text")), "text", max_documents)
+    sampled = bounded_sample(documents.select(whole_text(text).alias("text")), max_documents)
     prose = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{2,40}"), 0))
     by_lot = F.transform(
-        F.split(F.lit(_CODE_WORDS), r"\s+"), lambda word: F.struct(F.xxhash64(word, "seed"), word.alias("word"))
+        F.split(F.lit(_CODE_WORDS), r"\s+"), lambda word: F.struct(F.xxhash64(word, "id"), word.alias("word"))
     )
-    lists = sampled.repartition("text").select(prose.alias("prose"), F.xxhash64("text").alias("seed"))
-    lists = lists.select(F.explode(F.array("prose", F.sort_array(by_lot)["word"])).alias("words"))
+    code = documents.sparkSession.range(_CODE_ORDERS).select(F.sort_array(by_lot)["word"])
+    lists = sampled.select(prose.alias("words")).union(code)
     triples = F.transform(F.sequence(F.lit(1), F.size("words"), F.lit(3)), lambda start: F.slice("words", start, 3))
     names = lists.where(F.size("words") > 0).select(F.explode(triples).alias("parts"))
     names = names.select("parts", F.pmod(F.xxhash64("parts"), 2**20).alias("lot"))
@@ -144,7 +164,17 @@ def labelled_samples(documents: DataFrame, text: str = "text", max_documents: in
         F.upper(plain),
         F.lower(plain),
     )
-    return names.select(F.stack(F.lit(2), identifier, F.lit(False), key, F.lit(True)).alias("sample", "is_random"))
+    numbers = [F.pmod(F.xxhash64("parts", F.lit(digits)), 10**digits) for digits in (2, 4, 6)]
+    time = F.timestamp_add("SECOND", F.pmod(F.hash("parts"), 2**31), F.expr("TIMESTAMP_NTZ '1980-01-01 00:00:00'"))
+    ruling = F.rpad(F.lit(""), 16, one_of(*map(F.lit, _RULINGS)))
+    kind = F.pmod(F.hash("parts", "lot"), 20)
+    ordinary = (
+        F.when(kind < 2, one_of(*(F.date_format(time, shape) for shape in _TIME_FORMATS)))
+        .when(kind < 4, one_of(*(F.format_string(shape, *numbers) for shape in _NUMBER_FORMATS)))
+        .when(kind < 5, ruling)
+        .otherwise(identifier)
+    )
+    return names.select(F.stack(F.lit(2), ordinary, F.lit(False), key, F.lit(True)).alias("sample", "is_random"))
 
 
 def secret_spans(text: Column | str, model: RandomnessModel | None = None) -> Column:
@@ -188,6 +218,7 @@ def redact(documents: DataFrame, model: RandomnessModel | None = None, text: str
     """Replace each secret in the column ``text`` by ``PLACEHOLDER``, and append the number of them, ``n_redacted``.
 
     Secrets that overlap or touch become one placeholder. Texts without secrets, and null ones, stay as they are.
+    Every row stays, repeated ones alike, with all its other columns.
     """
 
     def redacted(stretches: Column) -> Column:
@@ -195,7 +226,8 @@ def redact(documents: DataFrame, model: RandomnessModel | None = None, text: str
         return F.struct(rewritten.alias(text), F.size(stretches).cast("long").alias("n_redacted"))
 
     result = with_fields(documents, bind(covered_stretches(secret_spans(text, model)), redacted))
-    return result.select(*(f"`{name}`" for name in documents.columns if name.lower() != "n_redacted"), "n_redacted")
+    names = [*(name for name in documents.columns if name.lower() != "n_redacted"), "n_redacted"]
+    return result.select(*(f"`{name.replace('`', '``')}`" for name in names))
 
 
 def covered_stretches(spans: Column) -> Column:

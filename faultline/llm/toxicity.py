@@ -70,8 +70,8 @@ class Context:
 class ToxicityModel:
     """The log-odds of a text are ``bias - length_weight * log(1 + words / 200) + sum(weight * log(1 + hits))``.
 
-    A misspelled hit of a term counts its ``misspelling_trust``. The ``ordinary`` words are never read as
-    misspellings, though they lie close to a term.
+    A misspelled hit of a term counts its ``misspelling_trust``. The ``ordinary`` words, and the words of the
+    ordinary stems, are never read as misspellings, though they lie close to a term.
     """
 
     terms: tuple[str, ...]
@@ -82,6 +82,9 @@ class ToxicityModel:
     length_weight: float = 0.0
     context: Context = Context()
 
+    def is_ordinary(self, word: str) -> bool:
+        return word in self.ordinary or any(word[:length] + STEM_MARK in self.ordinary for length in _STEM_LENGTHS)
+
     def score(self, hits: Hits) -> float:
         counts = defaultdict(float, hits.exact)
         for term, count in hits.misspelled.items():
@@ -126,40 +129,37 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, text: str = "text") -
     return score_toxicity(packed, model).where(F.col("predicted") == 0).select("row.*")
 
 
-def fit_toxicity(
-    documents: DataFrame,
-    labels: DataFrame,
-    *,
-    max_examples: int = 20_000,
-    max_terms: int = 1000,
-    max_ordinary: int = 50_000,
-) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, *, max_examples: int = 20_000) -> ToxicityModel:
     """Learn a model from documents (doc_id, text) and their labels (doc_id, toxic).
 
-    It is fitted on at most ``max_examples`` labelled documents, chosen by the hash of their ids; of near copies
-    only one counts. Up to ``max_terms`` words and stems that mark the toxic ones are tried as terms, and the
-    ``max_ordinary`` commonest words of the clean ones are never taken for misspellings. Null labels are ignored,
-    and a document with both labels is toxic. Without toxic examples, every text gets the same low score.
+    It is fitted on at most ``max_examples`` labelled documents, chosen by hash; of near copies only one counts. That
+    is the only bound: all words and stems that mark the toxic ones are tried as terms, and those that recur in the
+    clean ones are never taken for misspellings. Null labels are ignored, and a document with both labels is toxic.
+    Without toxic examples, every text gets the same low score.
     """
     with Stages() as stages:
-        examples = bounded_sample(stages.materialize(_examples(documents, labels, max_examples)), "text", max_examples)
+        examples = stages.materialize(_examples(documents, labels, max_examples))
+        # Different texts may share one labelled id.
+        if examples.count() > max_examples:
+            examples = stages.materialize(bounded_sample(examples, max_examples), replacing=examples)
         toxic_chars, chars = examples.agg(F.sum(F.length("text") * F.col("toxic")), F.sum(F.length("text"))).first()
-        toxic_share = ((toxic_chars or 0) + 1) / ((chars or 0) + 2)
         usage = stages.materialize(_usage(examples))
-        terms = _telling_terms(usage, toxic_share, max_terms)
-        draft = ToxicityModel(terms, (), (), _ordinary_neighbours(usage, terms, max_ordinary))
-        toxic, found = _hits_of_examples(examples, draft)
-    return _weighted(draft, toxic, found, toxic_share)
+        terms = _telling_terms(usage, toxic_share=((toxic_chars or 0) + 1) / ((chars or 0) + 2))
+        draft = ToxicityModel(terms, (), (), _ordinary_neighbours(usage, terms))
+        return _weighted(draft, *_hits_of_examples(examples, draft))
 
 
 def _hits_by_block(blocks: Iterator[pa.StructArray], model: ToxicityModel) -> Iterator[list[Hits]]:
     matcher, reach = LexiconMatcher(model.terms), model.context.quote_window
 
     def matches_in(token: str) -> list[Match]:
+        """Among whole terms and among stems, all that a word matches exactly, or else the nearest one."""
         found = []
         for word in (token,) if token.isalnum() else _WORD.findall(token):
             if near := matcher.matches(word):
-                found += [match for match in near if match[1] == 0] or (() if word in model.ordinary else near[:1])
+                for stems in (False, True):
+                    own = [match for match in near if model.terms[match[0]].endswith(STEM_MARK) == stems]
+                    found += [match for match in own if match[1] == 0] or ([] if model.is_ordinary(word) else own[:1])
         return found
 
     for block in blocks:
@@ -200,7 +200,7 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
 
     judged = labels.where(F.col("toxic").isin(0, 1))
     verdicts = judged.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    chosen = F.broadcast(bounded_sample(verdicts, "doc_id", max_examples))
+    chosen = F.broadcast(bounded_sample(verdicts, max_examples))
     texts = documents.select("doc_id", whole_text("text").alias("text")).join(chosen, "doc_id")
     families = texts.withColumn("family", bind(F.split("text", r"\s+"), lowest_hash)).groupBy("family", "toxic")
     examples = families.agg(F.min("text").alias("text")).drop("family")
@@ -217,7 +217,7 @@ def _usage(examples: DataFrame) -> DataFrame:
         return F.transform(words, lambda word, i: F.struct(word.alias("word"), F.get(words, i - 1).alias("previous")))
 
     in_order = F.sort_array(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)))
-    words = examples.select("toxic", F.inline(bind(in_order, with_previous))).where(F.length("word") <= 40)
+    words = examples.select("toxic", F.inline(bind(in_order, with_previous)))
     # Length 0 stands for the whole word.
     length, stem = F.col("length"), F.left("word", "length")
     terms = words.withColumn("length", F.explode(F.lit([0, *_STEM_LENGTHS]))).where(F.length("word") >= length)
@@ -232,7 +232,7 @@ def _usage(examples: DataFrame) -> DataFrame:
     return usage.where(F.col("all") > 1)
 
 
-def _telling_terms(usage: DataFrame, toxic_share: float, max_terms: int) -> tuple[str, ...]:
+def _telling_terms(usage: DataFrame, toxic_share: float) -> tuple[str, ...]:
     """The terms that lean to toxic texts too much for chance. A stem must add to the longer terms that it covers."""
 
     def surprise(toxic: Column, total: Column) -> Column:
@@ -244,21 +244,27 @@ def _telling_terms(usage: DataFrame, toxic_share: float, max_terms: int) -> tupl
     by_words, by_examples = surprise(F.col("toxic_words"), F.col("all_words")), surprise(F.col("toxic"), F.col("all"))
     mostly_toxic = F.col("toxic_words") / F.col("all_words") >= (1 + toxic_share) / 2
     leaning = usage.where(mostly_toxic & (by_words >= _MIN_SURPRISE) & (by_examples >= _MIN_SURPRISE / 3))
-    counts = dict(leaning.orderBy(by_words.desc(), "term").select("term", "toxic_words").limit(max_terms).collect())
+    counts, covered = dict(leaning.select("term", "toxic_words").collect()), Counter()
+    for term, count in counts.items():
+        for stem in {term.removesuffix(STEM_MARK)[:length] + STEM_MARK for length in _STEM_LENGTHS} - {term}:
+            covered[stem] = max(covered[stem], count)
+    return tuple(sorted(term for term, count in counts.items() if count >= 1.5 * covered[term]))
+
 
-    def adds_enough(stem: str) -> bool:
-        covered = (count for term, count in counts.items() if term != stem and term.startswith(stem[:-1]))
-        return counts[stem] >= 1.5 * max(covered, default=0)
+def _ordinary_neighbours(usage: DataFrame, terms: Sequence[str]) -> frozenset[str]:
+    """The mostly clean words that lie close to a term, and the mostly clean stems that lie close to a stem."""
 
-    return tuple(sorted(term for term in counts if not term.endswith(STEM_MARK) or adds_enough(term)))
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        any_term, any_stem = LexiconMatcher(terms), LexiconMatcher([term for term in terms if term.endswith(STEM_MARK)])
 
+        def is_close(term: str) -> bool:
+            return bool(any_stem.matches(term[:-1]) if term.endswith(STEM_MARK) else any_term.matches(term))
 
-def _ordinary_neighbours(usage: DataFrame, terms: Sequence[str], max_ordinary: int) -> frozenset[str]:
-    clean = F.col("all") - F.col("toxic")
-    common = usage.where((clean > F.col("toxic")) & ~F.col("term").endswith(STEM_MARK))
-    matcher = LexiconMatcher(terms)
-    words = common.orderBy(clean.desc(), "term").select("term").limit(max_ordinary).toArrow()["term"].to_pylist()
-    return frozenset(word for word in words if matcher.matches(word))
+        for batch in batches:
+            yield batch.filter(pa.array(map(is_close, batch["term"].to_pylist()), pa.bool_()))
+
+    clean = usage.where(F.col("all") > 2 * F.col("toxic")).select("term")
+    return frozenset(clean.mapInArrow(close, "term string").toArrow()["term"].to_pylist())
 
 
 def _hits_of_examples(examples: DataFrame, draft: ToxicityModel) -> tuple[np.ndarray, list[Hits]]:
@@ -280,8 +286,8 @@ def _hits_of_examples(examples: DataFrame, draft: ToxicityModel) -> tuple[np.nda
     return np.array([row.toxic for row in rows], float), found
 
 
-def _weighted(draft: ToxicityModel, toxic: np.ndarray, found: Sequence[Hits], toxic_share: float) -> ToxicityModel:
-    """Fit the weights on exact hits, and trust a term's misspellings as far as they mark toxic examples."""
+def _weighted(draft: ToxicityModel, toxic: np.ndarray, found: Sequence[Hits]) -> ToxicityModel:
+    """Fit the weights on exact hits, and trust a term's misspellings the less, the more clean examples hold some."""
     rows_of, misspelled_in = [[] for _ in draft.terms], [[] for _ in draft.terms]
     for row, hits in enumerate(found):
         for term in hits.exact:
@@ -294,13 +300,16 @@ def _weighted(draft: ToxicityModel, toxic: np.ndarray, found: Sequence[Hits], to
     columns.append((np.arange(len(found)), np.array([_shortness(hits.n_words) for hits in found])))
     bias, (*weights, length_weight) = _fit_logistic(columns, toxic, draft.bias)
 
-    precision = [(toxic[rows].sum() + 0.9) / (len(rows) + 1) for rows in misspelled_in]
+    def trust(term: int) -> float:
+        abuse = 1 + toxic[rows_of[term] + misspelled_in[term]].sum()
+        return float(abuse / (abuse + (1 - toxic[misspelled_in[term]]).sum()))
+
     kept = [term for term, weight in enumerate(weights) if weight > 0.05]
     return replace(
         draft,
         terms=tuple(draft.terms[term] for term in kept),
         weights=tuple(weights[term] for term in kept),
-        misspelling_trust=tuple(max(float(precision[term] - toxic_share) / (1 - toxic_share), 0.0) for term in kept),
+        misspelling_trust=tuple(map(trust, kept)),
         bias=bias,
         length_weight=length_weight,
     )
@@ -312,23 +321,36 @@ def _fit_logistic(
     prior_bias: float,
     ridge: float = 0.03,
     lasso: float = 0.02,
+    tolerance: float = 1e-4,
 ) -> tuple[float, list[float]]:
-    """Bias and non-negative weights for sparse columns (rows, values), by damped Newton steps on one at a time."""
-    bias, weights, odds = prior_bias, [0.0] * len(columns), np.full(len(labels), prior_bias)
+    """Bias and non-negative weights for sparse columns (rows, values), by damped Newton steps on one at a time.
 
-    def newton_step(rows: np.ndarray, values: np.ndarray, pull: float, stiffness: float) -> float:
-        chance = _sigmoid(odds[rows])
-        slope, curve = values @ (chance - labels[rows]) + pull, values**2 @ (chance * (1 - chance)) + stiffness
-        return float(np.clip(-slope / curve, -0.5, 0.5))
+    It ends when no step reaches ``tolerance``. A step that would not lower the loss is halved, so it does end.
+    """
+    bias, weights, odds = prior_bias, [0.0] * len(columns), np.full(len(labels), prior_bias)
 
-    every_row, ones = np.arange(len(labels)), np.ones(len(labels))
-    for _ in range(150):
-        step = newton_step(every_row, ones, bias - prior_bias, 1.0)
-        bias, odds = bias + step, odds + step
+    def newton_step(rows: np.ndarray, values: np.ndarray, pull: float, stiffness: float, least: float) -> float:
+        own, wanted = odds[rows], labels[rows]
+        chance = _sigmoid(own)
+        slope, curve = values @ (chance - wanted) + pull, values**2 @ (chance * (1 - chance)) + stiffness
+
+        def loss(step: float) -> float:
+            moved = own + step * values
+            return (np.logaddexp(0, moved) - wanted * moved).sum() + step * (pull + stiffness * step / 2)
+
+        step = float(np.clip(-slope / curve, max(least, -0.5), 0.5))
+        while abs(step) >= tolerance and loss(step) >= loss(0.0):
+            step /= 2
+        odds[rows] += step * values
+        return step
+
+    every_row, ones, largest = np.arange(len(labels)), np.ones(len(labels)), math.inf
+    while largest >= tolerance:
+        step = newton_step(every_row, ones, bias - prior_bias, 1.0, -math.inf)
+        bias, largest = bias + step, abs(step)
         for number, (rows, values) in enumerate(columns):
-            step = max(newton_step(rows, values, ridge * weights[number] + lasso, ridge), -weights[number])
-            weights[number] += step
-            odds[rows] += step * values
+            step = newton_step(rows, values, ridge * weights[number] + lasso, ridge, -weights[number])
+            weights[number], largest = weights[number] + step, max(largest, abs(step))
     return bias, weights
 
 

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import base64
+import math
 import random
 import re
+import string
+import time
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,7 +86,7 @@ def test_the_markov_models_tell_unseen_keys_from_identifiers(spark, model):
         "read-only-file-system",
     ]
     names += ["".join(prose(draw, 8)) for _ in range(100)]
-    found = spans_of(spark, [f"é {string} é" for string in keys + names], model)
+    found = spans_of(spark, [f"é {own} é" for own in keys + names], model)
     assert sum(spans == [(2, 34, "random")] for spans in found[:200]) >= 196
     assert not any(found[200:])
 
@@ -94,7 +98,7 @@ def test_the_model_adds_to_the_rules_without_repeating_them(spark, model):
 
 def test_redaction_joins_overlaps_and_leaves_the_rest_alone(spark):
     texts = [f"😀 token=zz{HEX}zz{HEX}zz ﻿and {ACCESS}{HEX[10:] * 3}", HEX, *ODD_TEXTS[:9]]
-    frame = documents(spark, texts).withColumn("n_redacted", F.lit("clash"))
+    frame = documents(spark, texts).withColumns({"a.`b": F.lit(1), "n_redacted": F.lit("clash")})
     redacted = secret_scan.redact(frame)
     assert redacted.columns == frame.columns
     assert by_id(redacted, "text", "n_redacted") == [
@@ -104,8 +108,50 @@ def test_redaction_joins_overlaps_and_leaves_the_rest_alone(spark):
     ]
 
 
-def test_an_empty_corpus_trains_a_model_that_finds_nothing(spark):
-    model = secret_scan.fit_randomness(secret_scan.labelled_samples(documents(spark, [])))
+def test_dates_numbers_rules_and_borders_are_no_secrets(spark, model):
+    draw = random.Random(19)
+    ordinary = ["-" * 60, "_" * 60, "+----------+----------+", "2024-03-15T10-30-00Z", "978-3-16-148410-0"]
+    ordinary += ["2019-2020/2021-2022", "X" * 20, "/" * 30, "+1-800-555-0199-1234", "4000-0000-0000-0002"]
+    shapes = ["report_%Y%m%d_final", "com/blog/%Y/%m/%d/notes", "IMG_%Y%m%d_%H%M%S", "%Y-%m-%d/%Y-%m", "%d-%B-%Y-%H%M"]
+    ordinary += [time.strftime(shape, time.gmtime(draw.randrange(2**31))) for shape in shapes * 100]
+    keys = [base64.urlsafe_b64encode(draw.randbytes(draw.randint(18, 40))).decode() for _ in range(500)]
+    found = list(map(bool, spans_of(spark, [f"é {own} é" for own in keys + ordinary], model)))
+    print("found of 500 keys:", sum(found[:500]))
+    assert [own for own, is_found in zip(ordinary, found[500:]) if is_found] == [] and sum(found[:500]) >= 490
+
+
+def test_the_ratio_is_that_of_two_plain_markov_models(spark):
+    draw, symbols = random.Random(20), ["", *string.ascii_letters, *string.digits, *"+/_-="]
+    rows = [(draw.randbytes(9).hex(), True) for _ in range(40)] + [("_".join(prose(draw, 3)), False) for _ in range(40)]
+    samples = spark.createDataFrame([*rows, *rows[:5], (None, True), ("x", None)], "sample string, is_random boolean")
+    trained = samples.dropna().where(F.pmod(F.xxhash64("sample"), 5) != 0).collect()
+
+    def bits(text: str, kind: bool) -> float:
+        pairs = Counter(pair for sample, own in trained if own == kind for pair in zip(["", *sample], sample))
+        alone = {b: (1 + sum(pairs[a, b] for a in symbols)) / (len(symbols) + pairs.total()) for b in symbols}
+        chances = (
+            0.95 * (pairs[a, b] + alone[b]) / (1 + sum(pairs[a, c] for c in symbols)) + 0.05 * alone[b]
+            for a, b in zip(["", *text], text)
+        )
+        return sum(map(math.log2, chances))
+
+    texts = ["0123456789abcdef", "bako_limu_nepari", "Q+Z/unseen-Symbols=="]
+    ratio = secret_scan.fit_randomness(samples).log_likelihood_ratio(F.col("text"))
+    expected = [bits(text, True) - bits(text, False) for text in texts]
+    assert by_id(documents(spark, texts).withColumn("ratio", ratio), "ratio") == pytest.approx(expected, abs=0.01)
+
+
+@pytest.mark.parametrize("n_texts", [0, 10])
+def test_no_texts_or_a_thousand_copies_of_each_still_train_the_models(spark, n_texts):
+    texts = [f"quizzical{'abcdefghij'[number]} jackdaws" for number in range(n_texts)]
+    samples = secret_scan.labelled_samples(documents(spark, texts * 1_000))
+    assert samples.where(F.lower("sample").contains("quizzical")).isEmpty() == (n_texts == 0)
+    assert spans_of(spark, ["q7ZxV0pLw3Rk9TfB2mYd"], secret_scan.fit_randomness(samples)) == [[(0, 20, "random")]]
+
+
+def test_without_samples_a_warning_says_that_nothing_is_found_random(spark, caplog):
+    model = secret_scan.fit_randomness(spark.createDataFrame([], "sample string, is_random boolean"))
+    assert "only the fixed patterns" in caplog.text
     assert spans_of(spark, ["q7ZxV0pLw3Rk9TfB2mYd"], model) == [[]]
     assert spans_of(spark, [], model) == []
 

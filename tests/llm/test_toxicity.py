@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,6 +29,32 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
+def distance_to(word: str, term: str) -> int:
+    if term.endswith("*"):
+        return min(edit_distance(word[:length], term[:-1]) for length in range(len(term) + 2))
+    return edit_distance(word, term)
+
+
+def plain_score(model: toxicity.ToxicityModel, text: str) -> float:
+    """The score of a text of plain words and double quotation marks, with every word held against every term."""
+    tokens, hits = text.split(), Counter()
+    words = [token.strip('"') for token in tokens]
+    for place, word in enumerate(words):
+        marked = [token for token in tokens[max(place - 12, 0) : place] if '"' in token]
+        opened = tokens[place].startswith('"') or bool(marked) and not marked[-1].endswith('"')
+        quoted = opened and any(token.endswith('"') for token in tokens[place : place + 13])
+        addressed, reported = "you" in words[max(place - 4, 0) : place + 5], "said" in words[max(place - 4, 0) : place]
+        weight = (0.1 if quoted else 2 if addressed else 1) * (0.4 if reported else 1)
+        ordinary = any(distance_to(word, entry) == 0 for entry in model.ordinary)
+        for stems in (False, True):
+            own = [(distance_to(word, t), i) for i, t in enumerate(model.terms) if t.endswith("*") == stems]
+            near = sorted((edits, i) for edits, i in own if edits <= allowed_edits(model.terms[i]))
+            for edits, i in [match for match in near if not match[0]] or near[: not ordinary]:
+                hits[i] += weight * (model.misspelling_trust[i] if edits else 1)
+    odds = model.bias - model.length_weight * math.log1p(len(words) / 200)
+    return 1 / (1 + math.exp(-odds - sum(model.weights[i] * math.log1p(count) for i, count in hits.items())))
+
+
 @pytest.mark.parametrize("max_states", [5, 50_000])
 def test_the_matcher_finds_exactly_the_terms_within_their_edits(max_states):
     terms = ["ab", "abab", "abba", "babba", "aabbaabba", "ababababab", "bba*", "abab*"]
@@ -34,9 +62,7 @@ def test_the_matcher_finds_exactly_the_terms_within_their_edits(max_states):
     words = ["".join(chars) for size in range(7) for chars in itertools.product("abc", repeat=size)]
     words += ["".join(random.Random(seed).choices("aaabbbc", k=7 + seed % 6)) for seed in range(1500)]
     for word in words:
-        distances = [
-            (0 if word.startswith(t[:-1]) else 9) if t.endswith("*") else edit_distance(word, t) for t in terms
-        ]
+        distances = [distance_to(word, term) for term in terms]
         expected = {(term, edits) for term, edits in enumerate(distances) if edits <= allowed_edits(terms[term])}
         assert set(matcher.matches(word)) == expected, word
 
@@ -87,6 +113,15 @@ def test_quoting_abuse_is_not_abusing(spark, model):
     assert plain > 0.5 > quoted and between_quotes == pytest.approx(plain, abs=0.01)
 
 
+def test_whole_scores_are_those_of_a_plain_scorer(spark):
+    terms, ordinary = ("dungle", "grubwit", "zork*", "zorkface"), frozenset({"jungle", "work*"})
+    model = toxicity.ToxicityModel(terms, (0.5, 0.9, 0.7, 0.3), (0.4, 1.0, 0.8, 0.6), ordinary, -2.0, 1.5)
+    draw, words = random.Random(17), "ba ko li mu you said dungle jungle dunggle grubw1t zorkface zarkface workface"
+    shapes = ["{}"] * 12 + ['"{}', '{}"', '"{}"']
+    texts = [" ".join(draw.choice(shapes).format(w) for w in draw.choices(words.split(), k=n)) for n in range(1, 80)]
+    assert scores(spark, model, texts) == pytest.approx([plain_score(model, text) for text in texts])
+
+
 def test_odd_rows_are_scored_and_abuse_at_the_very_end_is_found(spark, model):
     texts = [*ODD_TEXTS, "ba ko " * 5_000 + " ".join(INSULTS)]
     frame = documents(spark, texts).withColumns({"score": F.lit("clash"), "row": F.lit(1)})
@@ -104,6 +139,6 @@ def test_without_examples_nothing_is_toxic(spark):
 
 def test_a_sample_keeps_its_bound_and_ignores_the_layout(spark):
     rows = spark.range(5_000)
-    sample = sorted(bounded_sample(rows, "id", 100).collect())
-    assert len(sample) == 100 and sample == sorted(bounded_sample(rows.repartition(7), "id", 100).collect())
-    assert bounded_sample(rows.selectExpr("id % 3 AS id"), "id", 2_000).count() <= 2_000
+    sample = sorted(bounded_sample(rows, 100).collect())
+    assert len(sample) == 100 and sample == sorted(bounded_sample(rows.repartition(7), 100).collect())
+    assert bounded_sample(rows.selectExpr("id % 3 AS id"), 200).count() == 3
