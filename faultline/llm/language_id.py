@@ -18,16 +18,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultline.llm.blocks import block_column, offsets_of, text_bytes
+from faultline.llm.blocks import block_column, places_in, text_bytes
 from faultline.llm.columns import whole_text, with_fields
 from faultline.llm.sampling import cuts_per_group
-from faultline.operators.scaling import skew_safe_join
+from faultline.operators.scaling import Stages, skew_safe_join
 
 UNDETERMINED = "und"
 
-# A text is parsed in stretches of this many bytes, thousands of them side by side. Each starts a new phrase.
+# Texts are parsed in stretches of this many bytes, thousands of them side by side.
 STRETCH_BYTES = 1024
 
+# Parses that start apart soon fall into step, so this many bytes before a stretch mostly tell the state at its start.
+_RUN_UP = 128
+
 _PASSAGE = r"(?s).{1,200}\S{0,40}"
 _BLOCK_BYTES = 8 * 2**20
 
@@ -68,28 +71,58 @@ class SuffixAutomaton:
         edges = [(source, byte, target) for source, own in enumerate(moves) for byte, target in own.items()]
         return cls(*np.array(edges, np.int32).reshape(-1, 3).T.copy(), len(reference))
 
-    def count_phrases(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The phrases of each stretch of ``data``, given from the longest down. An unknown byte is a phrase."""
-        alphabet = np.unique(self.labels)
-        width = len(alphabet) + 1
-        columns = np.zeros(256, np.uint8)
-        columns[alphabet] = np.arange(1, width)
-        # An entry is twice the start of the next state's row, plus 1 if a new phrase begins. The last row has no
-        # moves of its own: it stands before a stretch and after an unknown byte.
-        idle = int(self.targets.max(initial=0)) + 1
-        restart = np.full(width, 2 * idle * width + 1, np.int32)
-        restart[columns[self.labels[self.sources == 0]]] = 2 * width * self.targets[self.sources == 0] + 1
-        table = np.tile(restart, idle + 1)
-        table[self.sources * width + columns[self.labels]] = 2 * width * self.targets
-
-        rows, phrases, symbols = np.full(
-            len(starts), idle * width, np.int32
-        ), np.zeros(len(starts), np.int32), columns[data]
+    @property
+    def table_shape(self) -> tuple[int, int]:
+        """A row for each state and one for being between phrases; a column for each known byte and one for the rest."""
+        return int(self.targets.max(initial=0)) + 2, len(np.unique(self.labels)) + 1
+
+
+class PhraseCounter:
+    """An automaton as a table that starts a new phrase wherever it has no move. An unknown byte is a phrase."""
+
+    def __init__(self, automaton: SuffixAutomaton) -> None:
+        sources, labels, targets = automaton.sources, automaton.labels, automaton.targets
+        n_rows, width = automaton.table_shape
+        self._columns = np.zeros(256, np.uint8)
+        self._columns[np.unique(labels)] = np.arange(1, width)
+        # A state is the start of its row. An entry is twice the next state, plus 1 if a new phrase begins.
+        self._idle = (n_rows - 1) * width
+        restart = np.full(width, 2 * self._idle + 1, np.int32)
+        restart[self._columns[labels[sources == 0]]] = 2 * width * targets[sources == 0] + 1
+        self._table = np.tile(restart, n_rows)
+        self._table[sources * width + self._columns[labels]] = 2 * width * targets
+        # Even the shortest reference needs a byte to name a phrase.
+        self.bits_per_phrase = math.log2(automaton.reference_bytes + 256)
+
+    def count(self, texts: pa.StringArray) -> np.ndarray:
+        """The phrases of each whole text. A stretch is parsed again until it starts where its predecessor ends."""
+        data, offsets = text_bytes(texts)
+        symbols, n_stretches = self._columns[data], -(-np.diff(offsets) // STRETCH_BYTES)
+        owners, places = np.repeat(np.arange(len(texts)), n_stretches), places_in(n_stretches)
+        starts = offsets[owners] + places * STRETCH_BYTES
+        lengths, later = np.minimum(offsets[owners + 1] - starts, STRETCH_BYTES), np.flatnonzero(places)
+
+        first_states = np.full(len(starts), self._idle, np.int32)
+        run_ups = np.full(len(later), _RUN_UP)
+        _, first_states[later] = self._parse(symbols, starts[later] - run_ups, run_ups, first_states[later])
+        phrases, last_states, due = np.zeros(len(starts), np.int32), first_states.copy(), np.arange(len(starts))
+        while len(due):
+            due = due[np.argsort(-lengths[due], kind="stable")]
+            phrases[due], last_states[due] = self._parse(symbols, starts[due], lengths[due], first_states[due])
+            due = later[first_states[later] != last_states[later - 1]]
+            first_states[due] = last_states[due - 1]
+        return np.bincount(owners, phrases, len(texts))
+
+    def _parse(
+        self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, states: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The phrases that begin in each stretch, given from the longest down, and the state after it."""
+        phrases = np.zeros(len(starts), np.int32)
         for step, busy in enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0))).tolist()):
-            entries = table.take(rows[:busy] + symbols[step:].take(starts[:busy]))
+            entries = self._table.take(states[:busy] + symbols[step:].take(starts[:busy]))
             phrases[:busy] += entries & 1
-            rows = entries >> 1
-        return phrases
+            states[:busy] = entries >> 1
+        return phrases, states
 
 
 @dataclass(frozen=True)
@@ -98,32 +131,21 @@ class LanguageModel:
 
     automata: dict[str, SuffixAutomaton]
 
-    def bits(self, texts: pa.StringArray) -> np.ndarray:
-        """For each normalised text and language, the bits of its phrases."""
-        data, offsets = text_bytes(texts)
-        counts = -(-np.diff(offsets) // STRETCH_BYTES)
-        owner = np.repeat(np.arange(len(texts)), counts)
-        starts = offsets[owner] + (np.arange(len(owner)) - offsets_of(counts)[owner]) * STRETCH_BYTES
-        lengths = np.minimum(offsets[owner + 1] - starts, STRETCH_BYTES)
-        order = np.argsort(-lengths, kind="stable")
-        bits = np.zeros((len(texts), len(self.automata)))
-        for column, automaton in enumerate(self.automata.values()):
-            phrases = automaton.count_phrases(data, starts[order], lengths[order])
-            # Even the shortest reference needs a byte to name a phrase.
-            bits[:, column] = np.bincount(
-                owner[order], phrases, len(texts)
-            ) * math.log2(automaton.reference_bytes + 256)
-        return bits
-
 
 def fit_languages(
-    documents: DataFrame, text: str = "text", lang: str = "lang", *, max_documents: int = 2000, max_passages: int = 320
+    documents: DataFrame,
+    text: str = "text",
+    lang: str = "lang",
+    *,
+    max_documents: int = 2000,
+    max_passages: int = 320,
+    max_model_bytes: int = 2**30,
 ) -> LanguageModel:
     """Build the automata from rows with a language and a letter in their text.
 
     The sample is bounded for each language: of its ``max_documents`` texts with the lowest hashes, ``max_passages``
-    different passages of about 200 characters, again by hash. Copies count once. All automata go to every task,
-    about 2 MB for each language.
+    different passages of about 200 characters, again by hash. Copies count once. Every task holds all automata and
+    their tables, about 15 MB for each language; ValueError is raised if that would be over ``max_model_bytes``.
     """
     labelled = documents.select(F.col(lang).cast("string").alias("lang"), whole_text(text).alias("text"))
     labelled = labelled.where(
@@ -141,9 +163,15 @@ def fit_languages(
         reference = text_bytes(normalised(own.sort_by("lot")["passage"].combine_chunks()))[0].tobytes()
         automaton = SuffixAutomaton.of(reference)
         moves = np.stack([automaton.sources, automaton.labels, automaton.targets]).tobytes()
-        return pa.table({"lang": own["lang"][:1], "moves": [moves], "size": [len(reference)]})
-
-    built = chosen.groupBy("lang").applyInArrow(build, "lang string, moves binary, size long").collect()
+        memory = len(moves) + 4 * math.prod(automaton.table_shape)
+        return pa.table({"lang": own["lang"][:1], "moves": [moves], "size": [len(reference)], "memory": [memory]})
+
+    with Stages() as stages:
+        schema = "lang string, moves binary, size long, memory long"
+        automata = stages.materialize(chosen.groupBy("lang").applyInArrow(build, schema))
+        if (memory := automata.agg(F.sum("memory")).first()[0] or 0) > max_model_bytes:
+            raise ValueError(f"each task would hold {memory} bytes; lower max_passages or raise max_model_bytes")
+        built = automata.drop("memory").collect()
     return LanguageModel(
         {
             name: SuffixAutomaton(*np.frombuffer(moves, np.int32).reshape(3, -1), size)
@@ -161,11 +189,12 @@ def identify_language(documents: DataFrame, model: LanguageModel, text: str = "t
     """
 
     def compute(blocks: Iterator[pa.StructArray]) -> Iterator[dict[str, pa.Array]]:
-        names = pa.array([*model.automata, UNDETERMINED])
+        names, counters = pa.array([*model.automata, UNDETERMINED]), list(map(PhraseCounter, model.automata.values()))
         for block in blocks:
             texts = normalised(block.field("text"))
             known = block.field("has_letter").to_numpy(zero_copy_only=False) & bool(model.automata)
-            bits = model.bits(texts) if model.automata else np.zeros((len(texts), 1))
+            columns = [counter.count(texts) * counter.bits_per_phrase for counter in counters]
+            bits = np.column_stack(columns or [np.zeros(len(texts))])
             least = bits.min(axis=1)
             yield {
                 "lang_pred": names.take(np.where(known, bits.argmin(axis=1), len(model.automata))),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,15 +31,26 @@ def test_phrases_are_the_longest_matches():
     draw = random.Random(11)
     for size in (0, 1, 5, 50, 400):
         reference = bytes(draw.choices(b"abc", k=size))
-        texts = sorted(
-            (bytes(draw.choices(b"aaabbbcccx", k=draw.randint(1, 80))) for _ in range(50)), key=len, reverse=True
-        )
-        lengths = np.array([len(text) for text in texts])
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        counted = language_id.SuffixAutomaton.of(reference).count_phrases(data, np.cumsum(lengths) - lengths, lengths)
+        lengths = [0, 1_024, 1_025, 100_000, *(draw.randint(1, 80) for _ in range(50))]
+        texts = [bytes(draw.choices(b"aaabbbcccx", k=length)) for length in lengths]
+        counted = language_id.PhraseCounter(language_id.SuffixAutomaton.of(reference)).count(pa.array(texts))
         assert counted.tolist() == [greedy_phrases(text, reference) for text in texts]
 
 
+@pytest.mark.parametrize("longest", [7, 3_000])
+def test_phrases_run_across_stretches_even_if_parses_never_fall_into_step(longest):
+    counter = language_id.PhraseCounter(language_id.SuffixAutomaton.of(b"a" * longest))
+    assert counter.count(pa.array([b"a" * 21_000, b"a" * 21_001])).tolist() == [21_000 / longest, 21_000 / longest + 1]
+
+
+def test_a_tie_goes_to_the_first_name_and_a_model_too_large_is_refused(spark):
+    twins = spark.createDataFrame([("zz", "the same words"), ("aa", "the same words")], "lang string, text string")
+    identified = language_id.identify_language(documents(spark, ["some words"]), language_id.fit_languages(twins))
+    assert by_id(identified, "lang_pred", "score") == [("aa", 0.5)]
+    with pytest.raises(ValueError, match="max_model_bytes"):
+        language_id.fit_languages(twins, max_model_bytes=100)
+
+
 def speak(draw, lang, n_words):
     return " ".join(prose(draw, n_words, SYLLABLES[lang]))
 
