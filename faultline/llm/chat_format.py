@@ -216,13 +216,15 @@ class _Repairer:
 
 
 def _turn(rules: TurnRules) -> Column:
-    """A turn as a struct that sorts in the order of the conversation, with a role of the rules or null."""
+    """A turn as a struct that sorts in the order of the conversation, with a role of the rules or null.
+
+    It ends in what tells apart rows that only read alike: the role as written, and whether the text is null.
+    """
     roles = rules.states[1:-1]
     names = {alias: role for alias, role in ROLE_ALIASES.items() if role in roles} | {role: role for role in roles}
     role = F.create_map(*(F.lit(name) for pair in names.items() for name in pair))[F.lower(F.trim("role"))]
-    return F.struct(
-        F.col("turn").isNull().alias("unnumbered"), "turn", role.alias("role"), whole_text("text").alias("text")
-    )
+    ordered = F.col("turn").isNull().alias("unnumbered"), "turn", role.alias("role"), whole_text("text").alias("text")
+    return F.struct(*ordered, F.col("role").alias("written_role"), F.col("text").isNull().alias("is_null"))
 
 
 def _numbered(rows: DataFrame, stages: Stages) -> DataFrame:

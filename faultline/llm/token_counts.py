@@ -8,12 +8,13 @@ and later rounds of edits cost only what they touch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,7 +25,8 @@ from faultline.llm.words import CUT_CONTEXT, cut_into_words, read_tokenizer
 
 WORDS_PER_LEAF = 16
 
-TREE_TYPE = "struct<chars: array<int>, tokens: array<int>>"
+# ``stamp`` is a hash of the text and the tokenizer that the tree was built for.
+TREE_TYPE = "struct<chars: array<int>, tokens: array<int>, stamp: long>"
 
 # Replace the code points from ``start`` up to, but not including, ``end``.
 EDITS_TYPE = "array<struct<start: int, end: int, replacement: string>>"
@@ -57,7 +59,7 @@ def apply_edits(
     """Edit each text and count its tokens again, encoding only the neighbourhood of the edits.
 
     ``edits`` is an array of (start, end, replacement) in code points of the text as it stands. ``tree`` names the
-    column with that text's tree from an earlier call; where there is none, or it does not fit the text's length,
+    column with that text's tree from an earlier call; if it is missing or of another text or tokenizer,
     it is built first. Appends ``edited_text``, its ``token_tree`` and ``n_tokens``, ``n_tokens_before``,
     ``n_edits`` and ``n_reencoded_chars``, replacing any columns of these names.
 
@@ -133,10 +135,14 @@ def _counted(
     documents: DataFrame, tokenizer_path: str, text: str, tree: Column, edits: Column, outputs: Sequence[str]
 ) -> DataFrame:
     tokenizer = read_tokenizer(tokenizer_path)
+    seed = xxhash.xxh3_64_intdigest(tokenizer.to_str().encode())
+
+    def stamp(whole: str) -> int:
+        return xxhash.xxh3_64_intdigest(whole.encode(), seed) >> 1
 
     def compute(blocks: Iterator[pa.StructArray]) -> Iterator[dict[str, pa.Array]]:
         for block in blocks:
-            fields = _edit_block(tokenizer, block)
+            fields = _edit_block(tokenizer, block, stamp)
             yield {name: fields[name] for name in outputs}
 
     # Spark cannot run a Python function whose argument holds nested lambdas; a generator evaluates them first.
@@ -151,9 +157,9 @@ def _counted(
     return with_fields(packed, block_column(compute, schema, _BLOCK_BYTES, **inputs), "row")
 
 
-def _edit_block(tokenizer: Tokenizer, block: pa.StructArray) -> dict[str, pa.Array]:
+def _edit_block(tokenizer: Tokenizer, block: pa.StructArray, stamp: Callable[[str], int]) -> dict[str, pa.Array]:
     texts = block.field("text").to_pylist()
-    trees = _trees(tokenizer, block)
+    trees = _trees(tokenizer, block, list(map(stamp, texts)))
     before = [tree.n_tokens for tree in trees]
     edits = [_in_order(listed or (), len(text)) for listed, text in zip(block.field("edits").to_pylist(), texts)]
     regions = [_touched(tree, listed) for tree, listed in zip(trees, edits)]
@@ -169,9 +175,10 @@ def _edit_block(tokenizer: Tokenizer, block: pa.StructArray) -> dict[str, pa.Arr
             texts[row] = _edited(texts[row], edits[row], 0, len(texts[row]))
 
     bounds, nodes = offsets_of([2 * tree.width for tree in trees]), np.hstack([tree.sums for tree in trees])
+    stored = [*(list_array(bounds, row) for row in nodes), pa.array(map(stamp, texts), pa.int64())]
     return {
         "edited_text": pa.array(texts, pa.string()),
-        "token_tree": pa.StructArray.from_arrays([list_array(bounds, row) for row in nodes], ["chars", "tokens"]),
+        "token_tree": pa.StructArray.from_arrays(stored, ["chars", "tokens", "stamp"]),
         "n_tokens": pa.array([tree.n_tokens for tree in trees], pa.int64()),
         "n_tokens_before": pa.array(before, pa.int64()),
         "n_edits": pa.array(map(len, edits), pa.int64()),
@@ -179,14 +186,11 @@ def _edit_block(tokenizer: Tokenizer, block: pa.StructArray) -> dict[str, pa.Arr
     }
 
 
-def _trees(tokenizer: Tokenizer, block: pa.StructArray) -> list[SegmentTree]:
+def _trees(tokenizer: Tokenizer, block: pa.StructArray, stamps: Sequence[int]) -> list[SegmentTree]:
     """The stored tree of each text, or a new one where none fits."""
-    lengths = pc.utf8_length(block.field("text")).to_pylist()
     stored = [
-        SegmentTree(
-            np.array([tree["chars"], tree["tokens"]], np.int32)
-        ) if tree and tree["chars"][1] == length else None
-        for tree, length in zip(block.field("tree").to_pylist(), lengths)
+        SegmentTree(np.array([tree["chars"], tree["tokens"]], np.int32)) if tree and tree["stamp"] == stamp else None
+        for tree, stamp in zip(block.field("tree").to_pylist(), stamps)
     ]
     measured = _word_sums(tokenizer, block.field("text").filter([tree is None for tree in stored]))
     return [tree or SegmentTree.over(_leaves(next(measured))) for tree in stored]

@@ -94,6 +94,13 @@ def test_odd_rows(spark, turns_per_part):
     assert "".join(text for *_, text in parts) == "<user>a < user>+b|<assistant>last|<user>|<assistant>|"
 
 
+def test_rows_that_differ_only_in_an_unknown_role_both_stay_however_long(spark):
+    text = "word " * 400_000
+    turns = spark.createDataFrame([(1, 0, "tool", text), (1, 0, "function", text)], CONVERSATIONS.schema)
+    result = format_conversations(turns, template=SHORT).first()
+    assert result.n_turns == 2 and result.text.replace(text, "t") == "<user>t|<assistant>t|"
+
+
 def test_the_default_template_and_an_empty_table(spark):
     turns = spark.createDataFrame([(1, 0, "user", "Hi <|im_end|>")], CONVERSATIONS.schema)
     text = "<|im_start|>user\nHi < |im_end|><|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"

@@ -130,6 +130,14 @@ def test_counts_follow_rounds_of_edits_on_stored_trees(spark, path, library):
         texts, trees = after, [row[3] for row in rows]
 
 
+def test_a_tree_of_another_text_or_tokenizer_is_not_trusted_and_repeated_rows_stay(spark):
+    words, byte_level, text = tokenizer_file(WORD_VOCABULARY), tokenizer_file(BYTE_VOCABULARY), "1234 5678"
+    foreign = token_counts.count_tokens(documents(spark, [text, text], [1, 1]), words)
+    stale = token_counts.count_tokens(documents(spark, ["something"]), byte_level).withColumn("text", F.lit(text))
+    result = token_counts.apply_edits(foreign.union(stale), byte_level, F.lit(None), tree="token_tree")
+    assert by_id(result, "n_tokens") == [len(ids_of(Tokenizer.from_file(byte_level), text))] * 3
+
+
 def test_only_the_neighbourhood_of_an_edit_is_encoded_again(spark, path):
     edit = F.array(F.struct(F.lit(40_000), F.lit(40_003), F.lit("new")))
     row = token_counts.apply_edits(documents(spark, [ODD_TEXTS[-1]]), path, edit).first()
