@@ -6,8 +6,10 @@ No link is lost, and no group is expanded into all its pairs:
 2. The sketch keys of all sets meet in packed form. A set that shares too few keys has no partner and drops out.
 3. The others are joined on their keys, each with the leader of a key rather than with all its holders. That connects
    a group by about one link per member.
-4. A set that is still apart from a partner shares one of its rarest shingles with it, and these few pairs are tried.
-   While they are not few, step 3 is repeated on other keys, with the most typical sets as leaders.
+4. A set that is still apart from a partner shares one of its rarest *passages* with it, a passage being the shingles
+   that the same sets hold. These few pairs are tried. While they are not few, step 3 is repeated on other keys, with
+   the most typical sets as leaders.
+5. Where many sets still meet, they are parted by the next passage that they share, and so on while that pays.
 
 Every candidate pair passes the Hamming bound of its sketches and is then verified on its shingles.
 """
@@ -18,10 +20,11 @@ import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.llm.blocks import block_column, in_blocks, list_array, offsets_of
@@ -41,6 +44,9 @@ _LEADERS_PER_ROUND = 2
 # Another round of leaders pays while the last step would meet more pairs than this for each set.
 _MEETINGS_PER_SET = 10
 
+# The probes of a key are extended if they would meet this many times as often as they have extensions.
+_MEETINGS_PER_EXTENSION = 2
+
 # In packed keys, the owner of a key that several sets of one block hold.
 _SEVERAL = 0
 
@@ -221,15 +227,16 @@ def _connect(sets: DataFrame, similarity: Similarity, stages: Stages) -> tuple[D
         found = verified(_leader_pairs(still_open, salt, similarity))
         links = links.union(found) if links else found
         roots = roots_of(links)
-        probes = stages.materialize(_probes(_regrouped(still_open, roots), similarity))
-        crowds = stages.materialize(_crowds(probes))
-        before, meetings = meetings, crowds.agg(F.sum("meetings")).first()[0] or 0
-        if meetings <= _MEETINGS_PER_SET * probes.count() or meetings > before / 2:
+        profiles = stages.materialize(_profiles(_regrouped(still_open, roots), similarity))
+        probes = _extended(profiles.withColumns(dict.fromkeys(("key", "matched", "next"), F.lit(0))), similarity)
+        crowds, few = stages.materialize(_crowds(probes)), _MEETINGS_PER_SET * profiles.count()
+        before, meetings = meetings, _meetings(crowds)
+        if meetings <= few or meetings > before / 2:
             break
-        standing = broadcast_if_few(probes.select("set_id", "group", "rank"))
+        standing = broadcast_if_few(profiles.select("set_id", "group", "rank"))
         still_open = skew_safe_join(sets.drop("rank"), standing, ["set_id"])
 
-    found = verified(_pairs_across_groups(probes, crowds, similarity))
+    found = verified(_pairs_across_groups(_uncrowded(probes, crowds, profiles, few, similarity, stages), similarity))
     if found.isEmpty():
         return links, roots
     return links.union(found), roots_of(roots.toDF("a", "b").union(found.select("a", "b")))
@@ -257,68 +264,115 @@ def _regrouped(sets: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("group", F.coalesce("root", "set_id")).drop("root")
 
 
-def _probes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """(set_id, group, size, rank, probes) of the sets that have enough shingles in other groups to link with one.
+def _profiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """(set_id, group, size, rank, passages) of the sets that have enough shingles in other groups to link with one.
 
-    With shingles in the order of their rarity, two linked sets have at least their whole overlap ``left`` at the first
-    one that they share (Xiao et al., WWW 2008). The probes are the shingles that can be that one; they are ``early``
-    if they can be so for the smaller set of a pair. ``rank`` is highest for the sets with the commonest shingles.
+    The passages come in the order of their rarity, each with its ``weight`` in shingles and the weight that is ``left``
+    from it on. The last has no weight and stands for sharing nothing more. ``rank`` is highest for the sets with the
+    commonest shingles.
     """
-    size, percent, holder = F.col("size"), similarity.percent, F.xxhash64("set_id")
+    size, holder = F.col("size"), F.xxhash64("set_id")
     entries = sets.select(
         holder.alias("holder"), F.xxhash64("group").alias("group"), F.explode("shingles").alias("shingle")
     )
     spread = entries.groupBy("shingle").agg(
-        F.count("*").alias("holders"), F.min("group").alias("one"), F.max("group").alias("other")
-    )
-    spread = spread.where(F.col("one") != F.col("other")).select("shingle", "holders")
-    abroad = skew_safe_join(entries.drop("group"), spread, ["shingle"]).groupBy("holder").agg(
-        F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"].alias("abroad"),
-        F.sum("holders").alias("holders"),
+        F.count("*").alias("holders"),
+        F.bit_xor("holder").alias("passage"),
+        (F.min("group") != F.max("group")).alias("is_abroad"),
     )
-    able = sets.select("set_id", "group", "size").join(abroad, holder == F.col("holder")).where(
-        100 * F.size("abroad") >= percent * size
+    held = skew_safe_join(entries.drop("group"), spread.where("is_abroad").drop("is_abroad"), ["shingle"])
+    passages = held.groupBy("holder", "holders", "passage").agg(F.count("*").alias("weight"))
+    left = F.sum("weight").over(Window.partitionBy("holder").orderBy(F.desc("holders"), F.desc("passage")))
+    abroad = passages.withColumn("left", left).groupBy("holder").agg(
+        F.sort_array(F.collect_list(F.struct("left", "weight", "passage")), asc=False).alias("passages"),
+        F.sum("weight").alias("abroad"),
+        F.sum(F.col("weight") * F.col("holders")).alias("holders"),
     )
+    able = sets.select("set_id", "group", "size").join(abroad, holder == F.col("holder"))
+    end = F.struct(*(F.lit(0).cast("long").alias(name) for name in ("left", "weight", "passage")))
+    columns = (F.col("holders") / size).alias("rank"), F.array_append("passages", end).alias("passages")
+    return able.where(100 * F.col("abroad") >= similarity.percent * size).select("set_id", "group", "size", *columns)
 
-    def probe(shingle: Column, place: Column) -> Column:
-        left = F.size("abroad") - place
-        return F.struct(
-            shingle.alias("shingle"), left.alias("left"), _can_overlap(left, 2 * size, similarity).alias("early")
-        )
 
-    probes = F.filter(F.transform("abroad", probe), lambda own: 100 * own["left"] >= percent * size)
-    return able.select("set_id", "group", "size", (F.col("holders") / size).alias("rank"), probes.alias("probes"))
+def _extended(probes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Extend each probe by every later passage that can be the next which its set shares with a partner.
+
+    A probe's ``key`` names a guess at the first few shared passages, which weigh ``matched``. If the guess is right,
+    the overlap is at most its ``reach`` (Xiao et al., WWW 2008). A probe is ``early`` if that can be enough for the
+    smaller set of a pair, and ``fanout`` estimates the number of its own extensions.
+    """
+    size, matched, step = F.col("size"), F.col("matched"), F.col("step")
+    later = F.slice("passages", F.col("next") + 1, F.size("passages"))
+    steps = F.filter(later, lambda own: 100 * (matched + own["left"]) >= similarity.percent * size)
+    ahead = probes.select("set_id", "group", "size", "key", "matched", "next", F.explode(F.array(steps)).alias("steps"))
+    return ahead.withColumn("n_steps", F.size("steps")).select("*", F.posexplode("steps").alias("i", "step")).select(
+        "set_id",
+        "group",
+        "size",
+        F.xxhash64("key", step["passage"]).alias("key"),
+        (matched + step["weight"]).alias("matched"),
+        (F.col("next") + F.col("i") + 1).alias("next"),
+        (matched + step["left"]).alias("reach"),
+        _can_overlap(matched + step["left"], 2 * size, similarity).alias("early"),
+        F.when(step["weight"] > 0, F.col("n_steps") - F.col("i") + 1).alias("fanout"),
+    )
 
 
 def _crowds(probes: DataFrame) -> DataFrame:
-    """The probes of several groups that are early in one, with their ``largest`` group and likely ``meetings``."""
-    per_group = probes.select("group", F.inline("probes")).groupBy("shingle", "group").agg(
-        F.count("*").alias("all"), F.count_if("early").alias("early")
+    """The keys of several groups that are early in one, with their ``largest`` group and their ``meetings`` at most.
+
+    A key ``is_crowded`` if its probes can be extended, and have far fewer extensions than meetings.
+    """
+    per_group = probes.groupBy("key", "group").agg(
+        F.count("*").alias("all"), F.count_if("early").alias("early"), F.sum("fanout").alias("fanout")
     )
-    crowds = per_group.groupBy("shingle").agg(
+    crowds = per_group.groupBy("key").agg(
         F.max(F.struct("all", "early", "group")).alias("largest"),
-        F.sum("early").alias("early"),
+        *(F.sum(name).cast("double").alias(name) for name in ("all", "early", "fanout")),
         F.count("*").alias("groups"),
     )
-    meetings = (F.col("early") - F.col("largest.early")).cast("double") * (F.col("early") - 1)
-    contested = crowds.where((F.col("groups") > 1) & (F.col("early") > 0))
-    return contested.select("shingle", F.col("largest.group").alias("largest"), meetings.alias("meetings"))
+    early, outside = F.col("early") - F.col("largest.early"), F.col("all") - F.col("largest.all")
+    meetings = early * (F.col("all") - 1) + (outside - early) * F.col("early")
+    is_crowded = F.coalesce(meetings > _MEETINGS_PER_EXTENSION * F.col("fanout"), F.lit(False))
+    return crowds.where((F.col("groups") > 1) & (F.col("early") > 0)).select(
+        "key", F.col("largest.group").alias("largest"), meetings.alias("meetings"), is_crowded.alias("is_crowded")
+    )
 
 
-def _pairs_across_groups(probes: DataFrame, crowds: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of different groups that share a probe and have enough shingles left there.
+def _meetings(crowds: DataFrame) -> float:
+    return crowds.agg(F.sum("meetings")).first()[0] or 0.0
 
-    Only sets outside a shingle's largest group look for partners, so that group never meets itself.
+
+def _uncrowded(
+    probes: DataFrame, crowds: DataFrame, profiles: DataFrame, few: int, similarity: Similarity, stages: Stages
+) -> DataFrame:
+    """The contested probes with their keys' largest groups. Crowded ones are extended while that saves meetings."""
+    settled = []
+    while True:
+        contested = skew_safe_join(probes, broadcast_if_few(crowds), ["key"])
+        if (meetings := _meetings(crowds.where("is_crowded"))) <= few:
+            break
+        crowded = skew_safe_join(contested.where("is_crowded"), profiles.select("set_id", "passages"), ["set_id"])
+        probes = stages.materialize(_extended(crowded, similarity))
+        crowds = stages.materialize(_crowds(probes))
+        if _meetings(crowds) >= meetings:
+            break
+        settled.append(contested.where(~F.col("is_crowded")))
+    return reduce(DataFrame.unionByName, settled, contested)
+
+
+def _pairs_across_groups(probes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of different groups that share a key, early in one of them, and can reach their overlap from there.
+
+    Only sets outside a key's largest group look for partners, so that group never meets itself.
     """
-    entries = skew_safe_join(
-        probes.select("set_id", "group", "size", F.inline("probes")), broadcast_if_few(crowds), ["shingle"]
-    )
     outside = F.col("group") != F.col("largest")
-    own = F.struct("set_id", "group", "size", "left", outside.alias("outside"))
-    seekers = entries.where(outside).select("shingle", own.alias("a"))
-    holders = entries.select("shingle", own.alias("b"))
-    met = skew_safe_join(seekers, holders, ["shingle"]).where(
-        _can_overlap(F.least("a.left", "b.left"), F.col("a.size") + F.col("b.size"), similarity)
+    own = F.struct("set_id", "group", "size", "reach", outside.alias("outside"))
+    seekers = probes.where(outside).select("key", "early", own.alias("a"))
+    open_to = F.when(F.col("early"), F.lit([True, False])).otherwise(F.lit([True]))
+    holders = probes.select("key", F.explode(open_to).alias("early"), own.alias("b"))
+    met = skew_safe_join(seekers, holders, ["key", "early"]).where(
+        _can_overlap(F.least("a.reach", "b.reach"), F.col("a.size") + F.col("b.size"), similarity)
         & (F.col("a.group") != F.col("b.group"))
         & (~F.col("b.outside") | (F.col("a.set_id") < F.col("b.set_id")))
     )

@@ -75,6 +75,26 @@ def test_groups_are_those_of_all_pairs(spark, monkeypatch, similarity, meetings)
     assert groups.links.where(100 * F.col("shared") < similarity.percent * F.col("combined")).isEmpty()
 
 
+def test_texts_made_of_shared_passages_meet_far_less_than_quadratically(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(jaccard_join, "broadcast_if_few", lambda stored: stored)
+    verified, candidates = jaccard_join._verified, {}
+
+    def counted(pairs, *arguments):
+        candidates[n_texts] = pairs.count()
+        return verified(pairs, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counted)
+    draw = random.Random(24)
+    passages = [prose(draw, draw.randint(15, 45)) for _ in range(24)]
+    for n_texts in (300, 1_200):
+        texts = [" ".join(itertools.chain(*sorted(draw.sample(passages, 6)))) for _ in range(n_texts)]
+        members = jaccard_join.group_similar(documents(spark, texts)).members
+        assert by_id(members, "n_shingles", "component_id") == brute_force(texts, Similarity())
+    print("candidates of the last join:", candidates)
+    assert candidates[1_200] < 8 * candidates[300]
+
+
 def test_a_large_group_is_joined_by_a_few_links_per_member(spark):
     draw = random.Random(10)
     original = prose(draw, 200)
