@@ -1,13 +1,15 @@
 """Exact search for the largest inner products, which skips what provably cannot reach the top.
 
-A shard's vectors are visited from the longest down. A query stops once its length times theirs is below its k-th
-best score. Until then, products are first summed over the leading components after an SVD rotation, where most of
-their weight lies; the Cauchy-Schwarz inequality bounds the rest, and only pairs whose bound still reaches the
-k-th best are scored in full (after Li et al., SIGMOD 2017).
+A task visits its vectors from the longest down, shard after shard. A query stops once its length times theirs is
+below its k-th best score so far. Until then, products are first summed over the leading components after an SVD
+rotation, where most of their weight lies; the Cauchy-Schwarz inequality bounds the rest, and only pairs whose bound
+still reaches the k-th best are scored in full (after Li et al., SIGMOD 2017).
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,13 +21,10 @@ from pyspark.sql.types import IntegralType
 from faultline.llm import vectors as shared
 from faultline.operators.scaling import materialize
 
-# Scores of integer vectors must fit a long, so their squared lengths stay below this.
-MAX_SQUARED_LENGTH = 9e18
-
 # Bounds are widened by this share of the two lengths' product, far more than rounding can take from them.
 _ROUNDING = 1e-9
-_QUERIES_AT_ONCE = 1024
 _VECTORS_AT_ONCE = 512
+_LONG = np.iinfo(np.int64)
 
 
 def top_inner_products(
@@ -35,51 +34,58 @@ def top_inner_products(
     vector: str = "embedding",
     *,
     k: int = 5,
+    scale: int | None = None,
     skip_own_id: bool = True,
     head_energy: float = 0.85,
     shard_size: int = 16384,
-    queries_per_block: int = 8192,
+    queries_per_block: int | None = None,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` highest inner products of each query, or all if there are fewer.
 
-    Scores are longs if both sides hold integers, otherwise doubles, and ties go to the smaller id. Rows with a null
-    id or a null, empty or non-finite vector take no part, nor do integer vectors so long that a score could overflow;
-    zero vectors do. Repeated ids count once, with their least vector, and only vectors of one length are compared.
-    The leading components are as many as hold the share ``head_energy`` of a shard's squared lengths.
-    """
-    integral = all(
-        isinstance(side.select(vector).schema[0].dataType.elementType, IntegralType) for side in (candidates, queries)
-    )
-    dtype = np.int64 if integral else np.float64
+    With ``scale``, each component x is first turned into floor(scale * x). Then, or if both sides hold integers, scores
+    are exact longs however long the vectors are; one that does not fit counts as the nearest long. Other scores are
+    doubles. Ties go to the smaller id.
 
-    def in_range(own: Column) -> Column:
-        squares = F.aggregate(own, F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-        return squares < (MAX_SQUARED_LENGTH if integral else float("inf"))
+    Rows with a null id or a null, empty or non-finite vector take no part, nor do vectors of doubles whose squared
+    length is not finite; zero vectors do. Repeated rows count once, different vectors of one id are separate candidates
+    and queries, and only vectors of one length are compared. Other columns are ignored, and no rows give none. The
+    leading components are as many as hold the share ``head_energy`` of a shard's squared lengths.
+    """
+    sides = [side.select(id_column, vector) for side in (candidates, queries)]
+    if scale:
+        sides = [side.withColumn(vector, quantize(vector, scale)) for side in sides]
+    integral = all(isinstance(side.schema[1].dataType.elementType, IntegralType) for side in sides)
+    dtype, score_type = (np.int64 if whole else np.float64 for whole in (integral, integral or scale))
 
-    def search_shard(shard: pa.Table, block: pa.Table) -> shared.Found:
-        ordered = NormSortedShard.of(shard["vec_id"].to_numpy(), shared.as_matrix(shard, dtype), k, head_energy)
+    def search_rack(block: pa.Table, rows: Iterator[pa.RecordBatch]) -> shared.Found:
         ids, wanted = block["vec_id"].to_numpy(), shared.as_matrix(block, dtype)
-        pieces = [slice(start, start + _QUERIES_AT_ONCE) for start in range(0, len(ids), _QUERIES_AT_ONCE)]
-        found = [ordered.search(ids[piece], wanted[piece], k, skip_own_id)[0] for piece in pieces]
-        return tuple(map(np.concatenate, zip(*found)))
+
+        def search_shard(shard: NormSortedShard, own: slice, best: shared.Found) -> shared.Found:
+            return shard.search(ids[own], wanted[own], k, skip_own_id, best)[0]
+
+        shards = (
+            NormSortedShard.of(shard["vec_id"].to_numpy(), shared.as_matrix(pa.table(shard), dtype), k, head_energy)
+            for batch in rows
+            for shard in pa.table(batch).to_batches(shard_size)
+        )
+        return shared.walk(len(block), shards, search_shard, score_type)
 
     usable, wanted = (
-        materialize(shared.usable_vectors(side, id_column, vector, in_range)) for side in (candidates, queries)
+        shared.usable_vectors(side, id_column, vector, lambda own: _squared_length(own) < math.inf) for side in sides
     )
+    usable = materialize(usable.withColumn("squared_length", _squared_length(F.col("vector"))))
     n_shards = shared.parts_needed(usable.count(), shard_size)
-    shards = usable.withColumn("shard", shared.part_of("vec_id", n_shards))
-    found = shared.search_shards(
-        shards, n_shards, wanted, queries_per_block, search_shard, "long" if integral else "double"
-    )
-    return shared.ranked(found, k)
+    dealt, order = usable.withColumn("shard", shared.part_of(n_shards)), [F.desc("squared_length"), "vec_id"]
+    kind = "long" if score_type is np.int64 else "double"
+    return shared.ranked(shared.search_shards(dealt, n_shards, order, wanted, queries_per_block, search_rack, kind), k)
 
 
-def quantize(vector: Column | str, scale: int = 256) -> Column:
-    """floor(scale * x) for each component; null where x is null or not finite, or the result does not fit a long."""
+def quantize(vector: Column | str, scale: int) -> Column:
+    """floor(scale * x) for each component, as a double so that any size fits. Null and non-finite ones stay so."""
 
     def whole(x: Column) -> Column:
         scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
 
     return F.transform(vector, whole)
 
@@ -97,7 +103,7 @@ class NormSortedShard:
 
     @classmethod
     def of(cls, ids: np.ndarray, vectors: np.ndarray, k: int, head_energy: float) -> NormSortedShard:
-        """``ids`` must rise. Copies of a vector after the first k + 1 lose every tie, so they are left out."""
+        """Copies of a vector must come by rising id. Those after the first k + 1 lose every tie and are left out."""
         lengths = np.linalg.norm(vectors.astype(np.float64), axis=1)
         order = np.argsort(-lengths, kind="stable")
         order = order[shared.copy_numbers(vectors)[order] <= k]
@@ -107,12 +113,16 @@ class NormSortedShard:
         rotation = axes[: np.searchsorted(energy, head_energy * energy[-1]) + 1].T
         return cls(ids, vectors, lengths, rotation, *_split(vectors, rotation))
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int, skip_own_id: bool) -> tuple[shared.Found, int]:
-        """The ``k`` best of each query, and the number of pairs that had to be scored in full."""
+    def search(
+        self, ids: np.ndarray, queries: np.ndarray, k: int, skip_own_id: bool, best: shared.Found
+    ) -> tuple[shared.Found, int]:
+        """The ``k`` best of each query, here or in its ``best`` so far, and how many pairs were scored in full."""
         lengths, (heads, tails) = np.linalg.norm(queries.astype(np.float64), axis=1), _split(queries, self.rotation)
-        best, floors = (np.zeros(0, int), self.ids[:0], self.vectors[:0, 0]), np.full(len(queries), -np.inf)
-        start, scored = 0, 0
+        floors, is_whole, start, scored = np.full(len(queries), -np.inf), best[2].dtype == np.int64, 0, 0
         while start < len(self.ids):
+            # All scores below a long tie with the lowest one, which therefore prunes nothing.
+            kth = (shared.places_in_runs(best[0]) == k - 1) & (best[2] != _LONG.min)
+            floors[best[0][kth]] = best[2][kth]
             # The first steps are short, as nothing can be pruned before there is a k-th best.
             step = slice(start, start + min(max(start, k + 1), _VECTORS_AT_ONCE))
             reach = lengths * self.lengths[start]
@@ -122,14 +132,30 @@ class NormSortedShard:
             bounds = heads[asking] @ self.heads[step].T + np.outer(tails[asking], self.tails[step])
             hopeful, rows = np.nonzero(bounds >= (floors - _ROUNDING * reach)[asking, None])
             hopeful, rows = asking[hopeful], rows + start
-            scores = shared.inner_products(queries, hopeful, self.vectors, rows)
+            if is_whole:
+                scores = _whole_products(queries, hopeful, self.vectors, rows, reach[hopeful])
+            else:
+                scores = shared.inner_products(queries, hopeful, self.vectors, rows)
             better = (scores >= floors[hopeful]) & ((ids[hopeful] != self.ids[rows]) | (not skip_own_id))
             new = hopeful[better], self.ids[rows[better]], scores[better]
-            best = shared.best_of(tuple(map(np.concatenate, zip(best, new))), k)
-            kth = shared.places_in_runs(best[0]) == k - 1
-            floors[best[0][kth]] = best[2][kth]
-            start, scored = step.stop, scored + len(rows)
-        return (ids[best[0]], best[1], best[2]), scored
+            best, start, scored = shared.best_of(shared.joined(best, new), k), step.stop, scored + len(rows)
+        return best, scored
+
+
+def _whole_products(
+    left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray, reach: np.ndarray
+) -> np.ndarray:
+    """Exact products of whole numbers. Pairs whose sums may ``reach`` beyond a double take Python's integers."""
+    scores, safe = np.empty(len(left_rows), np.int64), reach < 2.0**52
+    scores[safe] = shared.inner_products(left, left_rows[safe], right, right_rows[safe])
+    for pair in np.flatnonzero(~safe):
+        exact = sum(int(x) * int(y) for x, y in zip(left[left_rows[pair]], right[right_rows[pair]]))
+        scores[pair] = min(max(exact, _LONG.min), _LONG.max)
+    return scores
+
+
+def _squared_length(vector: Column) -> Column:
+    return F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(x, 2))
 
 
 def _split(vectors: np.ndarray, rotation: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

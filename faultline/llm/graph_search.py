@@ -7,6 +7,8 @@ runs a beam search in every shard, and the shards' finds are scored exactly and
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,9 +28,9 @@ _NONE = -1
 
 @dataclass(frozen=True)
 class GraphIndex:
-    """``nodes`` holds (shard, vec_id, vector, first_copy, neighbours) and can be stored like any table.
+    """``nodes`` holds (shard, vec_id, vector, node, first_copy, neighbours) and can be stored like any table.
 
-    Rows of a shard are numbered in the order of their ids. Equal vectors share the node of their ``first_copy``.
+    ``node`` numbers a shard's rows in the order of their ids. Equal vectors share the edges of their ``first_copy``.
     """
 
     nodes: DataFrame
@@ -48,11 +50,13 @@ def build_index(
     """Index every usable row; nothing is sampled. Null, zero and non-finite vectors and null ids take no part.
 
     Each node keeps up to ``degree`` edges, found by searches of width ``beam``. An edge is pruned if a kept
-    neighbour is nearer to its end by the factor ``relaxation``. Repeated ids count once, with their least vector.
+    neighbour is nearer to its end by the factor ``relaxation``. Repeated rows count once, and different vectors
+    of one id are all indexed. Other columns are ignored, and no rows give an empty index.
     """
 
     def build(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("vec_id").select(["shard", "vec_id", "vector"])
+        shard = shard.sort_by([("vec_id", "ascending"), ("hash", "ascending")]).select(["shard", "vec_id", "vector"])
+        shard = shard.append_column("node", pa.array(np.arange(len(shard), dtype=np.int32)))
         points = shared.as_matrix(shard, np.float64)
         _, firsts, group = np.unique(points, axis=0, return_index=True, return_inverse=True)
         nodes = np.sort(firsts)
@@ -67,12 +71,11 @@ def build_index(
     with Stages() as stages:
         usable = stages.materialize(_usable(embeddings, id_column, vector))
         n_shards = shared.parts_needed(usable.count(), shard_size)
-        dealt = usable.withColumns({"length": F.size("vector"), "shard": shared.part_of("vec_id", n_shards)})
+        keys = {"shard": shared.part_of(n_shards), "length": F.size("vector"), "hash": F.xxhash64("vector")}
+        shards = usable.withColumns(keys).repartitionById(n_shards, "shard").groupBy("shard", "length")
         vector_type = usable.schema["vector"].dataType.simpleString()
-        schema = f"shard int, vec_id long, vector {vector_type}, first_copy int, neighbours array<int>"
-        return GraphIndex(
-            materialize(shared.spread(dealt, n_shards, "length", "shard").applyInArrow(build, schema)), n_shards
-        )
+        schema = f"shard int, vec_id long, vector {vector_type}, node int, first_copy int, neighbours array<int>"
+        return GraphIndex(materialize(shards.applyInArrow(build, schema)), n_shards)
 
 
 def search(
@@ -82,31 +85,50 @@ def search(
     vector: str = "embedding",
     *,
     k: int = 20,
-    beam: int = 80,
+    beam: int | None = None,
     skip_own_id: bool = True,
-    queries_per_block: int = 8192,
+    queries_per_block: int | None = None,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest found for each query, or all if there are fewer.
 
     The score is the inner product of the original vectors in double precision, and ties go to the smaller id.
-    Queries are cleaned like indexed rows and meet only vectors of their own length. A wider ``beam`` finds more.
+    Queries are cleaned like indexed rows and meet only vectors of their own length. A wider ``beam`` finds more;
+    by default it is ten times the root of the vectors' length, as more directions hide more, and 4 ``k`` at least.
     """
 
-    def search_shard(shard: pa.Table, block: pa.Table) -> shared.Found:
-        points, ids = shared.as_matrix(shard, np.float64), shard["vec_id"].to_numpy()
+    def search_rack(block: pa.Table, rows: Iterator[pa.RecordBatch]) -> shared.Found:
         wanted, query_ids = shared.as_matrix(block, np.float64), block["vec_id"].to_numpy()
-        first_copy, edges = shard["first_copy"].to_numpy(), shared.as_matrix(shard, np.int32, "neighbours")
-        entries = _entry_points(points, np.unique(first_copy))
-        nodes = _beam_search(points, edges, entries, wanted, max(beam, k + 1))[:, : k + 1]
-        asking, rows = _with_copies(nodes, first_copy, k + 1)
-        keep = (query_ids[asking] != ids[rows]) | (not skip_own_id)
-        asking, rows = asking[keep], rows[keep]
-        return shared.best_of((query_ids[asking], ids[rows], shared.inner_products(wanted, asking, points, rows)), k)
-
-    wanted = materialize(_usable(queries, id_column, vector))
-    return shared.ranked(
-        shared.search_shards(index.nodes, index.n_shards, wanted, queries_per_block, search_shard, "double"), k
-    )
+        width = beam or max(round(10 * math.sqrt(wanted.shape[1])), 4 * k)
+
+        def search_shard(shard: _Shard, own: slice, best: shared.Found) -> shared.Found:
+            asking, places = shard.nearest(wanted[own], k, width)
+            keep = (query_ids[own][asking] != shard.ids[places]) | (not skip_own_id)
+            asking, places = asking[keep], places[keep]
+            scores = shared.inner_products(wanted[own], asking, shard.points, places)
+            return shared.best_of(shared.joined(best, (asking, shard.ids[places], scores)), k)
+
+        shards = (_Shard(pa.Table.from_batches(own)) for _, own in shared.runs(rows, "shard"))
+        return shared.walk(len(block), shards, search_shard, np.float64)
+
+    usable, order = _usable(queries, id_column, vector), ["shard", "node"]
+    found = shared.search_shards(index.nodes, index.n_shards, order, usable, queries_per_block, search_rack, "double")
+    return shared.ranked(found, k)
+
+
+class _Shard:
+    """The graph of one shard, from its rows in the order of their nodes."""
+
+    def __init__(self, nodes: pa.Table) -> None:
+        self.points, self.ids = shared.as_matrix(nodes, np.float64), nodes["vec_id"].to_numpy()
+        self._first_copy, self._edges = nodes["first_copy"].to_numpy(), shared.as_matrix(nodes, np.int32, "neighbours")
+        self._entries = _entry_points(self.points, np.unique(self._first_copy))
+        self._rows_per_id = int(np.unique(self.ids, return_counts=True)[1].max())
+
+    def nearest(self, queries: np.ndarray, k: int, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a query and a row: enough for ``k`` to remain without the rows of any one id."""
+        enough = k + self._rows_per_id
+        nodes = _beam_search(self.points, self._edges, self._entries, queries, max(beam, enough))
+        return _with_copies(nodes[:, :enough], self._first_copy, k + 1)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:

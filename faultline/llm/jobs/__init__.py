@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.llm import bpe, chat_format, divergence, exact_search, graph_search, jaccard_join, language_id, mixing
-from faultline.llm import secret_scan, substring_dedup, token_alignment, token_counts, toxicity
+from faultline.llm import secret_scan, substring_dedup, token_alignment, token_counts, topics, toxicity
 from faultline.llm.columns import fold_of
 from faultline.llm.tables import CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS
 from faultline.llm.words import tokenizer_file
-from faultline.operators.scaling import materialize
+from faultline.operators.scaling import Stages, materialize
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -77,8 +77,8 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 highest inner products, in steps of 1/256, of each embedding whose id is divisible by 50."""
-    whole = EMBEDDINGS.read(spark, data_dir).withColumn("embedding", exact_search.quantize("embedding"))
-    return exact_search.top_inner_products(whole, whole.where(F.col("vec_id") % 50 == 0), k=5)
+    embeddings = EMBEDDINGS.read(spark, data_dir)
+    return exact_search.top_inner_products(embeddings, embeddings.where(F.col("vec_id") % 50 == 0), k=5, scale=256)
 
 
 def corpus_margins(topic: Column | str) -> list[mixing.Margin]:
@@ -92,15 +92,31 @@ def corpus_margins(topic: Column | str) -> list[mixing.Margin]:
 
 def mixture_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's topic, size and calibrated probability, and whether the mix selects it."""
-    described = DOCUMENTS.read(spark, data_dir).select(
-        "doc_id",
-        "source",
-        "lang",
-        mixing.keyword_topic("text").alias("topic"),
-        mixing.word_count("text").alias("n_tokens"),
-    )
-    described, margins = materialize(described), corpus_margins("topic")
-    return mixing.draw(described, mixing.calibrate(described, margins, "n_tokens", KEEP_SHARE), margins, "doc_id")
+    described, _, cells = _calibrated(DOCUMENTS.read(spark, data_dir))
+    return mixing.draw(described, cells, corpus_margins("topic"), "lot").drop("lot")
+
+
+def mixed_documents(documents: DataFrame) -> DataFrame:
+    """The documents that :func:`mixture_sample` would select, with all their columns. No text is shuffled for it."""
+    _, model, cells = _calibrated(documents)
+    topic = F.explode(F.array(model.topic("lang", topics.keywords("text"))))
+    packed = documents.select(F.struct("*").alias("document"), "source", "lang", _lot(), topic.alias("topic"))
+    return mixing.draw(packed, cells, corpus_margins("topic"), "lot").where("selected").select("document.*")
+
+
+def _calibrated(documents: DataFrame) -> tuple[DataFrame, topics.TopicModel, DataFrame]:
+    """The documents' sizes and topics, the model of these topics, and the cells of the mix."""
+    measures = mixing.word_count("text").alias("n_tokens"), topics.keywords("text").alias("keywords")
+    with Stages() as stages:
+        measured = stages.materialize(documents.select("doc_id", "source", "lang", _lot(), *measures))
+        model = topics.fit_topics(measured)
+        described = materialize(measured.withColumn("topic", model.topic("lang", F.col("keywords"))).drop("keywords"))
+    return described, model, mixing.calibrate(described, corpus_margins("topic"), "n_tokens", KEEP_SHARE)
+
+
+def _lot() -> Column:
+    """Rows share their fate only if they repeat both id and text."""
+    return F.xxhash64("doc_id", "text").alias("lot")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

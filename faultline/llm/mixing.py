@@ -15,18 +15,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultline.llm.columns import bind, whole_text, with_fields
+from faultline.llm.columns import whole_text, with_fields
 from faultline.operators.scaling import Stages, materialize, skew_safe_join
 
 logger = logging.getLogger(__name__)
 
-# Words that mark a few broad topics, for corpora that carry no topic of their own.
-TOPIC_KEYWORDS = {
-    "legal": ("license", "licensed", "copyright", "rights", "warranty", "liability", "agreement", "court"),
-    "science": ("theorem", "proof", "hypothesis", "experiment", "equation", "protein", "quantum", "species"),
-    "software": ("function", "import", "return", "token", "server", "database", "compiler", "api"),
-}
-OTHER_TOPIC = "general"
+# Sweeps stand still when they move no value by this share of the largest misfit.
+_STANDSTILL = 0.001
 
 
 @dataclass(frozen=True)
@@ -53,33 +48,26 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(whole_text(text), F.lit(r"\S+")).cast("long")
 
 
-def keyword_topic(text: Column | str, keywords: Mapping[str, Sequence[str]] = TOPIC_KEYWORDS) -> Column:
-    """The topic of which the text uses the most different keywords, the first on a tie; else ``OTHER_TOPIC``."""
-    vocabulary = F.lit(sorted({word for words in keywords.values() for word in words}))
-
-    def leading(found: Column) -> Column:
-        hits = [F.size(F.array_intersect(found, F.lit(list(words)))) for words in keywords.values()]
-        most = F.greatest(*hits, F.lit(1))
-        return F.coalesce(*(F.when(count == most, topic) for topic, count in zip(keywords, hits)), F.lit(OTHER_TOPIC))
-
-    return bind(F.array_intersect(F.split(F.lower(whole_text(text)), r"[\s\p{Punct}]+"), vocabulary), leading)
-
-
 def calibrate(
     documents: DataFrame,
     margins: Sequence[Margin],
     tokens: Column | str,
     keep_share: float,
     *,
-    tolerance: float = 0.002,
-    max_sweeps: int = 30,
+    tolerance: float = 0.001,
+    max_sweeps: int = 200,
+    strict: bool = False,
 ) -> DataFrame:
-    """One row per cell: value_i and target_i (in tokens) for each margin, the cell's tokens and its probability.
+    """One row per cell: value_i and target_i (in tokens) for each margin, its tokens, probability and ``misfit``.
 
     The targets of each margin add up to ``keep_share`` of all tokens. No document is repeated, so a value that has
-    fewer tokens than its share gets all of them, and the others divide the rest. Fitting ends when no probability
-    moves by ``tolerance``; if the margins contradict each other, the last one is met. Should ``max_sweeps`` not be
-    enough, a warning is logged. Null and negative token counts are read as 0.
+    fewer tokens than its share gets all of them, and the others divide the rest. Null and negative token counts
+    are read as 0, and repeated rows each count.
+
+    Fitting ends when every value is within the share ``tolerance`` of its target; ``misfit`` is the largest share by
+    which any value is off. If the margins contradict each other, so that the sweeps stand still, or ``max_sweeps`` are
+    not enough, only the last margin is met. That raises ValueError if ``strict``, and logs a warning otherwise;
+    :func:`margin_report` shows which targets are missed.
     """
     values = _value_columns(margins)
     with Stages() as stages:
@@ -97,12 +85,29 @@ def calibrate(
         for _ in range(max_sweeps):
             swept = reduce(_rake, range(len(margins)), cells.withColumn("previous", F.col("probability")))
             cells = stages.materialize(swept, replacing=cells)
-            moved = cells.agg(F.max(F.abs(F.col("probability") - F.col("previous")))).first()[0] or 0.0
-            if moved < tolerance:
+            report = margin_report(cells, F.sum(F.col("tokens") * F.col("previous")).alias("previous"))
+            shares = F.abs("error"), F.abs(F.try_divide(F.col("expected") - F.col("previous"), "target"))
+            misfit, moved = report.agg(*(F.zeroifnull(F.max(share)) for share in shares)).first()
+            if misfit <= tolerance or moved <= misfit * _STANDSTILL:
                 break
-        else:
-            logger.warning("after %d sweeps, sampling probabilities still move by %.4f", max_sweeps, moved)
-        return materialize(cells.drop("previous"))
+        if misfit > tolerance:
+            problem = f"the margins cannot all be met: one value is off its target by {misfit:.1%}"
+            if strict:
+                raise ValueError(problem)
+            logger.warning(problem)
+        return materialize(cells.drop("previous").withColumn("misfit", F.lit(misfit)))
+
+
+def margin_report(cells: DataFrame, *extra: Column) -> DataFrame:
+    """(margin, value, target, expected, error) from calibrated cells; the error is a share of the target, or null."""
+    n_margins = sum(name.startswith("value_") for name in cells.columns)
+    own = (
+        F.struct(F.lit(i).alias("margin"), F.col(f"value_{i}").alias("value"), F.col(f"target_{i}").alias("target"))
+        for i in range(n_margins)
+    )
+    values = cells.select("*", F.inline(F.array(*own))).groupBy("margin", "value", "target")
+    report = values.agg(F.sum(F.col("tokens") * F.col("probability")).alias("expected"), *extra)
+    return report.withColumn("error", F.try_divide("expected", "target") - 1)
 
 
 def draw(

@@ -2,89 +2,128 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import itertools
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The ids of queries and of the vectors found for them, and the scores of these pairs.
+from faultline.operators.scaling import materialize
+
+# The places of queries in their block, the ids of the vectors found for them, and the scores of these pairs.
 Found = tuple[np.ndarray, np.ndarray, np.ndarray]
 
+# A task holds a block of queries with about this many components in all, and walks at most this many shards.
+COMPONENTS_PER_BLOCK = 2**22
+SHARDS_PER_RACK = 64
+
+# So many queries of a block are searched, and their best kept, in one go.
+QUERIES_AT_ONCE = 1024
+
 
 def usable_vectors(rows: DataFrame, id_column: str, vector: str, condition: Callable[[Column], Column]) -> DataFrame:
     """(vec_id, vector) of the rows with an id and a non-empty, wholly finite vector that meets ``condition``.
 
-    An id has one vector: repeated rows count once, and of different usable vectors the least in array order.
+    Rows that repeat both id and vector count once. Different vectors of one id all stay.
     """
     named = rows.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector).alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
     usable = named.where(
         F.col("vec_id").isNotNull() & (F.size("vector") > 0) & F.when(finite, condition(F.col("vector")))
     )
-    return usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    return usable.distinct()
 
 
 def parts_needed(n_rows: int, rows_per_part: int) -> int:
     return max(-(-n_rows // rows_per_part), 1)
 
 
-def part_of(id_column: str, parts: int) -> Column:
-    """Deal rows out evenly by the hash of their ids, so that copies of a vector never crowd one part."""
-    return F.pmod(F.xxhash64(id_column), parts).cast("int")
-
-
-def spread(rows: DataFrame, groups: int, *keys: str):
-    """Group by ``keys`` with about one group per task; such groups are small in bytes but long in work."""
-    return rows.repartition(2 * groups, *keys).groupBy(*keys)
+def part_of(parts: int) -> Column:
+    """Deal rows out evenly by hash, so that neither the copies of a vector nor the vectors of an id crowd one part."""
+    return F.pmod(F.xxhash64("vec_id", "vector"), parts).cast("int")
 
 
 def search_shards(
     shards: DataFrame,
     n_shards: int,
+    order: Sequence[Column | str],
     queries: DataFrame,
-    queries_per_block: int,
-    search: Callable[[pa.Table, pa.Table], Found],
+    queries_per_block: int | None,
+    search: Callable[[pa.Table, Iterator[pa.RecordBatch]], Found],
     score_type: str,
 ) -> DataFrame:
-    """(query_id, vec_id, score) from ``search(shard, queries)``, run once for each shard and block of queries.
+    """(query_no, query_id, vec_id, score) from ``search(block, rows)``, run for each block of queries and *rack*.
 
-    ``shards`` has the columns shard, vec_id and vector, ``queries`` the last two. Vectors meet only those of their
-    own length. Both tables reach ``search`` in the order of their ids.
+    A rack is a run of shards that one task walks with a running top list, so a query leaves it with one list, and only
+    the block is held in memory. Each vector is shuffled once per block, and each query once per rack. ``shards`` has
+    the columns shard, vec_id and vector, and reaches ``search`` in ``order``. Only vectors of one length meet.
     """
-    n_blocks = parts_needed(queries.count(), queries_per_block)
-    length = F.size("vector").alias("length")
-    left = shards.select("*", length, F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"))
-    right = queries.select(
-        *(F.col(name).alias(name) for name in queries.columns),
-        length,
-        part_of("vec_id", n_blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))).alias("shard"),
-    )
-    schema = pa.schema(
-        {
-            "query_id": pa.int64(),
-            "vec_id": pa.int64(),
-            "score": {"long": pa.int64(), "double": pa.float64()}[score_type],
-        }
+    queries = materialize(queries.withColumn("query_no", F.monotonically_increasing_id()))
+    n_queries, n_components = queries.agg(F.count("*"), F.zeroifnull(F.sum(F.size("vector")))).first()
+    if queries_per_block:
+        n_blocks = parts_needed(n_queries, queries_per_block)
+    else:
+        n_blocks = parts_needed(n_components, COMPONENTS_PER_BLOCK)
+    for_all_cores = min(n_shards, parts_needed(shards.sparkSession.sparkContext.defaultParallelism, n_blocks))
+    n_racks = max(parts_needed(n_shards, SHARDS_PER_RACK), for_all_cores)
+
+    def each_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    stored = shards.withColumn("block", each_of(n_blocks)).withColumn("rack", F.col("shard") % n_racks)
+    asked = queries.withColumn("rack", each_of(n_racks)).withColumn("block", part_of(n_blocks))
+    task = (F.col("rack") * n_blocks + F.col("block")).cast("int")
+    rows = stored.unionByName(asked, allowMissingColumns=True).withColumns(
+        {"task": task, "length": F.size("vector"), "is_stored": F.col("query_no").isNull().cast("int")}
     )
 
-    def run(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not (len(shard) and len(block)):
-            return schema.empty_table()
-        return pa.table(list(search(shard.sort_by("vec_id"), block.sort_by("vec_id"))), schema=schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, block_key = None, None
+        for (*key, is_stored), own in runs(batches, "task", "length", "is_stored"):
+            if not is_stored:
+                block, block_key = pa.Table.from_batches(own).combine_chunks(), key
+            elif key == block_key:
+                places, ids, scores = search(block, own)
+                columns = [block["query_no"].take(places), block["vec_id"].take(places), ids, scores]
+                yield from pa.table(columns, ["query_no", "query_id", "vec_id", "score"]).to_batches()
+
+    dealt = rows.repartitionById(n_racks * n_blocks, "task").sortWithinPartitions("task", "length", "is_stored", *order)
+    return dealt.mapInArrow(run, f"query_no long, query_id long, vec_id long, score {score_type}")
+
+
+def runs(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[list[int], Iterator[pa.RecordBatch]]]:
+    """Each run of rows with equal integer ``keys``, with these keys. A run must be read before the next is taken."""
+
+    def slices() -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            values = np.column_stack([batch[key].to_numpy() for key in keys])
+            edges = [0, *(np.flatnonzero(np.diff(values, axis=0).any(axis=1)) + 1), len(batch)]
+            yield from ((values[start].tolist(), batch[start:stop]) for start, stop in itertools.pairwise(edges))
+
+    for key, own in itertools.groupby(slices(), lambda pair: pair[0]):
+        yield key, (rows for _, rows in own)
+
+
+def walk(n_queries: int, shards: Iterable, search: Callable[..., Found], score_type: type) -> Found:
+    """Pass each few queries' best from shard to shard through ``search(shard, queries, best)``, and join the last."""
+    nothing = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, score_type)
+    best = dict.fromkeys(range(0, n_queries, QUERIES_AT_ONCE), nothing)
+    for shard in shards:
+        best = {start: search(shard, slice(start, start + QUERIES_AT_ONCE), own) for start, own in best.items()}
+    return joined(*((places + start, ids, scores) for start, (places, ids, scores) in best.items()))
+
 
-    left, right = (spread(side, n_shards * n_blocks, "length", "shard", "block") for side in (left, right))
-    return left.cogroup(right).applyInArrow(run, f"query_id long, vec_id long, score {score_type}")
+def joined(*found: Found) -> Found:
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def ranked(found: DataFrame, k: int) -> DataFrame:
     """(query_id, rank, vec_id, score) of each query's ``k`` best; Spark cuts the lists before it shuffles them."""
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.select(
-        "query_id", F.row_number().over(order).alias("rank"), "vec_id", "score"
-    ).where(F.col("rank") <= k)
+    order = Window.partitionBy("query_no").orderBy(F.desc("score"), "vec_id")
+    places = found.withColumn("rank", F.row_number().over(order))
+    return places.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def as_matrix(table: pa.Table, dtype: type, column: str = "vector") -> np.ndarray:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
+import string
+import zlib
 from importlib import resources
 
 import pytest
@@ -11,7 +14,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from faultline.llm import exact_search, graph_search, jobs, secret_scan
+from faultline.llm import exact_search, graph_search, jobs, secret_scan, toxicity
+from faultline.llm.columns import fold_of
+from faultline.llm.lexicon import LexiconMatcher
 from faultline.llm.tables import CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS
 from faultline.llm.words import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, duckdb_over_corpus, prose
@@ -51,11 +56,31 @@ def test_counts_after_redaction_are_those_of_the_redacted_texts(spark, stored):
     assert by_id(jobs.token_counts_after_redaction(spark, stored), "n_tokens", "n_edits") == expected
 
 
-def test_held_out_toxicity(spark):
-    stored = stored_tables("sf0.1")
-    scored = jobs.toxicity_scores(spark, stored).where("held_out").join(LABELS.read(spark, stored), "doc_id")
-    flagged = dict(scored.groupBy("toxic").avg("predicted").collect())
-    assert flagged[1] >= 0.85 and flagged[0] <= 0.01
+def test_held_out_toxicity_also_with_a_letter_changed_in_every_toxic_word(spark):
+    stored, draw = stored_tables("sf0.1"), random.Random(18)
+    docs, labels, held_out = DOCUMENTS.read(spark, stored), LABELS.read(spark, stored), fold_of("doc_id", 5) == 0
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out))
+    rows, matcher = by_id(docs.join(labels.where(held_out), "doc_id"), "toxic", "text"), LexiconMatcher(model.terms)
+
+    def misspelled(match: re.Match) -> str:
+        word, place = match[0].lower(), draw.randrange(len(match[0]))
+        if all(edits for _, edits in matcher.matches(word)):
+            return word
+        return word[:place] + draw.choice(string.ascii_lowercase.replace(word[place], "")) + word[place + 1 :]
+
+    def flagged(texts: list[str]) -> float:
+        return toxicity.score_toxicity(documents(spark, texts), model).agg(F.avg("predicted")).first()[0]
+
+    clean, toxic = ([text for label, text in rows if label == wanted] for wanted in (0, 1))
+    shares = flagged(clean), flagged(toxic), flagged([re.sub(r"\w+", misspelled, text) for text in toxic])
+    print("flagged of clean, toxic and misspelled texts:", shares)
+    assert shares[0] <= 0.01 and shares[1] >= 0.85 and shares[2] >= shares[1] - 0.05
+
+
+def test_every_stored_document_is_scored(spark, stored, texts):
+    rows = rows_of(jobs.toxicity_scores(spark, stored), "doc_id", "held_out", "score", "predicted")
+    assert len(rows) == len(texts) and all(predicted == (score >= 0.5) for *_, score, predicted in rows)
+    assert all(held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, held_out, *_ in rows)
 
 
 def test_findings_list_the_spans_of_the_rules(spark, stored, texts):
@@ -75,7 +100,7 @@ def test_the_mix_keeps_its_share_and_flattens_languages(spark, stored):
     expected = F.sum(F.col("n_tokens") * F.col("probability"))
     rows = jobs.mixture_sample(spark, stored).groupBy("lang").agg(F.sum("n_tokens"), expected).collect()
     budget, weights = jobs.KEEP_SHARE * sum(row[1] for row in rows), [row[1] ** jobs.LANGUAGE_POWER for row in rows]
-    assert [row[2] for row in rows] == pytest.approx([budget * weight / sum(weights) for weight in weights], rel=0.01)
+    assert [row[2] for row in rows] == pytest.approx([budget * weight / sum(weights) for weight in weights], rel=1e-3)
 
 
 def test_the_round_trip_digests(spark, stored, texts):
@@ -94,7 +119,7 @@ def test_each_stage_takes_effect_and_passes_odd_rows_on(spark, tmp_path):
     draw = random.Random(16)
     clean = [" ".join(prose(draw, 40)) for _ in range(120)]
     abusive = [f"{' '.join(prose(draw, 40))} grubwit dungle" for _ in range(30)]
-    texts = [*clean, *abusive, clean[0].upper(), f"{clean[1]} more", f"my token = {HEX}!", *ODD_TEXTS[:9]]
+    texts = [*clean, *abusive, clean[0].upper(), f"{clean[1]} more", f"my token = {HEX}!", *ODD_TEXTS]
     docs = documents(spark, texts).union(spark.createDataFrame([(None,) * 5], DOCUMENTS.schema))
     docs.write.parquet(DOCUMENTS.path(tmp_path))
     labels = [(doc_id, None, int(doc_id >= 120)) for doc_id in range(0, 150, 2)]
@@ -113,11 +138,25 @@ def test_each_stage_takes_effect_and_passes_odd_rows_on(spark, tmp_path):
     unique = [None, *range(120), *range(152, len(texts))]
     assert kept[0] == [None, *sorted([7, *range(120), *range(150, len(texts))])]
     assert kept[1] == kept[2] == unique
-    assert kept[3] == kept[4] and set(kept[3]) < set(unique) and 40 < len(kept[3]) < 90
+    assert kept[3] == kept[4] and set(kept[3]) < set(unique)
+    spark.read.parquet(str(tmp_path / "secret_scan")).write.parquet(DOCUMENTS.path(tmp_path / "unmixed"))
+    drawn = rows_of(jobs.mixture_sample(spark, str(tmp_path / "unmixed")), "doc_id", "selected", "probability")
+    assert kept[3] == [doc_id for doc_id, selected, _ in drawn if selected]
+    assert len(kept[3]) == pytest.approx(sum(probability for *_, probability in drawn), abs=20)
     redacted = spark.read.parquet(str(tmp_path / "secret_scan")).where("doc_id = 152")
     assert rows_of(redacted, "text", "n_chars") == [("my token = [SECRET]!", 20)]
 
 
+def test_the_whole_pipeline_delivers_clean_distinct_redacted_documents(spark, stored):
+    delivered = dict(rows_of(corpus_pipeline.run(spark, stored), "doc_id", "token_ids"))
+    texts = dict(rows_of(secret_scan.redact(DOCUMENTS.read(spark, stored)), "doc_id", "text"))
+    toxic = {doc_id for doc_id, in rows_of(LABELS.read(spark, stored).where("toxic = 1"), "doc_id")}
+    assert 0.3 < len(delivered) / len(texts) < 0.6 and len(toxic & set(delivered)) <= 0.2 * len(toxic)
+    assert len({texts[doc_id] for doc_id in delivered}) == len(delivered)
+    library = Tokenizer.from_file(tokenizer_file(jobs.WORD_VOCABULARY))
+    assert all(ids == library.encode(texts[doc_id], add_special_tokens=False).ids for doc_id, ids in delivered.items())
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     for table in (DOCUMENTS, LABELS):
         spark.createDataFrame([], table.schema).write.parquet(table.path(tmp_path))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import itertools
+import random
 import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from faultline.llm import mixing
+from faultline.llm import mixing, topics
 from faultline.llm.mixing import Margin
 from tests.llm.corpus import by_id, documents
 from tests.support import rows_of
@@ -74,14 +75,44 @@ def test_the_sample_meets_all_margins_with_a_hot_source_and_repeats_exactly(spar
     sample.unpersist()
 
 
-def test_topics_and_word_counts_of_odd_texts(spark):
-    texts = [None, "", " one\ttwo\n", "The LICENSE; a proof, a theorem.", "token license", "é " * 50_000 + "server"]
-    described = documents(spark, texts).withColumns(
-        {"topic": mixing.keyword_topic("text"), "n": mixing.word_count("text")}
-    )
-    assert by_id(described, "topic", "n") == [
-        ("general", 0), ("general", 0), ("general", 2), ("science", 6), ("legal", 2), ("software", 50_001)
-    ]
+@pytest.mark.parametrize("keep_share", [0.5, 0.01, 0.001])
+def test_margins_are_met_at_any_share(spark, keep_share):
+    rows = [("a", "en", "t", 2_500), ("a", "de", "t", 1_000), ("b", "en", "t", 500), ("b", "de", "t", 1_000)] * 2
+    margins = [Margin("source", {"a": 80, "b": 20}), Margin("lang", {"en": 60, "de": 40})]
+    cells = mixing.calibrate(spark.createDataFrame(rows, SCHEMA), margins, "tokens", keep_share, strict=True)
+    targets = {"a": 8_000, "b": 2_000, "en": 6_000, "de": 4_000}
+    expected = dict(rows_of(mixing.margin_report(cells), "value", "expected"))
+    assert expected == pytest.approx({value: keep_share * target for value, target in targets.items()}, rel=0.001)
+
+
+def test_margins_that_contradict_each_other_are_reported(spark, caplog):
+    rows = spark.createDataFrame([("a", "en", "t", 1_000), ("b", "de", "t", 1_000)], SCHEMA)
+    margins = [Margin("source", {"a": 80, "b": 20}), Margin("lang", power=0)]
+    cells = mixing.calibrate(rows, margins, "tokens", 0.1)
+    errors = dict(rows_of(mixing.margin_report(cells), "value", "error"))
+    assert errors == pytest.approx({"a": -0.375, "b": 1.5, "en": 0, "de": 0})
+    assert "off its target by 150.0%" in caplog.text and cells.first().misfit == pytest.approx(1.5)
+    with pytest.raises(ValueError, match="cannot all be met"):
+        mixing.calibrate(rows, margins, "tokens", 0.1, strict=True)
+
+
+def test_keywords_and_word_counts_of_odd_texts(spark):
+    texts = [None, "", " one\ttwo\n", "A theorem, a PROOF; éclair. Theorem!", "é " * 50_000 + "server"]
+    described = documents(spark, texts).withColumns({"own": topics.keywords("text"), "n": mixing.word_count("text")})
+    expected = [([], 0), ([], 0), ([], 2), (["theorem", "proof", "éclair"], 6), (["server"], 50_001)]
+    assert by_id(described, "own", "n") == expected
+
+
+def test_planted_topics_are_found_in_every_language(spark):
+    draw, rows = random.Random(22), [("en", topics.NO_TOPIC, None), ("alone", topics.NO_TOPIC, "solitary")]
+    for lang, letters in {"en": "abcdefgh", "de": "äöüßchen", "ru": "абвгдежз", None: "ñéçaeiou"}.items():
+        common, *subjects = (["".join(draw.choices(letters, k=7)) for _ in range(20)] for _ in range(4))
+        for topic, (words, n_texts) in enumerate(zip(subjects, (160, 80, 40)), 1):
+            rows += [(lang, topic, " ".join(draw.choices(words * 3 + common, k=60))) for _ in range(n_texts)]
+    described = spark.createDataFrame(rows, "lang string, planted int, text string")
+    described = described.withColumn("keywords", topics.keywords("text"))
+    found = topics.fit_topics(described, n_topics=3).topic("lang", F.col("keywords"))
+    assert described.where(found != F.col("planted")).count() <= 0.02 * len(rows)
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]], ids=["no rows", "no tokens"])

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from faultline.llm import exact_search, graph_search
+from faultline.llm import vectors as shared
 from tests.llm.corpus import embeddings
 from tests.support import assert_same_rows, rows_of
 
@@ -41,7 +43,7 @@ def test_the_graph_finds_nine_in_ten_neighbours_with_exact_scores(spark, kind):
     vectors = random_vectors(kind, 3_000)
     table = embeddings(spark, enumerate(vectors.tolist()))
     index = graph_search.build_index(table, shard_size=1_500)
-    found = graph_search.search(index, table.where("vec_id % 20 = 0"), queries_per_block=100).cache()
+    found = graph_search.search(index, table.where("vec_id % 20 = 0"), queries_per_block=15).cache()
     exact = spark.createDataFrame(brute_force(vectors, 20, 20), found.schema)
     assert index.nodes.count() == len(vectors) and found.count() == exact.count()
     assert graph_search.recall(found, exact) >= 0.9
@@ -49,6 +51,17 @@ def test_the_graph_finds_nine_in_ten_neighbours_with_exact_scores(spark, kind):
     found.unpersist()
 
 
+@pytest.mark.parametrize("width", [64, 384])
+def test_recall_holds_on_a_full_shard_of_any_width(spark, width):
+    vectors = np.random.default_rng(23).normal(size=(8_192, width)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame(pa.table({"vec_id": range(len(vectors)), "embedding": list(vectors)}))
+    found = graph_search.search(graph_search.build_index(table), table.where("vec_id % 100 = 0"))
+    recall = graph_search.recall(found, spark.createDataFrame(brute_force(vectors, 100, 20), found.schema))
+    print("recall:", recall)
+    assert recall >= 0.9
+
+
 def test_pruning_keeps_edges_in_different_directions():
     points = np.array([[0.0, 0.0], [1.0, 0.0], [1.1, 0.0], [0.0, 1.5], [-2.0, 0.0]])
     edges = graph_search._robust_prune(points, np.tile(np.arange(5), (5, 1)), 4, 1.2)
@@ -71,10 +84,9 @@ def test_the_pruned_search_is_exact(spark, kind, scale):
     vectors = random_vectors(kind, 2_000)
     table = embeddings(spark, enumerate(vectors.tolist()))
     if scale:
-        table, vectors = table.withColumn(
-            "embedding", exact_search.quantize("embedding", scale)
-        ), np.floor(vectors * scale).astype(int)
-    found = exact_search.top_inner_products(table, table.where("vec_id % 25 = 0"), shard_size=700, queries_per_block=50)
+        vectors = np.floor(vectors * scale).astype(int)
+    queries = table.where("vec_id % 25 = 0")
+    found = exact_search.top_inner_products(table, queries, scale=scale, shard_size=100, queries_per_block=50)
     assert dict(found.dtypes)["score"] == ("bigint" if scale else "double")
     assert_same_rows(found.collect(), brute_force(vectors, 25, 5))
 
@@ -83,20 +95,39 @@ def test_the_pruned_search_is_exact(spark, kind, scale):
 def test_most_pairs_are_never_scored_in_full(kind, share):
     vectors, ids = random_vectors(kind, 5_000), np.arange(5_000)
     shard = exact_search.NormSortedShard.of(ids, vectors, 5, 0.85)
-    _, scored = shard.search(ids[:100], vectors[:100], 5, True)
+    _, scored = shard.search(ids[:100], vectors[:100], 5, True, (ids[:0], ids[:0], np.zeros(0)))
     assert scored < share * 100 * len(vectors)
 
 
 def test_the_exact_search_on_odd_rows(spark):
     usable = [(0, [0.0, 0.0]), (1, [0.5, -0.001]), (1, [0.5, -0.001]), (2, [0.0, 1.0]), (3, [7.0])]
-    table = embeddings(
-        spark, [*usable, *UNUSABLE, (4, [3e38, 1.0]), (5, [1e9, 1.0])]
-    ).withColumn("score", F.lit("clash"))
-    whole = table.withColumn("embedding", exact_search.quantize("embedding"))
-    found = exact_search.top_inner_products(whole, whole.where("vec_id != 2"))
+    table = embeddings(spark, [*usable, *UNUSABLE]).withColumn("score", F.lit("clash"))
+    found = exact_search.top_inner_products(table, table.where("vec_id != 2"), scale=256)
     assert rows_of(found) == [(0, 1, 1, 0), (0, 2, 2, 0), (1, 1, 0, 0), (1, 2, 2, -256)]
 
 
+def test_long_vectors_take_part_with_exact_scores(spark):
+    rows = [[1.0, 1.0, 1.0], [2e7, 0.0, 0.0], [3e38, 0.5, -3e38], [2.0**45, 1 / 256, 0.0], [3e38] * 3, [-3e38] * 3]
+    table = embeddings(spark, enumerate(rows))
+    found = exact_search.top_inner_products(table, table.where("vec_id = 0"), scale=256)
+    scores = [(4, 2**63 - 1), (3, 2**61 + 256), (1, 20_000_000 * 2**16), (2, 2**15), (5, -(2**63))]
+    assert [row[2:] for row in rows_of(found)] == scores
+
+
+def test_different_vectors_of_one_id_are_separate_candidates_and_queries(spark):
+    table = embeddings(spark, [(0, [1.0, 0.0]), (0, [-1.0, 0.0]), (3, [0.25, 0.0]), (3, [9.0, 0.0])])
+    queries, expected = table.where("vec_id = 0"), [(0, 1, 3, -0.25), (0, 1, 3, 9), (0, 2, 3, -9), (0, 2, 3, 0.25)]
+    assert rows_of(exact_search.top_inner_products(table, queries)) == expected
+    assert rows_of(graph_search.search(graph_search.build_index(table), queries)) == expected
+
+
+def test_a_task_gives_k_rows_per_query_however_many_shards_it_walks(spark, monkeypatch):
+    monkeypatch.setattr(shared, "ranked", lambda found, k: found.withColumn("task", F.spark_partition_id()))
+    table = embeddings(spark, enumerate(random_vectors("even", 2_000).tolist()))
+    found = exact_search.top_inner_products(table, table.where("vec_id < 10"), shard_size=10)
+    assert rows_of(found.groupBy("task", "query_id").count().select("count").distinct()) == [(5,)]
+
+
 def test_no_vectors_give_no_rows(spark):
     nothing = embeddings(spark, [])
     assert graph_search.search(graph_search.build_index(nothing), nothing).count() == 0
