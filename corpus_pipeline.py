@@ -4,7 +4,8 @@
 
 The data folder holds the tables ``documents`` and ``labels``, and TOKENIZER_DIR names the folder of the vocabulary.
 Each stage takes ``(spark, docs, sf_dir)``, works on all that its predecessor kept, and is stored before the next
-one starts. All but the last return their input's columns, extra ones included. No documents give no rows.
+one starts. All but the last return their input's columns, extra ones included. Texts of any length are taken whole,
+and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import bpe, jaccard_join, jobs, mixing, secret_scan, toxicity
+from faultline.llm import bpe, jaccard_join, jobs, secret_scan, toxicity
 from faultline.llm.tables import DOCUMENTS, LABELS
 from faultline.llm.words import tokenizer_file
 from faultline.operators.scaling import Stages
@@ -22,7 +23,10 @@ from faultline.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the stored labelled ones rejects. Null and empty texts stay."""
+    """Drop the documents that a model of the stored labelled ones rejects.
+
+    Null and empty texts stay. Repeated rows are judged alike, and stay or go together.
+    """
     model = toxicity.fit_toxicity(DOCUMENTS.read(spark, sf_dir), LABELS.read(spark, sf_dir))
     return toxicity.drop_toxic(docs, model)
 
@@ -33,7 +37,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder and correct n_chars. All rows stay, those without secrets unchanged."""
+    """Replace secrets by a placeholder and correct n_chars.
+
+    All rows stay, repeated ones too. Null and empty texts, like all without secrets, are unchanged.
+    """
     model = secret_scan.fit_randomness(secret_scan.labelled_samples(docs))
     redacted = secret_scan.redact(docs.select(F.struct("*").alias("row"), "text"), model)
     n_chars = F.when(F.col("n_redacted") > 0, F.length("text").cast("long")).otherwise(F.col("row.n_chars"))
@@ -43,13 +50,18 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample towards the target shares of topics, languages and sources. Null ones are values like any other."""
-    margins = jobs.corpus_margins(mixing.keyword_topic("text"))
-    return mixing.mix(docs, margins, mixing.word_count("text"), jobs.KEEP_SHARE, F.struct("doc_id", "text"))
+    """Sample towards the target shares of topics, languages and sources. Null ones are values like any other.
+
+    Null and empty texts weigh nothing, and are drawn like the others. Repeated rows each weigh, and share their fate.
+    """
+    return jobs.mixed_documents(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with a digest of the text that they decode to. A null text has no tokens."""
+    """Each document's token ids, with a digest of the text that they decode to.
+
+    A null or empty text has no tokens, repeated rows are each encoded, and extra columns are left behind.
+    """
     encoded = bpe.encode(docs, tokenizer_file(jobs.WORD_VOCABULARY), round_trip=True)
     return encoded.select(
         "doc_id", "lang", "source", "token_ids", "n_tokens", F.sha2("decoded_text", 256).alias("decoded_sha256")
