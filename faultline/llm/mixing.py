@@ -10,9 +10,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.llm.columns import whole_text, with_fields
@@ -20,6 +20,9 @@ from faultline.operators.scaling import Stages, materialize, skew_safe_join
 
 logger = logging.getLogger(__name__)
 
+# Up to this many cells are raked in one task, which spares each sweep its shuffles and joins. The result is the same.
+CELLS_PER_TASK = 100_000
+
 # Sweeps stand still when they move no value by this share of the largest misfit.
 _STANDSTILL = 0.001
 
@@ -82,10 +85,12 @@ def calibrate(
             cells = skew_safe_join(cells, own, [values[number]])
         cells = stages.materialize(cells.withColumn("probability", F.lit(float(keep_share))))
 
+        are_few = cells.count() <= CELLS_PER_TASK
+        rake, previous = partial(_rake, in_one_task=are_few), F.sum(F.col("tokens") * F.col("previous"))
         for _ in range(max_sweeps):
-            swept = reduce(_rake, range(len(margins)), cells.withColumn("previous", F.col("probability")))
+            swept = reduce(rake, range(len(margins)), cells.withColumn("previous", F.col("probability")))
             cells = stages.materialize(swept, replacing=cells)
-            report = margin_report(cells, F.sum(F.col("tokens") * F.col("previous")).alias("previous"))
+            report = margin_report(cells.coalesce(1) if are_few else cells, previous.alias("previous"))
             shares = F.abs("error"), F.abs(F.try_divide(F.col("expected") - F.col("previous"), "target"))
             misfit, moved = report.agg(*(F.zeroifnull(F.max(share)) for share in shares)).first()
             if misfit <= tolerance or moved <= misfit * _STANDSTILL:
@@ -188,13 +193,16 @@ def _water_levels(totals: DataFrame, n_margins: int, keep_share: float) -> list[
         levels = risen
 
 
-def _rake(cells: DataFrame, number: int) -> DataFrame:
+def _rake(cells: DataFrame, number: int, in_one_task: bool) -> DataFrame:
     """Scale the probabilities to one margin's targets. Where they must rise, those below 1 make up all of the gap."""
     value, probability = f"value_{number}", F.col("probability")
     expected = probability * F.col("tokens")
-    target, total = F.max(f"target_{number}"), F.sum(expected)
-    below_one = F.sum(F.when(probability < 1, expected).otherwise(0))
+    sums = {"total": F.sum(expected), "below_one": F.sum(F.when(probability < 1, expected).otherwise(0))}
+    if in_one_task:
+        cells = cells.coalesce(1).withColumns({name: own.over(Window.partitionBy(value)) for name, own in sums.items()})
+    else:
+        totals = cells.groupBy(value).agg(*(own.alias(name) for name, own in sums.items()))
+        cells = skew_safe_join(cells, totals, [value])
+    target, total, below_one = map(F.col, (f"target_{number}", *sums))
     ratio = F.when(total >= target, F.try_divide(target, total)).otherwise(1 + F.try_divide(target - total, below_one))
-    ratios = cells.groupBy(value).agg(F.coalesce(ratio, F.lit(1.0)).alias("ratio"))
-    scaled = F.least(probability * F.col("ratio"), F.lit(1.0))
-    return skew_safe_join(cells, ratios, [value]).withColumn("probability", scaled).drop("ratio")
+    return cells.withColumn("probability", F.least(probability * F.coalesce(ratio, F.lit(1.0)), F.lit(1.0))).drop(*sums)

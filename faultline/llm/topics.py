@@ -23,6 +23,9 @@ NO_TOPIC = 0
 
 _LONG_WORD = r"[\p{L}\p{M}]{5,}"
 
+# A language's words are ranked in so many parts, and only each part's commonest come together.
+_PARTS = 64
+
 
 @dataclass(frozen=True)
 class TopicModel:
@@ -70,10 +73,11 @@ def fit_topics(
     """
     rows = described.select(whole_text("lang").alias("lang"), "keywords")
     uses = rows.select("lang", F.explode("keywords").alias("word")).groupBy("lang", "word").count()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    common = uses.withColumn("place", place).where(F.col("place") <= words_per_language)
+    part = Window.partitionBy("lang", F.pmod(F.xxhash64("word"), _PARTS)).orderBy(F.desc("count"), "word")
+    hopeful = uses.withColumn("place", F.row_number().over(part)).where(F.col("place") <= words_per_language)
+    commonest = F.slice(F.sort_array(F.collect_list(F.struct(-F.col("count"), "word"))), 1, words_per_language)
     with Stages() as stages:
-        known = stages.materialize(common.groupBy("lang").agg(F.collect_list("word").alias("known")).hint("rebalance"))
+        known = stages.materialize(hopeful.groupBy("lang").agg(commonest["word"].alias("known")).hint("rebalance"))
         if (known.agg(F.sum(F.size("known"))).first()[0] or 0) > max_model_words:
             raise ValueError(f"the topics would hold over {max_model_words} keywords; lower words_per_language")
         own = skew_safe_join(rows, known, ["lang"]).select("lang", F.array_intersect("known", "keywords").alias("own"))

@@ -22,7 +22,9 @@ def expected_tokens(cells, number):
     return dict(cells.groupBy(f"value_{number}").agg(F.sum(F.col("tokens") * F.col("probability"))).collect())
 
 
-def test_probabilities_are_those_of_plain_raking(spark):
+@pytest.mark.parametrize("cells_per_task", [0, mixing.CELLS_PER_TASK], ids=["spread", "in one task"])
+def test_probabilities_are_those_of_plain_raking(spark, monkeypatch, cells_per_task):
+    monkeypatch.setattr(mixing, "CELLS_PER_TASK", cells_per_task)
     tokens = np.random.default_rng(7).integers(100, 1_000, (3, 2, 2))
     targets = [np.array([0.5, 0.3, 0.2]), np.array([0.6, 0.4]), np.array([0.45, 0.55])]
     weights = np.ones(tokens.shape)
