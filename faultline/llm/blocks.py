@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
@@ -32,6 +34,14 @@ def in_blocks(batches: Iterable[pa.StructArray], block_bytes: int = BLOCK_BYTES)
                 yield block
     if pending:
         yield pa.concat_arrays(pending)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would hold it through all later stages."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def block_column(
@@ -45,6 +55,7 @@ def block_column(
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for fields in compute(in_blocks(batches, block_bytes)):
             yield pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        release_memory()
 
     function = F.arrow_udf(run, schema)
     # The results do repeat; the mark only keeps Catalyst from copying the call into a later filter.

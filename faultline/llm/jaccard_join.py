@@ -136,6 +136,7 @@ def _suspects(rows: DataFrame, members: DataFrame, similarity: Similarity) -> Da
             sets = {_owner(fingerprint(own)): own for own in similarity.shingle_sets(block.field("text")) if len(own)}
             if sets:
                 yield _packed({owner: similarity.keys(own, spare=True) for owner, own in sets.items()}, buckets)
+            del sets, block
 
     packed = rows.select("text").mapInArrow(
         scatter, "bucket int, keys array<int>, owners array<long>, known array<long>"

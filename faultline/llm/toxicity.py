@@ -42,7 +42,6 @@ _WORD = regex.compile(WORD)
 _STEM_LENGTHS = range(4, 9)
 # A term's use must be about a thousand times likelier if it leans to toxic texts than if it does not.
 _MIN_SURPRISE = 7.0
-_BLOCK_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -120,7 +119,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
             }
 
     schema = "score double, predicted int, terms array<string>"
-    return with_fields(documents, block_column(compute, schema, _BLOCK_BYTES, text=whole_text(text)))
+    return with_fields(documents, block_column(compute, schema, text=whole_text(text)))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
