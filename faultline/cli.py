@@ -53,6 +53,7 @@ JOB_OPTIONS = {
     "lateness": {"metavar": "INTERVAL", "help": "forget state this old, and drop rows that late"},
     "lateness_seconds": {"type": int, "help": "wait this long for late rows"},
     "skew_seconds": {"type": int, "help": "with --lateness, still count lines stamped this far after their arrival"},
+    "file_times": {"action": "store_true", "help": "with --lateness, a request arrives when its file is written"},
 }
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.clock import interval_micros, plus_seconds
+from faultline.functions.http import is_error
 from faultline.operators.parsing import with_line_time
 
 # Why an error is dropped: its line is too old, is stamped after its arrival, or has no valid time.
@@ -48,5 +49,27 @@ def on_line_time(errors: DataFrame, lateness: str | None, skew_seconds: int = 0)
     if lateness is None:
         return errors.where(F.col("log_ts").isNotNull()).select(*columns)
     judged = errors.select(*columns, drop_reason(lateness, skew_seconds).alias("reason"))
-    kept = judged.observe(OBSERVATION, *errors_by_reason()).where(F.col("reason").isNull()).drop("reason")
-    return kept.withWatermark("log_ts", f"{lateness} {skew_seconds} seconds")
+    return _counted_and_kept(judged).withWatermark("log_ts", watermark_delay(lateness, skew_seconds))
+
+
+def without_future_stamps(requests: DataFrame, skew_seconds: int = 0, file_times: bool = False) -> DataFrame:
+    """Drop the requests of a stream that have no time or claim one after their arrival, and count their errors.
+
+    Request tables hold no arrival time. The start of the batch stands in for it, which the checkpoint keeps for a
+    retry. In a backlog that is long after the true arrival, so ``file_times`` takes the time at which each request's
+    file was written instead. Either is only an upper bound, and leaves it to the watermark to say what is late.
+    """
+    arrival = F.col("_metadata.file_modification_time") if file_times else F.current_timestamp()
+    time = F.col("log_ts")
+    reason = F.when(time.isNull(), UNTIMED).when(time > plus_seconds(arrival, skew_seconds), FUTURE)
+    judged = requests.select(F.struct("*").alias("row"), is_error().cast("int").alias("copies"), reason.alias("reason"))
+    return _counted_and_kept(judged).select("row.*")
+
+
+def watermark_delay(lateness: str | None, skew_seconds: int) -> str | None:
+    """The lateness plus the tolerated skew, so that a host that runs ahead closes no window on the others."""
+    return None if lateness is None else f"{lateness} {skew_seconds} seconds"
+
+
+def _counted_and_kept(judged: DataFrame) -> DataFrame:
+    return judged.observe(OBSERVATION, *errors_by_reason()).where(F.col("reason").isNull()).drop("reason")

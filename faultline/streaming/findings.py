@@ -8,7 +8,7 @@ So no row is dropped for being late, and no key's history sits in memory.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,7 @@ from faultline.operators.frequency import summed
 from faultline.operators.parsing import topic_errors
 from faultline.operators.scaling import Stages, cached, first_sightings, skew_safe_join
 from faultline.operators.selection import failed, having
+from faultline.operators.timeliness import watermark_delay, without_future_stamps
 from faultline.sinks.change_log import WITHDRAWN, ChangeLog, DatedChangeLog
 from faultline.sinks.partitions import BATCH_ID, BatchFolder, no_rows, read_or_empty, write_batch
 from faultline.streaming.job import StreamJob, each_batch
@@ -33,7 +34,28 @@ _SPELL = "partition_id long, active_from timestamp, silent_from timestamp"
 
 
 @dataclass(frozen=True)
-class WidespreadFailures(StreamJob):
+class _RequestWindows(StreamJob):
+    """A job that counts a stream of requests in windows of their own time.
+
+    Without ``lateness`` all requests count and no window is forgotten. With it, those stamped in the future are dropped
+    before they can move the watermark, as ``without_future_stamps`` says, and :meth:`progress` counts their errors.
+    """
+
+    _: KW_ONLY
+    lateness: str | None = None
+    skew_seconds: int = 0
+    file_times: bool = False
+
+    @property
+    def _delay(self) -> str | None:
+        return watermark_delay(self.lateness, self.skew_seconds)
+
+    def _trusted(self, stream: DataFrame) -> DataFrame:
+        return stream if self.lateness is None else without_future_stamps(stream, self.skew_seconds, self.file_times)
+
+
+@dataclass(frozen=True)
+class WidespreadFailures(_RequestWindows):
     """Finds the minutes in which one path gives server errors to several clients, from a stream of requests.
 
     Streams cannot count distinct values, so each client's first failure is picked out and counted as one.
@@ -41,7 +63,6 @@ class WidespreadFailures(StreamJob):
 
     min_clients: int = 3
     min_error_share: float = 0.5
-    lateness: str | None = None
 
     @property
     def log(self) -> ChangeLog:
@@ -51,14 +72,14 @@ class WidespreadFailures(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         group = ("path", "minute_start")
-        rows = having(stream, "log_ts", "url", "ip", "status").withColumns(
+        rows = having(self._trusted(stream), "log_ts", "url", "ip", "status").withColumns(
             {"path": path_of(), "minute_start": bucket_start("log_ts", MINUTE)}
         )
-        traffic = with_lateness(rows, "minute_start", self.lateness).select(
+        traffic = with_lateness(rows, "minute_start", self._delay).select(
             *group, F.lit(1).alias("request_count"), is_server_error().cast("int").alias("server_error_count")
         )
         failures = rows.where(is_server_error()).select(*group, "ip")
-        affected = first_sightings(failures, [*group, "ip"], "minute_start", self.lateness)
+        affected = first_sightings(failures, [*group, "ip"], "minute_start", self._delay)
         totals = (
             traffic.unionByName(affected.select(*group, F.lit(1).alias("affected_clients")), allowMissingColumns=True)
             .groupBy(*group)
@@ -151,7 +172,7 @@ class ErrorEpisodes(StreamJob):
 
 
 @dataclass(frozen=True)
-class AlertCooldown(StreamJob):
+class AlertCooldown(_RequestWindows):
     """Notifies about a URL and client at most once per pause, from a stream of requests.
 
     The log holds a decision for every alert: it is notified if its ``notified_start`` is its own window start.
@@ -160,7 +181,6 @@ class AlertCooldown(StreamJob):
     pause_seconds: int = MINUTE
     window_seconds: int = alerts.WINDOW_SECONDS
     threshold: int = alerts.THRESHOLD
-    lateness: str | None = None
 
     @property
     def log(self) -> DatedChangeLog:
@@ -168,7 +188,7 @@ class AlertCooldown(StreamJob):
         return DatedChangeLog(self.path("decisions"), schema, ALERT_KEY, "window_start")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        errors = with_lateness(failed(stream, "log_ts", *alerts.PAIR), "log_ts", self.lateness)
+        errors = with_lateness(failed(self._trusted(stream), "log_ts", *alerts.PAIR), "log_ts", self._delay)
         grown = alerts.above_threshold(alerts.windowed_counts(errors, seconds=self.window_seconds), self.threshold)
         return each_batch(grown.select(*ALERT_KEY, "error_count"), self.decide, "update")
 
@@ -189,9 +209,8 @@ class AlertCooldown(StreamJob):
         if not self.log.days(spark) or grown.isEmpty():
             return no_rows(spark, self.log.schema)
         by_day = [*alerts.PAIR, "log_day"]
-        reach = _reach(
-            grown, alerts.PAIR, "window_start", look_back
-        ).groupBy(*by_day).agg(F.min("since").alias("since"))
+        reach = _reach(grown, alerts.PAIR, "window_start", look_back)
+        reach = reach.groupBy(*by_day).agg(F.min("since").alias("since"))
         while True:
             reach = stages.materialize(reach)
             since, days = _since_and_days(reach)

@@ -11,13 +11,14 @@ import pytest
 from faultline import cli
 from faultline.operators import parsing, timeliness
 from faultline.plans import monitoring
-from faultline.sources.tables import TOPIC_MESSAGES
+from faultline.sources.tables import HTTP_REQUESTS, TOPIC_MESSAGES
 from faultline.sources.topics import KafkaTopic
 from faultline.streaming.audit import AuditedMonitor
+from faultline.streaming.findings import AlertCooldown, WidespreadFailures
 from faultline.streaming.monitor import AlertMonitor, BurstMonitor, Clock
 from faultline.streaming.publisher import Publisher
 from faultline.streaming.upserts import AlertTable
-from tests.builders import Inbox, as_marker, at, combined, forget_last_commit, frame, message
+from tests.builders import Inbox, as_marker, at, combined, forget_last_commit, frame, message, request
 from tests.support import assert_matches_sql, rows_of
 
 HOUR, DAY, YEAR = 3_600, 86_400, 365 * 86_400
@@ -30,6 +31,12 @@ def inbox(spark, tmp_path):
     return Inbox(spark, tmp_path / "inbox")
 
 
+@pytest.fixture
+def request_inbox(spark, tmp_path):
+    """Its files count as written in the seconds 0, 1, 2 and so on."""
+    return Inbox(spark, tmp_path / "requests", HTTP_REQUESTS)
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path / "job")
@@ -68,6 +75,36 @@ def test_a_tolerated_skew_does_not_close_the_windows_of_slower_hosts(inbox, fold
     assert rows_of(result, "window_start", "error_count") == [(at(90), 3), (at(130), 2)]
 
 
+@pytest.mark.parametrize("ahead, file_times", [(200 * YEAR, False), (HOUR, True)], ids=["batch", "file"])
+@pytest.mark.parametrize(
+    "kind, columns, expected",
+    [
+        (AlertCooldown, ("ip", "window_start", "error_count"), [("10.0.0.0", at(-5), 2)]),
+        (WidespreadFailures, ("minute_start", "server_error_count", "affected_clients"), [(at(-60), 4, 3)]),
+    ],
+    ids=["cooldown", "widespread"],
+)
+def test_a_request_from_the_future_loses_no_later_finding(
+    spark, request_inbox, folder, kind, columns, expected, ahead, file_times
+):
+    job = kind(folder, lateness="2 minutes", file_times=file_times)
+    stream = request_inbox.deliver(
+        [request(0, ahead, 500), request(1, ahead, 200), request(2, None, 500)],
+        [request(3, -5, 200)],
+        [request(4 + n, -5, 500, ip=f"10.0.0.{n % 3}") for n in range(4)],
+    )
+    assert rows_of(job.run(stream), *columns) == expected
+    recorded = rows_of(job.progress(spark).where("rows_read > 0"), "batch_id", *FATES, "behind_watermark")
+    assert recorded == [(0, 0, 0, 1, 1, 0), (1, 0, 0, 0, 0, 0), (2, 4, 0, 0, 0, 0)]
+
+
+def test_requests_count_up_to_exactly_the_skew_and_close_no_window_on_slower_hosts(request_inbox, folder):
+    job = AlertCooldown(folder, lateness="10 seconds", skew_seconds=30, file_times=True)
+    ahead = [request(n, second, url="/ahead") for n, second in enumerate([30, 30, 31])]
+    result = job.run(request_inbox.deliver(ahead, [], [request(3, -8), request(4, -8)]))
+    assert rows_of(result, "url", "error_count") == [("/a", 2), ("/ahead", 2)]
+
+
 def test_a_retried_batch_is_recorded_once_and_no_listener_stays(spark, inbox, folder, capsys):
     job = AlertMonitor(folder, echo=False)
     job.catch_up(inbox.deliver([message(0, 0, combined(0))]))
