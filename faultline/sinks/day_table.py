@@ -8,11 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.sinks.partitions import BATCH_ID, BatchFolder, read_days, replace_partitions
+from faultline.sinks.partitions import BATCH_ID, BatchFolder, read_days, replace_partitions, stored_days
 from faultline.sources import folders
 
 DAY_COLUMN = "log_day"
 
+# Readers of a table skip files whose name starts with an underscore.
+_LAST_BATCH_FILE = "_last_batch"
+
 
 @dataclass(frozen=True)
 class DayTable:
@@ -23,6 +26,9 @@ class DayTable:
     that is applied twice counts once. If the journal already knows a batch, an earlier attempt may have stopped
     anywhere, so its days are compacted anew from the journal alone.
 
+    A note in each folder repeats its last ``batch_id``, so that a batch reads no day that it does not compact. The note
+    goes with the folder when that is replaced; where it is missing, the rows are asked.
+
     ``combine`` reduces stored and new rows to one row per key; it sees each row's ``batch_id``, which for
     stored rows is lower than for new ones. ``derive`` adds computed columns.
     """
@@ -62,15 +68,27 @@ class DayTable:
 
     def _waiting(self, spark: SparkSession, days: Sequence[str]) -> dict[str, list[int]]:
         """For each day, the batches that its compacted folder does not include yet."""
-        included = self._compacted(spark, days).groupBy(F.col(DAY_COLUMN).cast("string")).max(BATCH_ID)
-        last = dict(included.collect())
+        last = self._last_batches(spark, days)
         return {
             day: [batch for batch in batches if day not in last or batch > last[day]]
             for day, batches in self._journal.batches(spark, days).items()
         }
 
+    def _last_batches(self, spark: SparkSession, days: Sequence[str]) -> dict[str, int]:
+        """The last batch that is included in each of these days that has a compacted folder."""
+        stored = set(days).intersection(stored_days(spark, self.path, DAY_COLUMN))
+        notes = {day: f"{self._folder(day)}/{_LAST_BATCH_FILE}" for day in stored}
+        last = {day: int(folders.read_file(spark, note)) for day, note in notes.items() if folders.exists(spark, note)}
+        if unnoted := sorted(stored - last.keys()):
+            rows = self._compacted(spark, unnoted)
+            last.update(rows.groupBy(F.col(DAY_COLUMN).cast("string")).max(BATCH_ID).collect())
+        return last
+
+    def _folder(self, day: str) -> str:
+        return f"{self.path}/{DAY_COLUMN}={day}"
+
     def _is_due(self, spark: SparkSession, day: str, batches: Sequence[int]) -> bool:
-        folder = f"{self.path}/{DAY_COLUMN}={day}"
+        folder = self._folder(day)
         if len(batches) >= self.max_waiting or not folders.exists(spark, folder):
             return True
         waiting = sum(folders.size_in_bytes(spark, self._journal.folder(day, batch)) for batch in batches)
@@ -83,3 +101,5 @@ class DayTable:
         last = F.create_map(*(F.lit(value) for day, own in batches.items() for value in (day, max(own))))
         merged = self.combine(versions).withColumn(BATCH_ID, last[F.col(DAY_COLUMN).cast("string")].cast("long"))
         replace_partitions(merged.hint("rebalance", DAY_COLUMN), self.path, [DAY_COLUMN])
+        for day, own in batches.items():
+            folders.create_file(versions.sparkSession, f"{self._folder(day)}/{_LAST_BATCH_FILE}", str(max(own)))

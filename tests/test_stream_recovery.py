@@ -260,3 +260,24 @@ def test_a_small_batch_leaves_a_large_day_as_it_is_until_enough_changes_wait(spa
     assert add(1, 2) == add(2, 2) == compacted != add(3, 2)
     add(4, 2)
     add(4, 2)
+
+
+def test_a_small_batch_does_not_read_its_day_and_a_missing_note_changes_no_count(spark, tmp_path):
+    table, day = upserts.DailyMetrics(str(tmp_path)).table, tmp_path / "table" / "log_day=2025-03-30"
+
+    def add(batch_id, clients):
+        counts = "'ip' AS dimension", "sha1(string(id)) AS subject", "1L AS request_count", "0L AS error_count"
+        table.merge(spark.range(clients).selectExpr(*counts, "DATE '2025-03-30' AS log_day"), batch_id)
+
+    add(0, 5_000)
+    # The damage is made up for the test: for one batch the files keep their size, but reading them would fail.
+    contents = {file: file.read_bytes() for file in day.glob("*.parquet")}
+    for file in contents:
+        file.write_bytes(bytes(len(contents[file])))
+    add(1, 2)
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+    (day / "_last_batch").unlink()
+    add(2, 3)
+    assert table.read(spark).agg(F.sum("request_count")).first()[0] == 5_005
