@@ -42,7 +42,7 @@ class TokenBucket:
 
         ``demand`` has one row per key and ``tick`` (a whole number) with the number of items ``wanted``.
         ``refusals_only`` keeps the ticks that did not get them all, and skips blocks too calm to have any.
-        The chained tables are stored among ``stages``, which must last until the result has been read.
+        Blocks and tables are stored among ``stages``, which must last until the result has been read.
         """
         passed_on = [name for name in demand.columns if name not in (*keys, "tick", "wanted")]
         blocks = (
@@ -50,12 +50,14 @@ class TokenBucket:
             .groupBy(*keys, "start")
             .agg(F.sort_array(F.collect_list(F.struct("tick", "wanted", *passed_on))).alias("events"))
         )
-        carried = self._carried_over(self._tabulated(blocks, keys), keys, self._block_length, 0, stages or Stages())
-        if refusals_only:
-            blocks = blocks.where(F.array_max("events.wanted") * self.cost > min(self.refill, self.capacity))
+        may_refuse = F.array_max("events.wanted") * self.cost > min(self.refill, self.capacity)
+        is_replayed, stages = may_refuse if refusals_only else F.lit(True), stages or Stages()
+        blocks = stages.materialize(blocks.where(is_replayed | self._is_busy_to_the_end()))
+        tables = blocks.where(self._is_busy_to_the_end()).select(*keys, "start", self._exits("events", self._advance))
+        carried = self._carried_over(tables, keys, self._block_length, 0, stages)
 
         at_start = F.coalesce("full_at", F.col("start") * self.refill)
-        steps = blocks.join(carried, [*keys, "start"], "left").select(
+        steps = blocks.where(is_replayed).join(carried, [*keys, "start"], "left").select(
             *keys, F.inline(_scan(F.col("events"), at_start, self._advance))
         )
         granted = self._granted(F.col("before"), F.col("item"))
@@ -63,11 +65,10 @@ class TokenBucket:
         served = steps.select(*keys, "item.*", granted.alias("granted"), level.alias("level"))
         return served.where(F.col("granted") < F.col("wanted")) if refusals_only else served
 
-    def _tabulated(self, blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The ``exits`` of each block that is busy to its end: the state after it, by the tokens missing before it."""
+    def _is_busy_to_the_end(self) -> Column:
+        """Whether a block's last tick comes too late for an empty bucket to be full again when the block ends."""
         refilled_by = F.element_at("events", -1).tick * self.refill + self.capacity
-        busy_to_the_end = blocks.where(refilled_by > (F.col("start") + self._block_length) * self.refill)
-        return busy_to_the_end.select(*keys, "start", self._exits("events", self._advance))
+        return refilled_by > (F.col("start") + self._block_length) * self.refill
 
     def _carried_over(
         self, tables: DataFrame, keys: Sequence[str], length: int, origin: int, stages: Stages
@@ -91,6 +92,8 @@ class TokenBucket:
         return steps.select(*keys, (F.col("item.start") + length).alias("start"), F.col("after").alias("full_at"))
 
     def _exits(self, items: str, step: Callable[[Column, Column], Column]) -> Column:
+        """The state after a stretch, for each number of tokens that may be missing before it."""
+
         def after_all(missing: Column) -> Column:
             return F.aggregate(items, F.col("start") * self.refill + missing, step)
 
