@@ -22,6 +22,9 @@ COORDINATES = ("not_found_share", "denied_share", "server_error_share", "url_var
 # the rows cannot change a sum.
 _COORDINATE_UNIT, _DISTANCE_UNIT = 2.0**-30, 2.0**-40
 
+# These multiples have up to 42 bits. In two halves, their sums over a trillion clients still fit 64 bits.
+_HALF = 2**21
+
 # Runs are compared once a step moves no more than this share of the clients.
 _ROUGHLY_SETTLED = 0.03
 
@@ -115,17 +118,17 @@ def _lloyd_steps(points: DataFrame, centres: Sequence[np.ndarray], earlier: Sequ
     units = np.array([1, 1, _DISTANCE_UNIT, *[_COORDINATE_UNIT] * len(COORDINATES)])
 
     def add_up(coordinates: np.ndarray, batch: pa.RecordBatch, distances: Callable) -> Iterator[dict]:
-        clients = batch["clients"].to_numpy().astype(object)
+        clients = batch["clients"].to_numpy()
         for run, (now, then) in enumerate(zip(centres, earlier)):
             squares = distances(now)
             nearest = squares.argmin(axis=1)
             moved = nearest != distances(then).argmin(axis=1)
-            terms = (
-                np.column_stack([np.ones(len(moved)), moved, squares.min(axis=1), coordinates]) / units
-            ).astype(int)
+            terms = np.column_stack([np.ones(len(moved)), moved, squares.min(axis=1), coordinates]) / units
+            halves = np.divmod(terms.astype(np.int64), _HALF)
             for group in np.unique(nearest):
-                sums = clients[nearest == group] @ terms[nearest == group].astype(object)
-                yield {"run": run, "group": group, **dict(zip(names, sums))}
+                own = np.flatnonzero(nearest == group)
+                high, low = ((clients[own] @ half[own]).astype(object) for half in halves)
+                yield {"run": run, "group": group, **dict(zip(names, high * _HALF + low))}
 
     schema = "run long, group long, " + ", ".join(f"{name} decimal(38, 0)" for name in names)
     totals = np.zeros((len(centres), len(centres[0]), len(names)), object)
