@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import dataclasses
+import datetime
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -82,6 +83,8 @@ def build_parser() -> argparse.ArgumentParser:
     watch.add_argument("--quiet", action="store_true", help="write the alert lines without printing them")
     progress = command("progress", _show_progress, _output_option)
     progress.add_argument("--batches", type=int, default=20, help="how many of the latest batches to show")
+    correct = command("correct", _correct, _output_option)
+    correct.add_argument("--since", type=datetime.date.fromisoformat, metavar="DAY", help="first UTC day to correct")
 
     count = command("count", _count, _trigger_options)
     count.add_argument("--host", default=DEFAULT_HOST, help="host of the TCP feed")
@@ -124,6 +127,12 @@ def _show_progress(options: argparse.Namespace) -> None:
     batches.orderBy("batch_id", ascending=False).show(options.batches, truncate=False)
 
 
+def _correct(options: argparse.Namespace) -> None:
+    """Store the alerts that an audited monitor missed or counted too low because it dropped errors."""
+    spark = build_session()
+    audit.AuditedMonitor.in_folder(spark, options.output).correct(spark, options.since)
+
+
 def _count(options: argparse.Namespace) -> None:
     """Print the running total of failed GET requests in a feed of log lines."""
     spark = build_session()

@@ -76,6 +76,14 @@ def monitor_health_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.drop("overdue_errors")
 
 
+def late_alert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise afterwards, from its quarantine, the alerts that a monitor with bounded state missed or counted too low."""
+    monitor = AuditedMonitor(new_work_folder(spark, "audited-monitor"))
+    for messages in Replay(spark, data_dir):
+        monitor.catch_up(messages)
+    return monitor.correct(spark)
+
+
 def client_deny_list_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ban clients after a burst of errors, for longer at each relapse, and count the requests that each ban blocks."""
     return DenyList(new_work_folder(spark, "deny-list")).run_replay(Replay(spark, data_dir))

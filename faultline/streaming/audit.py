@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+import datetime
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from faultline.functions.clock import HOUR, bucket_start, plus_seconds
+from faultline.functions.clock import HOUR, bucket_start, plus_seconds, utc_day
 from faultline.functions.http import is_error
 from faultline.operators.alert_history import ALERT_KEY
 from faultline.operators.alerts import THRESHOLD, WINDOW_SECONDS, above_threshold, windowed_counts, with_processing_time
+from faultline.operators.corrections import CORRECTION_SCHEMA, corrected_alerts
 from faultline.operators.delivery import MESSAGE_KEY
 from faultline.operators.parsing import parse_messages
-from faultline.operators.scaling import cached
+from faultline.operators.scaling import Stages, cached
 from faultline.operators.timeliness import REASONS, drop_reason, errors_by_reason
 from faultline.sinks.change_log import ChangeLog
-from faultline.sinks.partitions import BatchTable
+from faultline.sinks.partitions import BATCH_ID, BatchTable, read_or_empty, replace_partitions
 from faultline.streaming.job import StreamJob, each_batch
 from faultline.streaming.monitor import ALERT_SCHEMA, Clock
 
@@ -39,6 +41,7 @@ class AuditedMonitor(StreamJob):
 
     Spark's watermark cannot hand over the rows that it drops, so the state is a table: the windows that the last batch
     left open. The ledger is written last and computed from the stored tables, so its counts are exact after any retry.
+    The counts of closed windows stay on disk, where only :meth:`correct` reads them again.
     """
 
     clock: Clock = Clock.LINE
@@ -46,16 +49,24 @@ class AuditedMonitor(StreamJob):
     threshold: int = THRESHOLD
     lateness_seconds: int = 10
 
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str) -> AuditedMonitor:
+        """The monitor that was started on a folder, with the settings that its checkpoint records."""
+        settings = cls(folder).recorded_settings(spark)
+        if settings.pop("job", None) != cls.__name__:
+            raise ValueError(f"no audited monitor has been started on {folder}")
+        return cls(folder, Clock[settings.pop("clock").upper()], **settings)
+
     @property
     def alerts(self) -> ChangeLog:
         return ChangeLog(self.path("alerts"), ALERT_SCHEMA, ALERT_KEY)
 
     @property
     def quarantine(self) -> BatchTable:
-        """One row per message whose errors were dropped."""
+        """One row per message whose errors were dropped, with the window that they would have joined."""
         message = "partition_id long, msg_offset long, broker_ts timestamp"
         errors = "log_ts timestamp, url string, ip string, status int, copies int, reason string"
-        return BatchTable(self.path("quarantine"), f"{message}, {errors}")
+        return BatchTable(self.path("quarantine"), f"{message}, {errors}, window_start timestamp")
 
     @property
     def ledger(self) -> BatchTable:
@@ -67,8 +78,9 @@ class AuditedMonitor(StreamJob):
         return BatchTable(self.path("hours"), f"hour_start timestamp, {_TALLY_SCHEMA}")
 
     @property
-    def _open_windows(self) -> BatchTable:
-        return BatchTable(self.path("open_windows"), ALERT_SCHEMA)
+    def _windows(self) -> BatchTable:
+        """The windows that each batch took over or added to. Only the open ones are passed on."""
+        return BatchTable(self.path("windows"), f"{ALERT_SCHEMA}, has_grown boolean, is_open boolean")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         messages, arrival = parse_messages(stream), Clock.ARRIVAL.value
@@ -82,7 +94,8 @@ class AuditedMonitor(StreamJob):
         """Take in one batch. It reads only what its predecessor stored, so doing it twice counts it once."""
         spark = messages.sparkSession
         previous = self.ledger.of_batch(spark, batch_id - 1).select("latest_second")
-        window_end = plus_seconds(bucket_start("time", self.window_seconds), self.window_seconds)
+        messages = messages.withColumn("window_start", bucket_start("time", self.window_seconds))
+        window_end = plus_seconds("window_start", self.window_seconds)
         reason = drop_reason(f"{self.lateness_seconds} seconds", time="time", arrival="arrival")
         reason = reason.when(window_end <= self._closed_until(previous), OVERDUE)
 
@@ -110,15 +123,37 @@ class AuditedMonitor(StreamJob):
         rows = self._hours.read(spark, before_batch=unfinished).unionByName(starts, allowMissingColumns=True)
         return rows.groupBy("hour_start").agg(*_totals(), F.count("window_start").alias("alert_count"))
 
+    def correct(self, spark: SparkSession, since: datetime.date | None = None) -> DataFrame:
+        """Store the alerts that the quarantined errors would have raised or grown, and return all stored so far.
+
+        Laid over the monitor's own alerts, they give those of a monitor that drops nothing. The topic is not read
+        again, and only finished batches count, so this may run beside the monitor and as often as needed. It replaces
+        its days in ``corrections``; with ``since``, the windows of earlier UTC days are neither read nor replaced.
+        """
+        last = self.ledger.last_batch(spark)
+        windows = self._windows.read(spark, before_batch=last + 1).where(~F.col("is_open") | (F.col(BATCH_ID) == last))
+        dropped = self.quarantine.read(spark, before_batch=last + 1)
+        if since:
+            is_recent = F.col("window_start") >= F.lit(f"{since.isoformat()}T00:00:00Z").cast("timestamp")
+            windows, dropped = windows.where(is_recent), dropped.where(is_recent)
+        with Stages() as stages:
+            found = corrected_alerts(windows, dropped, threshold=self.threshold, stages=stages)
+            by_day = found.withColumn("log_day", utc_day("window_start")).hint("rebalance", "log_day")
+            replace_partitions(by_day, self.path("corrections"), ["log_day"])
+        return read_or_empty(spark, self.path("corrections"), f"{CORRECTION_SCHEMA}, log_day date").drop("log_day")
+
     def _count(self, errors: DataFrame, closed_until: Column, batch_id: int) -> DataFrame:
         """Add errors to the open windows, record the alerts that grow, and return the windows that stay open."""
         added = windowed_counts(errors, "time", seconds=self.window_seconds).withColumn("has_grown", F.lit(True))
-        carried = self._open_windows.of_batch(errors.sparkSession, batch_id - 1).withColumn("has_grown", F.lit(False))
+        previous = self._windows.of_batch(errors.sparkSession, batch_id - 1)
+        carried = previous.where("is_open").drop("is_open").withColumn("has_grown", F.lit(False))
         windows = added.unionByName(carried).groupBy("window_start", "window_end", "url", "ip")
         sums = F.sum("error_count").alias("error_count"), F.bool_or("has_grown").alias("has_grown")
-        with cached(windows.agg(*sums)) as counts:
-            self.alerts.append(above_threshold(counts.where("has_grown"), self.threshold).drop("has_grown"), batch_id)
-            return self._open_windows.write(counts.where(F.col("window_end") > closed_until), batch_id)
+        is_open = F.col("window_end") > closed_until
+        counts = self._windows.write(windows.agg(*sums).withColumn("is_open", is_open), batch_id)
+        grown = counts.where("has_grown").drop("has_grown", "is_open")
+        self.alerts.append(above_threshold(grown, self.threshold), batch_id)
+        return counts.where("is_open")
 
     def _closed_until(self, tallies: DataFrame) -> Column:
         """The instant up to which windows are closed after these arrivals; null if there were none."""

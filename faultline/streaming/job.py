@@ -20,6 +20,8 @@ from faultline.streaming.progress import ProgressRecorder, read_progress
 # The metadata of a job's field that may differ from one start to the next.
 CHANGEABLE = {"changeable": True}
 
+_SETTINGS_FILE = "checkpoint/settings.json"
+
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
@@ -84,18 +86,22 @@ class StreamJob(ABC):
         own = {"job": type(self).__name__} | {name: getattr(self, name) for name in fixed}
         return json.loads(json.dumps(own, default=lambda v: v.name.lower() if isinstance(v, Enum) else asdict(v)))
 
+    def recorded_settings(self, spark: SparkSession) -> dict:
+        """The settings with which the folder was first used; none if it is new."""
+        record = self.path(_SETTINGS_FILE)
+        return json.loads(folders.read_file(spark, record)) if folders.exists(spark, record) else {}
+
     def claim_folder(self, spark: SparkSession) -> None:
         """Make sure that the folder is new, empty or holds a checkpoint of this job with these settings.
 
         A checkpoint without recorded settings takes on the present ones.
         """
-        record, own = self.path("checkpoint/settings.json"), self.settings()
-        if not folders.exists(spark, record):
+        recorded, own = self.recorded_settings(spark), self.settings()
+        if not recorded:
             if folders.matching(spark, self.path("*")) and not folders.exists(spark, self.path("checkpoint")):
                 raise ValueError(f"{self.folder} is not empty but has no checkpoint; choose a new folder")
-            folders.create_file(spark, record, json.dumps(own))
+            folders.create_file(spark, self.path(_SETTINGS_FILE), json.dumps(own))
             return
-        recorded = json.loads(folders.read_file(spark, record))
         changes = [f"{key}={old!r} (now {own.get(key)!r})" for key, old in recorded.items() if own.get(key) != old]
         if changes:
             raise ValueError(f"{self.folder} was started with {', '.join(changes)}; keep that or choose a new folder")
