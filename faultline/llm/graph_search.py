@@ -24,6 +24,7 @@ from faultline.operators.scaling import Stages, materialize
 _LANES = 256
 _ENTRY_POINTS = 16
 _NONE = -1
+_VACANT = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
@@ -187,28 +188,38 @@ def _beam_search(
 def _search_lanes(
     points: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries: np.ndarray, width: int
 ) -> np.ndarray:
-    lanes = np.arange(len(queries))
-    beam, scores = np.full((len(lanes), width), _NONE, np.int32), np.full((len(lanes), width), -np.inf, points.dtype)
-    waiting = np.zeros(beam.shape, bool)
+    """A place in a beam is one integer, so that one plain sort merges in a step's finds; ties go to the lower node.
+
+    Its upper bits fall as the product rises, the next hold the node, and the last is set once the node is expanded.
+    """
+    lanes, node_mask = np.arange(len(queries)), 2 ** (len(points).bit_length() + 1) - 1
+    finished, beams = np.full((2, len(lanes), width), _VACANT)
     # The last column stands for the padding, which thus always counts as seen.
     seen = np.zeros((len(lanes), len(points) + 1), bool)
     seen[:, _NONE] = True
     offered = np.tile(entries, (len(lanes), 1))
     while len(lanes):
-        fresh = ~seen[lanes[:, None], offered]
-        seen[lanes[:, None], offered] = True
-        offered_scores = np.where(fresh, (points[offered] @ queries[lanes, :, None])[:, :, 0], -np.inf)
-        all_scores = np.hstack([scores[lanes], offered_scores])
-        best = np.arange(len(lanes))[:, None], np.argsort(-all_scores, axis=1, kind="stable")[:, :width]
-        scores[lanes] = all_scores[best]
-        beam[lanes] = np.hstack([beam[lanes], offered])[best]
-        waiting[lanes] = np.hstack([waiting[lanes], fresh])[best]
-
-        lanes = lanes[waiting[lanes].any(axis=1)]
-        expanded = waiting[lanes].argmax(axis=1)
-        waiting[lanes, expanded] = False
-        offered = edges[beam[lanes, expanded]]
-    return beam
+        cells = offered + seen.shape[1] * lanes[:, None]
+        finds = _falling(points.take(offered, axis=0) @ queries[:, :, None])[:, :, 0] & ~node_mask | offered << 1
+        beams = np.hstack([beams, np.where(seen.take(cells), _VACANT, finds)])
+        seen.put(cells, True)
+        beams.sort(axis=1)
+        beams = beams[:, :width]
+
+        best_waiting = np.arange(len(lanes)), (beams & 1).argmin(axis=1)
+        expanded = beams[best_waiting]
+        beams[best_waiting] = expanded | 1
+        if (is_over := expanded & 1 == 1).any():
+            finished[lanes[is_over]] = beams[is_over]
+            lanes, beams, queries, expanded = (own[~is_over] for own in (lanes, beams, queries, expanded))
+        offered = edges.take((expanded & node_mask) >> 1, axis=0)
+    return np.where(finished == _VACANT, _NONE, (finished & node_mask) >> 1).astype(np.int32)
+
+
+def _falling(scores: np.ndarray) -> np.ndarray:
+    """Integers in the opposite order of the scores."""
+    bits = np.subtract(0.0, scores, dtype=np.float64).view(np.int64)
+    return bits ^ (bits >> 63 & _VACANT)
 
 
 def _robust_prune(points: np.ndarray, candidates: np.ndarray, degree: int, factor: float) -> np.ndarray:
@@ -217,18 +228,20 @@ def _robust_prune(points: np.ndarray, candidates: np.ndarray, degree: int, facto
     edges = np.full((len(points), degree), _NONE, np.int32)
     for start in range(0, len(points), _LANES):
         own = candidates[start : start + _LANES]
-        lanes, offsets = np.arange(len(own)), points[own] - points[start : start + _LANES, None]
+        lanes, offsets = np.arange(len(own)), points.take(own, axis=0)
+        offsets -= points[start : start + _LANES, None]
         products = offsets @ offsets.transpose(0, 2, 1)
-        squares = np.diagonal(products, axis1=1, axis2=2)
+        squares = np.diagonal(products, axis1=1, axis2=2).copy()
         still_open = np.where(own == _NONE, np.inf, squares)
         for slot in range(degree):
-            nearest = still_open.argmin(axis=1)
-            edges[start : start + _LANES, slot] = np.where(
-                still_open[lanes, nearest] < np.inf, own[lanes, nearest], _NONE
-            )
-            between = squares + squares[lanes, nearest, None] - 2 * products[lanes, nearest]
-            still_open[factor**2 * between <= squares] = np.inf
-            still_open[lanes, nearest] = np.inf
+            nearest = lanes, still_open.argmin(axis=1)
+            is_found = still_open[nearest] < np.inf
+            if not is_found.any():
+                break
+            edges[start : start + _LANES, slot] = np.where(is_found, own[nearest], _NONE)
+            between = squares + squares[nearest][:, None] - 2 * products[nearest]
+            np.putmask(still_open, factor**2 * between <= squares, np.inf)
+            still_open[nearest] = np.inf
     return edges
 
 

@@ -68,6 +68,13 @@ def test_pruning_keeps_edges_in_different_directions():
     assert edges[0].tolist() == [1, 3, 4, -1]
 
 
+def test_a_wide_beam_ranks_all_nodes_across_signs_and_gives_ties_to_the_lower_one():
+    points = np.array([[-2.0], [3.0], [0.0], [-2.0], [1e300], [3.0], [-0.0], [-1e-300]])
+    ring = np.roll(np.arange(8), -1)[:, None]
+    beams = graph_search._beam_search(points, ring, np.array([5]), np.array([[1.0], [-1.0]]), 9)
+    assert beams.tolist() == [[4, 1, 5, 2, 6, 7, 0, 3, -1], [0, 3, 7, 2, 6, 1, 5, 4, -1]]
+
+
 def test_the_graph_search_on_odd_rows(spark):
     usable = [
         (0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [2.0, 5.0]), (2, [2.0, 5.0]), (3, [-1.0, 0.0]), (4, [7.0, 7.0, 7.0])
