@@ -10,6 +10,7 @@ and aligned once. No text is shuffled.
 
 from __future__ import annotations
 
+import codecs
 import itertools
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from faultline.llm.blocks import block_column, in_blocks, list_array, members_of, offsets_of, sums_of, text_bytes
 from faultline.llm.columns import whole_text, with_fields
@@ -52,6 +54,13 @@ _RATINGS = {"n_best": "long", "count_sum": "long"}
 # The protocol buffer ``normalizer_spec { add_dummy_prefix: false }``. Appended to a model, it overrides that setting.
 _NO_LEADING_SPACE = b"\x1a\x02\x18\x00"
 
+# In a byte-level vocabulary, visible Latin-1 characters stand for themselves, and those from U+0100 on for these bytes.
+_HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_CHARACTERS = "".join(chr(0x100 + _HIDDEN_BYTES.index(b) if b in _HIDDEN_BYTES else b) for b in range(256))
+
+# Latin letters after at most one space, which the byte-level pre-tokenizer never splits.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ſ]+$"
+
 
 @dataclass(frozen=True)
 class TokenizerPair:
@@ -161,6 +170,7 @@ class _Aligner:
     def __init__(self, pair: TokenizerPair, counts: pa.RecordBatch | None = None) -> None:
         self._byte_level, self._counts = Tokenizer.from_str(pair.byte_level), counts
         self._byte_level.encode_special_tokens = True
+        self._keeps_plain_words = _keeps_plain_words(self._byte_level)
         self._pieces = SentencePieceProcessor(model_proto=pair.pieces + _NO_LEADING_SPACE)
         self._spellings = {"a": _byte_level_spellings(self._byte_level), "b": _piece_spellings(self._pieces)}
         self._bridged = _inner_byte_pairs(self._spellings["b"])
@@ -173,11 +183,12 @@ class _Aligner:
 
     def align(self, texts: pa.StringArray) -> _Aligned:
         words = cut_into_words(texts, self._bridged)
-        is_new = pc.index_in(words.distinct, self._known["word"]).is_null()
+        rows = pc.index_in(words.distinct, self._known["word"]).fill_null(-1).to_numpy()
+        is_new = rows < 0
         known = pa.concat_batches([self._known, self._encoded(words.distinct.filter(is_new))])
+        encoded = known.take(np.where(is_new, len(self._known) + np.cumsum(is_new) - 1, rows))
         if len(text_bytes(known["word"])[0]) <= self.remembered_bytes:
             self._known = known
-        encoded = known.take(pc.index_in(words.distinct, known["word"]))
         a, b = (
             _Tokens(encoded[side].offsets.to_numpy(), encoded[side].values.to_numpy(), spellings)
             for side, spellings in self._spellings.items()
@@ -188,8 +199,16 @@ class _Aligner:
         return _Aligned(a.only(is_spelled), b.only(is_spelled), index, bounds, self._counts)
 
     def _encoded(self, words: pa.StringArray) -> pa.RecordBatch:
-        listed = words.to_pylist()
-        a = _id_lists(self._byte_level.encode(word, add_special_tokens=False).ids for word in listed)
+        """Both sides' ids. A word that is one pre-token goes straight to A's merges, which takes half the time."""
+        merge, encode = self._byte_level.model.tokenize, self._byte_level.encode
+
+        def a_ids(word: str, is_plain: bool) -> list[int]:
+            if is_plain and self._keeps_plain_words:
+                return [token.id for token in merge(codecs.charmap_decode(word.encode(), None, _BYTE_CHARACTERS)[0])]
+            return encode(word, add_special_tokens=False).ids
+
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        a = _id_lists(map(a_ids, listed, pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)))
         return pa.record_batch({"word": words, "a": a, "b": _id_lists(self._pieces.encode(listed, num_threads=1))})
 
 
@@ -253,12 +272,14 @@ class _Aligned:
     def n_b(self) -> np.ndarray:
         return self._summed(np.diff(self._b.offsets))
 
-    @property
+    @cached_property
     def n_groups(self) -> np.ndarray:
         return self._summed(np.diff(self._word_groups))
 
-    # No token is empty, so exactly one link ends each group.
-    n_links = n_groups
+    @property
+    def n_links(self) -> np.ndarray:
+        """No token is empty, so exactly one link ends each group."""
+        return self.n_groups
 
     @property
     def n_best(self) -> np.ndarray:
@@ -310,10 +331,16 @@ def _id_lists(lists: Iterable[list[int]]) -> pa.ListArray:
     return list_array(offsets_of(np.fromiter(map(len, lists), np.int64)), ids)
 
 
+def _keeps_plain_words(tokenizer: Tokenizer) -> bool:
+    """Whether nothing before the merges can change or split a plain word."""
+    only_special = all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+    is_usual = isinstance(tokenizer.pre_tokenizer, ByteLevel) and not tokenizer.pre_tokenizer.add_prefix_space
+    return tokenizer.normalizer is None and is_usual and only_special
+
+
 def _byte_level_spellings(tokenizer: Tokenizer) -> pa.BinaryArray:
-    """Each id's bytes. Visible Latin-1 characters stand for themselves, those from U+0100 on for the other bytes."""
-    hidden = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-    shown = {0x100 + place: byte for place, byte in enumerate(hidden)}
+    """Each id's bytes."""
+    shown = {ord(character): byte for byte, character in enumerate(_BYTE_CHARACTERS)}
     entries = (tokenizer.id_to_token(token) or "" for token in range(tokenizer.get_vocab_size()))
     return pa.array([entry.translate(shown).encode("latin-1", "replace") for entry in entries], pa.binary())
 

@@ -8,10 +8,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from faultline.llm import jobs, token_alignment
 from faultline.llm.blocks import offsets_of
@@ -97,6 +98,22 @@ def test_all_fields_of_odd_texts_in_several_blocks(spark, pair, monkeypatch):
     assert by_id(align(docs, pair, counts=count_links(docs, pair)), *names) == expected
 
 
+@pytest.mark.parametrize("change", ["none", "added token", "normalizer", "other splits"])
+def test_plain_words_get_the_ids_of_the_whole_tokenizer(pair, change):
+    tokenizer = Tokenizer.from_str(pair.byte_level)
+    if change == "added token":
+        tokenizer.add_tokens(["ordpl"])
+    if change == "normalizer":
+        tokenizer.normalizer = normalizers.Lowercase()
+    if change == "other splits":
+        splits = [pre_tokenizers.Split("o", "isolated"), tokenizer.pre_tokenizer]
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(splits)
+    words = [shape.format(chr(code)) for code in range(0x200) for shape in (" Word{}play", "{}s", "wordplay{}")]
+    aligner = token_alignment._Aligner(TokenizerPair(tokenizer.to_str(), pair.pieces))
+    expected = [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+    assert aligner._encoded(pa.array(words))["a"].to_pylist() == expected
+
+
 def test_texts_without_tokens_add_nothing_to_the_counts(spark, pair):
     docs = documents(spark, [None, "", "a word and ▁"])
     assert count_links(docs, pair).count() == 0
