@@ -103,12 +103,18 @@ def test_a_client_that_is_busy_for_months_is_chained_in_small_groups(spark):
     demand = spark.createDataFrame(
         [("a", tick // 400, 1 + tick % 3) for tick in ticks], "key string, tick long, wanted long"
     )
-    stages, longest = Stages(), []
+    stages, longest = Stages(), {"events": [], "chain": []}
     store = stages.materialize
-    stages.materialize = lambda rows: longest.append(rows.agg(F.max(F.size("chain"))).first()[0]) or store(rows)
+
+    def measure_and_store(rows):
+        listed = rows.columns[-1]
+        longest[listed].append(rows.agg(F.max(F.size(listed))).first()[0])
+        return store(rows)
+
+    stages.materialize = measure_and_store
     served = TokenBucket(12, 1, 5, block_ticks=12, fan_in=16).serve(demand, ["key"], stages=stages)
     assert rows_of(served, "tick", "granted") == expected
-    assert len(longest) >= 3 and max(longest) == 16
+    assert len(longest["chain"]) >= 3 and max(longest["chain"]) == 16 and longest["events"] == [12]
 
 
 def test_exact_percentiles_across_blocks(spark, series):
