@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from faultline.operators.rendering import render_combined
-from faultline.operators.scaling import cached
+from faultline.operators.scaling import Stages
 from faultline.sinks.partitions import BATCH_ID, write_batch
 from faultline.sinks.text import append_lines, read_written_lines
 from faultline.sources.topics import FolderTopic, Topic
@@ -17,12 +17,17 @@ from faultline.streaming.monitor import AlertMonitor, Clock
 
 
 def publish_requests(requests: DataFrame, topic: Topic, archive: str | None = None) -> None:
-    """Send each complete request as a combined line, and append the same lines to a text archive if one is named."""
+    """Send each complete request as a combined line, and append the same lines to a text archive if one is named.
+
+    Lines that go to both wait in the shared work area. There they are compressed and read in pieces of a bounded size,
+    whereas a cache would hold all lines of a task at full length, dozens of times the size of its stored requests.
+    """
     lines = render_combined(requests).select("request_id", "line")
     if not archive:
         topic.publish(lines)
         return
-    with cached(lines):
+    with Stages() as stages:
+        lines = stages.materialize(lines)
         topic.publish(lines)
         append_lines(lines, archive)
 
@@ -51,7 +56,8 @@ class Publisher(StreamJob):
 
     def send(self, lines: DataFrame, batch_id: int) -> None:
         """Publish and archive the lines of one batch."""
-        with cached(lines):
+        with Stages() as stages:
+            lines = stages.materialize(lines)
             self.topic.publish(lines)
             write_batch(lines.select("line"), self.path("archive"), batch_id, "text")
 

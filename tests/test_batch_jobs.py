@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 
+import pytest
+from pyspark.sql import functions as F
+
+from faultline.operators.rendering import render_combined
 from faultline.operators.scaling import Stages, materialize
 from faultline.plans import batch_jobs
 from faultline.sources import folders
 from faultline.sources.lines import read_lines
 from faultline.sources.tables import ALERT_RULES, ARCHIVED_LINES, HTTP_REQUESTS
 from faultline.sources.topics import FolderTopic
-from faultline.streaming.publisher import publish_requests
+from faultline.streaming.publisher import Publisher, publish_requests
 from faultline.streaming.storage import ErrorFeed
 from tests.builders import combined, frame, lines_frame, request, requests_frame
 from tests.support import rows_of
@@ -93,6 +99,23 @@ def test_publishing_reads_the_requests_once(spark, tmp_path):
     assert reads.value == 7
 
 
+@pytest.mark.parametrize("is_live", [False, True])
+def test_the_lines_of_one_large_task_are_published_in_pieces(spark, settings, tmp_path, is_live):
+    settings({"parquet.block.size": "16384", "spark.sql.files.maxPartitionBytes": "16384"})
+    urls = spark.range(4_000, numPartitions=1).select(F.md5(F.col("id").cast("string")).alias("url"))
+    requests = urls.crossJoin(F.broadcast(requests_frame(spark, [request(1, 0)]).drop("url")))
+    sent = []
+    topic = SimpleNamespace(publish=lambda lines: sent.extend(lines.select(F.spark_partition_id(), "line").collect()))
+    if is_live:
+        Publisher(str(tmp_path), topic).send(render_combined(requests).select("request_id", "line"), 0)
+    else:
+        publish_requests(requests, topic, str(tmp_path / "archive"))
+    assert len(sent) == 4_000 and max(Counter(task for task, _ in sent).values()) <= 1_000
+    assert sorted(row.value for row in spark.read.text(str(tmp_path / "archive")).collect()) == sorted(
+        line for _, line in sent
+    )
+
+
 def test_unifying_reads_the_lines_once(spark, tmp_path):
     lines, reads = counting_reads(lines_frame(spark, [combined(0), "noise", None]))
     assert batch_jobs.unify_feeds({"feed": lines}, str(tmp_path)).count() == 1
