@@ -3,20 +3,32 @@
 Plain error frequencies blame a client for every broken page that it visits, and a page for every client that abuses
 it. Here a request fails through its client or, independently, through its page (a noisy OR), and expectation
 maximisation finds each one's own rate.
+
+The pairs of client and page that have failed together are dealt into blocks once, and stay there. Each subject has a
+number, its node, and a home that adds up its charges. In a round, blocks and homes exchange only messages
+(block, home, values): one number for each node that the two share, in the order of the nodes.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.http import path_of
 from faultline.operators.frequency import by_dimension, count_requests, summed
-from faultline.operators.scaling import Stages, materialize, skew_safe_join
+from faultline.operators.scaling import Stages, cached, materialize, skew_safe_join
 from faultline.operators.selection import having
 
 SIDES = ("ip", "path")
 
+# About so many pairs are in a task's memory at a time.
+PAIRS_PER_BLOCK = 250_000
+
 
 def own_error_rates(requests: DataFrame, *, rounds: int = 20, first_rate: float = 0.2) -> DataFrame:
     """(dimension, subject, request_count, error_count, own_rate) for each ip and each path.
@@ -25,7 +37,7 @@ def own_error_rates(requests: DataFrame, *, rounds: int = 20, first_rate: float
     p / (c + p - c·p) to its page; each side's new rate is its charges per request. Rows without ip, url or status are
     left out, and rows count by their ``copies`` if they have that column. A subject without errors has the rate 0.
 
-    The requests are read once. The rounds see one row of four numbers per client and path that have failed together.
+    The requests are read once. The rounds move only rates and sums of charges, never the pairs.
     """
     if rounds < 1 or not 0 < first_rate <= 1:
         raise ValueError("it takes a round at least, and a first rate above 0 and at most 1")
@@ -33,35 +45,79 @@ def own_error_rates(requests: DataFrame, *, rounds: int = 20, first_rate: float
     with Stages() as stages:
         used = having(requests, "ip", "url", "status")
         pairs = stages.materialize(count_requests(used, "ip", path_of().alias("path")))
-        counts = by_dimension(pairs, SIDES).groupBy("dimension", "subject").agg(*summed("request_count", "error_count"))
+        totals = (*summed("request_count", "error_count"), F.count_if(has_errors).alias("degree"))
+        counts = by_dimension(pairs, SIDES).groupBy("dimension", "subject").agg(*totals)
         subjects = stages.materialize(counts.withColumn("node", F.monotonically_increasing_id()))
-        failing = subjects.where(has_errors)
-        edges = stages.materialize(_edges(pairs.where(has_errors), failing), replacing=pairs)
+        edges = stages.materialize(_edges(pairs.where(has_errors), subjects.where(has_errors)), replacing=pairs)
 
-        rates = failing.select("node", F.lit(float(first_rate)).alias("rate"))
-        for _ in range(rounds):
-            rates = stages.materialize(_charged(edges, rates), replacing=rates)
-        rated = subjects.join(rates, "node", "left")
-        return materialize(rated.select(*counts.columns, F.zeroifnull("rate").alias("own_rate")))
+        rated = subjects.join(_final_rates(edges, rounds, float(first_rate), stages), "node", "left")
+        return materialize(rated.withColumn("own_rate", F.zeroifnull("rate")).drop("node", "degree", "rate"))
 
 
 def _edges(pairs: DataFrame, subjects: DataFrame) -> DataFrame:
-    """For each side of a pair its node, and as its weight the pair's errors per request of that side."""
+    """For each side of a pair its node, and as its weight the pair's errors per request of that side.
+
+    The ``anchor``, which decides the block, is the side with fewer pairs, so that a busy client or page is spread out.
+    """
     columns = []
     for side in SIDES:
-        own = subjects.where(F.col("dimension") == side).select("subject", "node", "request_count")
-        pairs = skew_safe_join(pairs, own.toDF(side, f"{side}_node", f"{side}_requests"), [side])
+        own = subjects.where(F.col("dimension") == side).select("subject", "node", "request_count", "degree")
+        pairs = skew_safe_join(pairs, own.toDF(side, f"{side}_node", f"{side}_requests", f"{side}_degree"), [side])
         columns += [f"{side}_node", (F.col("error_count") / F.col(f"{side}_requests")).alias(f"{side}_weight")]
-    return pairs.select(*columns).hint("rebalance")
+    anchor = F.when(F.col("ip_degree") <= F.col("path_degree"), F.col("ip_node")).otherwise(F.col("path_node"))
+    return pairs.select(*columns, anchor.alias("anchor"))
 
 
-def _charged(edges: DataFrame, rates: DataFrame) -> DataFrame:
-    """The rates after one more round."""
-    for side in SIDES:
-        edges = skew_safe_join(edges, rates.toDF(f"{side}_node", side), [f"{side}_node"])
-    either = F.col("ip") + F.col("path") - F.col("ip") * F.col("path")
-    charges = (
-        F.struct(F.col(f"{side}_node").alias("node"), (F.col(f"{side}_weight") * F.col(side) / either).alias("rate"))
-        for side in SIDES
+def _final_rates(edges: DataFrame, rounds: int, first_rate: float, stages: Stages) -> DataFrame:
+    """(node, rate) after all rounds."""
+    blocks = max(edges.sparkSession.sparkContext.defaultParallelism, math.ceil(edges.count() / PAIRS_PER_BLOCK))
+
+    def dealt(rows: DataFrame, key: str) -> DataFrame:
+        return rows.repartition(blocks, key).sortWithinPartitions(key)
+
+    # Nested, so that they travel to the executors by value and those need no copy of this package.
+    def charge(pairs: pa.Table, rates: np.ndarray) -> np.ndarray:
+        ends = np.concatenate([pairs["ip_node"].to_numpy(), pairs["path_node"].to_numpy()])
+        nodes, numbers = np.unique(ends, return_inverse=True)
+        places = np.argsort(np.argsort(nodes % blocks, kind="stable"))[numbers]
+        c, p = rates[places].reshape(2, -1)
+        either = c + p - c * p
+        charges = [pairs["ip_weight"].to_numpy() * c / either, pairs["path_weight"].to_numpy() * p / either]
+        return np.bincount(places, np.concatenate(charges))
+
+    def add_up(routes: pa.Table, charges: np.ndarray) -> np.ndarray:
+        nodes = routes.sort_by("block")["nodes"].combine_chunks().flatten().to_numpy()
+        _, numbers = np.unique(nodes, return_inverse=True)
+        return np.bincount(numbers, charges)[numbers]
+
+    with cached(dealt(edges.withColumn("block", F.col("anchor") % blocks).drop("anchor"), "block")) as by_block:
+        ends = by_block.select("block", F.explode(F.array("ip_node", "path_node")).alias("node")).distinct()
+        shared = ends.groupBy("block", (F.col("node") % blocks).alias("home"))
+        routes = stages.materialize(shared.agg(F.sort_array(F.collect_list("node")).alias("nodes")))
+        rates = routes.select("block", "home", F.array_repeat(F.lit(first_rate), F.size("nodes")).alias("values"))
+        charges = None
+        with cached(dealt(routes, "home")) as by_home:
+            # Spark knows how cached rows are partitioned only once they are loaded.
+            by_home.count()
+            for _ in range(rounds):
+                answers = _answered(dealt(rates, "block"), by_block, "block", charge)
+                charges = stages.materialize(answers, replacing=charges)
+                rates = _answered(dealt(charges, "home"), by_home, "home", add_up)
+    each = routes.join(charges, ["block", "home"]).select(F.inline(F.arrays_zip("nodes", "values")))
+    return each.toDF("node", "rate").groupBy("node").agg(*summed("rate"))
+
+
+def _answered(
+    messages: DataFrame, kept: DataFrame, key: str, answer: Callable[[pa.Table, np.ndarray], np.ndarray]
+) -> DataFrame:
+    """The messages with new values. ``answer`` gets the ``kept`` rows of one key, and all its values end to end."""
+
+    def reply(own: pa.Table, received: pa.Table) -> pa.Table:
+        received = received.sort_by([("block", "ascending"), ("home", "ascending")])
+        lists = received["values"].combine_chunks()
+        values = pa.ListArray.from_arrays(lists.offsets, answer(own, lists.flatten().to_numpy()))
+        return pa.table({"block": received["block"], "home": received["home"], "values": values})
+
+    return kept.groupBy(key).cogroup(messages.groupBy(key)).applyInArrow(
+        reply, "block long, home long, values array<double>"
     )
-    return edges.select(F.inline(F.array(*charges))).groupBy("node").agg(*summed("rate"))

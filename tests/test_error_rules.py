@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
 from faultline.operators import blame
+from faultline.operators.scaling import Stages
 from faultline.plans import alerting, monitoring, traffic
 from faultline.streaming.monitor import BurstMonitor
 from tests.builders import Inbox, as_marker, at, combined, message, request, requests_frame, write_tables
@@ -152,3 +154,48 @@ def test_blame_clears_the_visitor_of_a_broken_page_and_the_page_under_attack(spa
     rated = {row.subject: row for row in blame.own_error_rates(requests_frame(spark, rows)).collect()}
     assert all(rated[innocent].error_count > rated[innocent].request_count / 2 for innocent in ("unlucky", "/signin"))
     assert all(row.own_rate == pytest.approx(planted.get(subject, 0), abs=0.04) for subject, row in rated.items())
+
+
+def shuffled_rows(plan) -> int:
+    """The rows that an executed physical plan has written to its shuffles."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return 0 if plan.nodeName() == "TableCacheQueryStage" else shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_rows(plan.children().apply(n)) for n in range(plan.children().size()))
+
+
+def test_a_round_of_blame_does_not_shuffle_the_pairs(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    moved, store = [], Stages.materialize
+
+    def measured(stages, rows, **options):
+        rows.collect()
+        moved.append(shuffled_rows(rows._jdf.queryExecution().executedPlan()))
+        return store(stages, rows, **options)
+
+    monkeypatch.setattr(Stages, "materialize", measured)
+    pairs = spark.range(40_000).selectExpr("string(id % 200) AS ip", "string(id DIV 200) AS url", "404 AS status")
+    blame.own_error_rates(pairs, rounds=2)
+    last_round = moved[-2]
+    assert 0 < last_round < 10_000
+
+
+def test_blame_in_many_blocks_equals_the_plain_rule(spark, monkeypatch):
+    monkeypatch.setattr(blame, "PAIRS_PER_BLOCK", 30)
+    draw = random.Random(10)
+    visits = [
+        (f"c{int(draw.paretovariate(0.4))}", f"/{int(draw.paretovariate(0.4))}", draw.choice([200, 404]))
+        for _ in range(2_000)
+    ]
+    counts = Counter(side for visit in visits for side in visit[:2])
+    rates = dict.fromkeys(counts, 0.2)
+    for _ in range(3):
+        charges = Counter()
+        for ip, url, status in visits:
+            for side in (ip, url) if status == 404 else ():
+                charges[side] += rates[side] / (rates[ip] + rates[url] - rates[ip] * rates[url])
+        rates = {side: charges[side] / count for side, count in counts.items()}
+    rated = blame.own_error_rates(spark.createDataFrame(visits, "ip string, url string, status int"), rounds=3)
+    assert dict(rows_of(rated, "subject", "own_rate")) == pytest.approx(rates, rel=1e-9)
